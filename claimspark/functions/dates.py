@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from claimspark.functions.values import or_zero
+
 # Spark's own cast also accepts "2024-03", "2024-3-5" and trailing text, so the shape is checked.
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -16,11 +18,6 @@ def parse_date(text: Column, fmt: str | None = None) -> Column:
     return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
 
 
-def or_zero(value: Column) -> Column:
-    """``value``, or 0 where it is null."""
-    return F.coalesce(value, F.lit(0))
-
-
 def days_between(start: Column | str, end: Column | str) -> Column:
     """Days from ``start`` to ``end``; negative if they are reversed, 0 if either is unknown."""
     return or_zero(F.datediff(end, start))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimspark.functions.dates import or_zero
+from claimspark.functions.values import or_zero
 
 # Ages are taken in a fixed year, so that a rerun next January gives the same features.
 AS_OF_YEAR = 2025

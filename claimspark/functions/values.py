@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import add
 
@@ -16,11 +16,19 @@ VERDICT_LABELS = {"No": 0, "Yes": 1}
 DECISION_THRESHOLD = 0.5
 
 
+def or_zero(value: Column | str) -> Column:
+    """``value``, or 0 where it is null."""
+    return F.coalesce(value, F.lit(0))
+
+
+def literal_array(numbers: Iterable[float]) -> Column:
+    """A constant array of doubles."""
+    return _folded_literal([float(number) for number in numbers], "array<double>")
+
+
 def map_values(text: Column | str, mapping: Mapping[str, int], result_type: str = "int") -> Column:
     """The number that ``mapping`` gives ``text``; null for any other text."""
-    # Catalyst folds this into one map literal, which keeps plans with many mappings small.
-    literal = F.from_json(F.lit(json.dumps(mapping)), f"map<string,{result_type}>")
-    return F.try_element_at(literal, text)
+    return F.try_element_at(_folded_literal(mapping, f"map<string,{result_type}>"), text)
 
 
 def fraud_label(verdict: Column | str) -> Column:
@@ -43,6 +51,11 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def sigmoid(log_odds: Column) -> Column:
+    """The probability with these log odds."""
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def predicted_class(probability: Column) -> Column:
     """1 above the decision threshold, 0 at or below it, null without a probability."""
     return (probability > DECISION_THRESHOLD).cast("int")
@@ -51,3 +64,8 @@ def predicted_class(probability: Column) -> Column:
 def mean_probability(probabilities: Sequence[str]) -> Column:
     """The soft vote: the mean of the columns, added left to right; null if any is null."""
     return reduce(add, map(F.col, probabilities)) / len(probabilities)
+
+
+def _folded_literal(value: object, data_type: str) -> Column:
+    # Catalyst folds this into one literal. Building it item by item costs a JVM call per item.
+    return F.from_json(F.lit(json.dumps(value)), data_type)

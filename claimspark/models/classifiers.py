@@ -1,0 +1,139 @@
+"""Logistic regression, decision trees, forests and boosted trees, fitted by MLlib.
+
+Label codes count as plain numbers. Every setting is stated, since MLlib's defaults are much weaker.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Literal
+
+from pyspark.ml import Estimator, Transformer
+from pyspark.ml.classification import (
+    DecisionTreeClassifier,
+    GBTClassifier,
+    LogisticRegression,
+    LogisticRegressionModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+
+from claimspark.models.training import TrainingSet, feature_vector
+from claimspark.operators.splits import SEED
+
+# The deepest tree that MLlib can grow; it stands in for "no limit".
+FULL_DEPTH = 30
+
+_L1_SHARE = {"l1": 1.0, "l2": 0.0}
+_LOGISTIC_MAX_STEPS = 200
+# Boosted trees are shallow, so they need fine split points to tell neighbouring codes apart.
+_BOOSTING_BINS = 256
+
+
+@dataclass(frozen=True)
+class MLlibModel:
+    """A fitted MLlib classifier with the names of the features that it reads."""
+
+    fitted: Transformer
+    features: Sequence[str]
+
+    def score(self, rows: DataFrame, output: str = "probability") -> DataFrame:
+        """Add the probability of fraud."""
+        model = self.fitted
+        columns = {
+            model.featuresCol: "_features",
+            model.probabilityCol: "_probabilities",
+            model.rawPredictionCol: "",
+            model.predictionCol: "",
+        }
+        scored = model.transform(rows.withColumn("_features", feature_vector(self.features)), columns)
+        with_output = scored.withColumn(output, vector_to_array("_probabilities")[1])
+        return with_output.drop("_features", "_probabilities")
+
+    def importances(self) -> dict[str, float]:
+        """Each feature's absolute coefficient or, for tree models, its share of the split gain."""
+        linear = isinstance(self.fitted, LogisticRegressionModel)
+        weights = self.fitted.coefficients if linear else self.fitted.featureImportances
+        return dict(zip(self.features, abs(weights.toArray()).tolist(), strict=True))
+
+
+def _fit(estimator: Estimator, training: TrainingSet) -> MLlibModel:
+    return MLlibModel(estimator.fit(training.vectors()), training.features)
+
+
+@dataclass(frozen=True)
+class Logistic:
+    """Minimises ``c`` times the summed log loss plus a penalty on the unscaled weights."""
+
+    c: float = 1.0
+    penalty: Literal["l1", "l2"] = "l2"
+
+    def fit(self, training: TrainingSet) -> MLlibModel:
+        """Fit the regression. MLlib averages the loss, so the penalty is divided by the rows."""
+        estimator = LogisticRegression(
+            family="binomial",
+            regParam=1 / (self.c * training.size),
+            elasticNetParam=_L1_SHARE[self.penalty],
+            standardization=False,
+            maxIter=_LOGISTIC_MAX_STEPS,
+        )
+        return _fit(estimator, training)
+
+
+@dataclass(frozen=True)
+class Tree:
+    """One Gini decision tree."""
+
+    max_depth: int = FULL_DEPTH
+
+    def fit(self, training: TrainingSet) -> MLlibModel:
+        """Grow the tree."""
+        estimator = DecisionTreeClassifier(impurity="gini", maxDepth=self.max_depth, seed=SEED)
+        return _fit(estimator, training)
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Gini trees on bootstrap samples, each split trying the square root of the features."""
+
+    n_estimators: int = 100
+    max_depth: int = FULL_DEPTH
+    min_samples_split: int = 2
+
+    def fit(self, training: TrainingSet) -> MLlibModel:
+        """Grow the forest. MLlib bounds the size of children, so each needs half a split's rows."""
+        estimator = RandomForestClassifier(
+            impurity="gini",
+            numTrees=self.n_estimators,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=math.ceil(self.min_samples_split / 2),
+            featureSubsetStrategy="sqrt",
+            bootstrap=True,
+            cacheNodeIds=True,
+            seed=SEED,
+        )
+        return _fit(estimator, training)
+
+
+@dataclass(frozen=True)
+class Boosted:
+    """Gradient-boosted trees on the log loss."""
+
+    n_estimators: int = 100
+    learning_rate: float = 0.3
+    max_depth: int = 6
+
+    def fit(self, training: TrainingSet) -> MLlibModel:
+        """Grow the trees one after another, checkpointing as MLlib goes."""
+        estimator = GBTClassifier(
+            lossType="logistic",
+            maxIter=self.n_estimators,
+            stepSize=self.learning_rate,
+            maxDepth=self.max_depth,
+            maxBins=_BOOSTING_BINS,
+            seed=SEED,
+        )
+        return _fit(estimator, training)

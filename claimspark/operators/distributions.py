@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimspark.functions.dates import or_zero
+from claimspark.functions.values import or_zero
 from claimspark.functions.values import log_amount
 from claimspark.operators.columns import columns_of_kind, melt
 from claimspark.operators.joins import broadcast_if_small, lookup

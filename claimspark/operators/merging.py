@@ -30,9 +30,9 @@ def enrich_beneficiaries(beneficiaries: DataFrame, as_of_year: int = AS_OF_YEAR)
 def join_beneficiaries(
     claims: DataFrame, beneficiaries: DataFrame, as_of_year: int = AS_OF_YEAR
 ) -> DataFrame:
-    """Give each claim its patient's columns, age and chronic count; all null if unlisted."""
+    """Give each claim its patient's columns, which are null if unlisted. Dates come parsed."""
     people = enrich_beneficiaries(beneficiaries, as_of_year)
-    return left_join(claims, people, cohort_keys(beneficiaries, "bene_id"))
+    return left_join(parse_dates(claims), people, cohort_keys(beneficiaries, "bene_id"))
 
 
 def join_provider_labels(claims: DataFrame, providers: DataFrame) -> DataFrame:
@@ -59,6 +59,6 @@ def merge_sources(
     """One wide row per claim: parsed dates, the provider's volume, the patient and the verdict."""
     # Volume and verdict meet at provider grain, so the claims are joined by provider only once.
     provider_facts = join_provider_labels(provider_total_claims(claims), providers)
-    with_patients = join_beneficiaries(parse_dates(claims), beneficiaries, as_of_year)
+    with_patients = join_beneficiaries(claims, beneficiaries, as_of_year)
     merged = lookup(with_patients, provider_facts, cohort_keys(claims, "claim_type", "provider"))
     return in_order(merged, [*claims.columns, "total_claims"])

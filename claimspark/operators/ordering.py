@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimspark.functions.dates import or_zero
+from claimspark.functions.values import or_zero
 from claimspark.operators.joins import broadcast_if_small, left_join, lookup
 from claimspark.operators.rows import sort_keys
 from claimspark.sources.workspace import checkpoint

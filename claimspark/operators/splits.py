@@ -10,6 +10,7 @@ from claimspark.operators.ordering import with_position
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 SEED = 42
 TEST_SHARE = 0.2
+VALIDATION_SHARE = 0.2
 FOLDS = 5
 
 _FRACTION_BITS = 53
@@ -31,7 +32,7 @@ def shuffle_within_labels(
 ) -> DataFrame:
     """Add ``draw``, a random order from 1 within each label, and the label's ``label_rows``."""
     # The hash of the whole row orders the rows that share a key but differ elsewhere.
-    order = (uniform_draw(key, seed).asc(), F.xxhash64("*").asc())
+    order = (uniform_draw(key, seed).asc(), F.xxhash64(*df.columns).asc())
     return with_position(df, order, [label], position="draw", group_rows="label_rows")
 
 

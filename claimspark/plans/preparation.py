@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ from claimspark.schema import (
     UNLABELLED,
 )
 from claimspark.sources.csv_files import write_csv
-from claimspark.sources.outputs import Output, latest, output_folder, publish, published
+from claimspark.sources.outputs import Output, output_folder, publish, publish_once
 from claimspark.sources.tables import Sources
 from claimspark.sources.workspace import stage
 
@@ -119,8 +121,7 @@ def prepare_dataset(spark: SparkSession, data_dir: str, output_dir: str | None =
     The table is stored as ``features``, together with the fitted median and vocabularies.
     """
     with publish(spark, output_dir) as output:
-        dataset, _ = fit_labelled_dataset(Sources(spark, data_dir), output)
-    return dataset
+        return fit_labelled_dataset(Sources(spark, data_dir), output)
 
 
 def prepare_unlabelled_dataset(
@@ -130,11 +131,10 @@ def prepare_unlabelled_dataset(
 
     ``fitted_dir`` is the output folder of `prepare_dataset`, which runs first if it has not yet.
     """
-    fitted_dir = output_folder(spark, fitted_dir)
-    if not published(spark, fitted_dir):
-        prepare_dataset(spark, data_dir, fitted_dir)
-    preprocessor = Preprocessor.load(latest(spark, fitted_dir))
-    features = readable_features(Sources(spark, data_dir), UNLABELLED, preprocessor.median_duration)
+    sources = Sources(spark, data_dir)
+    fit = partial(fit_labelled_dataset, sources)
+    preprocessor = Preprocessor.load(publish_once(spark, output_folder(spark, fitted_dir), fit))
+    features = readable_features(sources, UNLABELLED, preprocessor.median_duration)
     with publish(spark, output_dir) as output:
         return _store_encoded(features, preprocessor, output)
 
@@ -152,12 +152,12 @@ def readable_features(sources: Sources, cohort: str, median_duration: int) -> Da
     return features
 
 
-def fit_labelled_dataset(sources: Sources, output: Output) -> tuple[DataFrame, Preprocessor]:
+def fit_labelled_dataset(sources: Sources, output: Output) -> DataFrame:
     """Fit the preprocessor on the labelled cohort, encode that cohort, and store both."""
     median_duration = median_claim_duration(sources.claims(LABELLED))
     features = readable_features(sources, LABELLED, median_duration)
     fitted = Preprocessor(median_duration, fit_vocabularies(features, TEXT_FEATURES)).save(output)
-    return _store_encoded(features, fitted, output), fitted
+    return _store_encoded(features, fitted, output)
 
 
 def _store_encoded(features: DataFrame, preprocessor: Preprocessor, output: Output) -> DataFrame:

@@ -67,7 +67,6 @@ SCORE_TYPES = {
     "scored_at": "timestamp_ntz",
     **{f"prob_{model}": "double" for model in SCREENING_MODELS},
 }
-CLAIM_SCHEMAS = {INPATIENT: INPATIENT_TYPES, OUTPATIENT: OUTPATIENT_TYPES}
 DECLARED_TYPES = {**INPATIENT_TYPES, **BENEFICIARY_TYPES, **SCORE_TYPES}
 
 

@@ -30,6 +30,12 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.create(hadoop_path, False).close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there already."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    filesystem.mkdirs(hadoop_path)
+
+
 def make_transient_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that goes away when the application ends."""
     filesystem, hadoop_path = _resolve(spark, path)

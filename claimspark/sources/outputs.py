@@ -9,7 +9,7 @@ folders are left to the storage's retention policy.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -61,6 +61,14 @@ def publish(spark: SparkSession, output_dir: str | None) -> Iterator[Output]:
     filesystem.touch(spark, output.path(_COMPLETE))
 
 
+def publish_once(spark: SparkSession, output_dir: str, build: Callable[[Output], object]) -> Output:
+    """The current output in ``output_dir``, built first if there is none. Restarts reuse it."""
+    if not published(spark, output_dir):
+        with publish(spark, output_dir) as output:
+            build(output)
+    return latest(spark, output_dir)
+
+
 def published(spark: SparkSession, output_dir: str) -> list[Output]:
     """Every complete output in ``output_dir``, oldest first."""
     outputs = [Output(spark, f"{output_dir}/{name}") for name in _version_names(spark, output_dir)]
