@@ -1,4 +1,4 @@
-"""Measures of a binary classifier, as expressions over its counts ``tn``, ``fp``, ``fn``, ``tp``."""
+"""Measures of a classifier, as expressions over its counts ``tn``, ``fp``, ``fn``, ``tp``."""
 
 from __future__ import annotations
 

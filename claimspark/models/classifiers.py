@@ -49,7 +49,8 @@ class MLlibModel:
             model.rawPredictionCol: "",
             model.predictionCol: "",
         }
-        scored = model.transform(rows.withColumn("_features", feature_vector(self.features)), columns)
+        vectors = rows.withColumn("_features", feature_vector(self.features))
+        scored = model.transform(vectors, columns)
         with_output = scored.withColumn(output, vector_to_array("_probabilities")[1])
         return with_output.drop("_features", "_probabilities")
 
@@ -61,7 +62,12 @@ class MLlibModel:
 
 
 def _fit(estimator: Estimator, training: TrainingSet) -> MLlibModel:
-    return MLlibModel(estimator.fit(training.vectors()), training.features)
+    rows = training.rows.select("label", feature_vector(training.features).alias("features"))
+    if not isinstance(estimator, LogisticRegression):
+        # Trees that see no fraud must still give a probability for it. The regression does so
+        # unasked, and takes this metadata to mean that its only class is fraud.
+        rows = rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
+    return MLlibModel(estimator.fit(rows), training.features)
 
 
 @dataclass(frozen=True)

@@ -21,8 +21,6 @@ MAX_PARTITION_ROWS = 500_000
 
 NO_TRAINING_ROWS = "there are no labelled rows to train on"
 
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 class Model(Protocol):
     """A fitted classifier."""
@@ -86,13 +84,6 @@ class TrainingSet:
         """The number of rows."""
         return sum(self.fold_sizes.values())
 
-    def vectors(self) -> DataFrame:
-        """The rows as the ``label`` and ``features`` that MLlib takes."""
-        return self.rows.select(
-            F.col("label").alias("label", metadata=_TWO_CLASSES),
-            feature_vector(self.features).alias("features"),
-        )
-
     def hold_out(self, fold: int) -> tuple[TrainingSet, DataFrame]:
         """The training set without one fold, and that fold's rows."""
         held = F.col("fold") == fold

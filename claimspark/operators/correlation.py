@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimspark.operators.columns import melt
+from claimspark.operators.rows import complete
 from claimspark.sources.workspace import checkpoint
 
 
@@ -27,9 +28,10 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str], decimals: int = 2)
     mirrored = moments.select("column_b", "column_a", "spread")
     both = moments.join(mirrored.toDF("column_a", "column_b", "spread_b"), ["column_a", "column_b"])
     correlation = F.try_divide("covariance", F.col("spread") * F.col("spread_b"))
-    return both.select(
+    matrix = both.select(
         "column_a", "column_b", "pairs", F.round(correlation, decimals).alias("correlation")
     )
+    return complete(matrix, {"column_a": columns, "column_b": columns}, zero=["pairs"])
 
 
 def _pair_moments(partner: str, name: str) -> Column:

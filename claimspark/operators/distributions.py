@@ -13,8 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimspark.functions.values import or_zero
-from claimspark.functions.values import log_amount
+from claimspark.functions.values import log_amount, or_zero
 from claimspark.operators.columns import columns_of_kind, melt
 from claimspark.operators.joins import broadcast_if_small, lookup
 from claimspark.operators.ordering import with_running_total
@@ -38,7 +37,8 @@ def numeric_values(
     Rows with a null in ``by`` belong to no group and are left out.
     """
     dates = [name for name in columns_of_kind(df, "date") if name in columns]
-    values = melt(df.withColumns({name: F.unix_date(name) for name in dates}), columns, by, "double")
+    numeric = df.withColumns({name: F.unix_date(name) for name in dates})
+    values = melt(numeric, columns, by, "double")
     if logged:
         raw, log1p = map(F.lit, TRANSFORMS)
         both = F.stack(F.lit(2), raw, "value", log1p, log_amount("value"))

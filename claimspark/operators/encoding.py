@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimspark.functions.values import indicator, map_values
 from claimspark.operators.checks import DataQualityError
-from claimspark.operators.columns import melt
+from claimspark.operators.columns import in_order, melt
 from claimspark.operators.joins import broadcast_limit
 from claimspark.operators.ordering import with_position
 
@@ -20,6 +21,11 @@ MAX_INDICATOR_COLUMNS = 1000
 _ENTRY_OVERHEAD_BYTES = 32
 
 
+class _Size(NamedTuple):
+    values: int
+    bytes: int
+
+
 def fit_vocabularies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give each distinct ``value`` of each column a ``code``: its rank from 0, with null last.
 
@@ -40,29 +46,31 @@ def label_encode(df: DataFrame, vocabularies: DataFrame, columns: Sequence[str])
     known = vocabularies.where(F.isnotnull("value"))
     entry_bytes = F.octet_length("value") + _ENTRY_OVERHEAD_BYTES
     measured = known.groupBy("column_name").agg(F.count("*"), F.sum(entry_bytes)).collect()
-    sizes = dict.fromkeys(columns, (0, 0))
-    sizes |= {name: (values, size) for name, values, size in measured if name in sizes}
+    sizes = dict.fromkeys(columns, _Size(0, 0))
+    sizes |= {name: _Size(*size) for name, *size in measured if name in sizes}
 
     inline: dict[str, dict[str, int]] = {
         name: {}
-        for name, (values, size) in sizes.items()
-        if values <= MAX_INLINE_VALUES and size <= MAX_INLINE_BYTES
+        for name, size in sizes.items()
+        if size.values <= MAX_INLINE_VALUES and size.bytes <= MAX_INLINE_BYTES
     }
     for entry in known.where(F.col("column_name").isin(*inline)).collect():
         inline[entry.column_name][entry.value] = entry.code
 
-    joined, codes = df, {}
-    for name, (values, size) in sizes.items():
-        if name in inline:
-            code = map_values(name, inline[name], "bigint")
-        else:
-            code = f"_{name}_code"
-            entries = known.where(F.col("column_name") == name).select("value", "code")
-            if size <= broadcast_limit(df.sparkSession):
-                entries = F.broadcast(entries)
-            joined = joined.join(entries.toDF(name, code), name, "left")
-        codes[name] = F.coalesce(code, F.lit(values))
-    return joined.withColumns(codes).select(df.columns)
+    def or_unseen(code: Column | str, name: str) -> Column:
+        return F.coalesce(code, F.lit(sizes[name].values))
+
+    # Small vocabularies go first, so that rows are already narrow when a large one shuffles them.
+    encoded = df.withColumns(
+        {name: or_unseen(map_values(name, codes, "bigint"), name) for name, codes in inline.items()}
+    )
+    for name in sorted(sizes.keys() - inline.keys(), key=lambda name: (sizes[name].bytes, name)):
+        entries = known.where(F.col("column_name") == name).select("value", "code")
+        if sizes[name].bytes <= broadcast_limit(df.sparkSession):
+            entries = F.broadcast(entries)
+        joined = encoded.join(entries.toDF(name, "_code"), name, "left")
+        encoded = joined.withColumn(name, or_unseen("_code", name)).drop("_code")
+    return in_order(encoded, df.columns)
 
 
 def one_hot(df: DataFrame, column: str) -> tuple[DataFrame, list[str]]:

@@ -10,9 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimspark.functions.values import or_zero
 from claimspark.functions.metrics import CONFUSION_COUNTS, binary_metrics, class_measures
-from claimspark.functions.values import literal_array, predicted_class, ratio_or_zero
+from claimspark.functions.values import literal_array, or_zero, predicted_class, ratio_or_zero
 from claimspark.operators.ordering import with_running_total
 
 CLASS_NAMES = ("No Fraud", "Fraud")

@@ -89,7 +89,8 @@ def _text_profile(scoped: DataFrame, top: int) -> list[DataFrame]:
         F.count_if(F.col("frequency") > 0).alias("distinct")
     )
     distinct = complete(distinct, {"scope": SCOPES, "column_name": columns}, zero=["distinct"])
-    return [figures(distinct, ["distinct"], by), tallies(top_values(counts, top), "top", "value", by)]
+    commonest = top_values(counts, top)
+    return [figures(distinct, ["distinct"], by), tallies(commonest, "top", "value", by)]
 
 
 def _numeric_profile(scoped: DataFrame, bins: int) -> list[DataFrame]:

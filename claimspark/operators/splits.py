@@ -59,7 +59,8 @@ def split_by_label(
         .when(draw > before_test - F.col("label_validation_rows"), VALIDATION)
         .otherwise(TRAIN)
     )
-    return shuffle_within_labels(df, key, label, seed).withColumns(quotas).withColumn("split", split)
+    shuffled = shuffle_within_labels(df, key, label, seed)
+    return shuffled.withColumns(quotas).withColumn("split", split)
 
 
 def fold_of(folds: int = FOLDS) -> Column:

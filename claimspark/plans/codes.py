@@ -108,7 +108,9 @@ def undescribed_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sources = Sources(spark, data_dir)
     keys = ["code_kind", "code"]
-    dictionaries = {kind: padded_dictionary(sources.table(f"{kind}_codes"), kind) for kind in CODE_SLOTS}
+    dictionaries = {
+        kind: padded_dictionary(sources.table(f"{kind}_codes"), kind) for kind in CODE_SLOTS
+    }
     described = broadcast_if_small(union_tagged("code_kind", dictionaries).select(keys))
 
     looked_up = F.stack(

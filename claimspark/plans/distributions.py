@@ -152,4 +152,5 @@ def _with_patients_and_label(sources: Sources) -> DataFrame:
 def _provider_mean_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     names = {f"mean_{measure}": measure for measure in PROVIDER_MEAN_BINS}
     means = rename_columns(provider_report(spark, data_dir), names)
-    return value_weights(means, list(PROVIDER_MEAN_BINS)).withColumnRenamed("column_name", "measure")
+    weights = value_weights(means, list(PROVIDER_MEAN_BINS))
+    return weights.withColumnRenamed("column_name", "measure")

@@ -66,7 +66,8 @@ def _raw_and_logged(series: str) -> str:
 _DAY_NUMBER = "({} - DATE '1970-01-01')::DOUBLE"
 _INPATIENT = "(FROM claims WHERE claim_type = 'Inpatient')"
 _JUDGED = "(FROM labelled WHERE label IS NOT NULL)"
-_FILLED = "(SELECT * REPLACE (coalesce(deductible_amt_paid, 0) AS deductible_amt_paid) FROM labelled)"
+_FILLED = """(
+    SELECT * REPLACE (coalesce(deductible_amt_paid, 0) AS deductible_amt_paid) FROM labelled)"""
 _SKEWED = _raw_and_logged(cells(_FILLED, SKEWED_AMOUNTS))
 _NUMERIC = (*CLAIM_AMOUNTS, *NUMERIC_BENEFICIARY_COLUMNS, "age", "chronic_count", "total_claims")
 _PROVIDER_MEANS = f"""

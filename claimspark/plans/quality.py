@@ -22,7 +22,13 @@ from claimspark.operators.frequencies import (
 )
 from claimspark.operators.merging import join_beneficiaries, join_provider_labels
 from claimspark.operators.profiling import profile_table
-from claimspark.operators.rows import append_cohorts, complete, head, union_claim_types, union_tagged
+from claimspark.operators.rows import (
+    append_cohorts,
+    complete,
+    head,
+    union_claim_types,
+    union_tagged,
+)
 from claimspark.schema import CLAIM_DATES, CLAIM_TYPES, COHORTS, IDENTIFIERS, LABELLED, SCOPES
 from claimspark.sources.tables import Sources
 
@@ -118,7 +124,8 @@ def claim_types_where_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wholly repeated rows of the claim and beneficiary sources, per cohort and appended."""
     sources = Sources(spark, data_dir)
-    tables = {name: sources.both_cohorts(name) for name in ("inpatient", "outpatient", "beneficiaries")}
+    names = ("inpatient", "outpatient", "beneficiaries")
+    tables = {name: sources.both_cohorts(name) for name in names}
     counts = {name: distinct_by_scope(df, df.drop("cohort").columns) for name, df in tables.items()}
     return union_tagged("source", counts).select(
         "source",

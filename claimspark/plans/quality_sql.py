@@ -79,13 +79,13 @@ TABLE_INFO = " UNION ALL ".join(
     for cohort, other in (("labelled", "unlabelled"), ("unlabelled", "labelled"))
 )
 
-_MERGED_COLUMNS = [*(INPATIENT_TYPES | BENEFICIARY_TYPES), "potential_fraud", "age", "chronic_count"]
+_EXAMINED = [*(INPATIENT_TYPES | BENEFICIARY_TYPES), "potential_fraud", "age", "chronic_count"]
 
 MISSING_SUMMARY = f"""{WITH_SOURCES}
 SELECT column_name, count(*) FILTER (value) AS missing,
     100.0::DOUBLE * missing / count(*) AS missing_pct,
     (row_number() OVER (ORDER BY missing DESC, column_name))::INT AS rank, rank <= 15 AS in_top_15
-FROM ({cells("labelled", _MERGED_COLUMNS, value="{} IS NULL")})
+FROM ({cells("labelled", _EXAMINED, value="{} IS NULL")})
 GROUP BY column_name HAVING missing > 0"""
 
 CLAIM_TYPES_WHERE_MISSING = f"""{WITH_SOURCES}

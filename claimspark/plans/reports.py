@@ -39,9 +39,8 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     volumes = sources.claims(LABELLED).groupBy("provider").count()
     providers = sources.providers(LABELLED).dropna(subset="potential_fraud")
     per_verdict = providers.join(volumes, "provider", "left").groupBy("potential_fraud")
-    classes = checkpoint(
-        per_verdict.agg(F.count("*").alias("providers"), or_zero(F.sum("count")).alias("claim_rows"))
-    )
+    sizes = (F.count("*").alias("providers"), or_zero(F.sum("count")).alias("claim_rows"))
+    classes = checkpoint(per_verdict.agg(*sizes))
     return classes.select(
         "*",
         percent_of_total(classes, "providers").alias("provider_pct"),

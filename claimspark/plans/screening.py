@@ -107,7 +107,8 @@ def rank_suspect_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Sources(spark, data_dir)
     votes = soft_vote(spark, data_dir).dropna(subset="probability")
     ranked = rank_by_flagged_amount(sources.claims(LABELLED).join(votes, "claim_id"))
-    return join_provider_labels(ranked, sources.providers(LABELLED).select("provider", "potential_fraud"))
+    verdicts = sources.providers(LABELLED).select("provider", "potential_fraud")
+    return join_provider_labels(ranked, verdicts)
 
 
 def labelled_scores(sources: Sources) -> DataFrame:

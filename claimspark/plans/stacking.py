@@ -30,7 +30,7 @@ def stack_logistic(
     output_dir: str | None = None,
     first_test_year: int = FIRST_TEST_YEAR,
 ) -> DataFrame:
-    """Fit a logistic meta-model on earlier votes, and score and judge it on the later claims."""
+    """Fit a logistic meta-model on earlier votes, and apply it to the later claims."""
     with publish(spark, output_dir) as output:
         model, later = _fit_on_earlier(LogisticMeta(), data_dir, first_test_year, output)
         scored = later.select("claim_id", "label", model.probability().alias("probability"))

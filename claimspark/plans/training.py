@@ -5,6 +5,8 @@ Each stores the prepared ``features``, the fitted fills and vocabularies, and th
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,21 +38,21 @@ def logistic_regression(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fit a regularised logistic regression on 80% of the labelled claims and score them all."""
-    return fit_and_score(spark, data_dir, Logistic(), output_dir)
+    return fit_and_score(Logistic(), spark, data_dir, output_dir)
 
 
 def random_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit a random forest on 80% of the labelled claims and score them all."""
-    return fit_and_score(spark, data_dir, Forest(), output_dir)
+    return fit_and_score(Forest(), spark, data_dir, output_dir)
 
 
 def boosted_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit gradient-boosted trees on 80% of the labelled claims and score them all."""
-    return fit_and_score(spark, data_dir, Boosted(), output_dir)
+    return fit_and_score(Boosted(), spark, data_dir, output_dir)
 
 
 def fit_and_score(
-    spark: SparkSession, data_dir: str, learner: Learner, output_dir: str | None = None
+    learner: Learner, spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fit any learner on the train side of a stratified split, and store both sides' ``scores``."""
     with publish(spark, output_dir) as output:
@@ -127,10 +129,12 @@ def cross_validated_f1(
 
 
 def random_search_logistic(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    candidates: Sequence[Logistic] = CANDIDATES["logistic"],
 ) -> DataFrame:
     """Cross-validate ten random logistic settings, report each, and store the best, refitted."""
-    candidates = CANDIDATES["logistic"]
     with publish(spark, output_dir) as output:
         training = training_set(part(split_by_label(labelled_rows(data_dir, output)), TRAIN))
         scores = [mean_f1(folds) for folds in cross_validate(candidates, training)]
@@ -153,7 +157,7 @@ def labelled_rows(data_dir: str, output: Output) -> DataFrame:
     return dataset.where(F.isnotnull("label"))
 
 
-def training_set(rows: DataFrame, without: tuple[str, ...] = ()) -> TrainingSet:
+def training_set(rows: DataFrame, without: Sequence[str] = ()) -> TrainingSet:
     """Prepared rows as a training set over all their features but those in ``without``."""
     return TrainingSet.of(rows, feature_names(rows, without))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimspark.operators.rows import append_cohorts, union_claim_types
 from claimspark.schema import DECLARED_TYPES, LABELLED, UNLABELLED
@@ -13,7 +14,10 @@ from claimspark.sources.csv_files import read_typed_csv
 
 
 class Sources:
-    """Opens the tables of one data folder. Values come raw, and unknown columns pass through."""
+    """Opens the tables of one data folder, raw and in their declared types.
+
+    Columns that the library does not know pass through untouched.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self._spark = spark
@@ -28,7 +32,7 @@ class Sources:
 
     def _open(self, stem: str) -> DataFrame:
         if filesystem.exists(self._spark, f"{stem}.parquet"):
-            return self._spark.read.parquet(f"{stem}.parquet")
+            return _as_declared(self._spark.read.parquet(f"{stem}.parquet"))
         if filesystem.exists(self._spark, f"{stem}.csv"):
             return read_typed_csv(self._spark, f"{stem}.csv", DECLARED_TYPES)
         raise FileNotFoundError(f"found neither {stem}.parquet nor {stem}.csv")
@@ -56,5 +60,11 @@ class Sources:
         return _both_cohorts(lambda cohort: self.table(f"{source}_{cohort}"))
 
 
+def _as_declared(table: DataFrame) -> DataFrame:
+    drifted = [name for name, kind in table.dtypes if DECLARED_TYPES.get(name, kind) != kind]
+    casts = {name: F.col(name).cast(DECLARED_TYPES[name]) for name in drifted}
+    return table.withColumns(casts) if casts else table
+
+
 def _both_cohorts(read: Callable[[str], DataFrame]) -> DataFrame:
     return append_cohorts(read(LABELLED), read(UNLABELLED))

@@ -16,13 +16,9 @@ from claimspark.operators.merging import join_beneficiaries, join_provider_label
 from claimspark.operators.rows import append_cohorts
 from claimspark.schema import COHORTS, INPATIENT, LABELLED, OUTPATIENT
 from claimspark.sources.outputs import output_folder
+from claimspark.sources.streams import all_claim_streams, claim_stream
 from claimspark.sources.tables import Sources
-from claimspark.streaming.tables import (
-    all_claim_streams,
-    append_to_table,
-    claim_stream,
-    update_table,
-)
+from claimspark.streaming.tables import append_to_table, update_table
 
 
 def stream_merge_claims(

@@ -1,4 +1,4 @@
-"""Stream sources and sinks.
+"""Running a stream into a stored table.
 
 A job processes whatever has arrived and then stops. Its checkpoint lies in its output folder, so
 running it again with the same folder, on a schedule or after a failure, takes up the new files
@@ -7,50 +7,20 @@ only. No watermark is set anywhere: claims are filed months late, and none may b
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from claimspark.operators.rows import append_cohorts, union_claim_types
 from claimspark.operators.upsert import latest_per_key
-from claimspark.schema import COHORTS, INPATIENT_TYPES, OUTPATIENT_TYPES, ddl
 from claimspark.sources import filesystem
 
-BATCH_SIZE_SETTING = "spark.claimspark.maxBytesPerTrigger"
-DEFAULT_BATCH_SIZE = 64 * 1024**3
-
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_stream(
-    spark: SparkSession, data_dir: str, name: str, types: Mapping[str, str]
-) -> DataFrame:
-    """The Parquet table ``name`` as a stream with a declared schema, in batches of bounded size."""
-    batch_size = spark.conf.get(BATCH_SIZE_SETTING, str(DEFAULT_BATCH_SIZE))
-    reader = spark.readStream.schema(ddl(types)).option("maxBytesPerTrigger", batch_size)
-    # Spark would skip files that are a week older than the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    # A plain path must be a folder; as a glob it matches a single file as well.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-
-
-def claim_stream(spark: SparkSession, data_dir: str, cohort: str) -> DataFrame:
-    """A cohort's arriving claims of both types."""
-    return union_claim_types(
-        read_stream(spark, data_dir, f"inpatient_{cohort}", INPATIENT_TYPES),
-        read_stream(spark, data_dir, f"outpatient_{cohort}", OUTPATIENT_TYPES),
-    )
-
-
-def all_claim_streams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The arriving claims of both cohorts."""
-    return append_cohorts(*(claim_stream(spark, data_dir, cohort) for cohort in COHORTS))
-
-
 def append_to_table(stream: DataFrame, folder: str) -> DataFrame:
     """Append the stream's rows to a Parquet table exactly once, and return the whole table."""
     table = f"{folder}/table"
