@@ -21,14 +21,23 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def folded_literal(value: object, data_type: str) -> Column:
+    """A constant array or map.
+
+    It travels as JSON, which Catalyst folds into one literal. ``lit`` would make a JVM call and a
+    plan node for every item.
+    """
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def literal_array(numbers: Iterable[float]) -> Column:
     """A constant array of doubles."""
-    return _folded_literal([float(number) for number in numbers], "array<double>")
+    return folded_literal([float(number) for number in numbers], "array<double>")
 
 
-def map_values(text: Column | str, mapping: Mapping[str, int], result_type: str = "int") -> Column:
+def map_values(text: Column | str, mapping: Mapping[str, int]) -> Column:
     """The number that ``mapping`` gives ``text``; null for any other text."""
-    return F.try_element_at(_folded_literal(mapping, f"map<string,{result_type}>"), text)
+    return F.try_element_at(folded_literal(mapping, "map<string,int>"), text)
 
 
 def fraud_label(verdict: Column | str) -> Column:
@@ -64,8 +73,3 @@ def predicted_class(probability: Column) -> Column:
 def mean_probability(probabilities: Sequence[str]) -> Column:
     """The soft vote: the mean of the columns, added left to right; null if any is null."""
     return reduce(add, map(F.col, probabilities)) / len(probabilities)
-
-
-def _folded_literal(value: object, data_type: str) -> Column:
-    # Catalyst folds this into one literal. Building it item by item costs a JVM call per item.
-    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -7,38 +7,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimspark.operators.columns import melt
+from claimspark.functions.values import folded_literal
 from claimspark.operators.rows import complete
-from claimspark.sources.workspace import checkpoint
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str], decimals: int = 2) -> DataFrame:
     """``correlation`` and number of ``pairs`` for every ordered pair of columns, in one scan.
 
-    The correlation is null where either column is constant on the shared rows. Rows are grouped by
-    the first column, so the aggregate's width grows with the columns and not with their square.
+    The correlation is null where either column is constant on the shared rows. Each row updates
+    one triangle of the matrix inside the scan's own stage, so only matrix cells are shuffled. An
+    aggregate with an expression per cell would be too wide for code generation.
     """
-    partners = {f"_partner_{index}": name for index, name in enumerate(columns)}
-    widened = df.withColumns({copy: F.col(name).cast("double") for copy, name in partners.items()})
-    cells = melt(widened, columns, list(partners), "double").dropna(subset="value")
-    wide = cells.groupBy(F.col("column_name").alias("column_a")).agg(
-        F.array(*(_pair_moments(copy, name) for copy, name in partners.items())).alias("moments")
+    rows = df.select(F.array(*columns).cast("array<double>").alias("values"))
+    firsts = rows.select("values", F.posexplode("values").alias("i", "x"))
+    cells = firsts.select("i", "x", F.posexplode("values").alias("j", "y"))
+    correlation = F.try_divide(F.covar_pop("x", "y"), _spread("x") * _spread("y"))
+    triangle = (
+        cells.where(F.col("i") <= F.col("j"))
+        .dropna()
+        .groupBy("i", "j")
+        .agg(F.count("*").alias("pairs"), F.round(correlation, decimals).alias("correlation"))
     )
-    moments = checkpoint(wide.select("column_a", F.inline("moments")))
-    mirrored = moments.select("column_b", "column_a", "spread")
-    both = moments.join(mirrored.toDF("column_a", "column_b", "spread_b"), ["column_a", "column_b"])
-    correlation = F.try_divide("covariance", F.col("spread") * F.col("spread_b"))
-    matrix = both.select(
-        "column_a", "column_b", "pairs", F.round(correlation, decimals).alias("correlation")
+
+    names = folded_literal(list(columns), "array<string>")
+    mirrored = triangle.withColumn("a", F.explode(F.array_distinct(F.array("i", "j"))))
+    matrix = mirrored.select(
+        F.get(names, "a").alias("column_a"),
+        F.get(names, F.col("i") + F.col("j") - F.col("a")).alias("column_b"),
+        "pairs",
+        "correlation",
     )
     return complete(matrix, {"column_a": columns, "column_b": columns}, zero=["pairs"])
 
 
-def _pair_moments(partner: str, name: str) -> Column:
-    shared = F.when(F.isnotnull(partner), F.col("value"))
-    return F.struct(
-        F.lit(name).alias("column_b"),
-        F.count(partner).alias("pairs"),
-        F.covar_pop("value", partner).alias("covariance"),
-        F.when(F.min(shared) < F.max(shared), F.stddev_pop(shared)).alias("spread"),
-    )
+def _spread(value: str) -> Column:
+    # Rounding can leave a constant with a tiny deviation, so constancy is tested exactly.
+    return F.when(F.min(value) < F.max(value), F.stddev_pop(value))

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimspark.functions.values import indicator, map_values
+from claimspark.functions.values import folded_literal, indicator
 from claimspark.operators.checks import DataQualityError
 from claimspark.operators.columns import in_order, melt
 from claimspark.operators.joins import broadcast_limit
@@ -48,31 +48,39 @@ def label_encode(df: DataFrame, vocabularies: DataFrame, columns: Sequence[str])
     measured = known.groupBy("column_name").agg(F.count("*"), F.sum(entry_bytes)).collect()
     sizes = dict.fromkeys(columns, _Size(0, 0))
     sizes |= {name: _Size(*size) for name, *size in measured if name in sizes}
-
-    inline: dict[str, dict[str, int]] = {
-        name: {}
+    inline = [
+        name
         for name, size in sizes.items()
         if size.values <= MAX_INLINE_VALUES and size.bytes <= MAX_INLINE_BYTES
-    }
-    for entry in known.where(F.col("column_name").isin(*inline)).collect():
-        inline[entry.column_name][entry.value] = entry.code
-
-    def or_unseen(code: Column | str, name: str) -> Column:
-        return F.coalesce(code, F.lit(sizes[name].values))
+    ]
 
     # Small vocabularies go first, so that rows are already narrow when a large one shuffles them.
-    encoded = df.withColumns(
-        {name: or_unseen(map_values(name, codes, "bigint"), name) for name, codes in inline.items()}
-    )
-    for name in sorted(sizes.keys() - inline.keys(), key=lambda name: (sizes[name].bytes, name)):
+    encoded = _encode_inline(df, known, inline) if inline else df
+    for name in sorted(sizes.keys() - inline, key=lambda name: (sizes[name].bytes, name)):
         entries = known.where(F.col("column_name") == name).select("value", "code")
         if sizes[name].bytes <= broadcast_limit(df.sparkSession):
             entries = F.broadcast(entries)
         joined = encoded.join(entries.toDF(name, "_code"), name, "left")
-        encoded = joined.withColumn(name, or_unseen("_code", name)).drop("_code")
+        code = F.coalesce("_code", F.lit(sizes[name].values))
+        encoded = joined.withColumn(name, code).drop("_code")
     return in_order(encoded, df.columns)
 
 
+def _encode_inline(df: DataFrame, known: DataFrame, columns: Sequence[str]) -> DataFrame:
+    mappings: dict[str, dict[str, int]] = {name: {} for name in columns}
+    for entry in known.where(F.col("column_name").isin(*columns)).collect():
+        mappings[entry.column_name][entry.value] = entry.code
+    literal = folded_literal(list(mappings.values()), "array<map<string,bigint>>")
+
+    def code_of(value: Column, index: Column) -> Column:
+        return F.coalesce(F.try_element_at(literal[index], value), F.size(literal[index]))
+
+    # One expression per column would generate a method too long for the JVM to compile.
+    coded = df.withColumn("_codes", F.transform(F.array(*columns), code_of))
+    codes = {name: F.expr(f"_codes[{index}]") for index, name in enumerate(columns)}
+    return coded.withColumns(codes).drop("_codes")
+
+
 def one_hot(df: DataFrame, column: str) -> tuple[DataFrame, list[str]]:
     """Replace ``column`` by a 0/1 column per non-null value; return their names too, ascending."""
     distinct = df.select(column).dropna().distinct().orderBy(column)

@@ -17,7 +17,7 @@ from claimspark.operators.cleaning import CATEGORY_COLUMNS, categorize_codes
 from claimspark.operators.columns import parse_dates
 from claimspark.operators.encoding import label_encode
 from claimspark.operators.imputation import fill_constants, group_modes
-from claimspark.operators.merging import merge_sources
+from claimspark.operators.merging import merge_sources, provider_total_claims
 from claimspark.operators.ordering import with_previous
 from claimspark.operators.rows import literal_table
 from claimspark.schema import CLAIM_AMOUNTS, PHYSICIANS, chronic_columns
@@ -156,8 +156,8 @@ def build_features(
     if providers is not None:
         labels = providers.withColumn("label", fraud_label("potential_fraud"))
         by_provider = by_provider.join(labels, "provider", "full")
-    with_gaps = with_claim_gaps(claims, gap_order)
-    merged = merge_sources(with_gaps, beneficiaries, by_provider, as_of_year)
+    with_gaps, volumes = with_claim_gaps(claims, gap_order), provider_total_claims(claims)
+    merged = merge_sources(with_gaps, beneficiaries, by_provider, as_of_year, volumes)
     cleaned = categorize_codes(merged)
 
     attending = F.coalesce("attending_physician", "usual_physician", F.lit(UNKNOWN))

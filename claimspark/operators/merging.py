@@ -54,11 +54,20 @@ def provider_total_claims(claims: DataFrame) -> DataFrame:
 
 
 def merge_sources(
-    claims: DataFrame, beneficiaries: DataFrame, providers: DataFrame, as_of_year: int = AS_OF_YEAR
+    claims: DataFrame,
+    beneficiaries: DataFrame,
+    providers: DataFrame,
+    as_of_year: int = AS_OF_YEAR,
+    volumes: DataFrame | None = None,
 ) -> DataFrame:
-    """One wide row per claim: parsed dates, the provider's volume, the patient and the verdict."""
+    """One wide row per claim: parsed dates, the provider's volume, the patient and the verdict.
+
+    If ``claims`` is costly to compute, pass its `provider_total_claims` as ``volumes``.
+    """
+    if volumes is None:
+        volumes = provider_total_claims(claims)
     # Volume and verdict meet at provider grain, so the claims are joined by provider only once.
-    provider_facts = join_provider_labels(provider_total_claims(claims), providers)
+    provider_facts = join_provider_labels(volumes, providers)
     with_patients = join_beneficiaries(claims, beneficiaries, as_of_year)
     merged = lookup(with_patients, provider_facts, cohort_keys(claims, "claim_type", "provider"))
     return in_order(merged, [*claims.columns, "total_claims"])

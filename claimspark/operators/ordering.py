@@ -71,19 +71,34 @@ def with_previous(
     """
     limit = int(df.sparkSession.conf.get(WINDOW_LIMIT_SETTING, str(DEFAULT_WINDOW_LIMIT)))
     lag = F.lag(column).over(Window.partitionBy(*by).orderBy(sort_keys(order_by)))
-    keyed = df.withColumn("_key", F.struct(*by))
-    large = checkpoint(df.groupBy(*by).count().where(F.col("count") > limit))
-    if large.isEmpty():
-        return df.withColumn(previous, lag)
-
-    large_keys = broadcast_if_small(large.select(F.struct(*by).alias("_key")))
-    ordinary = keyed.join(large_keys, "_key", "left_anti").withColumn(previous, lag)
-    numbered = with_position(keyed.join(large_keys, "_key", "left_semi"), order_by, by, "_turn")
+    ordinary, large = separate_large_groups(df, by, limit)
+    if large is None:
+        return ordinary.withColumn(previous, lag)
+
+    numbered = with_position(large, order_by, by, "_turn").withColumn("_key", F.struct(*by))
     shifted = numbered.select(
         "_key", (F.col("_turn") + 1).alias("_turn"), F.col(column).alias(previous)
     )
-    sliced = left_join(numbered, shifted, ["_key", "_turn"]).drop("_turn")
-    return ordinary.unionByName(sliced).drop("_key")
+    sliced = left_join(numbered, shifted, ["_key", "_turn"]).drop("_key", "_turn")
+    return ordinary.withColumn(previous, lag).unionByName(sliced)
+
+
+def separate_large_groups(
+    df: DataFrame, by: Sequence[str], max_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups with up to ``max_rows`` rows, and those of larger ones if there are any.
+
+    Finding the large groups reads only the ``by`` columns.
+    """
+    key = F.struct(*by).alias("_key")
+    large_keys = checkpoint(df.groupBy(*by).count().where(F.col("count") > max_rows).select(key))
+    if large_keys.isEmpty():
+        return df, None
+    keyed, large_keys = df.select("*", key), broadcast_if_small(large_keys)
+    return (
+        keyed.join(large_keys, "_key", "left_anti").drop("_key"),
+        keyed.join(large_keys, "_key", "left_semi").drop("_key"),
+    )
 
 
 def top_per_group(

@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimspark.operators.ordering import with_position
+from claimspark.operators.ordering import separate_large_groups, with_position
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 SEED = 42
 TEST_SHARE = 0.2
 VALIDATION_SHARE = 0.2
 FOLDS = 5
+MAX_COPIES_DRAWN_TOGETHER = 10
 
 _FRACTION_BITS = 53
 
 
-def uniform_draw(key: str, seed: int = SEED) -> Column:
+def uniform_draw(key: Column | str, seed: int = SEED) -> Column:
     """A number from 0 up to 1 that depends on the key and the seed alone."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 64 - _FRACTION_BITS)
     return bits / float(2**_FRACTION_BITS)
@@ -30,10 +31,19 @@ def split_by_key(df: DataFrame, key: str, test: float = TEST_SHARE, seed: int =
 def shuffle_within_labels(
     df: DataFrame, key: str = "claim_id", label: str = "label", seed: int = SEED
 ) -> DataFrame:
-    """Add ``draw``, a random order from 1 within each label, and the label's ``label_rows``."""
-    # The hash of the whole row orders the rows that share a key but differ elsewhere.
-    order = (uniform_draw(key, seed).asc(), F.xxhash64(*df.columns).asc())
-    return with_position(df, order, [label], position="draw", group_rows="label_rows")
+    """Add ``draw``, a random order from 1 within each label, and the label's ``label_rows``.
+
+    A few copies of a claim are drawn together, so a model is rarely tested on a row it has seen.
+    A mass of copies is drawn one by one, or it could fill a whole side or fold alone.
+    """
+    # This orders the rows that share a key but differ elsewhere.
+    by_content = F.xxhash64(*df.columns).asc()
+    few, many = separate_large_groups(df, [key], MAX_COPIES_DRAWN_TOGETHER)
+    rows = few.withColumn("_copy", F.lit(0).cast("bigint"))
+    if many is not None:
+        rows = rows.unionByName(with_position(many, [by_content], [key], "_copy"))
+    order = (uniform_draw(F.struct(key, "_copy"), seed).asc(), by_content)
+    return with_position(rows, order, [label], "draw", group_rows="label_rows").drop("_copy")
 
 
 def split_by_label(

@@ -76,11 +76,18 @@ def preview_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 raw claims of each table by claim id, to check a load by eye."""
     sources = Sources(spark, data_dir)
 
-    def first_claims(cohort: str) -> DataFrame:
-        tables = (sources.table(f"{source}_{cohort}") for source in ("inpatient", "outpatient"))
-        return union_claim_types(*(head(table, ["claim_id"], PREVIEW_ROWS) for table in tables))
-
-    return append_cohorts(*map(first_claims, COHORTS))
+    def first_claims(table: str) -> DataFrame:
+        claims = sources.table(table)
+        # Finding the last id first lets the scan of all columns skip nearly every row group.
+        first_ids = claims.select("claim_id").orderBy("claim_id").limit(PREVIEW_ROWS)
+        last_id = first_ids.agg(F.max("claim_id")).scalar()
+        return head(claims.where(F.col("claim_id") <= last_id), ["claim_id"], PREVIEW_ROWS)
+
+    cohorts = (
+        union_claim_types(first_claims(f"inpatient_{cohort}"), first_claims(f"outpatient_{cohort}"))
+        for cohort in COHORTS
+    )
+    return append_cohorts(*cohorts)
 
 
 def table_info(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,6 +58,15 @@ def test_the_draw_is_unrelated_to_label_and_filing_order(claims, split):
         assert abs(group.test - 0.2 * group.n) < 2 * math.sqrt(group.n)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_mass_of_copies_is_shared_between_the_sides_repeatably(spark, claims):
+    copies = spark.range(3000).selectExpr("'CLM7' AS claim_id", "1 AS label", "7L AS filed")
+    rows = claims.unionByName(copies)
+    split = split_by_label(rows)
+    assert abs(part(split, "test").where("claim_id = 'CLM7'").count() - 600) < 2 * math.sqrt(3000)
+    assert_rows(split_by_label(rows.repartition(3)), rows_of(split))
+
+
 def test_new_claims_move_no_earlier_one(claims):
     earlier = rows_of(split_by_key(claims.where("filed < 1000"), "claim_id"))
     assert_rows(split_by_key(claims, "claim_id").where("filed < 1000"), earlier)
