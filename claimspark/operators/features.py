@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimspark.functions.codes import UNKNOWN
+from claimspark.functions.codes import UNKNOWN, CategoryRule
 from claimspark.functions.dates import date_parts, days_between
 from claimspark.functions.people import AS_OF_YEAR, age_at_claim, age_group
 from claimspark.functions.values import fraud_label, log_amount
@@ -62,6 +63,19 @@ FILLED_FEATURES = (
 )
 
 
+@dataclass(frozen=True)
+class FeatureSettings:
+    """The choices behind a feature table. They are stored with it and reused for later claims."""
+
+    as_of_year: int = AS_OF_YEAR
+    gap_order: Sequence[str] = DATE_ORDER
+    category_rule: CategoryRule = "value"
+    keep_amounts: bool = False
+
+
+DEFAULT_SETTINGS = FeatureSettings()
+
+
 def feature_names(df: DataFrame, without: Sequence[str] = ()) -> list[str]:
     """The model features that ``df`` holds, in their fixed order."""
     present = df.columns
@@ -85,6 +99,7 @@ def feature_names(df: DataFrame, without: Sequence[str] = ()) -> list[str]:
         "num_procedures",
         *DATE_FEATURES,
         "age_group",
+        *LOGGED_AMOUNTS,
     )
     return [name for name in ordered if name in present and name not in without]
 
@@ -143,8 +158,7 @@ def build_features(
     beneficiaries: DataFrame,
     providers: DataFrame | None,
     median_duration: int,
-    gap_order: Sequence[str | Column] = DATE_ORDER,
-    as_of_year: int = AS_OF_YEAR,
+    settings: FeatureSettings = DEFAULT_SETTINGS,
 ) -> FeatureStages:
     """Merge one cohort's sources, clean their codes and derive the readable features.
 
@@ -156,16 +170,14 @@ def build_features(
     if providers is not None:
         labels = providers.withColumn("label", fraud_label("potential_fraud"))
         by_provider = by_provider.join(labels, "provider", "full")
-    with_gaps, volumes = with_claim_gaps(claims, gap_order), provider_total_claims(claims)
-    merged = merge_sources(with_gaps, beneficiaries, by_provider, as_of_year, volumes)
-    cleaned = categorize_codes(merged)
+    with_gaps, volumes = with_claim_gaps(claims, settings.gap_order), provider_total_claims(claims)
+    merged = merge_sources(with_gaps, beneficiaries, by_provider, settings.as_of_year, volumes)
+    cleaned = categorize_codes(merged, settings.category_rule)
 
     attending = F.coalesce("attending_physician", "usual_physician", F.lit(UNKNOWN))
     rows = with_row_features(cleaned.withColumn("attending_physician", attending), median_duration)
     leading = ["claim_id"] if providers is None else ["claim_id", "label"]
-    return FeatureStages(
-        merged, cleaned, rows.select(*leading, *feature_names(rows), *LOGGED_AMOUNTS)
-    )
+    return FeatureStages(merged, cleaned, rows.select(*leading, *feature_names(rows)))
 
 
 @dataclass(frozen=True)
@@ -174,20 +186,24 @@ class Preprocessor:
 
     median_duration: int
     vocabularies: DataFrame
+    settings: FeatureSettings = DEFAULT_SETTINGS
 
-    def encode(self, features: DataFrame, keep_amounts: bool = False) -> DataFrame:
-        """Replace text features by their codes. The logged amounts go unless asked for."""
+    def encode(self, features: DataFrame) -> DataFrame:
+        """Replace text features by their codes. The logged amounts go unless they are kept."""
         text = [name for name in features.columns if name in TEXT_FEATURES]
-        kept = features if keep_amounts else features.drop(*LOGGED_AMOUNTS)
+        kept = features if self.settings.keep_amounts else features.drop(*LOGGED_AMOUNTS)
         return label_encode(kept, self.vocabularies, text)
 
     def save(self, output: Output) -> Preprocessor:
         """Store the fitted values in a job's output and return them as read from there."""
-        fills = literal_table(output.spark, [(self.median_duration,)], "median_duration int")
-        output.write("fills", fills)
-        return Preprocessor(self.median_duration, output.write("vocabularies", self.vocabularies))
+        row = (self.median_duration, json.dumps(asdict(self.settings)))
+        schema = "median_duration int, settings string"
+        output.write("preprocessor", literal_table(output.spark, [row], schema))
+        return replace(self, vocabularies=output.write("vocabularies", self.vocabularies))
 
     @classmethod
     def load(cls, output: Output) -> Preprocessor:
         """The fitted values that a job stored."""
-        return cls(output.read("fills").first().median_duration, output.read("vocabularies"))
+        stored = output.read("preprocessor").first()
+        settings = FeatureSettings(**json.loads(stored.settings))
+        return cls(stored.median_duration, output.read("vocabularies"), settings)

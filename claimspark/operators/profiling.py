@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimspark.functions.values import or_zero
 from claimspark.operators.columns import columns_of_kind
 from claimspark.operators.completeness import distinct_by_scope, filled_counts
 from claimspark.operators.distributions import (
@@ -21,8 +22,8 @@ from claimspark.operators.distributions import (
     value_weights,
 )
 from claimspark.operators.frequencies import top_values, value_counts
-from claimspark.operators.rows import complete, in_every_scope, union_all
-from claimspark.schema import SCOPES
+from claimspark.operators.rows import complete, in_every_scope, tag_rows, union_all
+from claimspark.schema import APPENDED, SCOPES
 
 MOMENTS = ("mean", "stddev", "min", "max")
 
@@ -49,11 +50,26 @@ def tallies(report: DataFrame, statistic: str, item: str, by: Sequence[str] = ()
 
 
 def profile_table(df: DataFrame, top: int = 15, bins: int = 30) -> DataFrame:
-    """Profile a table that has a ``cohort`` column, in each cohort and in both appended.
+    """Profile any table.
 
     It covers repeats, gaps, the commonest values of text columns, and summaries, outliers and
     histograms of numeric ones. The number of scans does not depend on the number of columns.
     """
+    copies = df.groupBy(df.columns).agg(F.count("*").alias("_copies"))
+    rows = or_zero(F.sum("_copies"))
+    repeats = copies.agg(rows.alias("rows"), (rows - F.count("*")).alias("duplicate_rows"))
+    scoped = tag_rows(df, "scope", APPENDED)
+    parts = [
+        figures(repeats, repeats.columns),
+        figures(filled_counts(df), ["non_null", "missing"]),
+        *_text_profile(scoped, [APPENDED], top),
+        *_numeric_profile(scoped, bins),
+    ]
+    return union_all(parts).drop("scope")
+
+
+def profile_cohorts(df: DataFrame, top: int = 15, bins: int = 30) -> DataFrame:
+    """`profile_table` for each ``cohort`` of a table and for both appended, in shared scans."""
     by = ["scope"]
     columns = [name for name in df.columns if name != "cohort"]
     repeats = distinct_by_scope(df, columns).withColumns(
@@ -62,23 +78,20 @@ def profile_table(df: DataFrame, top: int = 15, bins: int = 30) -> DataFrame:
     gaps = (
         in_every_scope(filled_counts(df, ["cohort"]))
         .groupBy("scope", "column_name")
-        .agg(
-            F.sum("non_null").alias("non_null"),
-            F.sum(F.col("rows") - F.col("non_null")).alias("missing"),
-        )
+        .agg(F.sum("non_null").alias("non_null"), F.sum("missing").alias("missing"))
     )
     gaps = complete(gaps, {"scope": SCOPES, "column_name": columns}, zero=["non_null", "missing"])
     return union_all(
         [
             figures(repeats, ["rows", "duplicate_rows"], by),
             figures(gaps, ["non_null", "missing"], by),
-            *_text_profile(in_every_scope(df), top),
+            *_text_profile(in_every_scope(df), SCOPES, top),
             *_numeric_profile(in_every_scope(df), bins),
         ]
     )
 
 
-def _text_profile(scoped: DataFrame, top: int) -> list[DataFrame]:
+def _text_profile(scoped: DataFrame, scopes: Sequence[str], top: int) -> list[DataFrame]:
     by = ["scope"]
     columns = columns_of_kind(scoped, "categorical", exclude=by)
     if not columns:
@@ -88,7 +101,7 @@ def _text_profile(scoped: DataFrame, top: int) -> list[DataFrame]:
     distinct = counts.groupBy("scope", "column_name").agg(
         F.count_if(F.col("frequency") > 0).alias("distinct")
     )
-    distinct = complete(distinct, {"scope": SCOPES, "column_name": columns}, zero=["distinct"])
+    distinct = complete(distinct, {"scope": scopes, "column_name": columns}, zero=["distinct"])
     commonest = top_values(counts, top)
     return [figures(distinct, ["distinct"], by), tallies(commonest, "top", "value", by)]
 

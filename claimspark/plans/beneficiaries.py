@@ -56,14 +56,13 @@ def profile_beneficiaries(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = people.agg(
         F.lit(appended_rows).alias("appended_rows"), F.count("*").alias("distinct_rows")
     )
-    gaps = filled_counts(people).withColumn("missing", F.col("rows") - F.col("non_null"))
     coded = ["gender", "race", "state", RENAL, *chronic_columns(people.columns)]
     weights = value_weights(people, columns_of_kind(people, "numeric"))
     amounts = weights.where(F.col("column_name").isin(*ANNUAL_AMOUNTS))
     return union_all(
         [
             figures(sizes, sizes.columns),
-            figures(gaps, ["missing"]),
+            figures(filled_counts(people), ["missing"]),
             figures(describe(weights), [*MOMENTS, *QUARTILES]),
             tallies(value_counts(people, coded), "value_count", "value"),
             tallies(histogram(amounts, AMOUNT_BINS, edge_tolerance=0.0), "bin", "bin"),

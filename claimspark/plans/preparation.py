@@ -14,9 +14,11 @@ from claimspark.operators.encoding import fit_vocabularies
 from claimspark.operators.features import (
     DATE_FEATURES,
     DATE_ORDER,
+    DEFAULT_SETTINGS,
     FILING_ORDER,
     FILLED_FEATURES,
     TEXT_FEATURES,
+    FeatureSettings,
     Preprocessor,
     build_features,
     median_claim_duration,
@@ -109,19 +111,27 @@ def label_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_vocabularies(Sources(spark, data_dir).claims(LABELLED), IDENTIFIERS)
 
 
-def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def engineer_features(
+    spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The labelled claims as readable features: date measures, age groups, fills, logged money."""
     sources = Sources(spark, data_dir)
-    return readable_features(sources, LABELLED, median_claim_duration(sources.claims(LABELLED)))
+    median_duration = median_claim_duration(sources.claims(LABELLED))
+    return readable_features(sources, LABELLED, median_duration, settings)
 
 
-def prepare_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: FeatureSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """Go from the raw labelled sources to the numeric table that all models train on.
 
     The table is stored as ``features``, together with the fitted median and vocabularies.
     """
     with publish(spark, output_dir) as output:
-        return fit_labelled_dataset(Sources(spark, data_dir), output)
+        return fit_labelled_dataset(Sources(spark, data_dir), output, settings)
 
 
 def prepare_unlabelled_dataset(
@@ -132,18 +142,22 @@ def prepare_unlabelled_dataset(
     ``fitted_dir`` is the output folder of `prepare_dataset`, which runs first if it has not yet.
     """
     sources = Sources(spark, data_dir)
-    fit = partial(fit_labelled_dataset, sources)
-    preprocessor = Preprocessor.load(publish_once(spark, output_folder(spark, fitted_dir), fit))
-    features = readable_features(sources, UNLABELLED, preprocessor.median_duration)
+    fit = partial(fit_labelled_dataset if fitted_dir else _fit_preprocessor, sources)
+    fitted = Preprocessor.load(publish_once(spark, output_folder(spark, fitted_dir), fit))
     with publish(spark, output_dir) as output:
-        return _store_encoded(features, preprocessor, output)
+        return _store_encoded(unlabelled_features(sources, fitted), fitted, output)
 
 
-def readable_features(sources: Sources, cohort: str, median_duration: int) -> DataFrame:
+def readable_features(
+    sources: Sources,
+    cohort: str,
+    median_duration: int,
+    settings: FeatureSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
     """A cohort's features, computed once and checked for lost rows and leftover gaps."""
-    claims = sources.claims(cohort)
+    claims, people = sources.claims(cohort), sources.beneficiaries(cohort)
     providers = sources.providers(cohort) if cohort == LABELLED else None
-    stages = build_features(claims, sources.beneficiaries(cohort), providers, median_duration)
+    stages = build_features(claims, people, providers, median_duration, settings)
     features = stage(stages.features)
     require_same_row_count(
         {"claims": claims, "merged": stages.merged, "cleaned": stages.cleaned, "features": features}
@@ -152,12 +166,25 @@ def readable_features(sources: Sources, cohort: str, median_duration: int) -> Da
     return features
 
 
-def fit_labelled_dataset(sources: Sources, output: Output) -> DataFrame:
+def unlabelled_features(sources: Sources, fitted: Preprocessor) -> DataFrame:
+    """The unlabelled cohort's `readable_features`, made as the preprocessor's own were."""
+    return readable_features(sources, UNLABELLED, fitted.median_duration, fitted.settings)
+
+
+def fit_labelled_dataset(
+    sources: Sources, output: Output, settings: FeatureSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Fit the preprocessor on the labelled cohort, encode that cohort, and store both."""
+    return _store_encoded(*_fit_preprocessor(sources, output, settings), output)
+
+
+def _fit_preprocessor(
+    sources: Sources, output: Output, settings: FeatureSettings = DEFAULT_SETTINGS
+) -> tuple[DataFrame, Preprocessor]:
     median_duration = median_claim_duration(sources.claims(LABELLED))
-    features = readable_features(sources, LABELLED, median_duration)
-    fitted = Preprocessor(median_duration, fit_vocabularies(features, TEXT_FEATURES)).save(output)
-    return _store_encoded(features, fitted, output)
+    features = readable_features(sources, LABELLED, median_duration, settings)
+    vocabularies = fit_vocabularies(features, TEXT_FEATURES)
+    return features, Preprocessor(median_duration, vocabularies, settings).save(output)
 
 
 def _store_encoded(features: DataFrame, preprocessor: Preprocessor, output: Output) -> DataFrame:

@@ -21,7 +21,7 @@ from claimspark.operators.frequencies import (
     value_counts,
 )
 from claimspark.operators.merging import join_beneficiaries, join_provider_labels
-from claimspark.operators.profiling import profile_table
+from claimspark.operators.profiling import profile_cohorts
 from claimspark.operators.rows import (
     append_cohorts,
     complete,
@@ -118,14 +118,9 @@ def claim_types_where_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     claims = Sources(spark, data_dir).claims(LABELLED)
     examined = claims.select("claim_type", "clm_admit_diagnosis_code", "operating_physician")
-    missing = F.col("rows") - F.col("non_null")
-    gaps = filled_counts(examined, ["claim_type"]).where(missing > 0)
-    return gaps.select(
-        "column_name",
-        "claim_type",
-        missing.alias("missing"),
-        (missing / F.col("rows")).alias("missing_share"),
-    )
+    gaps = filled_counts(examined, ["claim_type"]).where(F.col("missing") > 0)
+    share = F.col("missing") / F.col("rows")
+    return gaps.select("column_name", "claim_type", "missing", share.alias("missing_share"))
 
 
 def duplicate_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,4 +162,4 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_inpatient_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full profile of the raw inpatient claims, per cohort and appended."""
-    return profile_table(Sources(spark, data_dir).both_cohorts("inpatient"))
+    return profile_cohorts(Sources(spark, data_dir).both_cohorts("inpatient"))

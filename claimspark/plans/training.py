@@ -1,6 +1,7 @@
 """Jobs that go from raw claims to one fitted classifier.
 
-Each stores the prepared ``features``, the fitted fills and vocabularies, and the ``model``.
+Each stores the prepared ``features``, the fitted fills and vocabularies, and the ``model``. To
+prepare only once for many models, pass the output folder of `prepare_dataset` as ``data_dir``.
 """
 
 from __future__ import annotations
@@ -24,11 +25,11 @@ from claimspark.operators.evaluation import (
     regression_errors,
     with_prediction,
 )
-from claimspark.operators.features import feature_names
+from claimspark.operators.features import Preprocessor, feature_names
 from claimspark.operators.rows import literal_table
 from claimspark.operators.splits import TEST, TRAIN, part, split_by_key, split_by_label
 from claimspark.plans.preparation import fit_labelled_dataset
-from claimspark.sources.outputs import Output, publish
+from claimspark.sources.outputs import Output, latest, publish, published
 from claimspark.sources.tables import Sources
 
 SHALLOW_DEPTH = 3
@@ -152,8 +153,13 @@ def random_search_logistic(
 
 
 def labelled_rows(data_dir: str, output: Output) -> DataFrame:
-    """Prepare the labelled cohort into ``output`` and return the rows that have a label."""
-    dataset = fit_labelled_dataset(Sources(output.spark, data_dir), output)
+    """The prepared rows that have a label. Their preprocessor is stored in ``output``."""
+    if published(output.spark, data_dir):
+        prepared = latest(output.spark, data_dir)
+        Preprocessor.load(prepared).save(output)
+        dataset = prepared.read("features")
+    else:
+        dataset = fit_labelled_dataset(Sources(output.spark, data_dir), output)
     return dataset.where(F.isnotnull("label"))
 
 

@@ -13,7 +13,7 @@ from claimspark.models.classifiers import Boosted, Forest, Logistic
 from claimspark.models.persistence import load_model
 from claimspark.operators.evaluation import probability_scorecard
 from claimspark.operators.features import PARTY_FEATURES
-from claimspark.plans import comparison, scoring, training
+from claimspark.plans import comparison, preparation, scoring, training
 from claimspark.plans.shared_sql import WITH_SOURCES
 from claimspark.sources.outputs import latest
 from tests import made_up
@@ -27,6 +27,13 @@ CANDIDATES = {
 }
 
 
+@pytest.fixture(scope="module")
+def prepared(spark, small_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("prepared"))
+    preparation.prepare_dataset(spark, small_dir, folder)
+    return folder
+
+
 @pytest.fixture(scope="module")
 def class_rows(small_dir):
     counts = f"{WITH_SOURCES} SELECT label, count(*) FROM labelled WHERE label >= 0 GROUP BY 1"
@@ -48,8 +55,8 @@ def test_logistic_regression_ranks_held_out_claims(spark, medium_dir, tmp_path):
     assert_rows(scores.select(columns), rows_of(again.select(columns)))
 
 
-def test_the_shallow_tree_beats_the_majority(spark, small_dir, class_rows):
-    fraud, other = sorted(training.shallow_tree_report(spark, small_dir).collect())
+def test_the_shallow_tree_beats_the_majority(spark, prepared, class_rows):
+    fraud, other = sorted(training.shallow_tree_report(spark, prepared).collect())
     assert (other.class_rows, fraud.class_rows) == (class_rows[0], class_rows[1])
     tested = fraud.support + other.support
     assert tested == fraud.predicted + other.predicted
@@ -57,39 +64,39 @@ def test_the_shallow_tree_beats_the_majority(spark, small_dir, class_rows):
     assert fraud.accuracy > max(fraud.support, other.support) / tested
 
 
-def test_the_deep_trees_errors_follow_from_its_counts(spark, small_dir, class_rows):
-    report = training.deep_tree_errors(spark, small_dir).first()
+def test_the_deep_trees_errors_follow_from_its_counts(spark, prepared, class_rows):
+    report = training.deep_tree_errors(spark, prepared).first()
     assert report.all_rows == sum(class_rows.values())
     assert report.mae == report.mse == pytest.approx((report.fp + report.fn) / report.test_rows)
     assert report.mae < 0.3
 
 
-def test_folds_have_their_exact_sizes(spark, small_dir, class_rows):
-    folds = sorted(training.cross_validated_f1(spark, small_dir).collect())
+def test_folds_have_their_exact_sizes(spark, prepared, class_rows):
+    folds = sorted(training.cross_validated_f1(spark, prepared).collect())
     for number, fold in enumerate(folds):
         other, fraud = (n // 5 + (number < n % 5) for n in (class_rows[0], class_rows[1]))
         assert fold[:3] == (number, other + fraud, fraud)
         assert fold.mean_f1 == pytest.approx(sum(each.f1 for each in folds) / 5)
 
 
-def test_the_logistic_search_keeps_its_best_trial(spark, small_dir, tmp_path):
+def test_the_logistic_search_keeps_its_best_trial(spark, prepared, tmp_path):
     candidates = [Logistic(1e-9, "l1"), Logistic(0.001, "l2")]
-    trials = training.random_search_logistic(spark, small_dir, str(tmp_path), candidates)
+    trials = training.random_search_logistic(spark, prepared, str(tmp_path), candidates)
     assert_rows(trials.select("trial", "penalty", "is_best"), [(1, "l1", False), (2, "l2", True)])
     assert any(load_model(latest(spark, str(tmp_path))).importances().values())
 
 
-def test_models_are_compared_on_one_split(spark, small_dir, class_rows):
+def test_models_are_compared_on_one_split(spark, prepared, class_rows):
     learners = {"forest": SMALL["forest"], "bernoulli_nb": BernoulliBayes()}
-    bayes, forest = sorted(comparison.compare_models(spark, small_dir, None, learners).collect())
+    bayes, forest = sorted(comparison.compare_models(spark, prepared, None, learners).collect())
     assert_test_counts(bayes, class_rows)
     assert_test_counts(forest, class_rows)
     assert forest.roc_auc > 0.8
 
 
-def test_tuning_reports_and_keeps_each_winner(spark, small_dir, class_rows, tmp_path):
+def test_tuning_reports_and_keeps_each_winner(spark, prepared, class_rows, tmp_path):
     candidates = {name: CANDIDATES[name] for name in ("boosted", "gaussian_nb")}
-    report = comparison.compare_tuned_models(spark, small_dir, str(tmp_path), candidates)
+    report = comparison.compare_tuned_models(spark, prepared, str(tmp_path), candidates)
     boosted, bayes = sorted(report.collect())
     assert Boosted(**json.loads(boosted.best_params)) == SMALL["boosted"]
     assert bayes.best_params is None
@@ -99,8 +106,8 @@ def test_tuning_reports_and_keeps_each_winner(spark, small_dir, class_rows, tmp_
     assert output.read("class_counts").count() == 4
 
 
-def test_the_voting_ensemble_is_evaluated_in_full(spark, small_dir, class_rows, tmp_path):
-    result = comparison.evaluate_voting_ensemble(spark, small_dir, str(tmp_path), CANDIDATES)
+def test_the_voting_ensemble_is_evaluated_in_full(spark, prepared, class_rows, tmp_path):
+    result = comparison.evaluate_voting_ensemble(spark, prepared, str(tmp_path), CANDIDATES)
     (report,) = result.collect()
     assert_test_counts(report, class_rows)
     assert report.roc_auc > 0.8
@@ -109,8 +116,8 @@ def test_the_voting_ensemble_is_evaluated_in_full(spark, small_dir, class_rows,
     assert (output.read("member_metrics").count(), output.read("class_report").count()) == (3, 5)
 
 
-def test_priced_errors_add_up_to_the_stored_predictions(spark, small_dir, class_rows, tmp_path):
-    money = comparison.price_ensemble_errors(spark, small_dir, str(tmp_path), CANDIDATES).collect()
+def test_priced_errors_add_up_to_the_stored_predictions(spark, prepared, class_rows, tmp_path):
+    money = comparison.price_ensemble_errors(spark, prepared, str(tmp_path), CANDIDATES).collect()
     frauds = latest(spark, str(tmp_path)).read("predictions").where("label = 1").toPandas()
     assert {row.model for row in money} == {"boosted", "stack_logistic", "stack_svm"}
     for row in money:
@@ -120,8 +127,8 @@ def test_priced_errors_add_up_to_the_stored_predictions(spark, small_dir, class_
         assert row.pred_fraud == pytest.approx(frauds.amount[frauds[row.model] == 1].sum())
 
 
-def test_provider_volume_is_among_the_weightiest_features(spark, small_dir, tmp_path):
-    top = comparison.feature_importance(spark, small_dir, str(tmp_path), SMALL).toPandas()
+def test_provider_volume_is_among_the_weightiest_features(spark, prepared, tmp_path):
+    top = comparison.feature_importance(spark, prepared, str(tmp_path), SMALL).toPandas()
     shares = latest(spark, str(tmp_path)).read("importances").toPandas().groupby("model").importance
     for model, rows in top.sort_values("rank").groupby("model"):
         assert rows["rank"].tolist() == list(range(1, 11))

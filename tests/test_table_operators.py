@@ -9,8 +9,8 @@ from claimspark.operators import checks, columns, encoding, features, imputation
 from claimspark.operators.cleaning import describe_codes
 from claimspark.operators.completeness import rank_missing
 from claimspark.operators.frequencies import distinct_values
+from claimspark.operators.profiling import profile_table
 from claimspark.operators.rows import literal_table
-from claimspark.sources.tables import Sources
 from tests.comparing import assert_rows, rows_of
 
 
@@ -146,13 +146,12 @@ def test_the_median_duration_is_truncated(spark, days, median):
     assert features.median_claim_duration(claims) == median
 
 
-def test_logged_amounts_can_be_kept_beside_the_features(spark, odd_dir):
-    sources = Sources(spark, odd_dir)
-    claims, people = sources.claims("unlabelled"), sources.beneficiaries("unlabelled")
-    readable = features.build_features(claims, people, None, 0).features
-    preprocessor = features.Preprocessor(0, encoding.fit_vocabularies(claims, ["provider"]))
-    assert len(features.feature_names(readable)) == 51
-    assert preprocessor.encode(readable, keep_amounts=True).columns == readable.columns
+def test_any_table_can_be_profiled(table):
+    profile = {row[:3]: row.result for row in profile_table(table.drop("tag"), bins=2).collect()}
+    assert (profile["", "rows", ""], profile["", "duplicate_rows", ""]) == (4, 1)
+    assert (profile["name", "distinct", ""], profile["name", "top", "b"]) == (2, 2)
+    assert (profile["paid_count", "median", ""], profile["paid_count", "bin", "1"]) == (1, 1)
+    assert profile["paid_amt", "missing", ""] == 2
 
 
 def test_codes_that_collide_when_padded_do_not_multiply_claims(spark):
