@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,19 +12,30 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+PARALLELISM_SETTING = "spark.claimspark.parallelFits"
 DEFAULT_PARALLELISM = 8
 
 
-def run_concurrently(
-    spark: SparkSession, actions: Iterable[Callable[[], T]], parallelism: int = DEFAULT_PARALLELISM
-) -> list[T]:
-    """Run the actions in threads and return their results in order.
+def parallelism(spark: SparkSession) -> int:
+    """How many actions one pool runs at a time."""
+    return int(spark.conf.get(PARALLELISM_SETTING, str(DEFAULT_PARALLELISM)))
+
+
+@contextmanager
+def job_pool(spark: SparkSession) -> Iterator[Callable[[Callable[[], T]], Future[T]]]:
+    """A function that starts an action in a thread and returns its future.
 
     Each thread inherits the caller's job group, so cancelling the caller cancels them all.
     """
-    pool = ThreadPoolExecutor(parallelism)
+    pool = ThreadPoolExecutor(parallelism(spark))
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+        yield lambda action: pool.submit(inheritable_thread_target(spark)(action))
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run the actions side by side and return their results in order."""
+    with job_pool(spark) as start:
+        futures = [start(action) for action in actions]
+        return [future.result() for future in futures]

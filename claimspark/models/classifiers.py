@@ -27,10 +27,11 @@ from claimspark.operators.splits import SEED
 # The deepest tree that MLlib can grow; it stands in for "no limit".
 FULL_DEPTH = 30
 
+LEAF_LIMIT_SETTING = "spark.claimspark.maxModelLeaves"
+DEFAULT_LEAF_LIMIT = 2_000_000
+
 _L1_SHARE = {"l1": 1.0, "l2": 0.0}
 _LOGISTIC_MAX_STEPS = 200
-# Boosted trees are shallow, so they need fine split points to tell neighbouring codes apart.
-_BOOSTING_BINS = 256
 
 
 @dataclass(frozen=True)
@@ -70,6 +71,16 @@ def _fit(estimator: Estimator, training: TrainingSet) -> MLlibModel:
     return MLlibModel(estimator.fit(rows), training.features)
 
 
+def _smallest_leaf_share(training: TrainingSet, trees: int) -> float:
+    """The share of the rows that a leaf must hold for the model to stay within the leaf limit.
+
+    Trees grown until every leaf is pure are as large as their training data, and MLlib keeps a
+    model in one process. By default the limit binds a forest of 100 trees above 20,000 rows.
+    """
+    limit = int(training.spark.conf.get(LEAF_LIMIT_SETTING, str(DEFAULT_LEAF_LIMIT)))
+    return trees / limit
+
+
 @dataclass(frozen=True)
 class Logistic:
     """Minimises ``c`` times the summed log loss plus a penalty on the unscaled weights."""
@@ -97,7 +108,12 @@ class Tree:
 
     def fit(self, training: TrainingSet) -> MLlibModel:
         """Grow the tree."""
-        estimator = DecisionTreeClassifier(impurity="gini", maxDepth=self.max_depth, seed=SEED)
+        estimator = DecisionTreeClassifier(
+            impurity="gini",
+            maxDepth=self.max_depth,
+            minWeightFractionPerNode=_smallest_leaf_share(training, trees=1),
+            seed=SEED,
+        )
         return _fit(estimator, training)
 
 
@@ -116,6 +132,7 @@ class Forest:
             numTrees=self.n_estimators,
             maxDepth=self.max_depth,
             minInstancesPerNode=math.ceil(self.min_samples_split / 2),
+            minWeightFractionPerNode=_smallest_leaf_share(training, self.n_estimators),
             featureSubsetStrategy="sqrt",
             bootstrap=True,
             cacheNodeIds=True,
@@ -126,11 +143,12 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosted:
-    """Gradient-boosted trees on the log loss."""
+    """Gradient-boosted trees on the log loss, with up to ``max_bins`` intervals per feature."""
 
     n_estimators: int = 100
     learning_rate: float = 0.3
     max_depth: int = 6
+    max_bins: int = 256
 
     def fit(self, training: TrainingSet) -> MLlibModel:
         """Grow the trees one after another, checkpointing as MLlib goes."""
@@ -139,7 +157,7 @@ class Boosted:
             maxIter=self.n_estimators,
             stepSize=self.learning_rate,
             maxDepth=self.max_depth,
-            maxBins=_BOOSTING_BINS,
+            maxBins=self.max_bins,
             seed=SEED,
         )
         return _fit(estimator, training)

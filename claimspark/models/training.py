@@ -19,6 +19,7 @@ from claimspark.sources.workspace import checkpoint
 MIN_PARTITION_ROWS = 12_000
 MAX_PARTITION_ROWS = 500_000
 
+ROW_KEY = ("draw", "label")
 NO_TRAINING_ROWS = "there are no labelled rows to train on"
 
 
@@ -65,14 +66,13 @@ class TrainingSet:
         """
         if "draw" not in rows.columns:
             rows = shuffle_within_labels(rows.select("claim_id", "label", *features))
-        rows = rows.select("draw", "label", fold_of(folds).alias("fold"), *features)
+        rows = rows.select(*ROW_KEY, fold_of(folds).alias("fold"), *features)
         sizes = dict.fromkeys(range(folds), 0) | dict(rows.groupBy("fold").count().collect())
         total = sum(sizes.values())
         if not total:
             raise DataQualityError(NO_TRAINING_ROWS)
         placed = rows.repartition(_partitions(rows.sparkSession, total), "draw")
-        laid_out = placed.sortWithinPartitions("draw", "label").drop("draw")
-        return cls(checkpoint(laid_out), tuple(features), sizes)
+        return cls(checkpoint(placed.sortWithinPartitions(*ROW_KEY)), tuple(features), sizes)
 
     @property
     def spark(self) -> SparkSession:
@@ -84,7 +84,7 @@ class TrainingSet:
         """The number of rows."""
         return sum(self.fold_sizes.values())
 
-    def hold_out(self, fold: int) -> tuple[TrainingSet, DataFrame]:
+    def split_off(self, fold: int) -> tuple[TrainingSet, DataFrame]:
         """The training set without one fold, and that fold's rows."""
         held = F.col("fold") == fold
         sizes = {other: size for other, size in self.fold_sizes.items() if other != fold}

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimspark.concurrency import run_concurrently
 from claimspark.functions.values import mean_probability
-from claimspark.models.training import Learner, Model, TrainingSet
+from claimspark.models.training import ROW_KEY, Learner, Model, TrainingSet
+from claimspark.models.tuning import Validated
+from claimspark.operators.evaluation import basic_metrics, with_prediction
+from claimspark.operators.rows import union_all
 
 
 def fit_all(learners: Mapping[str, Learner], training: TrainingSet) -> dict[str, Model]:
@@ -26,6 +30,22 @@ def score_all(models: Mapping[str, Model], rows: DataFrame) -> DataFrame:
     return rows
 
 
+def soft_vote_cv_f1(members: Mapping[str, Validated]) -> float:
+    """The cross-validated F1 of the soft vote of members that were validated on the same folds.
+
+    Each member has been fitted without each fold already, so its stored scores are averaged. This
+    gives what cross-validating `SoftVote` would, without repeating those fits.
+    """
+    keys = [*ROW_KEY, "fold"]
+    scores = (
+        union_all(fold.scores for fold in member.folds).withColumnRenamed("probability", name)
+        for name, member in members.items()
+    )
+    joined = reduce(lambda left, right: left.join(right, keys), scores)
+    voted = with_prediction(joined.withColumn("probability", mean_probability(list(members))))
+    return basic_metrics(voted, ["fold"]).agg(F.avg("f1")).first()[0]
+
+
 @dataclass(frozen=True)
 class SoftVoteModel:
     """Fitted members whose probabilities are averaged."""

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimspark.functions.metrics import CONFUSION_COUNTS, binary_metrics, class_measures
+from claimspark.functions.metrics import binary_metrics, class_measures
 from claimspark.models.bayes import BernoulliBayes, GaussianBayes
 from claimspark.models.catalog import CANDIDATES
 from claimspark.models.classifiers import Boosted, Forest, Logistic, Tree
@@ -26,7 +26,7 @@ from claimspark.operators.evaluation import (
     with_prediction,
 )
 from claimspark.operators.features import Preprocessor, feature_names
-from claimspark.operators.rows import literal_table
+from claimspark.operators.rows import literal_table, union_all
 from claimspark.operators.splits import TEST, TRAIN, part, split_by_key, split_by_label
 from claimspark.plans.preparation import fit_labelled_dataset
 from claimspark.sources.outputs import Output, latest, publish, published
@@ -117,16 +117,12 @@ def cross_validated_f1(
     """A classifier's confusion counts and F1 in each of five stratified folds, and their mean."""
     with publish(spark, output_dir) as output:
         (folds,) = cross_validate([learner], training_set(labelled_rows(data_dir, output)))
-        counts = ", ".join(f"{name} bigint" for name in CONFUSION_COUNTS)
-        report = literal_table(
-            spark,
-            (
-                (number, m.tn + m.fp + m.fn + m.tp, m.fn + m.tp, m.tn, m.fp, m.fn, m.tp, m.f1)
-                for number, m in enumerate(folds)
-            ),
-            f"fold int, fold_rows bigint, fold_fraud bigint, {counts}, f1 double",
+        scored = with_prediction(union_all(fold.scores for fold in folds))
+        counts = scored.groupBy("fold").agg(
+            F.count("*").alias("fold_rows"), F.sum("label").alias("fold_fraud"), *confusion_counts()
         )
-        return output.write("metrics", report.withColumn("mean_f1", F.lit(mean_f1(folds))))
+        measures = {"f1": binary_metrics()["f1"], "mean_f1": F.lit(mean_f1(folds))}
+        return output.write("metrics", counts.withColumns(measures))
 
 
 def random_search_logistic(

@@ -98,7 +98,7 @@ def test_tuning_reports_and_keeps_each_winner(spark, prepared, class_rows, tmp_p
     candidates = {name: CANDIDATES[name] for name in ("boosted", "gaussian_nb")}
     report = comparison.compare_tuned_models(spark, prepared, str(tmp_path), candidates)
     boosted, bayes = sorted(report.collect())
-    assert Boosted(**json.loads(boosted.best_params)) == SMALL["boosted"]
+    assert json.loads(boosted.best_params) == {"n_estimators": 3, "max_depth": 3}
     assert bayes.best_params is None
     assert_test_counts(boosted, class_rows)
     output = latest(spark, str(tmp_path))

@@ -2,10 +2,10 @@
 
 from dataclasses import dataclass
 from statistics import fmean
-from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from claimspark.models import tuning
@@ -14,7 +14,7 @@ from claimspark.models.catalog import CANDIDATES, SEARCH_SPACES
 from claimspark.models.classifiers import Boosted, Forest, Logistic, Tree
 from claimspark.models.persistence import load_model, save_model
 from claimspark.models.training import TrainingSet
-from claimspark.models.voting import SoftVote
+from claimspark.models.voting import SoftVote, soft_vote_cv_f1
 from claimspark.operators.checks import DataQualityError
 from claimspark.operators.rows import literal_table
 from claimspark.sources.outputs import publish
@@ -67,7 +67,7 @@ def probabilities(model, rows):
 
 @pytest.mark.parametrize("learner", LEARNERS, ids=lambda learner: type(learner).__name__)
 def test_a_stored_model_beats_the_majority_on_held_out_rows(spark, training, learner):
-    rest, held_out = training.hold_out(0)
+    rest, held_out = training.split_off(0)
     model = learner.fit(rest)
     with publish(spark, None) as output:
         save_model(model, output)
@@ -133,6 +133,13 @@ def test_a_soft_vote_is_the_mean_of_its_members(training, rows):
     assert probabilities(vote, rows) == pytest.approx(np.mean(members, axis=0))
 
 
+def test_stored_fold_scores_give_the_same_f1_as_refitting_the_vote(training):
+    members = {"forest": Forest(3, 3), "bayes": GaussianBayes()}
+    validated = {name: tuning.validate(learner, training) for name, learner in members.items()}
+    (refitted,) = tuning.cross_validate([SoftVote(members)], training)
+    assert soft_vote_cv_f1(validated) == pytest.approx(tuning.mean_f1(refitted), rel=1e-12)
+
+
 def test_a_fit_does_not_depend_on_how_the_rows_arrive(training, rows):
     reordered = TrainingSet.of(rows.repartition(5).sortWithinPartitions("stay"), FEATURES)
     first, second = (probabilities(Forest(3, 4).fit(each), rows) for each in (training, reordered))
@@ -146,6 +153,12 @@ def test_a_single_class_is_always_predicted(rows, label):
         assert set(probabilities(learner.fit(training), rows) > 0.5) == {bool(label)}
 
 
+def test_a_forest_stays_within_the_leaf_limit(training, configure):
+    assert Forest(4).fit(training).fitted.totalNumNodes > 2 * 80
+    configure({"spark.claimspark.maxModelLeaves": 80})
+    assert Forest(4).fit(training).fitted.totalNumNodes < 2 * 80
+
+
 def test_training_needs_rows(rows):
     with pytest.raises(DataQualityError, match="no labelled rows"):
         TrainingSet.of(rows.limit(0), FEATURES)
@@ -153,10 +166,10 @@ def test_training_needs_rows(rows):
 
 def test_each_row_is_held_out_once(training, sample):
     (folds,) = tuning.cross_validate([GaussianBayes()], training)
-    frauds = [fold.tp + fold.fn for fold in folds]
+    frauds = [fold.metrics.tp + fold.metrics.fn for fold in folds]
     assert sum(frauds) == sample[1].sum()
     assert max(frauds) - min(frauds) <= 1
-    rest, held_out = training.hold_out(2)
+    rest, held_out = training.split_off(2)
     assert rest.size == rest.rows.count() == training.size - held_out.count()
 
 
@@ -178,15 +191,14 @@ def test_the_search_finds_the_winner_of_a_full_cross_validation(training, monkey
     candidates = [Scripted(number, tuple(row)) for number, row in enumerate([*scores, *scores])]
     fits = []
 
-    def scripted_metrics(learner, training, fold):
+    def scripted_fold(learner, training, fold):
         fits.append((learner.number, fold))
-        return SimpleNamespace(f1=learner.scores[fold])
+        return tuning.HeldOut(None, Row(f1=learner.scores[fold]))
 
-    monkeypatch.setattr(tuning, "held_out_metrics", scripted_metrics)
+    monkeypatch.setattr(tuning, "hold_out", scripted_fold)
     best = max(candidates, key=lambda candidate: fmean(candidate.scores))
-    assert tuning.search(candidates, training) == tuning.Validated(
-        best, fmean(best.scores), best.number
-    )
+    found = tuning.search(candidates, training)
+    assert (found.learner, found.cv_f1, found.model) == (best, fmean(best.scores), best.number)
     assert len(fits) == len(set(fits)) < 100
 
 
