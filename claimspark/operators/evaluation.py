@@ -7,19 +7,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimspark.functions.metrics import CONFUSION_COUNTS, binary_metrics, class_measures
-from claimspark.functions.values import literal_array, or_zero, predicted_class, ratio_or_zero
+from claimspark.functions.values import or_zero, predicted_class, ratio_or_zero
 from claimspark.operators.ordering import with_running_total
 
 CLASS_NAMES = ("No Fraud", "Fraud")
+FRAUD_SUMS = ("tot_fraud", "pred_fraud", "miss_fraud")
 EPSILON = 2.0**-52
 
-_SKETCH_POINTS = 2000
-_SKETCH_ACCURACY = 10_000
-
 
 def by_model(
     df: DataFrame, columns: Mapping[str, str], carried: Sequence[str], value: str = "probability"
@@ -82,34 +80,6 @@ def probability_scorecard(scored: DataFrame, by: Sequence[str] = ()) -> DataFram
     return totals.withColumns(binary_metrics())
 
 
-def estimate_roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Exact class sizes and ``roc_auc_estimate``, within 0.001 of the area, without a sort.
-
-    A quantile sketch reduces each class to 2,000 equally weighted points. Sketch error is in
-    rank, not in value, so probabilities that crowd near 0 or 1 cost no accuracy.
-    """
-    midpoints = literal_array((index + 0.5) / _SKETCH_POINTS for index in range(_SKETCH_POINTS))
-    sketches = scored.groupBy(*by, "label").agg(
-        F.count("probability").alias("rows"),
-        F.percentile_approx("probability", midpoints, _SKETCH_ACCURACY).alias("points"),
-    )
-    points = sketches.withColumn("point", F.explode("points")).drop("points")
-    label = F.col("label")
-    at_or_below = F.sum(1 - label).over(Window.partitionBy(*by).orderBy("point"))
-    tied = F.sum(1 - label).over(Window.partitionBy(*by, "point"))
-    totals = (
-        points.withColumn("beaten", at_or_below - tied / 2)
-        .groupBy(*by)
-        .agg(
-            F.max(F.col("rows") * label).alias("positives"),
-            F.max(F.col("rows") * (1 - label)).alias("negatives"),
-            (F.sum(F.col("beaten") * label) / _SKETCH_POINTS**2).alias("area"),
-        )
-    )
-    both_classes = F.least("positives", "negatives") > 0
-    return totals.withColumn("roc_auc_estimate", F.when(both_classes, F.col("area"))).drop("area")
-
-
 def class_counts(counts: DataFrame, names: Sequence[str] = CLASS_NAMES) -> DataFrame:
     """Confusion counts as a row per class: its ``support``, ``predicted`` and ``correct`` rows."""
     rows = [

@@ -1,18 +1,15 @@
-"""How often values occur, exactly or from sketches."""
+"""Which values occur, and exactly how often."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimspark.operators.columns import melt
-from claimspark.operators.distributions import QUARTILES, numeric_values
 from claimspark.operators.imputation import commonest
 from claimspark.operators.ordering import top_per_group
-from claimspark.operators.rows import in_every_scope
 
 
 def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -54,50 +51,5 @@ def percent_of_total(df: DataFrame, column: str) -> Column:
     return F.try_divide(100.0 * F.col(column), df.agg(F.sum(column)).scalar())
 
 
-def estimate_distinct(df: DataFrame, columns: Sequence[str], precision_bits: int = 14) -> DataFrame:
-    """Exact ``non_null`` and a ``distinct_estimate`` of each column, per cohort and appended.
-
-    The estimate is exact up to 2^precision_bits values. Beyond that its standard error is
-    2^(-precision_bits / 2), or 0.8% by default. Cohort sketches are merged, not rebuilt.
-    """
-    values = melt(df, columns, ["cohort"], "string").dropna()
-    # Hashing first makes empty text count, which the sketch would otherwise skip.
-    sketches = values.groupBy("cohort", "column_name").agg(
-        F.count("*").alias("non_null"),
-        F.theta_sketch_agg(F.xxhash64("value"), precision_bits).alias("sketch"),
-    )
-    estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", precision_bits))
-    scopes = in_every_scope(sketches).groupBy("scope", "column_name")
-    return scopes.agg(F.sum("non_null").alias("non_null"), estimate.alias("distinct_estimate"))
-
-
-def estimate_quartiles(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), accuracy: int = 10_000
-) -> DataFrame:
-    """Exact ``n``, ``min`` and ``max``, and quartiles within a rank error of 1 / ``accuracy``."""
-    estimates = F.percentile_approx("value", list(QUARTILES.values()), accuracy)
-    series = numeric_values(df, columns, by).groupBy(*by, "column_name")
-    return series.agg(
-        F.count("*").alias("n"),
-        F.min("value").alias("min"),
-        *(estimates[index].alias(name) for index, name in enumerate(QUARTILES)),
-        F.max("value").alias("max"),
-    )
-
-
-def estimate_frequent(df: DataFrame, column: str, share: float) -> DataFrame:
-    """The frequent values of a column, with an ``estimate`` of their counts and the ``total``.
-
-    Every value with at least ``share`` of the non-null rows is listed, and none with under half
-    of that. Tasks exchange fixed-size sketches, however many different values there are.
-    """
-    candidates = math.ceil(2 / share)
-    # A sketch of m counters miscounts by at most 3.5 / m of the total: here under share / 5.
-    sketch = F.expr(f"approx_top_k(`{column}`, {candidates}, {10 * candidates})")
-    summary = df.dropna(subset=column).agg(sketch.alias("top"), F.count("*").alias("total"))
-    listed = summary.select(F.inline("top").alias(column, "estimate"), "total")
-    return listed.where(F.col("estimate") >= 0.75 * share * F.col("total"))
-
-
 def _column_keys(counts: DataFrame) -> list[str]:
     return [name for name in counts.columns if name not in ("value", "frequency")]

@@ -20,10 +20,10 @@ from claimspark.operators.cleaning import (
     padded_dictionary,
     to_codes,
 )
-from claimspark.operators.frequencies import estimate_frequent
 from claimspark.operators.joins import broadcast_if_small
 from claimspark.operators.merging import claims_with_label, merge_sources
 from claimspark.operators.rows import union_tagged
+from claimspark.operators.sketches import estimate_frequent
 from claimspark.schema import CODE_SLOTS, DIAGNOSIS_SLOTS, LABELLED, PROCEDURE_SLOTS
 from claimspark.sources.tables import Sources
 

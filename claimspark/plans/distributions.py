@@ -21,7 +21,6 @@ from claimspark.operators.distributions import (
     value_weights,
 )
 from claimspark.operators.features import SKEWED_AMOUNTS
-from claimspark.operators.frequencies import estimate_quartiles
 from claimspark.operators.imputation import fill_constants
 from claimspark.operators.joins import lookup
 from claimspark.operators.merging import (
@@ -30,6 +29,7 @@ from claimspark.operators.merging import (
     provider_total_claims,
 )
 from claimspark.operators.rows import complete, in_every_scope
+from claimspark.operators.sketches import estimate_quartiles
 from claimspark.plans.reports import provider_report
 from claimspark.schema import (
     ANNUAL_AMOUNTS,

@@ -14,12 +14,7 @@ from claimspark.operators.completeness import (
     filled_counts,
     rank_missing,
 )
-from claimspark.operators.frequencies import (
-    estimate_distinct,
-    summarize_values,
-    top_values,
-    value_counts,
-)
+from claimspark.operators.frequencies import summarize_values, top_values, value_counts
 from claimspark.operators.merging import join_beneficiaries, join_provider_labels
 from claimspark.operators.profiling import profile_cohorts
 from claimspark.operators.rows import (
@@ -29,6 +24,7 @@ from claimspark.operators.rows import (
     union_claim_types,
     union_tagged,
 )
+from claimspark.operators.sketches import estimate_distinct
 from claimspark.schema import CLAIM_DATES, CLAIM_TYPES, COHORTS, IDENTIFIERS, LABELLED, SCOPES
 from claimspark.sources.tables import Sources
 

@@ -11,10 +11,10 @@ from claimspark.functions.metrics import CONFUSION_COUNTS, agreement_metrics, bi
 from claimspark.functions.people import total_reimbursement
 from claimspark.functions.values import fraud_label, mean_probability, predicted_class
 from claimspark.operators.evaluation import (
+    FRAUD_SUMS,
     by_model,
     class_counts,
     confusion_matrix,
-    estimate_roc_auc,
     price_errors,
     probability_scorecard,
     report_lines,
@@ -27,6 +27,7 @@ from claimspark.operators.merging import (
 )
 from claimspark.operators.providers import rank_by_flagged_amount
 from claimspark.operators.rows import complete
+from claimspark.operators.sketches import estimate_roc_auc
 from claimspark.schema import LABELLED, SCREENING_MODELS
 from claimspark.sources.tables import Sources
 
@@ -99,7 +100,7 @@ def monetary_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     priced = priced.withColumn("amount", total_reimbursement())
     scored = with_prediction(by_model(priced, PROBABILITIES, ["label", "amount"]))
     impact = price_errors(scored, "amount", ["model"])
-    return _for_every_model(impact, zero=["tot_fraud", "pred_fraud", "miss_fraud"])
+    return _for_every_model(impact, zero=FRAUD_SUMS)
 
 
 def rank_suspect_providers(spark: SparkSession, data_dir: str) -> DataFrame:

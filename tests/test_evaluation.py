@@ -6,6 +6,7 @@ import pytest
 from claimspark.functions.metrics import agreement_metrics, binary_metrics
 from claimspark.operators import evaluation
 from claimspark.operators.rows import literal_table
+from claimspark.operators.sketches import estimate_roc_auc
 from claimspark.plans.screening import approx_roc_auc, probability_metrics
 from tests.comparing import assert_rows
 
@@ -91,7 +92,7 @@ def test_the_estimated_area_holds_where_probabilities_crowd(spark):
     probabilities = np.exp(-40 + rng.normal(size=30_000) + labels)
     probabilities[::3] = 0.0
     scored = scored_table(spark, labels, probabilities)
-    estimate = evaluation.estimate_roc_auc(scored, ["model"]).first()
+    estimate = estimate_roc_auc(scored, ["model"]).first()
     assert (estimate.positives, estimate.negatives) == (labels.sum(), (1 - labels).sum())
     assert estimate.roc_auc_estimate == pytest.approx(pairwise_auc(labels, probabilities), abs=1e-3)
 
@@ -99,7 +100,7 @@ def test_the_estimated_area_holds_where_probabilities_crowd(spark):
 def test_one_class_has_no_area(spark):
     scored = scored_table(spark, np.ones(3, dtype=int), np.array([0.1, 0.5, 0.9]))
     assert evaluation.probability_scorecard(scored).first().roc_auc is None
-    assert evaluation.estimate_roc_auc(scored, ["model"]).first() == ("m", 3, 0, None)
+    assert estimate_roc_auc(scored, ["model"]).first() == ("m", 3, 0, None)
 
 
 def test_the_estimated_areas_of_the_score_log_are_close_to_the_exact_ones(spark, odd_dir):

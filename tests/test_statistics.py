@@ -8,8 +8,8 @@ import pytest
 
 from claimspark.operators import distributions
 from claimspark.operators.correlation import correlation_matrix
-from claimspark.operators.frequencies import estimate_frequent
 from claimspark.operators.rows import literal_table
+from claimspark.operators.sketches import estimate_frequent
 from claimspark.plans.codes import approx_top_diagnoses
 from claimspark.plans.distributions import approx_quartiles
 from claimspark.plans.quality import approx_distinct_counts
