@@ -15,8 +15,9 @@ from claimspark.operators.checks import DataQualityError
 from claimspark.operators.splits import FOLDS, fold_of, shuffle_within_labels
 from claimspark.sources.workspace import checkpoint
 
-# A fit runs hundreds of short jobs, so a partition should be worth the cost of starting its task.
-MIN_PARTITION_ROWS = 12_000
+# Every task of a fit receives the model so far and returns statistics of the same size, so a
+# partition must hold enough rows to be worth that.
+MIN_PARTITION_ROWS = 40_000
 MAX_PARTITION_ROWS = 500_000
 
 ROW_KEY = ("draw", "label")
@@ -92,5 +93,7 @@ class TrainingSet:
 
 
 def _partitions(spark: SparkSession, rows: int) -> int:
-    useful_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_PARTITION_ROWS))
-    return max(useful_cores, math.ceil(rows / MAX_PARTITION_ROWS))
+    # A setting, unlike the number of executors, is the same when the fit is repeated.
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    worthwhile = min(configured, math.ceil(rows / MIN_PARTITION_ROWS))
+    return max(worthwhile, math.ceil(rows / MAX_PARTITION_ROWS))

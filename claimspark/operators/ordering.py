@@ -21,6 +21,7 @@ WINDOW_LIMIT_SETTING = "spark.claimspark.maxWindowRows"
 DEFAULT_WINDOW_LIMIT = 25_000
 
 _SLICE_KEYS = ("_group", "_slice")
+_SLICES_PER_PARTITION = 16
 
 
 def with_position(
@@ -29,13 +30,15 @@ def with_position(
     by: Sequence[str] = (),
     position: str = "position",
     group_rows: str | None = None,
+    fraction: Column | None = None,
 ) -> DataFrame:
     """Number the rows of each ``by`` group from 1 without gaps, as ``row_number`` would.
 
     Rows that tie take consecutive numbers in no particular order. ``group_rows`` names an optional
-    column for the size of the row's group.
+    column for the size of the row's group. If the first sort key is spread evenly from 0 to 1,
+    pass it as ``fraction`` too; that saves the pass which samples the range bounds.
     """
-    slices = _sorted_slices(df, order_by, by)
+    slices = _sorted_slices(df, order_by, by, fraction)
     sizes = slices.groupBy(*_SLICE_KEYS).agg(
         F.count("*").alias("_weight"), F.min("_serial").alias("_first")
     )
@@ -113,17 +116,26 @@ def top_per_group(
     return df.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _sorted_slices(df: DataFrame, order_by: Sequence[str | Column], by: Sequence[str]) -> DataFrame:
-    # Ending the key with the input partition lets a mass of equal rows span several slices.
-    keys = sort_keys([*by, *order_by, "_origin"])
-    spread = df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys)
-    marks = {
-        "_group": F.struct(*by) if by else F.lit(0),
-        "_slice": F.spark_partition_id(),
-        "_serial": F.monotonically_increasing_id(),
-    }
-    # Range bounds come from a sample, so the slices must be frozen before they are read twice.
-    return checkpoint(spread.sortWithinPartitions(*keys).drop("_origin").withColumns(marks))
+def _sorted_slices(
+    df: DataFrame,
+    order_by: Sequence[str | Column],
+    by: Sequence[str],
+    fraction: Column | None = None,
+) -> DataFrame:
+    keys = sort_keys([*by, *order_by])
+    if fraction is None:
+        # Ending the key with the input partition lets a mass of equal rows span several slices.
+        tagged = df.withColumn("_origin", F.spark_partition_id())
+        spread = tagged.repartitionByRange(*keys, "_origin").drop("_origin")
+        ordered = spread.sortWithinPartitions(*keys).withColumn("_slice", F.spark_partition_id())
+    else:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tagged = df.withColumn("_slice", F.floor(fraction * partitions * _SLICES_PER_PARTITION))
+        ordered = tagged.repartition("_slice").sortWithinPartitions("_slice", *keys)
+    group = F.struct(*by) if by else F.lit(0)
+    marks = {"_group": group, "_serial": F.monotonically_increasing_id()}
+    # Bounds and serial numbers can differ between runs, so they are frozen before being read twice.
+    return checkpoint(ordered.withColumns(marks))
 
 
 def _with_offsets(sizes: DataFrame) -> DataFrame:

@@ -42,8 +42,10 @@ def shuffle_within_labels(
     rows = few.withColumn("_copy", F.lit(0).cast("bigint"))
     if many is not None:
         rows = rows.unionByName(with_position(many, [by_content], [key], "_copy"))
-    order = (uniform_draw(F.struct(key, "_copy"), seed).asc(), by_content)
-    return with_position(rows, order, [label], "draw", group_rows="label_rows").drop("_copy")
+    lot = uniform_draw(F.struct(key, "_copy"), seed)
+    order = [lot.asc(), by_content]
+    drawn = with_position(rows, order, [label], "draw", group_rows="label_rows", fraction=lot)
+    return drawn.drop("_copy")
 
 
 def split_by_label(

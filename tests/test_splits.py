@@ -41,13 +41,15 @@ def test_quotas_are_exact_even_inside_a_mass_of_copies(spark, odd_dir):
 
 
 @pytest.mark.parametrize("split", [split_by_key, split_by_label])
-def test_only_the_seed_changes_a_split(claims, split):
+def test_only_the_seed_changes_a_split(claims, split, configure):
     def sides(rows, seed):
         return dict(rows_of(split(rows, "claim_id", seed=seed).select("claim_id", "split")))
 
     reordered = claims.repartition(7).sortWithinPartitions(F.desc("claim_id"))
-    assert sides(claims, 42) == sides(reordered, 42)
-    assert sides(claims, 42) != sides(claims, 43)
+    first = sides(claims, 42)
+    configure({"spark.sql.shuffle.partitions": 3})
+    assert first == sides(reordered, 42)
+    assert first != sides(claims, 43)
 
 
 @pytest.mark.parametrize("split", [split_by_key, split_by_label])

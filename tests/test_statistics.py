@@ -9,7 +9,7 @@ import pytest
 from claimspark.operators import distributions
 from claimspark.operators.correlation import correlation_matrix
 from claimspark.operators.rows import literal_table
-from claimspark.operators.sketches import estimate_frequent
+from claimspark.operators.sketches import estimate_distinct, estimate_frequent
 from claimspark.plans.codes import approx_top_diagnoses
 from claimspark.plans.distributions import approx_quartiles
 from claimspark.plans.quality import approx_distinct_counts
@@ -94,6 +94,14 @@ def test_few_distinct_values_are_counted_exactly_with_empty_text(spark, odd_dir)
     assert [(estimate.distinct_estimate,)] == query(odd_dir, statement)
 
 
+def test_repeats_and_partitioning_do_not_change_a_distinct_estimate(spark):
+    ids = spark.range(100_000, numPartitions=1).selectExpr("'labelled' AS cohort", "id AS x")
+    repeated = ids.unionByName(ids.where("x < 30000")).repartition(5)
+    estimates = (estimate_distinct(rows, ["x"]).drop("non_null") for rows in (ids, repeated))
+    once, again = (sorted(estimate.collect()) for estimate in estimates)
+    assert once == again
+
+
 def test_sketched_quartiles_are_within_their_rank_error(spark, large_dir):
     estimates = approx_quartiles(spark, large_dir).collect()
     assert len(estimates) == 12
