@@ -10,15 +10,9 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
-
-PARALLELISM_SETTING = "spark.claimspark.parallelFits"
-DEFAULT_PARALLELISM = 8
+from claimspark import settings
 
-
-def parallelism(spark: SparkSession) -> int:
-    """How many actions one pool runs at a time."""
-    return int(spark.conf.get(PARALLELISM_SETTING, str(DEFAULT_PARALLELISM)))
+T = TypeVar("T")
 
 
 @contextmanager
@@ -27,7 +21,7 @@ def job_pool(spark: SparkSession) -> Iterator[Callable[[Callable[[], T]], Future
 
     Each thread inherits the caller's job group, so cancelling the caller cancels them all.
     """
-    pool = ThreadPoolExecutor(parallelism(spark))
+    pool = ThreadPoolExecutor(settings.PARALLEL_FITS.get(spark))
     try:
         yield lambda action: pool.submit(inheritable_thread_target(spark)(action))
     finally:

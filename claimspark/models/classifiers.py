@@ -21,15 +21,13 @@ from pyspark.ml.classification import (
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
+from claimspark import settings
 from claimspark.models.training import TrainingSet, feature_vector
 from claimspark.operators.splits import SEED
 
 # The deepest tree that MLlib can grow; it stands in for "no limit".
 FULL_DEPTH = 30
 
-LEAF_LIMIT_SETTING = "spark.claimspark.maxModelLeaves"
-DEFAULT_LEAF_LIMIT = 2_000_000
-
 _L1_SHARE = {"l1": 1.0, "l2": 0.0}
 _LOGISTIC_MAX_STEPS = 200
 
@@ -77,8 +75,7 @@ def _smallest_leaf_share(training: TrainingSet, trees: int) -> float:
     Trees grown until every leaf is pure are as large as their training data, and MLlib keeps a
     model in one process. By default the limit binds a forest of 100 trees above 20,000 rows.
     """
-    limit = int(training.spark.conf.get(LEAF_LIMIT_SETTING, str(DEFAULT_LEAF_LIMIT)))
-    return trees / limit
+    return trees / settings.MAX_MODEL_LEAVES.get(training.spark)
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimspark import settings
 from claimspark.operators.checks import DataQualityError
 from claimspark.operators.splits import FOLDS, fold_of, shuffle_within_labels
 from claimspark.sources.workspace import checkpoint
@@ -94,6 +95,6 @@ class TrainingSet:
 
 def _partitions(spark: SparkSession, rows: int) -> int:
     # A setting, unlike the number of executors, is the same when the fit is repeated.
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = settings.SHUFFLE_PARTITIONS.get(spark)
     worthwhile = min(configured, math.ceil(rows / MIN_PARTITION_ROWS))
     return max(worthwhile, math.ceil(rows / MAX_PARTITION_ROWS))

@@ -8,10 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimspark import settings
 from claimspark.functions.values import folded_literal, indicator
 from claimspark.operators.checks import DataQualityError
 from claimspark.operators.columns import in_order, melt
-from claimspark.operators.joins import broadcast_limit
+from claimspark.operators.joins import join_dimension
 from claimspark.operators.ordering import with_position
 
 MAX_INLINE_VALUES = 64
@@ -41,7 +42,7 @@ def label_encode(df: DataFrame, vocabularies: DataFrame, columns: Sequence[str])
 
     Null, and any value that the vocabulary lacks, gets the code after the last known value. Each
     vocabulary is measured first: a tiny one becomes a literal in the plan, a small one is
-    broadcast, and a large one is joined by shuffle.
+    broadcast, and a large one is joined by shuffle with its commonest values salted.
     """
     known = vocabularies.where(F.isnotnull("value"))
     entry_bytes = F.octet_length("value") + _ENTRY_OVERHEAD_BYTES
@@ -58,9 +59,11 @@ def label_encode(df: DataFrame, vocabularies: DataFrame, columns: Sequence[str])
     encoded = _encode_inline(df, known, inline) if inline else df
     for name in sorted(sizes.keys() - inline, key=lambda name: (sizes[name].bytes, name)):
         entries = known.where(F.col("column_name") == name).select("value", "code")
-        if sizes[name].bytes <= broadcast_limit(df.sparkSession):
-            entries = F.broadcast(entries)
-        joined = encoded.join(entries.toDF(name, "_code"), name, "left")
+        entries = entries.toDF(name, "_code")
+        if sizes[name].bytes <= settings.MAX_BROADCAST_BYTES.get(df.sparkSession):
+            joined = encoded.join(F.broadcast(entries), name, "left")
+        else:
+            joined = join_dimension(encoded, entries, [name], origin=df)
         code = F.coalesce("_code", F.lit(sizes[name].values))
         encoded = joined.withColumn(name, code).drop("_code")
     return in_order(encoded, df.columns)

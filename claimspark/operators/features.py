@@ -18,7 +18,7 @@ from claimspark.operators.cleaning import CATEGORY_COLUMNS, categorize_codes
 from claimspark.operators.columns import parse_dates
 from claimspark.operators.encoding import label_encode
 from claimspark.operators.imputation import fill_constants, group_modes
-from claimspark.operators.merging import merge_sources, provider_total_claims
+from claimspark.operators.merging import merge_sources
 from claimspark.operators.ordering import with_previous
 from claimspark.operators.rows import literal_table
 from claimspark.schema import CLAIM_AMOUNTS, PHYSICIANS, chronic_columns
@@ -162,16 +162,16 @@ def build_features(
 ) -> FeatureStages:
     """Merge one cohort's sources, clean their codes and derive the readable features.
 
-    With ``providers`` the features include ``label``. The claims are shuffled at most twice: by
-    patient, for both the gaps and the beneficiary join, and by provider, for the volume, the
-    verdict and the usual physician together.
+    With ``providers`` the features include ``label``. Without busy patients the claims are
+    shuffled at most twice: by patient, for both the gaps and the beneficiary join, and by
+    provider, for the volume, the verdict and the usual physician together.
     """
     by_provider = group_modes(claims, "attending_physician", ["provider"], "usual_physician")
     if providers is not None:
         labels = providers.withColumn("label", fraud_label("potential_fraud"))
         by_provider = by_provider.join(labels, "provider", "full")
-    with_gaps, volumes = with_claim_gaps(claims, settings.gap_order), provider_total_claims(claims)
-    merged = merge_sources(with_gaps, beneficiaries, by_provider, settings.as_of_year, volumes)
+    with_gaps = with_claim_gaps(claims, settings.gap_order)
+    merged = merge_sources(with_gaps, beneficiaries, by_provider, settings.as_of_year, claims)
     cleaned = categorize_codes(merged, settings.category_rule)
 
     attending = F.coalesce("attending_physician", "usual_physician", F.lit(UNKNOWN))

@@ -1,43 +1,100 @@
 """Joins of many rows to a table of one row per key, safe when a single key holds most rows.
 
-A small table is broadcast, so skew does not matter. A large one is shuffled, and adaptive
-execution splits the oversized partitions. It can do so only if both sides come straight from a
-shuffle, which is why an aggregate is computed into a checkpoint before it is joined.
+A small table is broadcast, so skew does not matter. A large one is shuffled, with the busy keys
+salted. Adaptive execution alone is not enough: it judges skew by compressed bytes, which hides
+copies of one claim, and it leaves a join alone if a later step could reuse its partitioning.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimspark import settings
 from claimspark.operators.columns import in_order
 from claimspark.sources.workspace import checkpoint
 
-BROADCAST_LIMIT_SETTING = "spark.claimspark.maxBroadcastBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+# Busy keys are found in a sample that holds this many rows of a key which is just at the limit.
+_SAMPLED_ROWS_AT_LIMIT = 100
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The largest measured size, in bytes, at which a table is still broadcast."""
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+def left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Append the columns of ``table`` to ``rows``, for a broadcast table or evenly spread keys."""
+    return in_order(rows.join(table, list(keys), "left"), rows.columns)
+
+
+def join_dimension(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    origin: DataFrame | None = None,
+) -> DataFrame:
+    """Append the columns of a stored table to ``rows``, whatever the sizes and the skew.
+
+    Busy keys are looked for in ``origin``. If ``rows`` has been through joins already, pass the
+    frame that it started from, so that the search does not repeat them. A stream cannot be
+    searched ahead; its batches are bounded in size and left to adaptive execution.
+    """
+    if rows.isStreaming or _broadcast_by_spark(table):
+        return in_order(rows.join(table, list(keys), how), rows.columns)
+    return _salted_join(rows, table, list(keys), how, origin)
+
+
+def lookup(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], origin: DataFrame | None = None
+) -> DataFrame:
+    """`join_dimension` for a derived table, such as an aggregate, whose size must be measured."""
+    summary = checkpoint(summary)
+    if _fits_broadcast(summary):
+        return left_join(rows, F.broadcast(summary), keys)
+    return _salted_join(rows, summary, list(keys), "left", origin)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute ``table`` once, measure it, and mark it for broadcast only if it fits the limit."""
     table = checkpoint(table)
+    return F.broadcast(table) if _fits_broadcast(table) else table
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
     # JSON with field names is a generous bound on a row's size, whatever its types.
     row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
     size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if size <= broadcast_limit(table.sparkSession) else table
+    return size <= settings.MAX_BROADCAST_BYTES.get(table.sparkSession)
 
 
-def left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Append the columns of ``table`` to ``rows``; they are null where no key matches."""
-    return in_order(rows.join(table, list(keys), "left"), rows.columns)
+def _broadcast_by_spark(table: DataFrame) -> bool:
+    """Whether the size of the table's files is within Spark's own broadcast threshold."""
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, origin: DataFrame | None
+) -> DataFrame:
+    busy = _busy_keys(rows if origin is None else origin, keys)
+    if busy.isEmpty():
+        return in_order(rows.join(table, keys, how), rows.columns)
+
+    busy = broadcast_if_small(busy)
+    pieces = F.coalesce("_pieces", F.lit(1))
+    # Unlike a random number or a hash, the input partition is stable on a retry and parts copies.
+    salted = rows.join(busy, keys, "left").withColumn("_salt", F.spark_partition_id() % pieces)
+    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
+    repeated = table.join(busy, keys, "left").withColumn("_salt", every_salt)
+    joined = salted.drop("_pieces").join(repeated.drop("_pieces"), [*keys, "_salt"], how)
+    return in_order(joined.drop("_salt"), rows.columns)
 
 
-def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`left_join` to a derived table, such as an aggregate, whose size Spark cannot estimate."""
-    return left_join(rows, broadcast_if_small(summary), keys)
+def _busy_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys with too many rows for one task, and into how many ``_pieces`` to cut each."""
+    spark = rows.sparkSession
+    limit = settings.MAX_KEY_ROWS.get(spark)
+    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
+    counts = rows.select(keys).sample(fraction, seed=0).groupBy(keys).count()
+    needed = F.ceil(F.col("count") / (fraction * limit))
+    pieces = F.least(needed, F.lit(settings.SHUFFLE_PARTITIONS.get(spark))).cast("int")
+    return checkpoint(counts.where(needed > 1).select(*keys, pieces.alias("_pieces")))

@@ -1,6 +1,8 @@
-"""Joining claims to their beneficiaries and providers.
+"""Joining claims to their beneficiaries, providers and scores.
 
 Frames may hold one cohort, or both with a ``cohort`` column; ids then match within their cohort.
+When joins are chained, pass the claims that the chain started from as ``origin``: busy patients
+and providers are then found there, as `join_dimension` explains.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from claimspark.functions.people import AS_OF_YEAR, age, chronic_count
 from claimspark.functions.values import VERDICT_LABELS, fraud_label
 from claimspark.operators.columns import in_order, parse_dates
-from claimspark.operators.joins import left_join, lookup
+from claimspark.operators.joins import join_dimension, left_join, lookup
 from claimspark.schema import chronic_columns
 
 
@@ -28,23 +30,36 @@ def enrich_beneficiaries(beneficiaries: DataFrame, as_of_year: int = AS_OF_YEAR)
 
 
 def join_beneficiaries(
-    claims: DataFrame, beneficiaries: DataFrame, as_of_year: int = AS_OF_YEAR
+    claims: DataFrame,
+    beneficiaries: DataFrame,
+    as_of_year: int = AS_OF_YEAR,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Give each claim its patient's columns, which are null if unlisted. Dates come parsed."""
     people = enrich_beneficiaries(beneficiaries, as_of_year)
-    return left_join(parse_dates(claims), people, cohort_keys(beneficiaries, "bene_id"))
+    keys = cohort_keys(beneficiaries, "bene_id")
+    return join_dimension(parse_dates(claims), people, keys, "left", origin)
 
 
-def join_provider_labels(claims: DataFrame, providers: DataFrame) -> DataFrame:
+def join_provider_labels(
+    claims: DataFrame, providers: DataFrame, origin: DataFrame | None = None
+) -> DataFrame:
     """Give each claim its provider's columns, the fraud verdict among them; null if unlisted."""
-    return left_join(claims, providers, cohort_keys(providers, "provider"))
+    return join_dimension(claims, providers, cohort_keys(providers, "provider"), "left", origin)
 
 
-def claims_with_label(claims: DataFrame, providers: DataFrame) -> DataFrame:
+def claims_with_label(
+    claims: DataFrame, providers: DataFrame, origin: DataFrame | None = None
+) -> DataFrame:
     """The claims whose provider has a clear verdict, with that verdict and its 0/1 ``label``."""
     judged = providers.where(F.col("potential_fraud").isin(*VERDICT_LABELS))
     labels = judged.withColumn("label", fraud_label("potential_fraud"))
-    return claims.join(labels, cohort_keys(providers, "provider"))
+    return join_dimension(claims, labels, cohort_keys(providers, "provider"), "inner", origin)
+
+
+def claims_with_scores(claims: DataFrame, scores: DataFrame) -> DataFrame:
+    """The claims that have a row in ``scores``, with its columns. They are matched by id."""
+    return join_dimension(claims, scores, ["claim_id"], "inner")
 
 
 def provider_total_claims(claims: DataFrame) -> DataFrame:
@@ -58,16 +73,12 @@ def merge_sources(
     beneficiaries: DataFrame,
     providers: DataFrame,
     as_of_year: int = AS_OF_YEAR,
-    volumes: DataFrame | None = None,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
-    """One wide row per claim: parsed dates, the provider's volume, the patient and the verdict.
-
-    If ``claims`` is costly to compute, pass its `provider_total_claims` as ``volumes``.
-    """
-    if volumes is None:
-        volumes = provider_total_claims(claims)
+    """One wide row per claim: parsed dates, the provider's volume, the patient and the verdict."""
+    origin = claims if origin is None else origin
     # Volume and verdict meet at provider grain, so the claims are joined by provider only once.
-    provider_facts = join_provider_labels(volumes, providers)
-    with_patients = join_beneficiaries(claims, beneficiaries, as_of_year)
-    merged = lookup(with_patients, provider_facts, cohort_keys(claims, "claim_type", "provider"))
+    facts = left_join(provider_total_claims(origin), providers, cohort_keys(providers, "provider"))
+    with_patients = join_beneficiaries(claims, beneficiaries, as_of_year, origin)
+    merged = lookup(with_patients, facts, cohort_keys(claims, "claim_type", "provider"), origin)
     return in_order(merged, [*claims.columns, "total_claims"])

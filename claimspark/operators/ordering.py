@@ -12,14 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimspark import settings
 from claimspark.functions.values import or_zero
 from claimspark.operators.joins import broadcast_if_small, left_join, lookup
 from claimspark.operators.rows import sort_keys
 from claimspark.sources.workspace import checkpoint
 
-WINDOW_LIMIT_SETTING = "spark.claimspark.maxWindowRows"
-DEFAULT_WINDOW_LIMIT = 25_000
-
 _SLICE_KEYS = ("_group", "_slice")
 _SLICES_PER_PARTITION = 16
 
@@ -72,9 +70,8 @@ def with_previous(
     Ordinary groups go through a plain window. Groups too large for one task are numbered in
     slices, and each of their rows is joined to the row with the number before.
     """
-    limit = int(df.sparkSession.conf.get(WINDOW_LIMIT_SETTING, str(DEFAULT_WINDOW_LIMIT)))
     lag = F.lag(column).over(Window.partitionBy(*by).orderBy(sort_keys(order_by)))
-    ordinary, large = separate_large_groups(df, by, limit)
+    ordinary, large = separate_large_groups(df, by, settings.MAX_KEY_ROWS.get(df.sparkSession))
     if large is None:
         return ordinary.withColumn(previous, lag)
 
@@ -129,7 +126,7 @@ def _sorted_slices(
         spread = tagged.repartitionByRange(*keys, "_origin").drop("_origin")
         ordered = spread.sortWithinPartitions(*keys).withColumn("_slice", F.spark_partition_id())
     else:
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = settings.SHUFFLE_PARTITIONS.get(df.sparkSession)
         tagged = df.withColumn("_slice", F.floor(fraction * partitions * _SLICES_PER_PARTITION))
         ordered = tagged.repartition("_slice").sortWithinPartitions("_slice", *keys)
     group = F.struct(*by) if by else F.lit(0)

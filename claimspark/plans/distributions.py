@@ -59,8 +59,9 @@ CLASS_DENSITY_MARGIN = 3.0
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, spread, extremes and exact quartiles of every numeric column of the labelled claims."""
     sources = Sources(spark, data_dir)
-    volumes = provider_total_claims(sources.claims(LABELLED))
-    merged = lookup(_with_patients(sources), volumes, ["claim_type", "provider"])
+    claims = sources.claims(LABELLED)
+    volumes = provider_total_claims(claims)
+    merged = lookup(_with_patients(sources), volumes, ["claim_type", "provider"], origin=claims)
     columns = columns_of_kind(merged, "numeric")
     return complete(describe(value_weights(merged, columns)), {"column_name": columns}, zero=["n"])
 
@@ -146,7 +147,8 @@ def _with_patients(sources: Sources) -> DataFrame:
 
 
 def _with_patients_and_label(sources: Sources) -> DataFrame:
-    return claims_with_label(_with_patients(sources), sources.providers(LABELLED))
+    providers = sources.providers(LABELLED)
+    return claims_with_label(_with_patients(sources), providers, origin=sources.claims(LABELLED))
 
 
 def _provider_mean_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def audit_claim_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     people = sources.both_cohorts("beneficiaries").withColumn("known_person", F.lit(True))
     providers = sources.both_cohorts("providers").withColumn("known_provider", F.lit(True))
-    merged = join_provider_labels(join_beneficiaries(claims, people), providers)
+    merged = join_provider_labels(join_beneficiaries(claims, people), providers, origin=claims)
 
     amount = F.col("insc_claim_amt_reimbursed")
     largest = "max_ip_annual_reimbursement"
@@ -102,8 +102,9 @@ def table_info(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the merged labelled claims ranked by missing values, the worst 15 marked."""
     sources = Sources(spark, data_dir)
-    claims = join_beneficiaries(sources.claims(LABELLED), sources.beneficiaries(LABELLED))
-    merged = join_provider_labels(claims, sources.providers(LABELLED))
+    claims = sources.claims(LABELLED)
+    with_patients = join_beneficiaries(claims, sources.beneficiaries(LABELLED))
+    merged = join_provider_labels(with_patients, sources.providers(LABELLED), origin=claims)
     return rank_missing(merged).withColumn("in_top_15", F.col("rank") <= WORST_COLUMNS)
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from claimspark.functions.values import or_zero
 from claimspark.operators.frequencies import percent_of_total
 from claimspark.operators.joins import lookup
-from claimspark.operators.merging import join_provider_labels
 from claimspark.operators.providers import summarize_providers, yearly_claims
 from claimspark.schema import LABELLED
 from claimspark.sources.tables import Sources
@@ -25,7 +24,7 @@ def mean_reimbursement_by_label(spark: SparkSession, data_dir: str) -> DataFrame
         F.count("insc_claim_amt_reimbursed").alias("amounts"),
         F.sum("insc_claim_amt_reimbursed").alias("reimbursed"),
     )
-    judged = join_provider_labels(totals, sources.providers(LABELLED))
+    judged = totals.join(sources.providers(LABELLED), "provider")
     per_verdict = judged.dropna(subset="potential_fraud").groupBy("potential_fraud")
     return per_verdict.agg(
         F.sum("claim_rows").alias("claim_rows"),

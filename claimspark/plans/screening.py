@@ -22,6 +22,7 @@ from claimspark.operators.evaluation import (
 )
 from claimspark.operators.merging import (
     claims_with_label,
+    claims_with_scores,
     join_beneficiaries,
     join_provider_labels,
 )
@@ -39,9 +40,11 @@ SOFT_VOTERS = ("prob_forest", "prob_logistic", "prob_boosted")
 def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scored claim with its label, every model's 0/1 prediction and the patient's money."""
     sources = Sources(spark, data_dir)
-    scored = sources.claims(LABELLED).join(sources.table("claim_scores"), "claim_id")
-    scored = join_beneficiaries(scored, sources.beneficiaries(LABELLED))
-    return with_votes(join_provider_labels(scored, sources.providers(LABELLED))).select(
+    claims = sources.claims(LABELLED)
+    scored = claims_with_scores(claims, sources.table("claim_scores"))
+    scored = join_beneficiaries(scored, sources.beneficiaries(LABELLED), origin=claims)
+    scored = join_provider_labels(scored, sources.providers(LABELLED), origin=claims)
+    return with_votes(scored).select(
         "claim_type",
         "claim_id",
         "provider",
@@ -96,7 +99,8 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def monetary_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients' yearly reimbursement on fraud claims that each model catches and misses."""
     sources = Sources(spark, data_dir)
-    priced = join_beneficiaries(labelled_scores(sources), sources.beneficiaries(LABELLED))
+    people = sources.beneficiaries(LABELLED)
+    priced = join_beneficiaries(labelled_scores(sources), people, origin=sources.claims(LABELLED))
     priced = priced.withColumn("amount", total_reimbursement())
     scored = with_prediction(by_model(priced, PROBABILITIES, ["label", "amount"]))
     impact = price_errors(scored, "amount", ["model"])
@@ -107,15 +111,16 @@ def rank_suspect_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Providers ranked for audit by the money on the claims that the soft vote flags."""
     sources = Sources(spark, data_dir)
     votes = soft_vote(spark, data_dir).dropna(subset="probability")
-    ranked = rank_by_flagged_amount(sources.claims(LABELLED).join(votes, "claim_id"))
+    ranked = rank_by_flagged_amount(claims_with_scores(sources.claims(LABELLED), votes))
     verdicts = sources.providers(LABELLED).select("provider", "potential_fraud")
-    return join_provider_labels(ranked, verdicts)
+    return ranked.join(verdicts, "provider", "left")
 
 
 def labelled_scores(sources: Sources) -> DataFrame:
     """The claim rows that have both a label and an entry in the score log."""
-    scored = sources.claims(LABELLED).join(sources.table("claim_scores"), "claim_id")
-    return claims_with_label(scored, sources.providers(LABELLED))
+    claims = sources.claims(LABELLED)
+    scored = claims_with_scores(claims, sources.table("claim_scores"))
+    return claims_with_label(scored, sources.providers(LABELLED), origin=claims)
 
 
 def with_votes(scores: DataFrame) -> DataFrame:

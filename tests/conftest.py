@@ -51,7 +51,7 @@ def as_if_large(configure) -> None:
             "spark.sql.adaptive.coalescePartitions.enabled": False,
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.claimspark.maxBroadcastBytes": 0,
-            "spark.claimspark.maxWindowRows": 20,
+            "spark.claimspark.maxKeyRows": 20,
         }
     )
 

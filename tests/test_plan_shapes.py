@@ -5,9 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from claimspark.operators.joins import lookup
-from claimspark.operators.merging import join_beneficiaries
+from claimspark.operators.joins import join_dimension, lookup
 from claimspark.plans import codes, distributions, quality, reports, screening
+from tests.comparing import assert_rows, rows_of
 
 
 def final_plan(df):
@@ -23,29 +23,38 @@ def busy_claims(spark):
     )
 
 
+def largest_task(df):
+    """The most rows that one task of the last stage holds."""
+    return max(row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect())
+
+
 @pytest.fixture
-def low_skew_threshold(configure, as_if_large):
+def many_partitions(configure, as_if_large):
+    """Only a list of busy keys is small enough to broadcast."""
     configure(
         {
             "spark.sql.shuffle.partitions": 32,
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+            "spark.claimspark.maxKeyRows": 1000,
+            "spark.claimspark.maxBroadcastBytes": 1000,
         }
     )
 
 
-@pytest.mark.usefixtures("low_skew_threshold")
-def test_a_busy_patient_is_split_in_the_beneficiary_join(spark, busy_claims):
-    people = spark.range(5000).selectExpr("string(id) AS bene_id", "'1950-01-01' AS dob")
-    assert "skew=true" in final_plan(join_beneficiaries(busy_claims, people))
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("first_listed", [0, 1])
+def test_a_busy_patient_is_spread_whether_listed_or_not(spark, busy_claims, how, first_listed):
+    people = spark.range(first_listed, 4000).selectExpr("string(id) AS bene_id", "id AS county")
+    joined = join_dimension(busy_claims, people, ["bene_id"], how)
+    assert largest_task(joined) < 20_000 / 2
+    assert_rows(joined, rows_of(busy_claims.join(people, "bene_id", how)))
 
 
-@pytest.mark.usefixtures("low_skew_threshold")
-def test_a_lookup_too_large_to_broadcast_is_split(busy_claims):
-    plan = final_plan(lookup(busy_claims, busy_claims.groupBy("bene_id").count(), ["bene_id"]))
-    assert "skew=true" in plan
-    assert "Broadcast" not in plan
+@pytest.mark.usefixtures("many_partitions")
+def test_a_lookup_too_large_to_broadcast_is_spread(busy_claims):
+    joined = lookup(busy_claims, busy_claims.groupBy("bene_id").count(), ["bene_id"])
+    assert largest_task(joined) < 20_000 / 2
+    assert joined.where("count = 20008").count() == 20_008
 
 
 def test_a_small_lookup_does_not_shuffle_the_claims(busy_claims):
