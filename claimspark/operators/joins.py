@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimspark import settings
-from claimspark.operators.columns import in_order
+from claimspark.operators.columns import in_order, rename_columns
 from claimspark.sources.workspace import checkpoint
 
 # Busy keys are found in a sample that holds this many rows of a key which is just at the limit.
@@ -38,6 +38,7 @@ def join_dimension(
     frame that it started from, so that the search does not repeat them. A stream cannot be
     searched ahead; its batches are bounded in size and left to adaptive execution.
     """
+    table = _without_name_clashes(table, rows, keys)
     if rows.isStreaming or _broadcast_by_spark(table):
         return in_order(rows.join(table, list(keys), how), rows.columns)
     return _salted_join(rows, table, list(keys), how, origin)
@@ -47,7 +48,7 @@ def lookup(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], origin: DataFrame | None = None
 ) -> DataFrame:
     """`join_dimension` for a derived table, such as an aggregate, whose size must be measured."""
-    summary = checkpoint(summary)
+    summary = checkpoint(_without_name_clashes(summary, rows, keys))
     if _fits_broadcast(summary):
         return left_join(rows, F.broadcast(summary), keys)
     return _salted_join(rows, summary, list(keys), "left", origin)
@@ -59,6 +60,12 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if _fits_broadcast(table) else table
 
 
+def _without_name_clashes(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rename the columns that both sides have: the table's ``note`` becomes ``note_of_<key>``."""
+    shared = set(table.columns).intersection(rows.columns).difference(keys)
+    return rename_columns(table, {name: f"{name}_of_{keys[-1]}" for name in shared})
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     # JSON with field names is a generous bound on a row's size, whatever its types.
     row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))

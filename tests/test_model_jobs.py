@@ -55,6 +55,13 @@ def test_logistic_regression_ranks_held_out_claims(spark, medium_dir, tmp_path):
     assert_rows(scores.select(columns), rows_of(again.select(columns)))
 
 
+@pytest.mark.parametrize("job", [training.random_forest, training.boosted_trees])
+def test_tree_ensembles_rank_held_out_claims(spark, prepared, class_rows, job):
+    scores = job(spark, prepared)
+    assert scores.count() == sum(class_rows.values())
+    assert probability_scorecard(scores.where("split = 'test'")).first().roc_auc > 0.8
+
+
 def test_the_shallow_tree_beats_the_majority(spark, prepared, class_rows):
     fraud, other = sorted(training.shallow_tree_report(spark, prepared).collect())
     assert (other.class_rows, fraud.class_rows) == (class_rows[0], class_rows[1])

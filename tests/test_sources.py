@@ -64,16 +64,19 @@ def test_csv_sources_merge_with_their_unknown_columns(spark, tmp_path):
     row = {"claim_id": "C1", "bene_id": "B1", "provider": "P1", "potential_fraud": "Yes"}
     row |= {"dob": "1950-02-01", "chronic_cond_lung": 1, "clm_diagnosis_code_1": "0389"}
     for name, types in made_up.TABLE_TYPES.items():
-        extra = ["MonthsCovered"] if name == "beneficiaries_labelled" else []
+        extra = ["Source", *(["MonthsCovered"] if name == "beneficiaries_labelled" else [])]
         with open(tmp_path / f"{name}.csv", "w", newline="") as file:
             writer = csv.DictWriter(file, [*extra, *reversed(types)], extrasaction="ignore")
             writer.writeheader()
-            writer.writerow(row | {"MonthsCovered": "12"})
+            writer.writerow(row | {"MonthsCovered": "12", "Source": name.split("_")[0]})
 
     merged = merge_claims(spark, str(tmp_path), f"{tmp_path}/out")
     picked = ("cohort", "clm_diagnosis_code_1", "age", "chronic_count", "months_covered")
     expected = [("labelled", "0389", 75, 1, "12"), ("unlabelled", "0389", 75, 1, None)]
     assert_rows(merged.select(*picked), expected * 2)
+    origins = merged.select("source", "source_of_bene_id", "source_of_provider").distinct()
+    claim_tables = ("inpatient", "outpatient")
+    assert_rows(origins, [(table, "beneficiaries", "providers") for table in claim_tables])
     exported = latest(spark, f"{tmp_path}/out").path("labelled_csv")
     assert_rows(csv_files.read_csv(spark, exported).select("potential_fraud"), [("Yes",)] * 2)
 
