@@ -49,7 +49,7 @@ def lookup(
 ) -> DataFrame:
     """`join_dimension` for a derived table, such as an aggregate, whose size must be measured."""
     summary = checkpoint(_without_name_clashes(summary, rows, keys))
-    if _fits_broadcast(summary):
+    if fits_broadcast(summary):
         return left_join(rows, F.broadcast(summary), keys)
     return _salted_join(rows, summary, list(keys), "left", origin)
 
@@ -57,7 +57,7 @@ def lookup(
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute ``table`` once, measure it, and mark it for broadcast only if it fits the limit."""
     table = checkpoint(table)
-    return F.broadcast(table) if _fits_broadcast(table) else table
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def _without_name_clashes(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,7 +66,8 @@ def _without_name_clashes(table: DataFrame, rows: DataFrame, keys: Sequence[str]
     return rename_columns(table, {name: f"{name}_of_{keys[-1]}" for name in shared})
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's measured size is within the limit for broadcasts."""
     # JSON with field names is a generous bound on a row's size, whatever its types.
     row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
     size = table.agg(F.sum(row_bytes)).first()[0] or 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -24,10 +26,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(hadoop_path))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file and its parent folders; fail if the file is already there."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, so that it means the same on every machine."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.makeQualified(hadoop_path).toUri().toString()
+
+
+def touch(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file and its parent folders; fail if the file is already there."""
     filesystem, hadoop_path = _resolve(spark, path)
-    filesystem.create(hadoop_path, False).close()
+    with closing(filesystem.create(hadoop_path, False)) as stream:
+        stream.write(content)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
