@@ -2,34 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
-from typing import TypeVar
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from claimspark import settings
 
-T = TypeVar("T")
 
-
-@contextmanager
-def job_pool(spark: SparkSession) -> Iterator[Callable[[Callable[[], T]], Future[T]]]:
-    """A function that starts an action in a thread and returns its future.
+def run_concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run the actions side by side and return their results in order.
 
     Each thread inherits the caller's job group, so cancelling the caller cancels them all.
     """
     pool = ThreadPoolExecutor(settings.PARALLEL_FITS.get(spark))
     try:
-        yield lambda action: pool.submit(inheritable_thread_target(spark)(action))
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
-
-
-def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run the actions side by side and return their results in order."""
-    with job_pool(spark) as start:
-        futures = [start(action) for action in actions]
-        return [future.result() for future in futures]

@@ -8,6 +8,8 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from claimspark.functions.values import folded_literal
+
 CodeKind = Literal["diagnosis", "procedure"]
 CategoryRule = Literal["value", "prefix"]
 
@@ -83,7 +85,9 @@ def nullify_tokens(cell: Column) -> Column:
 def normalize_code(cell: Column) -> Column:
     """The code in a raw cell: stripped, upper-cased and without the ".0" of a float export."""
     stripped = F.btrim(nullify_tokens(cell), F.lit(WHITE_SPACE))
-    return F.regexp_replace(F.upper(stripped), r"\.0\z", "")
+    repaired = F.regexp_replace(F.upper(stripped), r"\.0\z", "")
+    # Nearly all cells are empty or clean, and one anchored match tells so.
+    return F.when(cell.isNull() | cell.rlike(r"\A[0-9EV]++\z"), cell).otherwise(repaired)
 
 
 def normalized_slots(slots: Sequence[str]) -> Column:
@@ -133,11 +137,12 @@ def _chapter_digits(code: Column, kind: CodeKind) -> Column:
 
 
 def _range_label(number: Column, kind: CodeKind, scale: int) -> Column:
-    def label_of(value: Column) -> Column:
-        label = F.when(value.isNull(), UNKNOWN)
-        for first, last, name in CATEGORY_RANGES[kind]:
-            label = label.when(value.between(first * scale, last * scale), name)
-        return label.otherwise(UNKNOWN)
-
-    # The one-element array binds the number, which would otherwise be parsed once per branch.
-    return F.transform(F.array(number), label_of)[0]
+    """Looks the number up in a table of two entries per chapter: at its start, and past it."""
+    ranges = CATEGORY_RANGES[kind]
+    positions = [len(ranges)] * (2 * ranges[-1][1] + 1)
+    for position, (first, last, _) in enumerate(ranges):
+        positions[2 * first : 2 * last + 1] = [position] * (2 * (last - first) + 1)
+    entry = (F.floor(number / scale) + F.ceil(number / scale)).cast("int")
+    names = folded_literal([name for *_, name in ranges], "array<string>")
+    found = F.get(names, F.get(folded_literal(positions, "array<int>"), entry))
+    return F.coalesce(found, F.lit(UNKNOWN))

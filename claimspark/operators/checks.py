@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimspark.operators.rows import union_tagged
@@ -42,9 +42,19 @@ def require_unique(df: DataFrame, keys: Sequence[str]) -> None:
     require_no_rows(repeated, f"{', '.join(keys)} is not unique")
 
 
-def require_filled(df: DataFrame, columns: Sequence[str]) -> None:
-    """Fail if any of ``columns`` holds a null."""
-    nulls = df.agg(*(F.count_if(F.isnull(name)).alias(name) for name in columns)).first()
-    gaps = {name: count for name, count in nulls.asDict().items() if count}
-    if gaps:
+def store_checked[T](
+    df: DataFrame, store: Callable[[DataFrame], T], rows: int, filled: Sequence[str] = ()
+) -> T:
+    """Call ``store``, and fail unless it wrote ``rows`` rows without nulls in ``filled``.
+
+    The counts are taken during that one write, so the check costs no pass of its own.
+    """
+    observation = Observation()
+    nulls = (F.count_if(F.isnull(name)).alias(name) for name in filled)
+    stored = store(df.observe(observation, F.count("*").alias("_rows"), *nulls))
+    counts = dict(observation.get)
+    if (written := counts.pop("_rows")) != rows:
+        raise DataQualityError(f"row counts differ: {written} were written instead of {rows}")
+    if gaps := {name: count for name, count in counts.items() if count}:
         raise DataQualityError(f"nulls are left in filled columns: {gaps}")
+    return stored

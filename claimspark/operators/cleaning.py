@@ -19,7 +19,7 @@ from claimspark.functions.codes import (
     primary_procedure,
     zero_pad,
 )
-from claimspark.operators.joins import broadcast_if_small, left_join
+from claimspark.operators.joins import Measured
 from claimspark.schema import CODE_SLOTS, DIAGNOSIS_SLOTS, PROCEDURE_SLOTS
 
 CATEGORY_COLUMNS = tuple(f"{slot}_category" for slot in (*DIAGNOSIS_SLOTS, *PROCEDURE_SLOTS))
@@ -92,12 +92,11 @@ def describe_codes(
     claims: DataFrame, columns: Sequence[str], dictionary: DataFrame, kind: CodeKind
 ) -> DataFrame:
     """Add ``<column>_long_desc`` and ``<column>_short_desc`` for each column of cleaned codes."""
-    entries = broadcast_if_small(padded_dictionary(dictionary, kind))
+    entries, described = Measured.of(padded_dictionary(dictionary, kind)), claims
     for name in columns:
-        claims = left_join(
-            claims, entries.toDF(name, f"{name}_long_desc", f"{name}_short_desc"), [name]
-        )
-    return claims
+        own = entries.renamed(name, f"{name}_long_desc", f"{name}_short_desc")
+        described = own.join_to(described, [name], origin=claims)
+    return described
 
 
 def flag_unknown_codes(described: DataFrame) -> DataFrame:
@@ -118,12 +117,15 @@ def flag_unknown_codes(described: DataFrame) -> DataFrame:
     )
 
 
+def describe_claims(cleaned: DataFrame, diagnoses: DataFrame, procedures: DataFrame) -> DataFrame:
+    """Add the descriptions of claims with repaired slots, and the flags for unknown codes."""
+    cleaned = describe_codes(cleaned, ["primary_procedure"], procedures, "procedure")
+    return flag_unknown_codes(describe_codes(cleaned, DIAGNOSIS_SLOTS, diagnoses, "diagnosis"))
+
+
 def clean_claim_codes(
     claims: DataFrame, diagnoses: DataFrame, procedures: DataFrame, rule: CategoryRule = "value"
 ) -> DataFrame:
     """Replace the raw code slots by categories, descriptions and flags for unknown codes."""
-    cleaned = categorize_codes(claims, rule)
-    cleaned = describe_codes(cleaned, ["primary_procedure"], procedures, "procedure")
-    cleaned = describe_codes(cleaned, DIAGNOSIS_SLOTS, diagnoses, "diagnosis")
-    raw_codes = ("diagnosis_group_code", *DIAGNOSIS_SLOTS, *PROCEDURE_SLOTS)
-    return flag_unknown_codes(cleaned).drop(*raw_codes)
+    described = describe_claims(categorize_codes(claims, rule), diagnoses, procedures)
+    return described.drop("diagnosis_group_code", *DIAGNOSIS_SLOTS, *PROCEDURE_SLOTS)

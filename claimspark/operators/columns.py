@@ -63,7 +63,12 @@ def in_order(df: DataFrame, leading: Iterable[str]) -> DataFrame:
     """Move the ``leading`` columns that are present to the front, in the order given."""
     present = df.columns
     ordered = dict.fromkeys([*(name for name in leading if name in present), *present])
-    return df.selectExpr(*("`{}`".format(name.replace("`", "``")) for name in ordered))
+    return df if list(ordered) == present else df.selectExpr(*map(quoted, ordered))
+
+
+def quoted(name: str) -> str:
+    """A column name as SQL, whatever characters it holds."""
+    return "`{}`".format(name.replace("`", "``"))
 
 
 def parse_dates(

@@ -4,42 +4,67 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimspark.functions.values import folded_literal
 from claimspark.operators.rows import complete
+from claimspark.shipping import ship_library
+
+_SIDE = "column_{0} string, mean_{0} double, squares_{0} double, min_{0} double, max_{0} double"
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str], decimals: int = 2) -> DataFrame:
     """``correlation`` and number of ``pairs`` for every ordered pair of columns, in one scan.
 
-    The correlation is null where either column is constant on the shared rows. Each row updates
-    one triangle of the matrix inside the scan's own stage, so only matrix cells are shuffled. An
-    aggregate with an expression per cell would be too wide for code generation.
+    The correlation is null where either column is constant on the shared rows. Each Arrow batch is
+    reduced to its centred moments by matrix products, so only matrix cells are shuffled.
     """
-    rows = df.select(F.array(*columns).cast("array<double>").alias("values"))
-    firsts = rows.select("values", F.posexplode("values").alias("i", "x"))
-    cells = firsts.select("i", "x", F.posexplode("values").alias("j", "y"))
-    correlation = F.try_divide(F.covar_pop("x", "y"), _spread("x") * _spread("y"))
-    triangle = (
-        cells.where(F.col("i") <= F.col("j"))
-        .dropna()
-        .groupBy("i", "j")
-        .agg(F.count("*").alias("pairs"), F.round(correlation, decimals).alias("correlation"))
-    )
-
-    names = folded_literal(list(columns), "array<string>")
-    mirrored = triangle.withColumn("a", F.explode(F.array_distinct(F.array("i", "j"))))
-    matrix = mirrored.select(
-        F.get(names, "a").alias("column_a"),
-        F.get(names, F.col("i") + F.col("j") - F.col("a")).alias("column_b"),
-        "pairs",
-        "correlation",
-    )
+    ship_library(df.sparkSession)
+    values = df.select(*(F.col(name).cast("double") for name in columns))
+    schema = f"pairs long, products double, {_SIDE.format('a')}, {_SIDE.format('b')}"
+    cells = values.mapInArrow(lambda batches: map(_moments, batches), schema)
+
+    pairs, cell = F.col("pairs"), Window.partitionBy("column_a", "column_b")
+
+    def shift(mean: Column) -> Column:
+        return mean - F.sum(pairs * mean).over(cell) / F.sum(pairs).over(cell)
+
+    shifts = {f"shift_{side}": shift(F.col(f"mean_{side}")) for side in "ab"}
+    products = F.sum(F.col("products") + pairs * F.col("shift_a") * F.col("shift_b"))
+    correlation = F.round(F.try_divide(products, _spread("a") * _spread("b")), decimals)
+    merged = cells.where(pairs > 0).withColumns(shifts).groupBy("column_a", "column_b")
+    matrix = merged.agg(F.sum(pairs).alias("pairs"), correlation.alias("correlation"))
     return complete(matrix, {"column_a": columns, "column_b": columns}, zero=["pairs"])
 
 
-def _spread(value: str) -> Column:
+def _spread(side: str) -> Column:
+    squares = F.sum(F.col(f"squares_{side}") + F.col("pairs") * F.col(f"shift_{side}") ** 2)
     # Rounding can leave a constant with a tiny deviation, so constancy is tested exactly.
-    return F.when(F.min(value) < F.max(value), F.stddev_pop(value))
+    return F.when(F.min(f"min_{side}") < F.max(f"max_{side}"), F.sqrt(squares))
+
+
+def _moments(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Cell ``[a, b]`` of each matrix describes column a on the rows where b is filled too."""
+    values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+    filled = ~np.isnan(values)
+    centres = (np.nansum(values, axis=1) / np.maximum(filled.sum(axis=1), 1))[:, None]
+    centred, ones = np.where(filled, values - centres, 0.0), filled.astype(float)
+    pairs, sums = ones @ ones.T, centred @ ones.T
+    means = sums / np.maximum(pairs, 1)
+
+    def extremes(pick: np.ufunc) -> np.ndarray:
+        return np.transpose([pick.reduce(values[:, rows], 1, initial=np.nan) for rows in filled])
+
+    sides = {
+        "column": np.broadcast_to(np.array(batch.schema.names)[:, None], pairs.shape),
+        "mean": centres + means,
+        "squares": centred**2 @ ones.T - sums * means,
+        "min": extremes(np.fmin),
+        "max": extremes(np.fmax),
+    }
+    cells = {"pairs": pairs.astype(np.int64), "products": centred @ centred.T - sums * means.T}
+    cells |= {f"{name}_a": matrix for name, matrix in sides.items()}
+    cells |= {f"{name}_b": matrix.T for name, matrix in sides.items()}
+    return pa.record_batch({name: matrix.ravel() for name, matrix in cells.items()})

@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 
 from claimspark import settings
 from claimspark.functions.values import folded_literal, indicator
-from claimspark.operators.checks import DataQualityError
 from claimspark.operators.columns import in_order, melt
-from claimspark.operators.joins import join_dimension
+from claimspark.operators.joins import SALT, Measured, with_salt
 from claimspark.operators.ordering import with_position
 
 MAX_INLINE_VALUES = 64
 MAX_INLINE_BYTES = 16 * 1024
-MAX_INDICATOR_COLUMNS = 1000
 
 _ENTRY_OVERHEAD_BYTES = 32
 
@@ -38,7 +36,7 @@ def fit_vocabularies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def label_encode(df: DataFrame, vocabularies: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace the text of ``columns`` by its code, in a table or a stream.
+    """Replace the text of ``columns`` by its code, in stored rows or rows that carry a salt.
 
     Null, and any value that the vocabulary lacks, gets the code after the last known value. Each
     vocabulary is measured first: a tiny one becomes a literal in the plan, a small one is
@@ -56,17 +54,15 @@ def label_encode(df: DataFrame, vocabularies: DataFrame, columns: Sequence[str])
     ]
 
     # Small vocabularies go first, so that rows are already narrow when a large one shuffles them.
-    encoded = _encode_inline(df, known, inline) if inline else df
+    encoded = _encode_inline(with_salt(df), known, inline) if inline else with_salt(df)
     for name in sorted(sizes.keys() - inline, key=lambda name: (sizes[name].bytes, name)):
         entries = known.where(F.col("column_name") == name).select("value", "code")
-        entries = entries.toDF(name, "_code")
-        if sizes[name].bytes <= settings.MAX_BROADCAST_BYTES.get(df.sparkSession):
-            joined = encoded.join(F.broadcast(entries), name, "left")
-        else:
-            joined = join_dimension(encoded, entries, [name], origin=df)
+        is_small = sizes[name].bytes <= settings.MAX_BROADCAST_BYTES.get(df.sparkSession)
+        table = Measured(entries.toDF(name, "_code"), is_small)
+        joined = table.join_to(encoded, [name], origin=df)
         code = F.coalesce("_code", F.lit(sizes[name].values))
         encoded = joined.withColumn(name, code).drop("_code")
-    return in_order(encoded, df.columns)
+    return in_order(encoded.drop(SALT), df.columns)
 
 
 def _encode_inline(df: DataFrame, known: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -85,12 +81,10 @@ def _encode_inline(df: DataFrame, known: DataFrame, columns: Sequence[str]) -> D
 
 
 def one_hot(df: DataFrame, column: str) -> tuple[DataFrame, list[str]]:
-    """Replace ``column`` by a 0/1 column per non-null value; return their names too, ascending."""
-    distinct = df.select(column).dropna().distinct().orderBy(column)
-    values = [row[0] for row in distinct.take(MAX_INDICATOR_COLUMNS + 1)]
-    if len(values) > MAX_INDICATOR_COLUMNS:
-        raise DataQualityError(
-            f"{column} has over {MAX_INDICATOR_COLUMNS} values; use label_encode for it"
-        )
+    """Replace ``column`` by a 0/1 column per non-null value; return their names too, ascending.
+
+    The schema grows with the values, so ids are better served by `label_encode`.
+    """
+    values = sorted(row[0] for row in df.select(column).dropna().distinct().collect())
     indicators = {f"{column}_{value}": indicator(F.col(column), value) for value in values}
     return df.withColumns(indicators).drop(column), list(indicators)

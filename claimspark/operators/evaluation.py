@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from claimspark.functions.metrics import CONFUSION_COUNTS, binary_metrics, class_measures
 from claimspark.functions.values import or_zero, predicted_class, ratio_or_zero
-from claimspark.operators.ordering import with_running_total
+from claimspark.operators.joins import lookup
+from claimspark.operators.ordering import with_running_total, with_running_totals
 
 CLASS_NAMES = ("No Fraud", "Fraud")
 FRAUD_SUMS = ("tot_fraud", "pred_fraud", "miss_fraud")
@@ -80,6 +81,30 @@ def probability_scorecard(scored: DataFrame, by: Sequence[str] = ()) -> DataFram
     return totals.withColumns(binary_metrics())
 
 
+def threshold_table(scored: DataFrame, amount: str, by: Sequence[str]) -> DataFrame:
+    """What flagging every row from each distinct probability upward would give.
+
+    A row per ``threshold`` holds the confusion counts, their measures and the fraud ``amount``
+    caught. ``is_best`` marks each group's highest F1, at the highest threshold on ties.
+    """
+    label = F.col("label")
+    per_score = scored.groupBy(*by, F.col("probability").alias("threshold")).agg(
+        F.sum(label).alias("frauds"),
+        F.sum(1 - label).alias("others"),
+        or_zero(F.sum(F.when(label == 1, F.col(amount)))).alias("money"),
+    )
+    sums = {"frauds": ("tp", "ones"), "others": ("fp", "zeros"), "money": ("pred_fraud", "all")}
+    running = with_running_totals(per_score, sums, [F.desc("threshold")], by)
+    tp, fp, ones, zeros = map(F.col, ("tp", "fp", "ones", "zeros"))
+    measures = class_measures(tp, ones, tp + fp)
+    measures |= {"tn": zeros - fp, "fn": ones - tp, "false_positive_rate": ratio_or_zero(fp, zeros)}
+    rates = "precision", "recall", "false_positive_rate", "f1"
+    curves = running.withColumns(measures)
+    curves = curves.select(*by, "threshold", *CONFUSION_COUNTS, *rates, "pred_fraud")
+    best = curves.groupBy(*by).agg(F.max(F.struct("f1", "threshold"))["threshold"].alias("is_best"))
+    return lookup(curves, best, by).withColumn("is_best", F.col("is_best") == F.col("threshold"))
+
+
 def class_counts(counts: DataFrame, names: Sequence[str] = CLASS_NAMES) -> DataFrame:
     """Confusion counts as a row per class: its ``support``, ``predicted`` and ``correct`` rows."""
     rows = [

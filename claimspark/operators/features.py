@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
@@ -17,11 +16,11 @@ from claimspark.functions.values import fraud_label, log_amount
 from claimspark.operators.cleaning import CATEGORY_COLUMNS, categorize_codes
 from claimspark.operators.columns import parse_dates
 from claimspark.operators.encoding import label_encode
-from claimspark.operators.imputation import fill_constants, group_modes
-from claimspark.operators.merging import merge_sources
+from claimspark.operators.imputation import commonest, fill_constants
+from claimspark.operators.joins import left_join, lookup, with_salt
+from claimspark.operators.merging import join_beneficiaries
 from claimspark.operators.ordering import with_previous
-from claimspark.operators.rows import literal_table
-from claimspark.schema import CLAIM_AMOUNTS, PHYSICIANS, chronic_columns
+from claimspark.schema import CLAIM_AMOUNTS, CLAIM_TYPES, PHYSICIANS, chronic_columns
 from claimspark.sources.outputs import Output
 
 DATE_ORDER = ("claim_start_dt", "claim_id", "claim_type")
@@ -138,19 +137,20 @@ def with_date_features(claims: DataFrame, median_duration: int) -> DataFrame:
 
 
 def with_row_features(cleaned: DataFrame, median_duration: int) -> DataFrame:
-    """Add every feature that a claim's own row determines, in a table or a stream."""
+    """Add every feature that a claim's own row determines."""
     logged = dict(zip(LOGGED_AMOUNTS, map(log_amount, SKEWED_AMOUNTS), strict=True))
     filled = fill_constants(with_date_features(cleaned, median_duration))
     return filled.withColumns({"age_group": age_group(F.col("age")), **logged})
 
 
-@dataclass(frozen=True)
-class FeatureStages:
-    """A cohort's claims after each stage of preparation. Each stage keeps one row per claim."""
-
-    merged: DataFrame
-    cleaned: DataFrame
-    features: DataFrame
+def provider_facts(claims: DataFrame) -> DataFrame:
+    """Each provider's ``total_claims`` per claim type and its ``usual_physician``, in one scan."""
+    by_type = (F.count_if(F.col("claim_type") == kind).alias(kind) for kind in CLAIM_TYPES)
+    named = F.count("attending_physician").alias("named")
+    counts = claims.groupBy("provider", "attending_physician").agg(named, *by_type)
+    usual = commonest("attending_physician", "named").alias("usual_physician")
+    facts = counts.groupBy("provider").agg(usual, *(F.sum(one).alias(one) for one in CLAIM_TYPES))
+    return facts.unpivot(["provider", "usual_physician"], CLAIM_TYPES, "claim_type", "total_claims")
 
 
 def build_features(
@@ -159,25 +159,26 @@ def build_features(
     providers: DataFrame | None,
     median_duration: int,
     settings: FeatureSettings = DEFAULT_SETTINGS,
-) -> FeatureStages:
-    """Merge one cohort's sources, clean their codes and derive the readable features.
+) -> DataFrame:
+    """Merge one cohort's stored sources, clean their codes and derive the readable features.
 
     With ``providers`` the features include ``label``. Without busy patients the claims are
     shuffled at most twice: by patient, for both the gaps and the beneficiary join, and by
     provider, for the volume, the verdict and the usual physician together.
     """
-    by_provider = group_modes(claims, "attending_physician", ["provider"], "usual_physician")
+    facts = provider_facts(claims)
     if providers is not None:
-        labels = providers.withColumn("label", fraud_label("potential_fraud"))
-        by_provider = by_provider.join(labels, "provider", "full")
-    with_gaps = with_claim_gaps(claims, settings.gap_order)
-    merged = merge_sources(with_gaps, beneficiaries, by_provider, settings.as_of_year, claims)
+        labels = providers.select("provider", fraud_label("potential_fraud").alias("label"))
+        facts = left_join(facts, labels, ["provider"])
+    with_gaps = with_claim_gaps(with_salt(claims), settings.gap_order)
+    with_patients = join_beneficiaries(with_gaps, beneficiaries, settings.as_of_year, claims)
+    merged = lookup(with_patients, facts, ["claim_type", "provider"], claims)
     cleaned = categorize_codes(merged, settings.category_rule)
 
     attending = F.coalesce("attending_physician", "usual_physician", F.lit(UNKNOWN))
     rows = with_row_features(cleaned.withColumn("attending_physician", attending), median_duration)
     leading = ["claim_id"] if providers is None else ["claim_id", "label"]
-    return FeatureStages(merged, cleaned, rows.select(*leading, *feature_names(rows)))
+    return rows.select(*leading, *feature_names(rows))
 
 
 @dataclass(frozen=True)
@@ -196,14 +197,13 @@ class Preprocessor:
 
     def save(self, output: Output) -> Preprocessor:
         """Store the fitted values in a job's output and return them as read from there."""
-        row = (self.median_duration, json.dumps(asdict(self.settings)))
-        schema = "median_duration int, settings string"
-        output.write("preprocessor", literal_table(output.spark, [row], schema))
+        fitted = {"median_duration": self.median_duration, "settings": asdict(self.settings)}
+        output.write_json("preprocessor", fitted)
         return replace(self, vocabularies=output.write("vocabularies", self.vocabularies))
 
     @classmethod
     def load(cls, output: Output) -> Preprocessor:
         """The fitted values that a job stored."""
-        stored = output.read("preprocessor").first()
-        settings = FeatureSettings(**json.loads(stored.settings))
-        return cls(stored.median_duration, output.read("vocabularies"), settings)
+        stored = output.read_json("preprocessor")
+        settings = FeatureSettings(**stored["settings"])
+        return cls(stored["median_duration"], output.read("vocabularies"), settings)

@@ -1,23 +1,97 @@
 """Joins of many rows to a table of one row per key, safe when a single key holds most rows.
 
-A small table is broadcast, so skew does not matter. A large one is shuffled, with the busy keys
-salted. Adaptive execution alone is not enough: it judges skew by compressed bytes, which hides
-copies of one claim, and it leaves a join alone if a later step could reuse its partitioning.
+A table is measured, and broadcast if it is small, so that skew does not matter. A large one is
+shuffled, with the busy keys salted. Adaptive execution alone is not enough: it judges skew by
+compressed bytes, which hides copies of one claim, and it leaves a join alone if a later step could
+reuse its partitioning.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from claimspark import settings
-from claimspark.operators.columns import in_order, rename_columns
+from claimspark.functions.values import or_zero
+from claimspark.operators.columns import in_order, quoted, rename_columns
+from claimspark.sources import filesystem
 from claimspark.sources.workspace import checkpoint
 
+SALT = "_row_salt"
+
 # Busy keys are found in a sample that holds this many rows of a key which is just at the limit.
 _SAMPLED_ROWS_AT_LIMIT = 100
+# Pieces are dealt to partitions by hash, which is even only if each gets several.
+_PIECES_PER_PARTITION = 4
+# Files are assumed to grow at least this much when read, so larger ones are not worth measuring.
+_LEAST_EXPANSION = 4
+
+
+@dataclass(frozen=True)
+class Measured:
+    """A stored table, and whether its size is known to be within the limit for broadcasts."""
+
+    table: DataFrame
+    is_small: bool
+    is_empty: bool = False
+
+    @classmethod
+    def of(cls, derived: DataFrame) -> Measured:
+        """Compute a table once, measuring it as it is stored."""
+        observation = Observation()
+        stored = checkpoint(derived.observe(observation, _total_bytes(derived)))
+        size = observation.get["bytes"]
+        return cls(stored, size <= settings.MAX_BROADCAST_BYTES.get(derived.sparkSession), not size)
+
+    @classmethod
+    def of_files(cls, table: DataFrame) -> Measured:
+        """Measure a table that is read from files, unless they alone show it to be large."""
+        spark, limit = table.sparkSession, settings.MAX_BROADCAST_BYTES.get(table.sparkSession)
+        if not filesystem.hold_at_most(spark, table.inputFiles(), limit // _LEAST_EXPANSION):
+            return cls(table, False)
+        # The files are small, so a single task reads them, and the sum needs no shuffle.
+        return cls(table, table.coalesce(1).agg(_total_bytes(table)).first()[0] <= limit)
+
+    @property
+    def hinted(self) -> DataFrame:
+        """The table, marked for broadcast if it is small."""
+        return F.broadcast(self.table) if self.is_small else self.table
+
+    def renamed(self, *names: str) -> Measured:
+        """The same table under other column names."""
+        return replace(self, table=self.table.toDF(*names))
+
+    def join_to(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        how: str = "left",
+        origin: DataFrame | None = None,
+    ) -> DataFrame:
+        """Append the table's columns to ``rows``, whatever the sizes and the skew.
+
+        Busy keys are looked for in ``origin``. If ``rows`` has been through joins already, pass the
+        frame that it started from, so that the search does not repeat them.
+        """
+        table = _without_name_clashes(self.table, rows, keys)
+        if self.is_small:
+            return in_order(rows.join(F.broadcast(table), list(keys), how), rows.columns)
+        return _salted_join(rows, table, list(keys), how, rows if origin is None else origin)
+
+
+def with_salt(scanned: DataFrame) -> DataFrame:
+    """Give rows that come straight from storage a `SALT` to carry through a chain of joins.
+
+    A row's place in its file split is the same on a retry and differs even between copies. So a
+    busy key spreads as evenly in the last join of the chain as in the first.
+    """
+    if SALT in scanned.columns:
+        return scanned
+    return scanned.withColumn(SALT, F.monotonically_increasing_id())
 
 
 def left_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -32,32 +106,20 @@ def join_dimension(
     how: str = "left",
     origin: DataFrame | None = None,
 ) -> DataFrame:
-    """Append the columns of a stored table to ``rows``, whatever the sizes and the skew.
-
-    Busy keys are looked for in ``origin``. If ``rows`` has been through joins already, pass the
-    frame that it started from, so that the search does not repeat them. A stream cannot be
-    searched ahead; its batches are bounded in size and left to adaptive execution.
-    """
-    table = _without_name_clashes(table, rows, keys)
-    if rows.isStreaming or _broadcast_by_spark(table):
-        return in_order(rows.join(table, list(keys), how), rows.columns)
-    return _salted_join(rows, table, list(keys), how, origin)
+    """`Measured.join_to` for a table that is read from files."""
+    return Measured.of_files(table).join_to(rows, keys, how, origin)
 
 
 def lookup(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], origin: DataFrame | None = None
 ) -> DataFrame:
-    """`join_dimension` for a derived table, such as an aggregate, whose size must be measured."""
-    summary = checkpoint(_without_name_clashes(summary, rows, keys))
-    if fits_broadcast(summary):
-        return left_join(rows, F.broadcast(summary), keys)
-    return _salted_join(rows, summary, list(keys), "left", origin)
+    """`Measured.join_to` for a derived table, such as an aggregate."""
+    return Measured.of(summary).join_to(rows, keys, "left", origin)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute ``table`` once, measure it, and mark it for broadcast only if it fits the limit."""
-    table = checkpoint(table)
-    return F.broadcast(table) if fits_broadcast(table) else table
+    return Measured.of(table).hinted
 
 
 def _without_name_clashes(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,43 +128,54 @@ def _without_name_clashes(table: DataFrame, rows: DataFrame, keys: Sequence[str]
     return rename_columns(table, {name: f"{name}_of_{keys[-1]}" for name in shared})
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's measured size is within the limit for broadcasts."""
-    # JSON with field names is a generous bound on a row's size, whatever its types.
-    row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return size <= settings.MAX_BROADCAST_BYTES.get(table.sparkSession)
+def _total_bytes(table: DataFrame) -> Column:
+    cells = (_bytes_sql(quoted(field.name), field.dataType) for field in table.schema)
+    return or_zero(F.sum(F.expr(" + ".join(["32L", *cells])))).alias("bytes")
 
 
-def _broadcast_by_spark(table: DataFrame) -> bool:
-    """Whether the size of the table's files is within Spark's own broadcast threshold."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+def _bytes_sql(value: str, kind: DataType) -> str:
+    """A value's size in a row: an eight-byte slot, and whatever does not fit there."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"16 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        parts = (_bytes_sql(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)
+        return " + ".join(["16", *parts])
+    if isinstance(kind, ArrayType):
+        item = _bytes_sql("item", kind.elementType)
+        return f"24 + coalesce(aggregate({value}, 0L, (total, item) -> total + {item}), 0)"
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _bytes_sql(f"map_entries({value})", ArrayType(entry))
+    return "8"
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, origin: DataFrame | None
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, origin: DataFrame
 ) -> DataFrame:
-    busy = _busy_keys(rows if origin is None else origin, keys)
-    if busy.isEmpty():
+    busy = _busy_keys(origin, keys)
+    if busy.is_empty:
         return in_order(rows.join(table, keys, how), rows.columns)
 
-    busy = broadcast_if_small(busy)
     pieces = F.coalesce("_pieces", F.lit(1))
-    # Unlike a random number or a hash, the input partition is stable on a retry and parts copies.
-    salted = rows.join(busy, keys, "left").withColumn("_salt", F.spark_partition_id() % pieces)
-    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
-    repeated = table.join(busy, keys, "left").withColumn("_salt", every_salt)
-    joined = salted.drop("_pieces").join(repeated.drop("_pieces"), [*keys, "_salt"], how)
-    return in_order(joined.drop("_salt"), rows.columns)
-
-
-def _busy_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    # Without a salt, the input partition stands in: it too is stable on a retry and parts copies.
+    salt = F.xxhash64(SALT) if SALT in rows.columns else F.spark_partition_id()
+    # A null key matches nothing, so its rows may go anywhere.
+    is_null = F.expr(" or ".join(f"{quoted(key)} is null" for key in keys))
+    piece = F.when(is_null, salt).otherwise(F.pmod(salt, pieces))
+    salted = rows.join(busy.hinted, keys, "left").withColumn("_piece", piece)
+    every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
+    repeated = table.join(busy.hinted, keys, "left").withColumn("_piece", every_piece)
+    joined = salted.drop("_pieces").join(repeated.drop("_pieces"), [*keys, "_piece"], how)
+    return in_order(joined.drop("_piece"), rows.columns)
+
+
+def _busy_keys(rows: DataFrame, keys: list[str]) -> Measured:
     """The keys with too many rows for one task, and into how many ``_pieces`` to cut each."""
     spark = rows.sparkSession
     limit = settings.MAX_KEY_ROWS.get(spark)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
     counts = rows.select(keys).sample(fraction, seed=0).groupBy(keys).count()
     needed = F.ceil(F.col("count") / (fraction * limit))
-    pieces = F.least(needed, F.lit(settings.SHUFFLE_PARTITIONS.get(spark))).cast("int")
-    return checkpoint(counts.where(needed > 1).select(*keys, pieces.alias("_pieces")))
+    most = _PIECES_PER_PARTITION * settings.SHUFFLE_PARTITIONS.get(spark)
+    pieces = F.least(needed, F.lit(most)).alias("_pieces")
+    return Measured.of(counts.where(needed > 1).select(*keys, pieces))

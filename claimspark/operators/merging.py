@@ -2,7 +2,7 @@
 
 Frames may hold one cohort, or both with a ``cohort`` column; ids then match within their cohort.
 When joins are chained, pass the claims that the chain started from as ``origin``: busy patients
-and providers are then found there, as `join_dimension` explains.
+and providers are then found there, as `Measured.join_to` explains.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from claimspark.functions.people import AS_OF_YEAR, age, chronic_count
 from claimspark.functions.values import VERDICT_LABELS, fraud_label
 from claimspark.operators.columns import in_order, parse_dates
-from claimspark.operators.joins import join_dimension, left_join, lookup
+from claimspark.operators.joins import SALT, join_dimension, left_join, lookup, with_salt
 from claimspark.schema import chronic_columns
 
 
@@ -69,16 +69,11 @@ def provider_total_claims(claims: DataFrame) -> DataFrame:
 
 
 def merge_sources(
-    claims: DataFrame,
-    beneficiaries: DataFrame,
-    providers: DataFrame,
-    as_of_year: int = AS_OF_YEAR,
-    origin: DataFrame | None = None,
+    claims: DataFrame, beneficiaries: DataFrame, providers: DataFrame, as_of_year: int = AS_OF_YEAR
 ) -> DataFrame:
-    """One wide row per claim: parsed dates, the provider's volume, the patient and the verdict."""
-    origin = claims if origin is None else origin
+    """One wide row per stored claim: parsed dates, the provider's volume, patient and verdict."""
     # Volume and verdict meet at provider grain, so the claims are joined by provider only once.
-    facts = left_join(provider_total_claims(origin), providers, cohort_keys(providers, "provider"))
-    with_patients = join_beneficiaries(claims, beneficiaries, as_of_year, origin)
-    merged = lookup(with_patients, facts, cohort_keys(claims, "claim_type", "provider"), origin)
-    return in_order(merged, [*claims.columns, "total_claims"])
+    facts = left_join(provider_total_claims(claims), providers, cohort_keys(providers, "provider"))
+    with_patients = join_beneficiaries(with_salt(claims), beneficiaries, as_of_year, claims)
+    merged = lookup(with_patients, facts, cohort_keys(claims, "claim_type", "provider"), claims)
+    return in_order(merged.drop(SALT), [*claims.columns, "total_claims"])

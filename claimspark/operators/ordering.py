@@ -7,14 +7,14 @@ is processed alone, and a table of one row per slice and group carries the total
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimspark import settings
 from claimspark.functions.values import or_zero
-from claimspark.operators.joins import broadcast_if_small, left_join, lookup
+from claimspark.operators.joins import Measured, left_join, lookup
 from claimspark.operators.rows import sort_keys
 from claimspark.sources.workspace import checkpoint
 
@@ -38,28 +38,39 @@ def with_position(
     """
     slices = _sorted_slices(df, order_by, by, fraction)
     sizes = slices.groupBy(*_SLICE_KEYS).agg(
-        F.count("*").alias("_weight"), F.min("_serial").alias("_first")
+        F.count("*").alias("rows"), F.min("_serial").alias("_first")
     )
-    added = {position: F.col("_before") + F.col("_serial") - F.col("_first") + 1}
+    added = {position: F.col("_before_rows") + F.col("_serial") - F.col("_first") + 1}
     if group_rows:
-        added[group_rows] = F.col("_total")
-    numbered = lookup(slices, _with_offsets(sizes), _SLICE_KEYS).withColumns(added)
-    return numbered.drop(*_SLICE_KEYS, "_serial", "_first", "_before", "_total")
+        added[group_rows] = F.col("_all_rows")
+    numbered = lookup(slices, _with_offsets(sizes, ["rows"]), _SLICE_KEYS).withColumns(added)
+    return numbered.drop(*_SLICE_KEYS, "_serial", "_first", "_before_rows", "_all_rows")
 
 
 def with_running_total(
     df: DataFrame, weight: str, order_by: Sequence[str | Column], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``running_total``, the sum of ``weight`` up to each row, and its ``group_total``."""
+    return with_running_totals(df, {weight: ("running_total", "group_total")}, order_by, by)
+
+
+def with_running_totals(
+    df: DataFrame,
+    weights: Mapping[str, tuple[str, str]],
+    order_by: Sequence[str | Column],
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Add, under the two names given for each weight, its sum up to each row and over the group."""
     slices = _sorted_slices(df, order_by, by)
-    sizes = slices.groupBy(*_SLICE_KEYS).agg(F.sum(weight).alias("_weight"))
+    sizes = slices.groupBy(*_SLICE_KEYS).agg(*(F.sum(name).alias(name) for name in weights))
     so_far = Window.partitionBy(*_SLICE_KEYS).orderBy("_serial")
-    summed = slices.withColumn("_within", F.sum(weight).over(so_far))
-    return lookup(summed, _with_offsets(sizes), _SLICE_KEYS).select(
-        *df.columns,
-        (F.col("_before") + F.col("_within")).alias("running_total"),
-        F.col("_total").alias("group_total"),
-    )
+    summed = slices.withColumns({f"_within_{name}": F.sum(name).over(so_far) for name in weights})
+    totals = []
+    for name, (running, overall) in weights.items():
+        totals.append((F.col(f"_before_{name}") + F.col(f"_within_{name}")).alias(running))
+        totals.append(F.col(f"_all_{name}").alias(overall))
+    offsets = _with_offsets(sizes, list(weights))
+    return lookup(summed, offsets, _SLICE_KEYS).select(*df.columns, *totals)
 
 
 def with_previous(
@@ -91,10 +102,10 @@ def separate_large_groups(
     Finding the large groups reads only the ``by`` columns.
     """
     key = F.struct(*by).alias("_key")
-    large_keys = checkpoint(df.groupBy(*by).count().where(F.col("count") > max_rows).select(key))
-    if large_keys.isEmpty():
+    large = Measured.of(df.groupBy(*by).count().where(F.col("count") > max_rows).select(key))
+    if large.is_empty:
         return df, None
-    keyed, large_keys = df.select("*", key), broadcast_if_small(large_keys)
+    keyed, large_keys = df.select("*", key), large.hinted
     return (
         keyed.join(large_keys, "_key", "left_anti").drop("_key"),
         keyed.join(large_keys, "_key", "left_semi").drop("_key"),
@@ -135,9 +146,9 @@ def _sorted_slices(
     return checkpoint(ordered.withColumns(marks))
 
 
-def _with_offsets(sizes: DataFrame) -> DataFrame:
+def _with_offsets(sizes: DataFrame, weights: Sequence[str]) -> DataFrame:
     group = Window.partitionBy("_group")
     earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    weight = F.sum("_weight")
-    totals = {"_before": or_zero(weight.over(earlier)), "_total": weight.over(group)}
-    return sizes.withColumns(totals).drop("_weight")
+    before = {f"_before_{name}": or_zero(F.sum(name).over(earlier)) for name in weights}
+    overall = {f"_all_{name}": F.sum(name).over(group) for name in weights}
+    return sizes.withColumns(before | overall).drop(*weights)

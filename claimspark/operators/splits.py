@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimspark.operators.joins import SALT
 from claimspark.operators.ordering import separate_large_groups, with_position
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
@@ -12,7 +13,6 @@ SEED = 42
 TEST_SHARE = 0.2
 VALIDATION_SHARE = 0.2
 FOLDS = 5
-MAX_COPIES_DRAWN_TOGETHER = 10
 
 _FRACTION_BITS = 53
 
@@ -23,29 +23,44 @@ def uniform_draw(key: Column | str, seed: int = SEED) -> Column:
     return bits / float(2**_FRACTION_BITS)
 
 
-def split_by_key(df: DataFrame, key: str, test: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+def with_copy_numbers(df: DataFrame, key: str = "claim_id") -> DataFrame:
+    """Add ``copy``, numbering the rows of each key from 1, unless they are numbered already.
+
+    Every row is then drawn by its key and number, however many copies there are. Only the rows of
+    repeated keys are sorted for this, and a mass of copies is numbered across many tasks.
+    """
+    if "copy" in df.columns:
+        return df
+    single, repeated = separate_large_groups(df, [key], max_rows=1)
+    rows = single.withColumn("copy", F.lit(1).cast("bigint"))
+    if repeated is None:
+        return rows
+    # This orders the rows that share a key but differ elsewhere.
+    order = [*({"claim_type"} & set(df.columns)), F.xxhash64(*df.drop(SALT).columns).asc()]
+    return rows.unionByName(with_position(repeated, order, [key], "copy"))
+
+
+def split_by_key(
+    df: DataFrame, key: Column | str, test: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
     """Add ``split``: each key is test with chance ``test``, and all its rows go with it."""
     return df.withColumn("split", F.when(uniform_draw(key, seed) < test, TEST).otherwise(TRAIN))
 
 
+def split_by_row(
+    df: DataFrame, key: str = "claim_id", test: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
+    """Add ``split``: each row is test with chance ``test``, whatever becomes of its copies."""
+    return split_by_key(with_copy_numbers(df, key), F.struct(key, "copy"), test, seed)
+
+
 def shuffle_within_labels(
     df: DataFrame, key: str = "claim_id", label: str = "label", seed: int = SEED
 ) -> DataFrame:
-    """Add ``draw``, a random order from 1 within each label, and the label's ``label_rows``.
-
-    A few copies of a claim are drawn together, so a model is rarely tested on a row it has seen.
-    A mass of copies is drawn one by one, or it could fill a whole side or fold alone.
-    """
-    # This orders the rows that share a key but differ elsewhere.
-    by_content = F.xxhash64(*df.columns).asc()
-    few, many = separate_large_groups(df, [key], MAX_COPIES_DRAWN_TOGETHER)
-    rows = few.withColumn("_copy", F.lit(0).cast("bigint"))
-    if many is not None:
-        rows = rows.unionByName(with_position(many, [by_content], [key], "_copy"))
-    lot = uniform_draw(F.struct(key, "_copy"), seed)
-    order = [lot.asc(), by_content]
-    drawn = with_position(rows, order, [label], "draw", group_rows="label_rows", fraction=lot)
-    return drawn.drop("_copy")
+    """Store the rows with ``draw``, a random order from 1 within each label, and ``label_rows``."""
+    lot = uniform_draw(F.struct(key, "copy"), seed)
+    rows, order = with_copy_numbers(df, key), [lot.asc(), key, "copy"]
+    return with_position(rows, order, [label], "draw", group_rows="label_rows", fraction=lot)
 
 
 def split_by_label(
@@ -80,6 +95,11 @@ def fold_of(folds: int = FOLDS) -> Column:
     return F.pmod(F.col("draw") - 1, F.lit(folds)).cast("int")
 
 
+def fold_by_key(key: str, folds: int = FOLDS, seed: int = SEED) -> Column:
+    """A fold, from 0, that all rows of a key share. It is unrelated to `split_by_key`'s draw."""
+    return F.floor(uniform_draw(key, seed + 1) * folds).cast("int")
+
+
 def part(df: DataFrame, name: str) -> DataFrame:
     """The rows of one side of a split."""
     return df.where(F.col("split") == name)

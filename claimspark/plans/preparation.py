@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimspark.concurrency import run_concurrently
 from claimspark.functions.codes import UNKNOWN
-from claimspark.operators.checks import require_filled, require_same_row_count
+from claimspark.operators.checks import store_checked
 from claimspark.operators.columns import in_order
 from claimspark.operators.encoding import fit_vocabularies
 from claimspark.operators.features import (
@@ -38,28 +39,32 @@ from claimspark.schema import (
     UNLABELLED,
 )
 from claimspark.sources.csv_files import write_csv
-from claimspark.sources.outputs import Output, output_folder, publish, publish_once
+from claimspark.sources.outputs import Output, publish, publish_once
 from claimspark.sources.tables import Sources
 from claimspark.sources.workspace import stage
 
 
-def merge_claims(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_claims(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_parquet: bool = False
+) -> DataFrame:
     """Merge each cohort's claims with its beneficiaries and provider verdicts.
 
-    No claim is lost or multiplied. Each cohort is stored as Parquet under its name, and as CSV
-    under ``<cohort>_csv`` for tools outside Spark.
+    No claim is lost or multiplied. Each cohort is stored as CSV under ``<cohort>_csv``, for tools
+    outside Spark, or with ``as_parquet`` under its plain name.
     """
     sources = Sources(spark, data_dir)
-    cohorts = []
+
+    def merge(cohort: str, output: Output) -> DataFrame:
+        claims = in_order(sources.claims(cohort), ["claim_type", *INPATIENT_TYPES])
+        merged = merge_sources(claims, sources.beneficiaries(cohort), sources.providers(cohort))
+        merged = tag_rows(merged, "cohort", cohort)
+        if as_parquet:
+            return store_checked(merged, partial(output.write, cohort), claims.count())
+        store_checked(merged, partial(write_csv, path=output.path(f"{cohort}_csv")), claims.count())
+        return merged
+
     with publish(spark, output_dir) as output:
-        for cohort in COHORTS:
-            claims = in_order(sources.claims(cohort), ["claim_type", *INPATIENT_TYPES])
-            merged = merge_sources(claims, sources.beneficiaries(cohort), sources.providers(cohort))
-            stored = output.write(cohort, tag_rows(merged, "cohort", cohort))
-            require_same_row_count({f"{cohort} claims": claims, "merged": stored})
-            write_csv(stored, output.path(f"{cohort}_csv"))
-            cohorts.append(stored)
-    return union_all(cohorts)
+        return union_all(run_concurrently(spark, [partial(merge, one, output) for one in COHORTS]))
 
 
 def claim_date_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +121,7 @@ def engineer_features(
 ) -> DataFrame:
     """The labelled claims as readable features: date measures, age groups, fills, logged money."""
     sources = Sources(spark, data_dir)
-    median_duration = median_claim_duration(sources.claims(LABELLED))
-    return readable_features(sources, LABELLED, median_duration, settings)
+    return labelled_features(sources, median_claim_duration(sources.claims(LABELLED)), settings)
 
 
 def prepare_dataset(
@@ -140,54 +144,69 @@ def prepare_unlabelled_dataset(
     """Prepare the unlabelled cohort with the median and codes fitted on the labelled one.
 
     ``fitted_dir`` is the output folder of `prepare_dataset`, which runs first if it has not yet.
+    Without it only the median and the codes are fitted, and no verdict is read.
     """
     sources = Sources(spark, data_dir)
-    fit = partial(fit_labelled_dataset if fitted_dir else _fit_preprocessor, sources)
-    fitted = Preprocessor.load(publish_once(spark, output_folder(spark, fitted_dir), fit))
     with publish(spark, output_dir) as output:
-        return _store_encoded(unlabelled_features(sources, fitted), fitted, output)
+        if fitted_dir:
+            fit = partial(fit_labelled_dataset, sources)
+            fitted = Preprocessor.load(publish_once(spark, fitted_dir, fit))
+        else:
+            _, fitted = fit_preprocessor(sources, output, with_labels=False)
+        return store_encoded(unlabelled_features(sources, fitted), fitted, output)
 
 
 def readable_features(
+    claims: DataFrame,
+    beneficiaries: DataFrame,
+    providers: DataFrame | None,
+    median_duration: int,
+    settings: FeatureSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """`build_features`, computed once and checked meanwhile for lost rows and leftover gaps."""
+    features = build_features(claims, beneficiaries, providers, median_duration, settings)
+    return store_checked(features, stage, claims.count(), FILLED_FEATURES)
+
+
+def labelled_features(
     sources: Sources,
-    cohort: str,
     median_duration: int,
     settings: FeatureSettings = DEFAULT_SETTINGS,
+    with_labels: bool = True,
 ) -> DataFrame:
-    """A cohort's features, computed once and checked for lost rows and leftover gaps."""
-    claims, people = sources.claims(cohort), sources.beneficiaries(cohort)
-    providers = sources.providers(cohort) if cohort == LABELLED else None
-    stages = build_features(claims, people, providers, median_duration, settings)
-    features = stage(stages.features)
-    require_same_row_count(
-        {"claims": claims, "merged": stages.merged, "cleaned": stages.cleaned, "features": features}
-    )
-    require_filled(features, FILLED_FEATURES)
-    return features
+    """The labelled cohort's `readable_features`."""
+    claims, people = sources.claims(LABELLED), sources.beneficiaries(LABELLED)
+    providers = sources.providers(LABELLED) if with_labels else None
+    return readable_features(claims, people, providers, median_duration, settings)
 
 
 def unlabelled_features(sources: Sources, fitted: Preprocessor) -> DataFrame:
     """The unlabelled cohort's `readable_features`, made as the preprocessor's own were."""
-    return readable_features(sources, UNLABELLED, fitted.median_duration, fitted.settings)
+    claims, people = sources.claims(UNLABELLED), sources.beneficiaries(UNLABELLED)
+    return readable_features(claims, people, None, fitted.median_duration, fitted.settings)
 
 
 def fit_labelled_dataset(
     sources: Sources, output: Output, settings: FeatureSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Fit the preprocessor on the labelled cohort, encode that cohort, and store both."""
-    return _store_encoded(*_fit_preprocessor(sources, output, settings), output)
+    return store_encoded(*fit_preprocessor(sources, output, settings), output)
 
 
-def _fit_preprocessor(
-    sources: Sources, output: Output, settings: FeatureSettings = DEFAULT_SETTINGS
+def fit_preprocessor(
+    sources: Sources,
+    output: Output,
+    settings: FeatureSettings = DEFAULT_SETTINGS,
+    with_labels: bool = True,
 ) -> tuple[DataFrame, Preprocessor]:
+    """The labelled cohort's readable features, and the preprocessor fitted on them and stored."""
     median_duration = median_claim_duration(sources.claims(LABELLED))
-    features = readable_features(sources, LABELLED, median_duration, settings)
+    features = labelled_features(sources, median_duration, settings, with_labels)
     vocabularies = fit_vocabularies(features, TEXT_FEATURES)
     return features, Preprocessor(median_duration, vocabularies, settings).save(output)
 
 
-def _store_encoded(features: DataFrame, preprocessor: Preprocessor, output: Output) -> DataFrame:
-    encoded = output.write("features", preprocessor.encode(features))
-    require_same_row_count({"features": features, "encoded": encoded})
-    return encoded
+def store_encoded(features: DataFrame, preprocessor: Preprocessor, output: Output) -> DataFrame:
+    """Encode readable features and store all of them as ``features``."""
+    write = partial(output.write, "features")
+    return store_checked(preprocessor.encode(features), write, features.count())

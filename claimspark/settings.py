@@ -24,9 +24,9 @@ MAX_BROADCAST_BYTES = Setting("spark.claimspark.maxBroadcastBytes", 64 * 1024**2
 MAX_KEY_ROWS = Setting("spark.claimspark.maxKeyRows", 25_000)
 # The input that one micro-batch takes from each streamed table.
 MAX_BYTES_PER_TRIGGER = Setting("spark.claimspark.maxBytesPerTrigger", 64 * 1024**3)
-# The leaves of all trees of one model together.
-MAX_MODEL_LEAVES = Setting("spark.claimspark.maxModelLeaves", 2_000_000)
-# The fits of one search or cross-validation that run at a time.
+# A change log with more batches since its last snapshot is reduced into a new one.
+MAX_LOG_BATCHES = Setting("spark.claimspark.maxLogBatches", 16)
+# The independent Spark jobs, such as fits, that one step runs at a time.
 PARALLEL_FITS = Setting("spark.claimspark.parallelFits", 8)
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

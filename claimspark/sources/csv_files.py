@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,7 +35,7 @@ def null_if_token(cell: Column) -> Column:
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV for a first look, inferring types. Codes lose their leading zeros this way."""
-    table = spark.read.options(**_RFC_4180).csv(path, inferSchema=True, nullValue="NA")
+    table = _reader(spark, path).csv(path, inferSchema=True, nullValue="NA")
     table = table.toDF(*map(snake_case, table.columns))
     return table.replace(list(NULL_TOKENS), None).replace(float("nan"), None)
 
@@ -47,7 +47,7 @@ def read_typed_csv(
 
     Undeclared columns stay text, and a cell that does not fit its type becomes null.
     """
-    table = spark.read.options(**_RFC_4180).csv(path, enforceSchema=False)
+    table = _reader(spark, path).csv(path, enforceSchema=False)
     table = table.toDF(*map(snake_case, table.columns))
 
     def typed(name: str) -> Column:
@@ -66,3 +66,14 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -
     """Read back what `write_csv` wrote. Every value survives, but empty text becomes null."""
     reader = spark.read.options(**_RFC_4180).schema(schema)
     return reader.csv(path, multiLine=True, lineSep="\n", mode="FAILFAST")
+
+
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
+    """A reader that keeps quoted line breaks inside their cells.
+
+    Such files cannot be split between tasks, so they are read whole only if some line leaves a
+    quote open.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    spans_lines = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    return spark.read.options(**_RFC_4180, multiLine=spans_lines)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from contextlib import closing
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +42,20 @@ def touch(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.write(content)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    with closing(filesystem.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def hold_at_most(spark: SparkSession, uris: Iterable[str], limit: int) -> bool:
+    """Whether the files add up to at most ``limit`` bytes. It stops asking once they do not."""
+    resolved = (_resolve(spark, unquote(uri)) for uri in uris)
+    sizes = (filesystem.getFileStatus(path).getLen() for filesystem, path in resolved)
+    return all(total <= limit for total in accumulate(sizes))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it is there already."""
     filesystem, hadoop_path = _resolve(spark, path)

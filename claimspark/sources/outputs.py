@@ -8,10 +8,12 @@ folders are left to the storage's retention policy.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +45,14 @@ class Output:
         """A table that the run stored."""
         return self.spark.read.parquet(self.path(name))
 
+    def write_json(self, name: str, value: object) -> None:
+        """Store a few values, such as settings, without a Spark job."""
+        filesystem.touch(self.spark, self.path(f"{name}.json"), json.dumps(value).encode())
+
+    def read_json(self, name: str) -> Any:
+        """What `write_json` stored."""
+        return json.loads(filesystem.read_bytes(self.spark, self.path(f"{name}.json")))
+
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """``output_dir``, or a scratch folder for callers that only want the returned DataFrame."""
@@ -63,24 +73,30 @@ def publish(spark: SparkSession, output_dir: str | None) -> Iterator[Output]:
 
 def publish_once(spark: SparkSession, output_dir: str, build: Callable[[Output], object]) -> Output:
     """The current output in ``output_dir``, built first if there is none. Restarts reuse it."""
-    if not published(spark, output_dir):
+    if not any(newest_first(spark, output_dir)):
         with publish(spark, output_dir) as output:
             build(output)
     return latest(spark, output_dir)
 
 
+def newest_first(spark: SparkSession, output_dir: str) -> Iterator[Output]:
+    """The complete outputs in ``output_dir``. Each is looked at only when it is asked for."""
+    for name in reversed(_version_names(spark, output_dir)):
+        output = Output(spark, f"{output_dir}/{name}")
+        if filesystem.exists(spark, output.path(_COMPLETE)):
+            yield output
+
+
 def published(spark: SparkSession, output_dir: str) -> list[Output]:
     """Every complete output in ``output_dir``, oldest first."""
-    outputs = [Output(spark, f"{output_dir}/{name}") for name in _version_names(spark, output_dir)]
-    return [output for output in outputs if filesystem.exists(spark, output.path(_COMPLETE))]
+    return list(newest_first(spark, output_dir))[::-1]
 
 
 def latest(spark: SparkSession, output_dir: str) -> Output:
     """The current output in ``output_dir``."""
-    outputs = published(spark, output_dir)
-    if not outputs:
-        raise FileNotFoundError(f"no complete output in {output_dir}")
-    return outputs[-1]
+    for output in newest_first(spark, output_dir):
+        return output
+    raise FileNotFoundError(f"no complete output in {output_dir}")
 
 
 def _version_names(spark: SparkSession, output_dir: str) -> list[str]:

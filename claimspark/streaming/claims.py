@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from claimspark.functions.dates import days_between
 from claimspark.functions.values import or_zero
 from claimspark.operators.columns import parse_dates
+from claimspark.operators.joins import SALT, with_salt
 from claimspark.operators.merging import join_beneficiaries, join_provider_labels
-from claimspark.operators.rows import append_cohorts
-from claimspark.schema import COHORTS, INPATIENT, LABELLED, OUTPATIENT
+from claimspark.operators.rows import tag_rows
+from claimspark.schema import INPATIENT, LABELLED, OUTPATIENT
 from claimspark.sources.outputs import output_folder
-from claimspark.sources.streams import all_claim_streams, claim_stream
+from claimspark.sources.streams import all_claim_streams
 from claimspark.sources.tables import Sources
-from claimspark.streaming.tables import append_to_table, update_table
+from claimspark.streaming.tables import append_batches, append_to_table, update_table
 
 
 def stream_merge_claims(
@@ -26,12 +27,15 @@ def stream_merge_claims(
 ) -> DataFrame:
     """Append each arriving claim to a table, enriched with its patient and provider verdict."""
     sources = Sources(spark, data_dir)
-    labelled, unlabelled = (
-        join_beneficiaries(claim_stream(spark, data_dir, cohort), sources.beneficiaries(cohort))
-        for cohort in COHORTS
-    )
-    merged = append_cohorts(join_provider_labels(labelled, sources.providers(LABELLED)), unlabelled)
-    return append_to_table(merged, output_folder(spark, output_dir))
+    people = sources.both_cohorts("beneficiaries")
+    verdicts = tag_rows(sources.providers(LABELLED), "cohort", LABELLED)
+
+    def enrich(claims: DataFrame) -> DataFrame:
+        with_patients = join_beneficiaries(with_salt(claims), people, origin=claims)
+        return join_provider_labels(with_patients, verdicts, origin=claims).drop(SALT)
+
+    arriving = all_claim_streams(spark, data_dir)
+    return append_batches(arriving, enrich, output_folder(spark, output_dir))
 
 
 def stream_distinct_claims(

@@ -7,15 +7,19 @@ only. No watermark is set anywhere: claims are filed months late, and none may b
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from claimspark.operators.rows import literal_table
 from claimspark.operators.upsert import latest_per_key
 from claimspark.sources import filesystem
+from claimspark.sources.change_log import ChangeLog
+from claimspark.sources.outputs import latest, publish_once
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,22 +32,45 @@ def append_to_table(stream: DataFrame, folder: str) -> DataFrame:
     return stream.sparkSession.read.schema(stream.schema).parquet(table)
 
 
+def append_batches(
+    stream: DataFrame, transform: Callable[[DataFrame], DataFrame], folder: str
+) -> DataFrame:
+    """Append what ``transform`` makes of each batch exactly once, and return the whole table.
+
+    A batch is a plain DataFrame, so its joins can find and salt its busy keys. Each is published
+    under its number, and one that is replayed after a failure is not written again.
+    """
+    spark, table = stream.sparkSession, f"{folder}/batches"
+
+    def store(batch: DataFrame, number: int) -> None:
+        publish_once(spark, f"{table}/{number}", lambda out: out.write("rows", transform(batch)))
+
+    _drain(spark, stream.writeStream.foreachBatch(store), folder)
+    stored = [latest(spark, f"{table}/{name}") for name in filesystem.list_names(spark, table)]
+    if not stored:
+        return transform(_no_rows(stream))
+    return spark.read.parquet(*(output.path("rows") for output in stored))
+
+
 def update_table(stream: DataFrame, keys: Sequence[str], folder: str) -> DataFrame:
     """Keep a streaming aggregate in a stored table, and return its current row for each key.
 
-    Each batch appends only the rows that it changed, under its batch number, and the highest
-    number wins. A batch that is replayed after a failure therefore changes nothing.
+    Each batch logs only the rows that it changed, under its batch number, and the highest number
+    wins. A batch that is replayed after a failure therefore changes nothing.
     """
-    spark, changes = stream.sparkSession, f"{folder}/changes"
+    spark, newest = stream.sparkSession, partial(latest_per_key, keys=keys, version=["batch"])
+    log = ChangeLog(spark, f"{folder}/changes", {"rows": newest})
+
+    def log_changes(batch: DataFrame, number: int) -> None:
+        with log.batch() as output:
+            output.write("rows", batch.withColumn("batch", F.lit(number).cast("bigint")))
+
+    _drain(spark, stream.writeStream.outputMode("update").foreachBatch(log_changes), folder)
+    return log.current("rows").drop("batch") if log.live() else _no_rows(stream)
 
-    def append_changes(batch: DataFrame, number: int) -> None:
-        numbered = batch.withColumn("batch", F.lit(number).cast("bigint"))
-        numbered.write.mode("append").parquet(changes)
 
-    filesystem.make_folder(spark, changes)
-    _drain(spark, stream.writeStream.outputMode("update").foreachBatch(append_changes), folder)
-    stored = spark.read.schema(f"{stream.schema.toDDL()}, batch bigint").parquet(changes)
-    return latest_per_key(stored, keys, ["batch"]).drop("batch")
+def _no_rows(stream: DataFrame) -> DataFrame:
+    return literal_table(stream.sparkSession, [], stream.schema.toDDL())
 
 
 def _drain(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
