@@ -1,0 +1,259 @@
+"""Random forests and boosted trees, spread over the cluster by tree, setting and fold.
+
+A search grows some ten thousand trees. Spreading each over the cluster would cost a Spark job per
+tree level. So up to ``max_fit_rows`` training rows, drawn at random within each label, are binned
+once and broadcast, and one job grows all trees of all fits. Scoring covers every row.
+"""
+
+from __future__ import annotations
+
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import batched, product
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from claimspark.functions.values import sigmoid
+from claimspark.models.growing import MAX_BINS, NODE, Grown, descend, grow, leaf_values
+from claimspark.models.training import ROW_KEY, Learner, TrainingSet, feature_array
+from claimspark.operators.splits import SEED
+from claimspark.shipping import ship_library
+
+# Deep enough to stand in for "no limit".
+FULL_DEPTH = 30
+MAX_FIT_ROWS = 200_000
+
+_TREES_PER_FIT_TASK = 5
+_TREES_PER_TRIAL_TASK = 50
+_TREES = "number long, nodes binary, gains array<double>"
+_SHARES = "setting long, fold int, draw long, label int, share double"
+_binning_lock = threading.Lock()
+
+
+@dataclass(frozen=True)
+class EnsembleModel:
+    """Trees over the bins that ``edges`` bound. Their leaves hold fraud shares or log odds."""
+
+    features: Sequence[str]
+    edges: list[list[float]]
+    gains: list[float]
+    is_boosted: bool
+    trees: list[bytes]
+
+    def score(self, rows: DataFrame, output: str = "probability") -> DataFrame:
+        """Add the probability of fraud."""
+        ship_library(rows.sparkSession)
+        trees, edges = rows.sparkSession.sparkContext.broadcast(self.trees), self.edges
+
+        def add_leaves(values: pa.Array) -> pa.Array:
+            bins = _to_bins(_matrix(values, len(edges)), edges)
+            leaves = (leaf_values(np.frombuffer(tree, NODE), bins) for tree in trees.value)
+            return pa.array(sum(leaves, np.zeros(len(bins))))
+
+        # Without the mark the optimizer copies the call into every filter that reads its result.
+        total = F.arrow_udf(add_leaves, "double").asNondeterministic()(feature_array(self.features))
+        probability = sigmoid(total) if self.is_boosted else total / len(self.trees)
+        return rows.withColumn(output, probability)
+
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of the split gain; all 0 without splits."""
+        total = sum(self.gains) or 1.0
+        return {name: gain / total for name, gain in zip(self.features, self.gains, strict=True)}
+
+
+@dataclass(frozen=True)
+class Forest(Learner):
+    """Gini trees on bootstrap samples, each split trying the square root of the features."""
+
+    n_estimators: int = 100
+    max_depth: int = FULL_DEPTH
+    min_samples_split: int = 2
+    max_bins: int = MAX_BINS
+    max_fit_rows: int = MAX_FIT_ROWS
+
+    def fit(self, training: TrainingSet) -> EnsembleModel:
+        """Grow the trees, a few in each task."""
+        shared = _binned(self, training)
+
+        def work(numbers: Sequence[int]) -> Iterator[pa.RecordBatch]:
+            for number in numbers:
+                yield _tree_row(number, self._grow(shared.value, number))
+
+        tasks = list(batched(range(self.n_estimators), _TREES_PER_FIT_TASK))
+        return _gather(_run_tasks(training.spark, tasks, work, _TREES), training, shared, False)
+
+    @classmethod
+    def score_folds(cls, settings: Sequence[Forest], training: TrainingSet) -> DataFrame:
+        """Grow the largest forest once per fold. Every setting's own is that one, cut back."""
+        trees = max(one.n_estimators for one in settings)
+        depth = max(one.max_depth for one in settings)
+        largest = [cls(trees, depth, 2, one.max_bins, one.max_fit_rows) for one in settings]
+        shared = {forest: _binned(forest, training) for forest in largest}
+
+        def work(task: tuple[Forest, int, Sequence[int]]) -> Iterator[pa.RecordBatch]:
+            forest, fold, numbers = task
+            rest, held = shared[forest].value.split_off(fold)
+            totals = {at: np.zeros(len(held.bins)) for at, own in enumerate(largest) if own == forest}
+            for number in numbers:
+                levels = list(descend(forest._grow(rest, number).nodes, held.bins))
+                for at, total in totals.items():
+                    if number < settings[at].n_estimators:
+                        total += settings[at]._cut_back(levels, len(total))
+            for at, total in totals.items():
+                yield held.scored(at, total / settings[at].n_estimators)
+
+        tasks = list(product(shared, training.folds, batched(range(trees), _TREES_PER_TRIAL_TASK)))
+        return _add_shares(_run_tasks(training.spark, tasks, work, _SHARES))
+
+    def _grow(self, rows: _Binned, number: int) -> Grown:
+        rng, size = np.random.default_rng([SEED, number]), len(rows.bins)
+        drawn, times = np.unique(rng.integers(max(size, 1), size=size), return_counts=True)
+        sample = rows.bins[drawn], rows.labels[drawn] * times.astype(float), times.astype(float)
+        return grow(*sample, self.max_depth, min_split=self.min_samples_split, rng=rng)
+
+    def _cut_back(self, levels: Sequence[tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarray:
+        """Each row's value at the first node on its way that this setting would not split."""
+        values, may_go_on = np.zeros(size), np.ones(size, bool)
+        for rows, nodes in levels[: self.max_depth + 1]:
+            values[rows] = np.where(may_go_on[rows], nodes["value"], values[rows])
+            may_go_on[rows] = nodes["weight"] >= self.min_samples_split
+        return values
+
+
+@dataclass(frozen=True)
+class Boosted(Learner):
+    """Trees fitted one after another by Newton steps on the log loss, with an L2 penalty of 1."""
+
+    n_estimators: int = 100
+    learning_rate: float = 0.3
+    max_depth: int = 6
+    max_bins: int = MAX_BINS
+    max_fit_rows: int = MAX_FIT_ROWS
+
+    def fit(self, training: TrainingSet) -> EnsembleModel:
+        """Grow the trees on an executor. Each needs those before it, so they share one task."""
+        shared = _binned(self, training)
+
+        def work(setting: Boosted) -> Iterator[pa.RecordBatch]:
+            return (_tree_row(*numbered) for numbered in enumerate(setting._boost(shared.value)))
+
+        return _gather(_run_tasks(training.spark, [self], work, _TREES), training, shared, True)
+
+    @classmethod
+    def score_folds(cls, settings: Sequence[Boosted], training: TrainingSet) -> DataFrame:
+        """Run each setting and fold as a task of one job, the longest first."""
+        shared = [_binned(setting, training) for setting in settings]
+
+        def work(task: tuple[int, int]) -> Iterator[pa.RecordBatch]:
+            at, fold = task
+            rest, held = shared[at].value.split_off(fold)
+            log_odds = sum(leaf_values(tree.nodes, held.bins) for tree in settings[at]._boost(rest))
+            yield held.scored(at, 1 / (1 + np.exp(-log_odds)))
+
+        tasks = list(product(range(len(settings)), training.folds))
+        tasks.sort(key=lambda task: -settings[task[0]].n_estimators * settings[task[0]].max_depth)
+        return _add_shares(_run_tasks(training.spark, tasks, work, _SHARES))
+
+    def _boost(self, rows: _Binned) -> Iterator[Grown]:
+        log_odds = np.zeros(len(rows.bins))
+        for _ in range(self.n_estimators):
+            chance = 1 / (1 + np.exp(-log_odds))
+            curvature = np.maximum(chance * (1 - chance), 1e-7)
+            tree = grow(rows.bins, rows.labels - chance, curvature, self.max_depth, ridge=1)
+            tree.nodes["value"] *= self.learning_rate
+            log_odds += leaf_values(tree.nodes, rows.bins)
+            yield tree
+
+
+@dataclass(frozen=True)
+class _Binned:
+    """The rows that trees are grown on, one byte per feature, in the order of their draws."""
+
+    edges: list[list[float]]
+    bins: np.ndarray
+    labels: np.ndarray
+    folds: np.ndarray
+    draws: np.ndarray
+
+    def split_off(self, fold: int) -> tuple[_Binned, _Binned]:
+        columns, held = (self.bins, self.labels, self.folds, self.draws), self.folds == fold
+        return tuple(_Binned(self.edges, *(c[side] for c in columns)) for side in (~held, held))
+
+    def scored(self, setting: int, shares: np.ndarray) -> pa.RecordBatch:
+        columns = [np.full(len(shares), setting), self.folds, self.draws, self.labels, shares]
+        return pa.record_batch(columns, ["setting", "fold", "draw", "label", "share"])
+
+
+def _binned(learner: Forest | Boosted, training: TrainingSet) -> Broadcast[_Binned]:
+    if not 2 <= learner.max_bins <= MAX_BINS:
+        raise ValueError(f"max_bins must be from 2 to {MAX_BINS}")
+    key = ("binned", learner.max_fit_rows, learner.max_bins)
+    with _binning_lock:
+        if key not in training.derived:
+            columns = F.col("label").cast("int"), "fold", "draw", feature_array(training.features)
+            table = training.sample(learner.max_fit_rows).select(*columns).toArrow()
+            *ids, values = table.sort_by([(name, "ascending") for name in ROW_KEY]).columns
+            values = _matrix(values.combine_chunks(), len(training.features))
+            edges = [_bin_edges(column, learner.max_bins) for column in values.T]
+            binned = _Binned(edges, _to_bins(values, edges), *(one.to_numpy() for one in ids))
+            training.derived[key] = training.spark.sparkContext.broadcast(binned)
+    return training.derived[key]
+
+
+def _matrix(arrays: pa.ListArray, width: int) -> np.ndarray:
+    return arrays.flatten().to_numpy().reshape(-1, width)
+
+
+def _bin_edges(column: np.ndarray, max_bins: int) -> list[float]:
+    """Midpoints between all neighbouring values if they are few, or else at even quantiles."""
+    values, counts = np.unique(column, return_counts=True)
+    after = np.arange(len(values) - 1)
+    if len(values) > max_bins:
+        ranks = np.arange(1, max_bins) * len(column) / max_bins
+        after = np.unique(np.cumsum(counts).searchsorted(ranks).clip(max=len(values) - 2))
+    return ((values[after] + values[after + 1]) / 2).tolist()
+
+
+def _to_bins(values: np.ndarray, edges: Sequence[Sequence[float]]) -> np.ndarray:
+    columns = [np.searchsorted(own, column) for own, column in zip(edges, values.T, strict=True)]
+    return np.stack(columns, axis=1).astype(np.uint8)
+
+
+def _run_tasks[T](
+    spark: SparkSession,
+    tasks: Sequence[T],
+    work: Callable[[T], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in batch["id"].to_pylist():
+                yield from work(tasks[number])
+
+    ship_library(spark)
+    return spark.range(len(tasks), numPartitions=len(tasks)).mapInArrow(run, schema)
+
+
+def _add_shares(shares: DataFrame) -> DataFrame:
+    # Rounding keeps the order of the additions from deciding a tie at one half.
+    probability = F.round(F.sum("share"), 12).alias("probability")
+    return shares.groupBy("setting", "fold", *ROW_KEY).agg(probability)
+
+
+def _tree_row(number: int, tree: Grown) -> pa.RecordBatch:
+    row = {"number": [number], "nodes": [tree.nodes.tobytes()], "gains": [tree.gains]}
+    return pa.record_batch(row)
+
+
+def _gather(
+    trees: DataFrame, training: TrainingSet, shared: Broadcast[_Binned], is_boosted: bool
+) -> EnsembleModel:
+    table = trees.toArrow().sort_by("number")
+    gains = np.sum(table["gains"].to_pylist(), axis=0).tolist()
+    edges, nodes = shared.value.edges, table["nodes"].to_pylist()
+    return EnsembleModel(training.features, edges, gains, is_boosted, nodes)

@@ -1,0 +1,193 @@
+"""Growing one tree on binned rows inside a task, a whole level at a time.
+
+A row has a ``pull`` and a ``weight``. A node's value is its summed pull over its summed weight plus
+the ``ridge``, and a split maximises the sum of value times pull. With labels as pulls that is the
+Gini criterion; with the derivatives of a loss it is a Newton step (Chen and Guestrin, 2016).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+
+# The children of a node follow each other from ``left``. A leaf leads to itself.
+NODE = np.dtype(
+    [("feature", "i2"), ("bin", "u1"), ("left", "i4"), ("value", "f4"), ("weight", "f4")], align=True
+)
+MAX_BINS = 256
+
+_MIN_CHILD_WEIGHT = 1 - 1e-6
+_MIN_GAIN = 1e-6
+
+
+class Grown(NamedTuple):
+    """A tree's nodes, and how much each feature's splits gained."""
+
+    nodes: np.ndarray
+    gains: np.ndarray
+
+
+class _Level(NamedTuple):
+    """The rows that reach a depth, their ``place`` among its nodes, and those nodes' parents."""
+
+    rows: np.ndarray
+    place: np.ndarray
+    count: int
+    parents: np.ndarray | None
+
+
+class _Cells(NamedTuple):
+    """The filled cells of a level's histograms, ordered by node, feature and bin."""
+
+    node: np.ndarray
+    feature: np.ndarray
+    bin: np.ndarray
+    pull: np.ndarray
+    weight: np.ndarray
+
+
+def grow(
+    bins: np.ndarray,
+    pulls: np.ndarray,
+    weights: np.ndarray,
+    max_depth: int,
+    ridge: float = 0.0,
+    min_split: float = 2,
+    rng: np.random.Generator | None = None,
+) -> Grown:
+    """Grow until no split gains. With ``rng``, each node tries a root of the number of features."""
+    summed = pulls, weights
+    histograms = _SomeFeatures(bins, summed, rng) if rng else _AllFeatures(bins, summed)
+    level = _Level(np.arange(len(bins)), np.zeros(len(bins), np.intp), 1, None)
+    grown, gains, first = [], np.zeros(bins.shape[1]), 0
+    while level.count:
+        pull, weight = (np.bincount(level.place, one[level.rows], level.count) for one in summed)
+        nodes = np.zeros(level.count, NODE)
+        nodes["bin"], nodes["left"] = MAX_BINS - 1, first + np.arange(level.count)
+        nodes["value"], nodes["weight"] = pull / np.maximum(weight + ridge, 1), weight
+        grown.append(nodes)
+        if len(grown) > max_depth or not len(level.rows):
+            break
+
+        cells = histograms.of(level)
+        split, chosen, gain = _best_splits(cells, pull, weight, ridge, min_split)
+        first += level.count
+        nodes["feature"][split], nodes["bin"][split] = cells.feature[chosen], cells.bin[chosen]
+        nodes["left"][split] = first + 2 * np.arange(len(split))
+        gains += np.bincount(cells.feature[chosen], gain, len(gains))
+        place = _children(nodes.take(level.place), bins, level.rows) - first
+        level = _Level(level.rows[place >= 0], place[place >= 0], 2 * len(split), split)
+    return Grown(np.concatenate(grown, dtype=NODE), gains)
+
+
+def descend(nodes: np.ndarray, bins: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Depth by depth, the rows that get that far and the nodes that they reach."""
+    rows, place = np.arange(len(bins)), np.zeros(len(bins), np.intp)
+    while len(rows):
+        reached = nodes.take(place)
+        yield rows, reached
+        onward = _children(reached, bins, rows)
+        moved = np.flatnonzero(onward != place)
+        rows, place = rows[moved], onward[moved]
+
+
+def leaf_values(nodes: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """The value of the leaf that each row reaches."""
+    values = np.zeros(len(bins))
+    for rows, reached in descend(nodes, bins):
+        values[rows] = reached["value"]
+    return values
+
+
+def _children(nodes: np.ndarray, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    goes_right = bins.take(rows * bins.shape[1] + nodes["feature"]) > nodes["bin"]
+    return nodes["left"].astype(np.intp) + goes_right
+
+
+class _AllFeatures:
+    """Histograms of every feature. That of the larger sibling is its parent's less the smaller's."""
+
+    def __init__(self, bins: np.ndarray, summed: tuple[np.ndarray, np.ndarray]) -> None:
+        sizes = bins.max(axis=0, initial=0).astype(np.intp) + 1
+        starts = np.cumsum(sizes) - sizes
+        self._cells, self._summed = bins + starts, summed
+        self._feature = np.repeat(np.arange(len(sizes)), sizes)
+        self._bin = np.arange(sizes.sum()) - starts[self._feature]
+        self._above: list[np.ndarray] = []
+
+    def of(self, level: _Level) -> _Cells:
+        if level.parents is None:
+            sums = self._add_up(level.rows, self._cells, 1)
+        else:
+            side = np.bincount(level.place, minlength=level.count).reshape(-1, 2).argmin(axis=1)
+            counted = np.flatnonzero(level.place & 1 == side[level.place >> 1])
+            cells = self._cells.take(level.rows[counted], axis=0)
+            cells += (level.place[counted] * len(self._bin))[:, None]
+            sums = self._add_up(level.rows[counted], cells, level.count)
+            smaller = side + np.arange(0, level.count, 2)
+            for own, above in zip(sums, self._above, strict=True):
+                own[smaller ^ 1] = above[level.parents] - own[smaller]
+        self._above = sums
+        filled = np.flatnonzero(sums[1] > 1e-9)
+        node = filled // len(self._bin)
+        cell = filled - node * len(self._bin)
+        return _Cells(node, self._feature[cell], self._bin[cell], *(s.take(filled) for s in sums))
+
+    def _add_up(self, rows: np.ndarray, cells: np.ndarray, nodes: int) -> list[np.ndarray]:
+        spread = (np.repeat(values[rows], cells.shape[1]) for values in self._summed)
+        size = nodes * len(self._bin)
+        return [np.bincount(cells.ravel(), one, size).reshape(nodes, -1) for one in spread]
+
+
+class _SomeFeatures:
+    """Histograms of a few features, drawn anew for each node."""
+
+    def __init__(
+        self, bins: np.ndarray, summed: tuple[np.ndarray, np.ndarray], rng: np.random.Generator
+    ) -> None:
+        self._bins, self._summed, self._rng = bins, summed, rng
+        self._sizes = bins.max(axis=0, initial=0).astype(np.intp) + 1
+
+    def of(self, level: _Level) -> _Cells:
+        rows, place, count, _ = level
+        total, tried = len(self._sizes), round(len(self._sizes) ** 0.5)
+        features = self._rng.random((count, total)).argsort(axis=1)[:, :tried].copy()
+        ends = np.cumsum(self._sizes[features])
+        starts = ends.reshape(count, tried) - self._sizes[features]
+        own_bins = self._bins.take(features.take(place, axis=0) + (rows * total)[:, None])
+        index = (starts.take(place, axis=0) + own_bins).ravel()
+        sums = [np.bincount(index, np.repeat(values[rows], tried)) for values in self._summed]
+        filled = np.flatnonzero(sums[1] > 0)
+        slot = np.repeat(np.arange(count * tried), np.diff(filled.searchsorted(ends), prepend=0))
+        found = slot // tried, features.take(slot), filled - starts.take(slot)
+        return _Cells(*found, sums[0][filled], sums[1][filled])
+
+
+def _best_splits(
+    cells: _Cells, pull: np.ndarray, weight: np.ndarray, ridge: float, min_split: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nodes worth splitting, the last cell that goes left, and the gain; the first on ties."""
+    node = cells.node
+    begins = np.flatnonzero(np.diff(node << 16 | cells.feature, prepend=-1))
+    lengths = np.diff(begins, append=len(node))
+
+    def within_feature(values: np.ndarray) -> np.ndarray:
+        running = np.cumsum(values)
+        return running - np.repeat(running[begins] - values[begins], lengths)
+
+    def merit(pulls: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return pulls**2 / np.maximum(weights + ridge, 1)
+
+    left_pull, left_weight = within_feature(cells.pull), within_feature(cells.weight)
+    right_weight = weight[node] - left_weight
+    score = merit(left_pull, left_weight) + merit(pull[node] - left_pull, right_weight)
+    score *= np.minimum(left_weight, right_weight) >= _MIN_CHILD_WEIGHT
+
+    best = np.zeros(len(pull))
+    np.maximum.at(best, node[begins], np.maximum.reduceat(score, begins))
+    gain = best - merit(pull, weight)
+    split = np.flatnonzero((gain > _MIN_GAIN) & (weight >= min_split * _MIN_CHILD_WEIGHT))
+    tops = np.flatnonzero(score == best[node])
+    return split, tops[node[tops].searchsorted(split)], gain[split]

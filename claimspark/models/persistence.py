@@ -2,50 +2,64 @@
 
 from __future__ import annotations
 
-import json
+from collections.abc import Mapping
 from dataclasses import asdict
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import DecisionTreeClassificationModel
 
 from claimspark.models.bayes import BernoulliBayesModel, GaussianBayesModel
-from claimspark.models.classifiers import MLlibModel
+from claimspark.models.decision_tree import TreeModel
+from claimspark.models.ensembles import EnsembleModel
+from claimspark.models.logistic import LogisticModel
 from claimspark.models.stacking import MetaModel
 from claimspark.models.training import Model
-from claimspark.models.voting import SoftVoteModel
-from claimspark.operators.rows import literal_table
+from claimspark.models.voting import SoftVoteModel, Stack
+from claimspark.sources import filesystem
 from claimspark.sources.outputs import Output
 
+Stored = Model | MetaModel | Stack
+
 # Models that consist of a few plain numbers, all of which go into the manifest.
-_PLAIN_MODELS = {
-    model.__name__: model for model in (GaussianBayesModel, BernoulliBayesModel, MetaModel)
-}
+_PLAIN = (GaussianBayesModel, BernoulliBayesModel, LogisticModel, MetaModel)
+# Models whose fields all map names to other models.
+_COMPOSED = (SoftVoteModel, Stack)
+_KINDS = {kind.__name__: kind for kind in (*_PLAIN, *_COMPOSED, TreeModel, EnsembleModel)}
 
 
-def save_model(model: Model | MetaModel, output: Output, name: str = "model") -> None:
-    """Store a model under ``name``."""
-    if isinstance(model, MLlibModel):
-        PipelineModel([model.fitted]).save(output.path(f"{name}/mllib"))
+def save_model(model: Stored, output: Output, name: str = "model") -> None:
+    """Store a model, with all its parts, under ``name``."""
+    if isinstance(model, TreeModel):
+        model.fitted.save(output.path(f"{name}/mllib"))
         state = {"features": model.features}
-    elif isinstance(model, SoftVoteModel):
-        for member_name, member in model.members.items():
-            save_model(member, output, f"{name}/members/{member_name}")
-        state = {"members": list(model.members)}
+    elif isinstance(model, EnsembleModel):
+        for number, tree in enumerate(model.trees):
+            filesystem.touch(output.spark, output.path(f"{name}/trees/{number}"), tree)
+        state = vars(model) | {"trees": len(model.trees)}
+    elif isinstance(model, _COMPOSED):
+        state = {role: _save_parts(parts, output, name) for role, parts in vars(model).items()}
     else:
         state = asdict(model)
-    manifest = [(type(model).__name__, json.dumps(state))]
-    output.write(
-        f"{name}/manifest", literal_table(output.spark, manifest, "kind string, state string")
-    )
+    output.write_json(f"{name}/manifest", {"kind": type(model).__name__, "state": state})
 
 
-def load_model(output: Output, name: str = "model") -> Model | MetaModel:
+def load_model(output: Output, name: str = "model") -> Stored:
     """The model that `save_model` stored under ``name``."""
-    manifest = output.read(f"{name}/manifest").first()
-    state = json.loads(manifest.state)
-    if manifest.kind == MLlibModel.__name__:
-        (fitted,) = PipelineModel.load(output.path(f"{name}/mllib")).stages
-        return MLlibModel(fitted, state["features"])
-    if manifest.kind == SoftVoteModel.__name__:
-        members = state["members"]
-        return SoftVoteModel({key: load_model(output, f"{name}/members/{key}") for key in members})
-    return _PLAIN_MODELS[manifest.kind](**state)
+    manifest = output.read_json(f"{name}/manifest")
+    kind, state = _KINDS[manifest["kind"]], manifest["state"]
+    if kind is TreeModel:
+        state["fitted"] = DecisionTreeClassificationModel.load(output.path(f"{name}/mllib"))
+    elif kind is EnsembleModel:
+        paths = (output.path(f"{name}/trees/{number}") for number in range(state["trees"]))
+        state["trees"] = [filesystem.read_bytes(output.spark, path) for path in paths]
+    elif kind in _COMPOSED:
+        state = {
+            role: {key: load_model(output, f"{name}/members/{key}") for key in keys}
+            for role, keys in state.items()
+        }
+    return kind(**state)
+
+
+def _save_parts(parts: Mapping[str, Stored], output: Output, name: str) -> list[str]:
+    for key, member in parts.items():
+        save_model(member, output, f"{name}/members/{key}")
+    return list(parts)

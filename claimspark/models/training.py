@@ -2,24 +2,19 @@
 
 from __future__ import annotations
 
-import math
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from typing import Protocol
+from dataclasses import dataclass, field
+from functools import partial
+from typing import Protocol, Self
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimspark import settings
+from claimspark.concurrency import run_concurrently
 from claimspark.operators.checks import DataQualityError
+from claimspark.operators.rows import union_all
 from claimspark.operators.splits import FOLDS, fold_of, shuffle_within_labels
-from claimspark.sources.workspace import checkpoint
-
-# Every task of a fit receives the model so far and returns statistics of the same size, so a
-# partition must hold enough rows to be worth that.
-MIN_PARTITION_ROWS = 40_000
-MAX_PARTITION_ROWS = 500_000
 
 ROW_KEY = ("draw", "label")
 NO_TRAINING_ROWS = "there are no labelled rows to train on"
@@ -29,52 +24,74 @@ class Model(Protocol):
     """A fitted classifier."""
 
     def score(self, rows: DataFrame, output: str = "probability") -> DataFrame:
-        """Add the probability of fraud to rows, or a stream of rows, that hold the features."""
+        """Add the probability of fraud to rows that hold the features."""
 
 
-class Learner(Protocol):
+class Learner(ABC):
     """A kind of classifier with all its settings."""
 
+    @abstractmethod
     def fit(self, training: TrainingSet) -> Model:
-        """Fit on every row of the training set."""
+        """Fit on the training set."""
 
+    @classmethod
+    def score_folds(cls, settings: Sequence[Self], training: TrainingSet) -> DataFrame:
+        """Each row's ``probability`` under each ``setting``, as fitted without the row's ``fold``.
 
-def feature_array(features: Sequence[str]) -> Column:
-    """The named columns as an array of doubles, with 0 for null."""
-    values = ", ".join(f"coalesce(double(`{name}`), 0d)" for name in features)
-    return F.expr(f"array({values})")
+        Kinds that can do many fits in one Spark job override this.
+        """
+
+        def score(number: int, fold: int) -> DataFrame:
+            rest, held_out = training.split_off(fold)
+            if rest.size:
+                scored = settings[number].fit(rest).score(held_out)
+            else:
+                scored = held_out.withColumn("probability", F.lit(0.5))
+            return scored.select(F.lit(number).alias("setting"), "fold", *ROW_KEY, "probability")
+
+        fits = [partial(score, n, fold) for n in range(len(settings)) for fold in training.folds]
+        return union_all(run_concurrently(training.spark, fits))
 
 
-def feature_vector(features: Sequence[str]) -> Column:
-    """`feature_array` as the vector that MLlib takes."""
-    return array_to_vector(feature_array(features))
+def feature_values(features: Sequence[str]) -> list[str]:
+    """SQL for the named columns as doubles, with 0 for null."""
+    return [f"coalesce(double(`{name}`), 0d)" for name in features]
+
+
+def feature_array(features: Sequence[str]) -> Column:
+    """`feature_values` as one array."""
+    return F.expr(f"array({', '.join(feature_values(features))})")
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled feature rows, dealt into stratified folds and stored once for many fits."""
+    """Labelled feature rows in a random order, dealt into folds. No fit depends on their layout.
+
+    ``sizes`` counts the rows that were drawn by fold and label, even of folds that are split off.
+    """
 
     rows: DataFrame
     features: tuple[str, ...]
-    fold_sizes: Mapping[int, int]
+    sizes: Mapping[tuple[int, int], int]
+    folds: Sequence[int]
+    # What learners derive from the rows once and share between fits.
+    derived: dict = field(default_factory=dict, compare=False)
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str], folds: int = FOLDS) -> TrainingSet:
-        """Lay out rows that have a ``label``, reusing the ``draw`` of a split if they carry one.
+        """Take rows that have a ``label``, reusing the ``draw`` of a split if they carry one.
 
-        MLlib seeds its sampling by partition and row position. Placing rows by their draw makes
-        both independent of how the input arrived, so a fit is repeatable, and it spreads the
-        rows evenly even when one provider or one repeated claim dominates.
+        Folds are stratified, unless the rows bring their own ``fold``.
         """
         if "draw" not in rows.columns:
-            rows = shuffle_within_labels(rows.select("claim_id", "label", *features))
-        rows = rows.select(*ROW_KEY, fold_of(folds).alias("fold"), *features)
-        sizes = dict.fromkeys(range(folds), 0) | dict(rows.groupBy("fold").count().collect())
-        total = sum(sizes.values())
-        if not total:
+            carried = [name for name in ("copy", "fold") if name in rows.columns]
+            rows = shuffle_within_labels(rows.select("claim_id", "label", *carried, *features))
+        fold = F.col("fold") if "fold" in rows.columns else fold_of(folds).alias("fold")
+        rows = rows.select(*ROW_KEY, fold, *features)
+        counts = rows.groupBy("fold", "label").count().collect()
+        if not counts:
             raise DataQualityError(NO_TRAINING_ROWS)
-        placed = rows.repartition(_partitions(rows.sparkSession, total), "draw")
-        return cls(checkpoint(placed.sortWithinPartitions(*ROW_KEY)), tuple(features), sizes)
+        return cls(rows, tuple(features), {row[:2]: row[2] for row in counts}, range(folds))
 
     @property
     def spark(self) -> SparkSession:
@@ -84,17 +101,18 @@ class TrainingSet:
     @property
     def size(self) -> int:
         """The number of rows."""
-        return sum(self.fold_sizes.values())
+        return sum(size for (fold, _), size in self.sizes.items() if fold in self.folds)
 
     def split_off(self, fold: int) -> tuple[TrainingSet, DataFrame]:
         """The training set without one fold, and that fold's rows."""
         held = F.col("fold") == fold
-        sizes = {other: size for other, size in self.fold_sizes.items() if other != fold}
-        return TrainingSet(self.rows.where(~held), self.features, sizes), self.rows.where(held)
-
-
-def _partitions(spark: SparkSession, rows: int) -> int:
-    # A setting, unlike the number of executors, is the same when the fit is repeated.
-    configured = settings.SHUFFLE_PARTITIONS.get(spark)
-    worthwhile = min(configured, math.ceil(rows / MIN_PARTITION_ROWS))
-    return max(worthwhile, math.ceil(rows / MAX_PARTITION_ROWS))
+        folds = [other for other in self.folds if other != fold]
+        rest = TrainingSet(self.rows.where(~held), self.features, self.sizes, folds)
+        return rest, self.rows.where(held)
+
+    def sample(self, max_rows: int) -> DataFrame:
+        """At most ``max_rows`` rows: each label's first draws, in proportion to its size."""
+        frauds = sum(size for (_, label), size in self.sizes.items() if label)
+        fraud_quota = -(-max_rows * frauds // sum(self.sizes.values()))
+        quota = F.when(F.col("label") == 1, fraud_quota).otherwise(max_rows - fraud_quota)
+        return self.rows.where(F.col("draw") <= quota)

@@ -1,4 +1,4 @@
-"""Several classifiers at once: fitting them side by side, scoring in one pass, and soft voting."""
+"""Several classifiers at once: fitting side by side, scoring in one pass, voting and stacking."""
 
 from __future__ import annotations
 
@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimspark.concurrency import run_concurrently
-from claimspark.functions.values import mean_probability
+from claimspark.functions.values import mean_probability, predicted_class
+from claimspark.models.stacking import MetaModel
 from claimspark.models.training import ROW_KEY, Learner, Model, TrainingSet
-from claimspark.models.tuning import Validated
+from claimspark.models.tuning import Trial
 from claimspark.operators.evaluation import basic_metrics, with_prediction
-from claimspark.operators.rows import union_all
 
 
 def fit_all(learners: Mapping[str, Learner], training: TrainingSet) -> dict[str, Model]:
@@ -30,20 +30,24 @@ def score_all(models: Mapping[str, Model], rows: DataFrame) -> DataFrame:
     return rows
 
 
-def soft_vote_cv_f1(members: Mapping[str, Validated]) -> float:
+def vote_all(models: Mapping[str, Model], rows: DataFrame) -> DataFrame:
+    """Add each model's 0/1 prediction as a column of its name."""
+    votes = {name: predicted_class(F.col(name)) for name in models}
+    return score_all(models, rows).withColumns(votes)
+
+
+def soft_vote_cv_f1(members: Mapping[str, Trial]) -> float:
     """The cross-validated F1 of the soft vote of members that were validated on the same folds.
 
     Each member has been fitted without each fold already, so its stored scores are averaged. This
     gives what cross-validating `SoftVote` would, without repeating those fits.
     """
     keys = [*ROW_KEY, "fold"]
-    scores = (
-        union_all(fold.scores for fold in member.folds).withColumnRenamed("probability", name)
-        for name, member in members.items()
-    )
+    scores = (one.scores.withColumnRenamed("probability", name) for name, one in members.items())
     joined = reduce(lambda left, right: left.join(right, keys), scores)
     voted = with_prediction(joined.withColumn("probability", mean_probability(list(members))))
-    return basic_metrics(voted, ["fold"]).agg(F.avg("f1")).first()[0]
+    folds = max(len(member.by_fold) for member in members.values())
+    return basic_metrics(voted, ["fold"]).agg(F.sum("f1")).first()[0] / folds
 
 
 @dataclass(frozen=True)
@@ -60,7 +64,7 @@ class SoftVoteModel:
 
 
 @dataclass(frozen=True)
-class SoftVote:
+class SoftVote(Learner):
     """An ensemble that is itself a learner, so that it can be cross-validated."""
 
     members: Mapping[str, Learner]
@@ -68,3 +72,16 @@ class SoftVote:
     def fit(self, training: TrainingSet) -> SoftVoteModel:
         """Fit all members."""
         return SoftVoteModel(fit_all(self.members, training))
+
+
+@dataclass(frozen=True)
+class Stack:
+    """Base models, and meta-models that were fitted on their votes."""
+
+    base: Mapping[str, Model]
+    meta: Mapping[str, MetaModel]
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add the 0/1 prediction of every base model and meta-model as a column of its name."""
+        decided = {name: model.prediction() for name, model in self.meta.items()}
+        return vote_all(self.base, rows).withColumns(decided)

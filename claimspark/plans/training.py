@@ -1,23 +1,26 @@
 """Jobs that go from raw claims to one fitted classifier.
 
-Each stores the prepared ``features``, the fitted fills and vocabularies, and the ``model``. To
+Each stores the fitted fills and vocabularies, the ``learner``'s settings and the ``model``. To
 prepare only once for many models, pass the output folder of `prepare_dataset` as ``data_dir``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimspark.functions.metrics import binary_metrics, class_measures
+from claimspark.functions.metrics import CONFUSION_COUNTS, binary_metrics, class_measures
 from claimspark.models.bayes import BernoulliBayes, GaussianBayes
 from claimspark.models.catalog import CANDIDATES
-from claimspark.models.classifiers import Boosted, Forest, Logistic, Tree
+from claimspark.models.decision_tree import Tree
+from claimspark.models.ensembles import Boosted, Forest
+from claimspark.models.logistic import Logistic
 from claimspark.models.persistence import save_model
 from claimspark.models.training import Learner, Model, TrainingSet
-from claimspark.models.tuning import best_index, cross_validate, mean_f1
+from claimspark.models.tuning import cross_validate, search
 from claimspark.operators.evaluation import (
     class_counts,
     confusion_counts,
@@ -26,11 +29,20 @@ from claimspark.operators.evaluation import (
     with_prediction,
 )
 from claimspark.operators.features import Preprocessor, feature_names
-from claimspark.operators.rows import literal_table, union_all
-from claimspark.operators.splits import TEST, TRAIN, part, split_by_key, split_by_label
-from claimspark.plans.preparation import fit_labelled_dataset
+from claimspark.operators.joins import with_salt
+from claimspark.operators.rows import literal_table
+from claimspark.operators.splits import (
+    TEST,
+    TRAIN,
+    part,
+    split_by_label,
+    split_by_row,
+    with_copy_numbers,
+)
+from claimspark.plans.preparation import fit_preprocessor
 from claimspark.sources.outputs import Output, latest, publish, published
 from claimspark.sources.tables import Sources
+from claimspark.sources.workspace import stage
 
 SHALLOW_DEPTH = 3
 
@@ -116,13 +128,19 @@ def cross_validated_f1(
 ) -> DataFrame:
     """A classifier's confusion counts and F1 in each of five stratified folds, and their mean."""
     with publish(spark, output_dir) as output:
-        (folds,) = cross_validate([learner], training_set(labelled_rows(data_dir, output)))
-        scored = with_prediction(union_all(fold.scores for fold in folds))
-        counts = scored.groupBy("fold").agg(
-            F.count("*").alias("fold_rows"), F.sum("label").alias("fold_fraud"), *confusion_counts()
+        (trial,) = cross_validate([learner], training_set(labelled_rows(data_dir, output)))
+        folds = literal_table(spark, enumerate(trial.by_fold), "fold int, f1 double")
+        counts = confusion_matrix(with_prediction(trial.scores), ["fold"])
+        completed = folds.join(counts, "fold", "left").fillna(0)
+        report = completed.select(
+            "fold",
+            sum(map(F.col, CONFUSION_COUNTS)).alias("fold_rows"),
+            (F.col("tp") + F.col("fn")).alias("fold_fraud"),
+            *CONFUSION_COUNTS,
+            "f1",
+            F.lit(trial.mean).alias("mean_f1"),
         )
-        measures = {"f1": binary_metrics()["f1"], "mean_f1": F.lit(mean_f1(folds))}
-        return output.write("metrics", counts.withColumns(measures))
+        return output.write("metrics", report)
 
 
 def random_search_logistic(
@@ -134,14 +152,13 @@ def random_search_logistic(
     """Cross-validate ten random logistic settings, report each, and store the best, refitted."""
     with publish(spark, output_dir) as output:
         training = training_set(part(split_by_label(labelled_rows(data_dir, output)), TRAIN))
-        scores = [mean_f1(folds) for folds in cross_validate(candidates, training)]
-        best = candidates[best_index(scores)]
-        fit_and_save(best, training, output)
+        found = search(candidates, training)
+        save_model(found.model, output)
         trials = literal_table(
             spark,
             (
-                (trial, setting.penalty, setting.c, cv_f1, setting == best)
-                for trial, (setting, cv_f1) in enumerate(zip(candidates, scores), start=1)
+                (number, trial.learner.penalty, trial.learner.c, trial.mean, trial is found.best)
+                for number, trial in enumerate(found.trials, start=1)
             ),
             "trial int, penalty string, c double, cv_f1 double, is_best boolean",
         )
@@ -153,10 +170,10 @@ def labelled_rows(data_dir: str, output: Output) -> DataFrame:
     if published(output.spark, data_dir):
         prepared = latest(output.spark, data_dir)
         Preprocessor.load(prepared).save(output)
-        dataset = prepared.read("features")
-    else:
-        dataset = fit_labelled_dataset(Sources(output.spark, data_dir), output)
-    return dataset.where(F.isnotnull("label"))
+        return prepared.read("features").dropna(subset="label")
+    features, preprocessor = fit_preprocessor(Sources(output.spark, data_dir), output)
+    # Numbering the copies now, on stored rows, lets a split run the encoding joins only once.
+    return preprocessor.encode(with_copy_numbers(with_salt(features.dropna(subset="label"))))
 
 
 def training_set(rows: DataFrame, without: Sequence[str] = ()) -> TrainingSet:
@@ -167,6 +184,7 @@ def training_set(rows: DataFrame, without: Sequence[str] = ()) -> TrainingSet:
 def fit_and_save(learner: Learner, training: TrainingSet, output: Output) -> Model:
     """Fit a learner and store the result as the output's ``model``."""
     model = learner.fit(training)
+    output.write_json("learner", {"kind": type(learner).__name__, **asdict(learner)})
     save_model(model, output)
     return model
 
@@ -186,6 +204,6 @@ def _bayes_parameters(
 
 def _test_tree(tree: Tree, data_dir: str, output: Output) -> tuple[DataFrame, DataFrame]:
     """All rows of a random split, and its test rows as predicted by a tree fitted on the rest."""
-    rows = split_by_key(labelled_rows(data_dir, output), "claim_id")
+    rows = stage(split_by_row(labelled_rows(data_dir, output)))
     model = fit_and_save(tree, training_set(part(rows, TRAIN)), output)
     return rows, with_prediction(model.score(part(rows, TEST)))
