@@ -11,12 +11,3 @@ _EXPORTED = listed(
 APPEND_OUTPATIENT_COHORTS = f"""
 SELECT {_EXPORTED}, 1 AS labelled FROM outpatient_labelled
 UNION ALL SELECT {_EXPORTED}, 0 FROM outpatient_unlabelled"""
-
-UPSERT_BENEFICIARIES = """
-WITH same AS (FROM beneficiaries_labelled INTERSECT FROM beneficiaries_unlabelled)
-SELECT *, 'kept' AS outcome
-FROM beneficiaries_labelled ANTI JOIN beneficiaries_unlabelled USING (bene_id)
-UNION ALL
-SELECT *, CASE WHEN bene_id IN (SELECT bene_id FROM same) THEN 'unchanged'
-    WHEN bene_id IN (SELECT bene_id FROM beneficiaries_labelled) THEN 'updated' ELSE 'inserted' END
-FROM beneficiaries_unlabelled"""

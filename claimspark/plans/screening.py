@@ -18,8 +18,10 @@ from claimspark.operators.evaluation import (
     price_errors,
     probability_scorecard,
     report_lines,
+    threshold_table,
     with_prediction,
 )
+from claimspark.operators.joins import with_salt
 from claimspark.operators.merging import (
     claims_with_label,
     claims_with_scores,
@@ -41,7 +43,7 @@ def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scored claim with its label, every model's 0/1 prediction and the patient's money."""
     sources = Sources(spark, data_dir)
     claims = sources.claims(LABELLED)
-    scored = claims_with_scores(claims, sources.table("claim_scores"))
+    scored = claims_with_scores(with_salt(claims), sources.table("claim_scores"))
     scored = join_beneficiaries(scored, sources.beneficiaries(LABELLED), origin=claims)
     scored = join_provider_labels(scored, sources.providers(LABELLED), origin=claims)
     return with_votes(scored).select(
@@ -98,13 +100,13 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monetary_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients' yearly reimbursement on fraud claims that each model catches and misses."""
-    sources = Sources(spark, data_dir)
-    people = sources.beneficiaries(LABELLED)
-    priced = join_beneficiaries(labelled_scores(sources), people, origin=sources.claims(LABELLED))
-    priced = priced.withColumn("amount", total_reimbursement())
-    scored = with_prediction(by_model(priced, PROBABILITIES, ["label", "amount"]))
-    impact = price_errors(scored, "amount", ["model"])
-    return _for_every_model(impact, zero=FRAUD_SUMS)
+    scored = with_prediction(_priced_scores(Sources(spark, data_dir)))
+    return _for_every_model(price_errors(scored, "amount", ["model"]), zero=FRAUD_SUMS)
+
+
+def threshold_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's full ROC and precision-recall curve with the money caught, to pick a cut-off."""
+    return threshold_table(_priced_scores(Sources(spark, data_dir)), "amount", ["model"])
 
 
 def rank_suspect_providers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +121,7 @@ def rank_suspect_providers(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_scores(sources: Sources) -> DataFrame:
     """The claim rows that have both a label and an entry in the score log."""
     claims = sources.claims(LABELLED)
-    scored = claims_with_scores(claims, sources.table("claim_scores"))
+    scored = claims_with_scores(with_salt(claims), sources.table("claim_scores"))
     return claims_with_label(scored, sources.providers(LABELLED), origin=claims)
 
 
@@ -129,6 +131,13 @@ def with_votes(scores: DataFrame) -> DataFrame:
     return scores.withColumns(dict(zip(VOTES, votes, strict=True)))
 
 
+def _priced_scores(sources: Sources) -> DataFrame:
+    people = sources.beneficiaries(LABELLED)
+    priced = join_beneficiaries(labelled_scores(sources), people, origin=sources.claims(LABELLED))
+    priced = priced.withColumn("amount", total_reimbursement())
+    return by_model(priced, PROBABILITIES, ["label", "amount"])
+
+
 def _confusion_by_model(sources: Sources) -> DataFrame:
     scored = with_prediction(by_model(labelled_scores(sources), PROBABILITIES, ["label"]))
     return _for_every_model(confusion_matrix(scored, ["model"]), zero=CONFUSION_COUNTS)

@@ -84,6 +84,22 @@ SELECT model, coalesce(sum(tot_reimburse) FILTER (label = 1), 0) AS tot_fraud,
     miss_fraud / nullif(tot_fraud, 0) AS pct_miss_fraud
 FROM judged GROUP BY model"""
 
+THRESHOLD_CURVES = f"""{WITH_SCORES},
+flagged AS (
+    SELECT DISTINCT model, p AS threshold,
+        count(*) FILTER (label = 0) OVER whole - count(*) FILTER (label = 0) OVER down AS tn,
+        count(*) FILTER (label = 0) OVER down AS fp,
+        count(*) FILTER (label = 1) OVER whole - count(*) FILTER (label = 1) OVER down AS fn,
+        count(*) FILTER (label = 1) OVER down AS tp,
+        coalesce(sum(tot_reimburse) FILTER (label = 1) OVER down, 0) AS pred_fraud
+    FROM judged
+    WINDOW whole AS (PARTITION BY model), down AS (PARTITION BY model ORDER BY p DESC))
+SELECT * EXCLUDE (pred_fraud), {_ratio("tp", "tp + fp")} AS precision,
+    {_ratio("tp", "tp + fn")} AS recall, {_ratio("fp", "fp + tn")} AS false_positive_rate,
+    {F1} AS f1, pred_fraud,
+    row_number() OVER (PARTITION BY model ORDER BY f1 DESC, threshold DESC) = 1 AS is_best
+FROM flagged"""
+
 RANK_SUSPECT_PROVIDERS = f"""{WITH_SCORES}
 SELECT provider, row_number() OVER (ORDER BY round(flagged_amount, 2) DESC, provider) AS rank,
     * EXCLUDE (provider)

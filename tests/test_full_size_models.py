@@ -1,41 +1,60 @@
-"""The model jobs with their default settings reach their quality floors on held-out claims.
-
-Together these take about half an hour, so they run only with ``-m slow``.
-"""
+"""The model jobs with their default settings reach their quality floors on held-out claims."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from claimspark.plans import comparison, scoring, training
+from claimspark.plans import comparison, preparation, scoring, training
 from claimspark.sources.outputs import latest
 
-pytestmark = pytest.mark.slow
-
 ROC_AUC_FLOORS = {"forest": 0.8, "boosted": 0.8, "logistic": 0.7}
 
 
-@pytest.mark.parametrize(
-    ("job", "models"), [(comparison.compare_models, 5), (comparison.compare_tuned_models, 4)]
-)
-def test_every_model_ranks_fraud_above_other_claims(spark, medium_dir, job, models):
-    report = job(spark, medium_dir).collect()
+@pytest.fixture(scope="module")
+def prepared(spark, small_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("prepared"))
+    preparation.prepare_dataset(spark, small_dir, folder)
+    return folder
+
+
+def assert_floors(report, models):
     assert len(report) == models
     assert all(row.roc_auc > ROC_AUC_FLOORS.get(row.model, 0.5) for row in report)
 
 
-def test_the_voting_ensemble_ranks_fraud_above_other_claims(spark, medium_dir):
-    (report,) = comparison.evaluate_voting_ensemble(spark, medium_dir).collect()
+def test_every_untuned_model_ranks_fraud_above_other_claims(spark, medium_dir):
+    assert_floors(comparison.compare_models(spark, medium_dir).collect(), 5)
+
+
+def test_the_full_search_keeps_every_trial_and_explains_its_winners(spark, medium_dir, tmp_path):
+    report = comparison.compare_tuned_models(spark, medium_dir, str(tmp_path)).collect()
+    assert_floors(report, 4)
+    trials = latest(spark, str(tmp_path)).read("trials").collect()
+    assert [len(trial.by_fold) for trial in trials] == [5] * 31
+    assert {(t.model, t.mean) for t in trials if t.is_best} == {(r.model, r.cv_f1) for r in report}
+
+    explained = comparison.explain_stored_models(spark, "unused", comparison_dir=str(tmp_path))
+    rows = explained.toPandas()
+    assert len(rows) == 3 * 51
+    for winner in (row for row in report if row.model in ("forest", "boosted")):
+        own = rows[rows.model == winner.model].set_index("feature")
+        assert own.importance.sum() == pytest.approx(1)
+        assert own["rank"]["total_claims"] <= 10
+        assert set(zip(own.best_params, own.tp)) == {(winner.best_params, winner.tp)}
+
+
+def test_the_voting_ensemble_ranks_fraud_above_other_claims(spark, prepared):
+    (report,) = comparison.evaluate_voting_ensemble(spark, prepared).collect()
     assert report.roc_auc > 0.8
     assert report.cv_f1 == pytest.approx(report.f1, abs=0.05)
 
 
-def test_every_contender_catches_more_fraud_than_it_misses(spark, medium_dir):
-    money = comparison.price_ensemble_errors(spark, medium_dir).collect()
+def test_every_contender_catches_more_fraud_than_it_misses(spark, prepared):
+    money = comparison.price_ensemble_errors(spark, prepared).collect()
     assert [row.tp > row.fn for row in money] == [True] * 3
 
 
-def test_the_best_of_ten_logistic_trials_is_useful(spark, medium_dir):
-    trials = training.random_search_logistic(spark, medium_dir).collect()
+def test_the_best_of_ten_logistic_trials_is_useful(spark, prepared):
+    trials = training.random_search_logistic(spark, prepared).collect()
     (best,) = (trial for trial in trials if trial.is_best)
     assert len(trials) == 10
     assert best.cv_f1 == max(trial.cv_f1 for trial in trials) > 0.5

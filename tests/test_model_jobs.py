@@ -4,13 +4,16 @@ Jobs that take their learners as an argument get small ones here; what is tested
 """
 
 import json
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 
 from claimspark.models.bayes import BernoulliBayes, GaussianBayes
-from claimspark.models.classifiers import Boosted, Forest, Logistic
+from claimspark.models.ensembles import Boosted, Forest
+from claimspark.models.logistic import Logistic
 from claimspark.models.persistence import load_model
+from claimspark.operators.checks import DataQualityError
 from claimspark.operators.evaluation import probability_scorecard
 from claimspark.operators.features import PARTY_FEATURES
 from claimspark.plans import comparison, preparation, scoring, training
@@ -49,8 +52,8 @@ def assert_test_counts(report, class_rows):
 def test_logistic_regression_ranks_held_out_claims(spark, medium_dir, tmp_path):
     scores = training.logistic_regression(spark, medium_dir, str(tmp_path))
     assert probability_scorecard(scores.where("split = 'test'")).first().roc_auc > 0.7
-    output = latest(spark, str(tmp_path))
-    again = load_model(output).score(output.read("features").dropna(subset="label"))
+    features = preparation.prepare_dataset(spark, medium_dir).dropna(subset="label")
+    again = load_model(latest(spark, str(tmp_path))).score(features)
     columns = ["claim_id", "label", "probability"]
     assert_rows(scores.select(columns), rows_of(again.select(columns)))
 
@@ -109,10 +112,44 @@ def test_tuning_reports_and_keeps_each_winner(spark, prepared, class_rows, tmp_p
     assert bayes.best_params is None
     assert_test_counts(boosted, class_rows)
     output = latest(spark, str(tmp_path))
-    assert load_model(output, "models/boosted").fitted.getNumTrees == 3
+    assert len(load_model(output, "models/boosted").trees) == 3
     assert output.read("class_counts").count() == 4
 
 
+def test_a_stored_model_that_has_changed_is_not_explained(spark, prepared, tmp_path, monkeypatch):
+    comparison.compare_tuned_models(spark, prepared, str(tmp_path), {"boosted": [SMALL["boosted"]]})
+
+    def load_changed(*where):
+        return replace(load_model(*where), is_boosted=False)
+
+    monkeypatch.setattr(comparison, "load_model", load_changed)
+    with pytest.raises(DataQualityError, match="does not reproduce"):
+        comparison.explain_stored_models(spark, prepared, comparison_dir=str(tmp_path))
+
+
+def test_the_reloaded_stack_scores_both_cohorts(spark, odd_dir, tmp_path):
+    scores = scoring.score_claims_with_stack(spark, odd_dir, str(tmp_path), CANDIDATES)
+    claims = f"""{WITH_SOURCES}
+    SELECT cohort, claim_type, claim_id, provider, NULL FROM claims WHERE cohort = 'unlabelled'
+    UNION ALL SELECT cohort, claim_type, claim_id, provider, label FROM labelled WHERE label >= 0"""
+    assert_rows(scores.select("cohort", *scoring.CLAIM_IDENTITY, "label"), query(odd_dir, claims))
+    results = scores.select(scores.columns[6:]).distinct().collect()
+    assert len(results) == len({row[:4] for row in results})
+    assert all(None not in row for row in results)
+    assert all(row.pred_stack_logistic == (row.probability > 0.5) for row in results)
+    assert latest(spark, str(tmp_path)).read("metrics").count() == 2
+
+
+def test_three_claims_fill_five_folds_but_no_stack(spark, tmp_path):
+    claims = [{"claim_id": f"C{n}", "bene_id": "B", "provider": f"P{n % 2}"} for n in range(3)]
+    verdicts = [{"provider": f"P{n}", "potential_fraud": ("No", "Yes")[n]} for n in (0, 1)]
+    tables = {"outpatient_labelled": claims, "providers_labelled": verdicts}
+    data_dir = made_up.write_tables(tmp_path, tables)
+    folds = training.cross_validated_f1(spark, data_dir).select("fold", "fold_rows", "fold_fraud")
+    assert_rows(folds, [(0, 2, 1), (1, 1, 0), (2, 0, 0), (3, 0, 0), (4, 0, 0)])
+    assert scoring.score_claims_with_stack(spark, data_dir).isEmpty()
+
+
 def test_the_voting_ensemble_is_evaluated_in_full(spark, prepared, class_rows, tmp_path):
     result = comparison.evaluate_voting_ensemble(spark, prepared, str(tmp_path), CANDIDATES)
     (report,) = result.collect()
@@ -146,7 +183,7 @@ def test_provider_volume_is_among_the_weightiest_features(spark, prepared, tmp_p
 
 
 def test_every_unlabelled_claim_gets_a_score(spark, odd_dir, tmp_path):
-    scores = scoring.score_unlabelled_claims(spark, odd_dir, str(tmp_path), SMALL["boosted"])
+    scores = scoring.score_unlabelled_claims(spark, odd_dir, str(tmp_path), [SMALL["boosted"]])
     claims = f"""{WITH_SOURCES}
     SELECT claim_type, claim_id, provider FROM claims WHERE cohort = 'unlabelled'"""
     valid = scores.where("probability BETWEEN 0 AND 1 AND prediction = int(probability > 0.5)")
@@ -158,7 +195,7 @@ def test_every_unlabelled_claim_gets_a_score(spark, odd_dir, tmp_path):
 
 def test_the_verdicts_of_unseen_providers_do_not_leak(spark, small_dir, tmp_path):
     def run(data_dir):
-        return scoring.evaluate_on_unseen_providers(spark, data_dir, None, SMALL["boosted"])
+        return scoring.evaluate_on_unseen_providers(spark, data_dir, None, CANDIDATES["boosted"])
 
     scores = run(small_dir)
     unseen = {row.provider for row in scores.where("split = 'test'").collect()}

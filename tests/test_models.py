@@ -1,19 +1,22 @@
 """Classifiers, tuning and voting on made-up rows with a planted signal."""
 
-from dataclasses import dataclass
-from statistics import fmean
+from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.sql import Row
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from claimspark.models import tuning
 from claimspark.models.bayes import BernoulliBayes, GaussianBayes
 from claimspark.models.catalog import CANDIDATES, SEARCH_SPACES
-from claimspark.models.classifiers import Boosted, Forest, Logistic, Tree
+from claimspark.models.decision_tree import Tree
+from claimspark.models.ensembles import Boosted, Forest
+from claimspark.models.growing import NODE, grow, leaf_values
+from claimspark.models.logistic import Logistic
 from claimspark.models.persistence import load_model, save_model
-from claimspark.models.training import TrainingSet
+from claimspark.models.training import TrainingSet, feature_array
 from claimspark.models.voting import SoftVote, soft_vote_cv_f1
 from claimspark.operators.checks import DataQualityError
 from claimspark.operators.rows import literal_table
@@ -61,6 +64,13 @@ def training(rows):
     return TrainingSet.of(rows, FEATURES)
 
 
+@pytest.fixture(scope="module")
+def coarse(rows):
+    """So few values per feature that leaving a fold out moves no bin edge."""
+    few = {"volume": "width_bucket(volume, 4000, 7000, 6)", "stay": "width_bucket(stay, -2, 2, 6)"}
+    return TrainingSet.of(rows.withColumns({k: F.expr(v) for k, v in few.items()}), FEATURES)
+
+
 def probabilities(model, rows):
     return model.score(rows).toArrow()["probability"].to_numpy()
 
@@ -93,9 +103,55 @@ def test_logistic_regression_reaches_the_optimum_on_unscaled_features(training,
         p = 1 / (1 + np.exp(-design @ best))
         hessian = c * (design.T * p * (1 - p)) @ design + np.diag(penalised)
         best -= np.linalg.solve(hessian, c * design.T @ (p - labels) + penalised * best)
-    fitted = Logistic(c).fit(training).fitted
-    reached = objective(np.append(fitted.coefficients.toArray(), fitted.intercept))
-    assert reached == pytest.approx(objective(best), rel=1e-4)
+    fitted = Logistic(c).fit(training)
+    reached = objective(np.append(fitted.weights, fitted.intercept))
+    assert reached == pytest.approx(objective(best), rel=1e-6)
+
+
+def vectors(rows):
+    return rows.select("label", array_to_vector(feature_array(FEATURES)).alias("features"))
+
+
+def test_the_lasso_agrees_with_mllib_and_zeroes_the_same_weights(training, rows):
+    c = 0.01
+    settings = {"regParam": 1 / (c * training.size), "standardization": False, "tol": 1e-12}
+    expected = LogisticRegression(elasticNetParam=1.0, **settings).fit(vectors(rows).coalesce(1))
+    weights = Logistic(c, "l1").fit(training).weights
+    assert weights == pytest.approx(expected.coefficients.toArray(), rel=0.01)
+    assert weights[2:] == [0, 0]
+
+
+@pytest.mark.parametrize(
+    ("learner", "distributed"),
+    [
+        (Forest(30, 4), lambda: RandomForestClassifier(numTrees=30, maxDepth=4, seed=0)),
+        (Boosted(8, 0.3, 3), lambda: GBTClassifier(maxIter=8, stepSize=0.3, maxDepth=3, seed=0)),
+    ],
+    ids=["forest", "boosted"],
+)
+def test_ensembles_predict_like_mllibs_distributed_ones(training, learner, distributed):
+    rest, held_out = training.split_off(0)
+    theirs = distributed().fit(vectors(rest.rows)).transform(vectors(held_out))
+    expected = theirs.select("prediction").toArrow()[0].to_numpy()
+    assert ((probabilities(learner.fit(rest), held_out) > 0.5) == expected).mean() > 0.93
+
+
+def test_a_tree_grown_in_one_task_equals_mllibs(spark):
+    rng = np.random.default_rng(1)
+    bins = rng.integers(0, 9, (3000, 3), np.uint8)
+    labels = (rng.random(3000) < (bins @ [1, 2, 3]) / 48).astype(int)
+    records = [(str(n), *row) for n, row in enumerate(np.column_stack([labels, bins]).tolist())]
+    rows = literal_table(spark, records, "claim_id string, label int, a int, b int, c int")
+    distributed = Tree(4).fit(TrainingSet.of(rows, ["a", "b", "c"]))
+    own = grow(bins, labels.astype(float), np.ones(3000), max_depth=4)
+    assert ((leaf_values(own.nodes, bins) > 0.5) == (probabilities(distributed, rows) > 0.5)).all()
+
+
+def test_a_boosting_round_takes_a_penalised_newton_step():
+    bins, labels = np.repeat([[0], [1]], 8, axis=0).astype(np.uint8), np.arange(16) >= 6
+    tree = grow(bins, labels - 0.5, np.full(16, 0.25), max_depth=3, ridge=1)
+    assert leaf_values(tree.nodes, bins)[[0, -1]] == pytest.approx([-2 / 3, 4 / 3])
+    assert tree.gains == pytest.approx([4 / 3 + 16 / 3 - 4 / 5])
 
 
 def posterior(log_likelihood, labels):
@@ -133,11 +189,11 @@ def test_a_soft_vote_is_the_mean_of_its_members(training, rows):
     assert probabilities(vote, rows) == pytest.approx(np.mean(members, axis=0))
 
 
-def test_stored_fold_scores_give_the_same_f1_as_refitting_the_vote(training):
+def test_stored_fold_scores_give_the_same_f1_as_refitting_the_vote(coarse):
     members = {"forest": Forest(3, 3), "bayes": GaussianBayes()}
-    validated = {name: tuning.validate(learner, training) for name, learner in members.items()}
-    (refitted,) = tuning.cross_validate([SoftVote(members)], training)
-    assert soft_vote_cv_f1(validated) == pytest.approx(tuning.mean_f1(refitted), rel=1e-12)
+    trials = {name: tuning.cross_validate([one], coarse)[0] for name, one in members.items()}
+    (refitted,) = tuning.cross_validate([SoftVote(members)], coarse)
+    assert soft_vote_cv_f1(trials) == pytest.approx(refitted.mean, rel=1e-12)
 
 
 def test_a_fit_does_not_depend_on_how_the_rows_arrive(training, rows):
@@ -149,14 +205,23 @@ def test_a_fit_does_not_depend_on_how_the_rows_arrive(training, rows):
 @pytest.mark.parametrize("label", [0, 1])
 def test_a_single_class_is_always_predicted(rows, label):
     training = TrainingSet.of(rows.where(F.col("label") == label), FEATURES)
-    for learner in (Logistic(), Tree(), Boosted(2), GaussianBayes()):
+    for learner in (Logistic(), Tree(), Forest(2), Boosted(2), GaussianBayes()):
         assert set(probabilities(learner.fit(training), rows) > 0.5) == {bool(label)}
 
 
-def test_a_forest_stays_within_the_leaf_limit(training, configure):
-    assert Forest(4).fit(training).fitted.totalNumNodes > 2 * 80
-    configure({"spark.claimspark.maxModelLeaves": 80})
-    assert Forest(4).fit(training).fitted.totalNumNodes < 2 * 80
+def test_trees_grow_until_their_leaves_are_pure():
+    rng = np.random.default_rng(2)
+    bins, labels = rng.integers(0, 256, (20_000, 9), np.uint8), rng.integers(0, 2, 20_000)
+    tree = grow(bins, labels.astype(float), np.ones(20_000), max_depth=500, rng=rng)
+    assert (leaf_values(tree.nodes, bins) == labels).all()
+
+
+def test_only_the_fitted_rows_are_bounded_and_labels_keep_their_shares(training, rows, sample):
+    model = Forest(2, max_fit_rows=100).fit(training)
+    assert [np.frombuffer(tree, NODE)["weight"][0] for tree in model.trees] == [100, 100]
+    assert len(probabilities(model, rows)) == training.size
+    assert training.sample(100).where("label = 1").count() == np.ceil(100 * sample[1].mean())
+    assert training.sample(training.size).count() == training.size
 
 
 def test_training_needs_rows(rows):
@@ -165,41 +230,43 @@ def test_training_needs_rows(rows):
 
 
 def test_each_row_is_held_out_once(training, sample):
-    (folds,) = tuning.cross_validate([GaussianBayes()], training)
-    frauds = [fold.metrics.tp + fold.metrics.fn for fold in folds]
+    (trial,) = tuning.cross_validate([GaussianBayes()], training)
+    frauds = [row[1] for row in trial.scores.groupBy("fold").sum("label").collect()]
     assert sum(frauds) == sample[1].sum()
     assert max(frauds) - min(frauds) <= 1
     rest, held_out = training.split_off(2)
     assert rest.size == rest.rows.count() == training.size - held_out.count()
 
 
-@dataclass(frozen=True)
-class Scripted:
-    """A stand-in learner whose fold scores are given."""
-
-    number: int
-    scores: tuple[float, ...]
-
-    def fit(self, training):
-        return self.number
-
-
-@pytest.mark.parametrize("seed", range(20))
-def test_the_search_finds_the_winner_of_a_full_cross_validation(training, monkeypatch, seed):
-    rng = np.random.default_rng(seed)
-    scores = rng.choice([0.5, 0.9, 0.95], (10, 1)) + rng.choice([-0.25, 0, 0, 0.05], (10, 5))
-    candidates = [Scripted(number, tuple(row)) for number, row in enumerate([*scores, *scores])]
-    fits = []
-
-    def scripted_fold(learner, training, fold):
-        fits.append((learner.number, fold))
-        return tuning.HeldOut(None, Row(f1=learner.scores[fold]))
-
-    monkeypatch.setattr(tuning, "hold_out", scripted_fold)
-    best = max(candidates, key=lambda candidate: fmean(candidate.scores))
-    found = tuning.search(candidates, training)
-    assert (found.learner, found.cv_f1, found.model) == (best, fmean(best.scores), best.number)
-    assert len(fits) == len(set(fits)) < 100
+@pytest.mark.parametrize(
+    "settings",
+    [
+        [Logistic(0.01, "l1"), Logistic(10.0)],
+        [Forest(55, 2), Forest(3, 5), Forest(60, 3)],
+        [Boosted(4, 0.1, 2), Boosted(6, 0.3, 4)],
+    ],
+    ids=["logistic", "forest", "boosted"],
+)
+def test_fits_that_share_a_job_equal_separate_fits(coarse, settings):
+    rest, held_out = coarse.split_off(3)
+    for trial in tuning.cross_validate(settings, coarse):
+        shared = trial.scores.where("fold = 3").orderBy("draw", "label").toArrow()["probability"]
+        separate = probabilities(trial.learner.fit(rest), held_out.orderBy("draw", "label"))
+        assert shared.to_numpy() == pytest.approx(separate, abs=1e-3)
+
+
+def test_a_forest_cut_back_to_a_minimum_split_has_no_smaller_splits(coarse):
+    stumps, cut = tuning.cross_validate([Forest(3, 1), Forest(3, 9, 950)], coarse)
+    assert sorted(stumps.scores.collect()) == sorted(cut.scores.collect())
+
+
+def test_a_search_runs_every_fold_and_the_earliest_best_wins(training):
+    good = Boosted(5, 0.3, 3)
+    found = tuning.search([replace(good, max_depth=0), good, replace(good)], training)
+    assert [len(trial.by_fold) for trial in found.trials] == [5, 5, 5]
+    assert found.best is found.trials[1]
+    assert found.trials[0].mean == 0 < 0.7 < found.best.mean == found.trials[2].mean
+    assert found.model == good.fit(training)
 
 
 def test_the_search_spaces_and_their_draws():

@@ -5,8 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from claimspark.operators.joins import join_dimension, lookup
-from claimspark.plans import codes, distributions, quality, reports, screening
+from claimspark.operators.encoding import fit_vocabularies, label_encode
+from claimspark.operators.joins import join_dimension, lookup, with_salt
+from claimspark.plans import codes, distributions, preparation, quality, reports, screening
+from claimspark.streaming.claims import stream_merge_claims
+from tests import made_up
 from tests.comparing import assert_rows, rows_of
 
 
@@ -57,6 +60,37 @@ def test_a_lookup_too_large_to_broadcast_is_spread(busy_claims):
     assert joined.where("count = 20008").count() == 20_008
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_copies_from_one_split_stay_spread_through_three_joins(spark):
+    names = ["first", "second", "third"]
+    values = (f"if(id % 3 = 0, 'None', string(id % 500)) AS {name}" for name in names)
+    rows = spark.range(30_000, numPartitions=1).selectExpr(*values)
+    assert largest_task(label_encode(rows, fit_vocabularies(rows, names), names)) < 10_000 / 2
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_null_keys_are_spread(spark):
+    rows = spark.range(30_000, numPartitions=1).selectExpr("if(id % 3 = 0, null, id) AS id")
+    assert largest_task(lookup(with_salt(rows), spark.range(5000), ["id"])) < 2000
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_busy_patient_and_provider_are_spread_in_a_stream_batch(spark, tmp_path):
+    tables = made_up.odd_tables()
+    tables["outpatient_labelled"] = [{"claim_id": "C", "bene_id": "BENE0", "provider": "PRV0"}] * 20_000
+    merged = stream_merge_claims(spark, made_up.write_tables(tmp_path, tables))
+    per_task = merged.groupBy(F.input_file_name()).count().collect()
+    assert max(row["count"] for row in per_task) < 20_000 / 3
+
+
+def test_preparation_takes_few_spark_jobs(spark, small_dir):
+    context = spark.sparkContext
+    context.setJobGroup("counted", "prepare the dataset")
+    preparation.prepare_dataset(spark, small_dir)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("counted")) <= 36
+
+
 def test_a_small_lookup_does_not_shuffle_the_claims(busy_claims):
     plan = final_plan(lookup(busy_claims, busy_claims.groupBy("bene_id").count(), ["bene_id"]))
     assert "BroadcastHashJoin" in plan

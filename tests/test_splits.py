@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from claimspark.operators.splits import fold_of, part, split_by_key, split_by_label
+from claimspark.operators.splits import fold_of, part, split_by_key, split_by_label, split_by_row
 from claimspark.plans import splits
 from claimspark.plans.shared_sql import WITH_SOURCES
 from tests.comparing import assert_rows, query, rows_of
@@ -69,6 +69,14 @@ def test_a_mass_of_copies_is_shared_between_the_sides_repeatably(spark, claims):
     assert_rows(split_by_label(rows.repartition(3)), rows_of(split))
 
 
+@pytest.mark.parametrize("split", [split_by_label, split_by_row])
+@pytest.mark.parametrize("copies", [2, 10, 11])
+def test_copies_are_drawn_singly_however_many_there_are(spark, split, copies):
+    rows = spark.range(400 * copies).selectExpr("concat('CLM', id % 400) AS claim_id", "0 AS label")
+    parted = split(rows).select("claim_id", "split").distinct().count() - 400
+    assert parted == pytest.approx(400 * (1 - 0.8**copies - 0.2**copies), abs=30)
+
+
 def test_new_claims_move_no_earlier_one(claims):
     earlier = rows_of(split_by_key(claims.where("filed < 1000"), "claim_id"))
     assert_rows(split_by_key(claims, "claim_id").where("filed < 1000"), earlier)

@@ -56,6 +56,13 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(
     assert_matches_sql(totals, odd_dir, claims_sql.PROVIDER_TOTALS)
 
 
+def test_a_reduced_change_log_gives_the_same_table(spark, odd_dir, tmp_path, configure):
+    configure({"spark.claimspark.maxLogBatches": 1})
+    totals = run_in_two_halves(spark, claims.stream_provider_totals, CLAIM_TABLES, tmp_path)
+    assert len({path.rpartition("/")[0] for path in totals.inputFiles()}) == 1
+    assert_matches_sql(totals, odd_dir, claims_sql.PROVIDER_TOTALS)
+
+
 def test_months_do_not_depend_on_the_time_zone(spark, odd_dir, configure):
     configure({"spark.sql.session.timeZone": "Pacific/Auckland"})
     monthly = scores.stream_model_monitor(spark, odd_dir)

@@ -11,6 +11,7 @@ from claimspark.operators.completeness import rank_missing
 from claimspark.operators.frequencies import distinct_values
 from claimspark.operators.profiling import profile_table
 from claimspark.operators.rows import literal_table
+from claimspark.sources.workspace import stage
 from tests.comparing import assert_rows, rows_of
 
 
@@ -118,9 +119,8 @@ def test_one_hot_gives_null_all_zeros(table):
     assert_rows(encoded, [(1, 0), (1, 0), (0, 0), (0, 1)])
 
 
-def test_one_hot_refuses_an_id_column(spark):
-    with pytest.raises(checks.DataQualityError, match="label_encode"):
-        encoding.one_hot(spark.range(5000), "id")
+def test_one_hot_takes_any_number_of_values(spark):
+    assert len(encoding.one_hot(spark.range(1001), "id")[1]) == 1001
 
 
 def test_gaps_follow_the_chosen_order(spark):
@@ -167,12 +167,12 @@ def test_codes_that_collide_when_padded_do_not_multiply_claims(spark):
 
 def test_checks_pass_on_good_data_and_name_the_problem_otherwise(table):
     checks.require_unique(table, ["name", "tag"])
-    checks.require_filled(table, ["tag"])
+    checks.store_checked(table, stage, 4, ["tag"])
     checks.require_same_row_count({"before": table, "after": table.drop("tag")})
     with pytest.raises(checks.DataQualityError, match="name is not unique"):
         checks.require_unique(table, ["name"])
     with pytest.raises(checks.DataQualityError, match="'paid_amt': 2"):
-        checks.require_filled(table, ["tag", "paid_amt"])
+        checks.store_checked(table, stage, 4, ["tag", "paid_amt"])
     with pytest.raises(checks.DataQualityError, match="'after': 2"):
         checks.require_same_row_count({"before": table, "after": table.dropna()})
     with pytest.raises(checks.DataQualityError, match="tag"):
