@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimspark.llm.ragged import changes
-from claimspark.operators.joins import broadcast_if_small, fits_broadcast, lookup
+from claimspark.operators.joins import Measured, broadcast_if_small, lookup
 from claimspark.shipping import ship_library
-from claimspark.sources.workspace import checkpoint
 
 # Array code sees about this much text at a time, which bounds its memory. No text is ever cut.
 SLICE_BYTES = 1024**2
@@ -118,14 +117,14 @@ def drop_repeats(rows: DataFrame, identity: Column, identities: DataFrame) -> Da
     """
     name = _unused_name()
     counts = identities.toDF(name).groupBy(name).count()
-    repeated = checkpoint(counts.where(F.col("count") > 1).select(name))
-    if repeated.isEmpty():
+    repeated = Measured.of(counts.where(F.col("count") > 1).select(name))
+    if repeated.is_empty:
         return rows
     marked = rows.withColumn(name, identity)
-    if not fits_broadcast(repeated):
+    if not repeated.is_small:
         return marked.dropDuplicates([name]).drop(name)
-    single = marked.join(F.broadcast(repeated), name, "left_anti")
-    several = marked.join(F.broadcast(repeated), name, "left_semi")
+    single = marked.join(repeated.hinted, name, "left_anti")
+    several = marked.join(repeated.hinted, name, "left_semi")
     return single.union(several.dropDuplicates([name])).drop(name)
 
 
