@@ -74,8 +74,11 @@ class Restorer:
         """The likeliest words behind one lower-case token."""
         # A state is the language model's context. It keeps its best cost and the path to it.
         states: dict[str, tuple[float, tuple | None]] = {START: (0.0, None)}
-        for previous, seen in zip(f"\0{token}", token):
+        previous = ""
+        for seen in token:
             states = self._advance(states, _readings(seen, seen == previous))
+            if seen.isalpha() or seen in LOOKALIKES:
+                previous = seen
         _, path = self._advance(states, ((BOUNDARY, 0.0),))[START]
         letters = []
         while path:

@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimspark.llm.supervised import MAX_FIT_ROWS, constant_log_odds, fit_lasso, labelled_sample
+from claimspark.llm.supervised import MAX_FIT_ROWS, constant_log_odds, fit_logistic, labelled_sample
 from claimspark.llm.text_statistics import STATISTICS, text_statistics
 from claimspark.sources.workspace import checkpoint
 
@@ -72,7 +72,7 @@ class RuleEnsemble:
             return cls({}, log_odds)
         holds = F.array(*(_holds(rule, "statistics").cast("double") for rule in rules))
         rows = checkpoint(measured.select("label", array_to_vector(holds).alias("features")))
-        weights, intercept = fit_lasso(rows, PENALTY)
+        weights, intercept = fit_logistic(rows, PENALTY, lasso=True)
         return cls({rule: w for rule, w in zip(rules, weights.tolist()) if w}, intercept)
 
     def probability(self, struct: str) -> Column:

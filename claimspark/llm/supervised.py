@@ -1,4 +1,4 @@
-"""What the document classifiers share: their training sample and a lasso logistic regression."""
+"""What the document classifiers share: their training sample and a logistic regression."""
 
 from __future__ import annotations
 
@@ -42,13 +42,17 @@ def constant_log_odds(sample: DataFrame) -> tuple[float, bool]:
     return math.log((counts[1] + 0.5) / (counts[0] + 1)), all(counts.values())
 
 
-def fit_lasso(rows: DataFrame, penalty: float) -> tuple[np.ndarray, float]:
-    """The sparse weights of the vector ``features``, and the intercept, for the 0/1 ``label``.
+def fit_logistic(rows: DataFrame, penalty: float, lasso: bool) -> tuple[np.ndarray, float]:
+    """The weights of the vector ``features``, and the intercept, for the 0/1 ``label``.
 
-    They minimise the summed log loss plus ``penalty`` times the summed absolute weights.
+    They minimise the summed log loss plus ``penalty`` times the summed absolute weights, which
+    leaves most at zero, or without ``lasso`` times half their summed squares.
     """
     regression = LogisticRegression(
-        regParam=penalty / rows.count(), elasticNetParam=1.0, standardization=False, maxIter=60
+        regParam=penalty / rows.count(),
+        elasticNetParam=float(lasso),
+        standardization=False,
+        maxIter=60,
     )
     model = regression.fit(rows)
     return model.coefficients.toArray(), model.intercept

@@ -1,19 +1,20 @@
 """Toxicity scores that disguised spelling does not escape.
 
-Texts are first restored by `deobfuscation`. The score is a lasso logistic regression on which words
-and word stems the restored text holds, so a short insult counts as much in a long text as in a
-short one. The vocabulary is learnt from labels; no list of offensive words is built in.
+Texts are first restored by `deobfuscation`. A lexicon of words and stems is then learnt from the
+labels: under a noisy-or model each term may make a text toxic on its own, and terms that merely
+accompany others are explained away. A logistic regression turns the strongest term of a text, its
+number of different terms and their density into the score. No word list is built in.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,21 +23,31 @@ from claimspark.llm.character_model import CharacterModel
 from claimspark.llm.deobfuscation import Restorer
 from claimspark.llm.documents import map_texts, over_texts
 from claimspark.llm.ragged import Ragged
-from claimspark.llm.supervised import MAX_FIT_ROWS, constant_log_odds, fit_lasso, labelled_sample
+from claimspark.llm.supervised import MAX_FIT_ROWS, constant_log_odds, fit_logistic, labelled_sample
 from claimspark.llm.words import Words
 from claimspark.sources.workspace import checkpoint
 
 STEM_LENGTHS = (4, 5, 6, 7)
 CANDIDATE_TERMS = 2000
-PENALTY = 0.3
+PENALTY = 0.1
+
+# Every term is taken to occur in this many more clean texts than it was seen in.
+_DOUBT = 2
+_EXPLAINING_ROUNDS = 200
+_MIN_OWN_CHANCE = 0.01
+_MIN_COMPANION_SHARE = 0.7
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A character model for restoring texts, and the weights of terms. Words end in a space."""
+    """A character model, the strength of each toxic term, and the regression's weights.
+
+    In the ``lexicon`` a whole word ends in a space and a stem does not.
+    """
 
     characters: CharacterModel
-    weights: Mapping[str, float]
+    lexicon: Mapping[str, float]
+    weights: Sequence[float]
     intercept: float
 
     @classmethod
@@ -54,24 +65,19 @@ class ToxicityModel:
         characters = CharacterModel.fit(docs)
         sample = labelled_sample(docs, labels, label, max_fit_rows)
         log_odds, has_both_labels = constant_log_odds(sample)
-        constant = cls(characters, {}, log_odds)
+        constant = cls(characters, {}, (0.0, 0.0, 0.0), log_odds)
         if not has_both_labels:
             return constant
         restored = checkpoint(constant.restore(sample, "text"))
-        terms = _telling_terms(restored)
-        if not terms:
-            return constant
+        lexicon = _learn_lexicon(restored)
 
-        def present(texts: pa.Array) -> pa.ListArray:
-            vocabulary = pa.array(terms)
-            found = _find_terms(texts, vocabulary).to_lists()
-            return pa.ListArray.from_arrays(found.offsets, vocabulary.take(found.values))
+        def signals(texts: pa.Array) -> pa.Array:
+            return pa.array(list(_signals(texts, lexicon)))
 
-        rows = restored.select("label", over_texts(present, "array<string>").alias("terms"))
-        vectors = CountVectorizerModel.from_vocabulary(terms, "terms", "features", binary=True)
-        weights, intercept = fit_lasso(vectors.transform(checkpoint(rows)), PENALTY)
-        kept = {term: weight for term, weight in zip(terms, weights.tolist()) if weight > 0}
-        return cls(characters, kept, intercept)
+        vector = array_to_vector(over_texts(signals, "array<double>")).alias("features")
+        rows = checkpoint(restored.select("label", vector))
+        weights, intercept = fit_logistic(rows, PENALTY, lasso=False)
+        return cls(characters, lexicon, weights.tolist(), intercept)
 
     def restore(self, docs: DataFrame, output: str = "restored_text") -> DataFrame:
         """Add each text as the model reads it."""
@@ -82,12 +88,10 @@ class ToxicityModel:
     def score(self, docs: DataFrame, output: str = "score") -> DataFrame:
         """Add the chance that each text is toxic. A null or empty text scores as a clean one."""
         restorer = docs.sparkSession.sparkContext.broadcast(Restorer(self.characters))
-        vocabulary, intercept = pa.array(list(self.weights), pa.string()), self.intercept
-        weights = np.array(list(self.weights.values()))
+        lexicon, weights, intercept = self.lexicon, self.weights, self.intercept
 
         def chances(texts: pa.Array) -> pa.Array:
-            found = _find_terms(restorer.value.restore(texts), vocabulary)
-            log_odds = intercept + np.bincount(found.owners(), weights[found.values], len(texts))
+            log_odds = intercept + _signals(restorer.value.restore(texts), lexicon) @ weights
             return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
 
         return docs.withColumn(output, over_texts(chances, "double", memo.SLICE_BYTES))
@@ -107,6 +111,23 @@ def _terms(restored: pa.Array) -> tuple[Ragged, list[pa.StringArray]]:
     return Ragged(counted.indices.to_numpy(), words.offsets), [counted.dictionary, *stems]
 
 
+def _signals(restored: pa.Array, lexicon: Mapping[str, float]) -> np.ndarray:
+    """Per text, logged: its strongest word's odds, its distinct hits, and hits per 100 words."""
+    words, forms = _terms(restored)
+    terms, shares = pa.array(list(lexicon), pa.string()), np.array([*lexicon.values(), 0.0])
+    strength = np.max([shares[pc.index_in(form, terms).fill_null(-1)] for form in forms], axis=0)
+    hits = words.where(strength[words.values] > 0)
+    strongest = np.zeros(len(words))
+    np.maximum.at(strongest, hits.owners(), strength[hits.values])
+
+    def total(found: Ragged) -> np.ndarray:
+        return np.bincount(found.owners(), strength[found.values], len(words))
+
+    density = 100 * total(hits) / np.maximum(words.sizes, 1)
+    odds = strongest / (1 - strongest)
+    return np.log1p(np.column_stack([odds, total(hits.distinct()), density]))
+
+
 def _find_terms(restored: pa.Array, vocabulary: pa.Array) -> Ragged:
     """Per text, the positions in ``vocabulary`` of the terms that it holds."""
     words, forms = _terms(restored)
@@ -130,12 +151,36 @@ def _count_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch([counted.dictionary, *counts], ["term", "texts", "toxic"])
 
 
-def _telling_terms(restored: DataFrame) -> list[str]:
-    """The terms whose toxic texts exceed their expected number by the most standard deviations."""
-    share = restored.agg(F.avg("label")).first()[0]
+def _learn_lexicon(restored: DataFrame) -> dict[str, float]:
+    """Judge the terms whose toxic texts exceed their expected number by the most.
+
+    A term that explains some text alone has the toxic share of its texts as its strength. One that
+    only accompanies others gets half of that, provided that the share is high.
+    """
+    size, share = restored.agg(F.count("*"), F.avg("label")).first()
     schema = "term string, texts long, toxic long"
     counts = map_texts(restored, _count_terms, schema, memo.SLICE_BYTES).groupBy("term")
     totals = counts.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     excess = (F.col("toxic") - share * F.col("texts")) / F.sqrt("texts")
     ranked = totals.where((F.col("toxic") > 1) & (excess > 0)).orderBy(excess.desc(), "term")
-    return [row.term for row in ranked.limit(CANDIDATE_TERMS).collect()]
+    terms, texts, toxic = (c.combine_chunks() for c in ranked.limit(CANDIDATE_TERMS).toArrow())
+
+    present = over_texts(lambda batch: _find_terms(batch, terms).to_lists(), "array<int>")
+    found = restored.where(F.col("label") == 1).select(present).toArrow()[0].combine_chunks()
+    doubted = texts.to_numpy() + _DOUBT
+    shares = toxic.to_numpy() / doubted
+    needed = _own_chances(Ragged.of_lists(found), doubted, size) > _MIN_OWN_CHANCE
+    strengths = np.where(needed, shares, shares / 2 * (shares > _MIN_COMPANION_SHARE))
+    return {term: value for term, value in zip(terms.to_pylist(), strengths.tolist()) if value}
+
+
+def _own_chances(toxic_texts: Ragged, texts_with_term: np.ndarray, texts: int) -> np.ndarray:
+    """The chance that each term makes a text toxic, by expectation maximisation of a noisy-or."""
+    owners, terms = toxic_texts.owners(), toxic_texts.values
+    chances, unexplained = np.full(len(texts_with_term), 0.05), 0.01
+    for _ in range(_EXPLAINING_ROUNDS):
+        harmless = np.exp(np.bincount(owners, np.log1p(-chances)[terms], len(toxic_texts)))
+        surprise = 1 / (1 - (1 - unexplained) * harmless)
+        chances *= np.bincount(terms, surprise[owners], len(chances)) / texts_with_term
+        unexplained = (unexplained * surprise.sum() + 0.5) / (texts + 1)
+    return chances

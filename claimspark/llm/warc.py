@@ -11,6 +11,7 @@ import io
 import re
 from collections.abc import Iterator
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -153,7 +154,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            with part_files.open_part(path) as file:
+            with part_files.open_part(quote(path, safe=":/@")) as file:
                 raw = pa.CompressedInputStream(file, "gzip") if path.endswith(".gz") else file
                 yield from _in_batches(parse_records(io.BufferedReader(raw, SLICE_BYTES)))
 

@@ -37,7 +37,9 @@ def test_planted_cases_go_or_are_masked_and_the_rest_is_encoded(spark, tmp_path)
     result = corpus_pipeline.run(spark, folder).toArrow().combine_chunks()
     codec = bpe.BytePairCodec.from_file(jobs.tokenizer_path(jobs.RANK_FILE))
     texts = codec.decode(Ragged.of_lists(result["token_ids"].chunk(0))).to_pylist()
-    expected = {*clean, *odd_rows(), (204, "write to [EMAIL] today")}
+    # "One" is a copy of "one" but for its case.
+    odd = (row for row in odd_rows() if row[1] != "One")
+    expected = {*clean, *odd, (204, "write to [EMAIL] today")}
     assert np.all(result["decodes_exactly"]) and len(texts) == len(expected)
     found = set(zip(result["doc_id"].to_pylist(), texts))
     assert not found ^ {(doc_id, (text or "").encode()) for doc_id, text in expected}
