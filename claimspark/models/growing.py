@@ -14,7 +14,7 @@ import numpy as np
 
 # The children of a node follow each other from ``left``. A leaf leads to itself.
 NODE = np.dtype(
-    [("feature", "i2"), ("bin", "u1"), ("left", "i4"), ("value", "f4"), ("weight", "f4")], align=True
+    [("feature", "<i2"), ("bin", "<i2"), ("left", "<i4"), ("value", "<f4"), ("weight", "<f4")]
 )
 MAX_BINS = 256
 
@@ -79,7 +79,7 @@ def grow(
         gains += np.bincount(cells.feature[chosen], gain, len(gains))
         place = _children(nodes.take(level.place), bins, level.rows) - first
         level = _Level(level.rows[place >= 0], place[place >= 0], 2 * len(split), split)
-    return Grown(np.concatenate(grown, dtype=NODE), gains)
+    return Grown(np.concatenate(grown), gains)
 
 
 def descend(nodes: np.ndarray, bins: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,8 +21,11 @@ _ENTRY_OVERHEAD_BYTES = 32
 
 
 class _Size(NamedTuple):
+    """Of one vocabulary, with those of its first entries that are short enough to be inlined."""
+
     values: int
     bytes: int
+    first_codes: Mapping[str, int]
 
 
 def fit_vocabularies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -44,18 +47,20 @@ def label_encode(df: DataFrame, vocabularies: DataFrame, columns: Sequence[str])
     """
     known = vocabularies.where(F.isnotnull("value"))
     entry_bytes = F.octet_length("value") + _ENTRY_OVERHEAD_BYTES
-    measured = known.groupBy("column_name").agg(F.count("*"), F.sum(entry_bytes)).collect()
-    sizes = dict.fromkeys(columns, _Size(0, 0))
+    may_inline = (F.col("code") < MAX_INLINE_VALUES) & (entry_bytes <= MAX_INLINE_BYTES)
+    firsts = F.map_from_entries(F.collect_list(F.when(may_inline, F.struct("value", "code"))))
+    measured = known.groupBy("column_name").agg(F.count("*"), F.sum(entry_bytes), firsts).collect()
+    sizes = dict.fromkeys(columns, _Size(0, 0, {}))
     sizes |= {name: _Size(*size) for name, *size in measured if name in sizes}
-    inline = [
-        name
+    inline = {
+        name: size.first_codes
         for name, size in sizes.items()
         if size.values <= MAX_INLINE_VALUES and size.bytes <= MAX_INLINE_BYTES
-    ]
+    }
 
     # Small vocabularies go first, so that rows are already narrow when a large one shuffles them.
-    encoded = _encode_inline(with_salt(df), known, inline) if inline else with_salt(df)
-    for name in sorted(sizes.keys() - inline, key=lambda name: (sizes[name].bytes, name)):
+    encoded = _encode_inline(with_salt(df), inline) if inline else with_salt(df)
+    for name in sorted(sizes.keys() - inline.keys(), key=lambda name: (sizes[name].bytes, name)):
         entries = known.where(F.col("column_name") == name).select("value", "code")
         is_small = sizes[name].bytes <= settings.MAX_BROADCAST_BYTES.get(df.sparkSession)
         table = Measured(entries.toDF(name, "_code"), is_small)
@@ -65,18 +70,15 @@ def label_encode(df: DataFrame, vocabularies: DataFrame, columns: Sequence[str])
     return in_order(encoded.drop(SALT), df.columns)
 
 
-def _encode_inline(df: DataFrame, known: DataFrame, columns: Sequence[str]) -> DataFrame:
-    mappings: dict[str, dict[str, int]] = {name: {} for name in columns}
-    for entry in known.where(F.col("column_name").isin(*columns)).collect():
-        mappings[entry.column_name][entry.value] = entry.code
+def _encode_inline(df: DataFrame, mappings: Mapping[str, Mapping[str, int]]) -> DataFrame:
     literal = folded_literal(list(mappings.values()), "array<map<string,bigint>>")
 
     def code_of(value: Column, index: Column) -> Column:
         return F.coalesce(F.try_element_at(literal[index], value), F.size(literal[index]))
 
     # One expression per column would generate a method too long for the JVM to compile.
-    coded = df.withColumn("_codes", F.transform(F.array(*columns), code_of))
-    codes = {name: F.expr(f"_codes[{index}]") for index, name in enumerate(columns)}
+    coded = df.withColumn("_codes", F.transform(F.array(*mappings), code_of))
+    codes = {name: F.expr(f"_codes[{index}]") for index, name in enumerate(mappings)}
     return coded.withColumns(codes).drop("_codes")
 
 

@@ -153,19 +153,13 @@ def prepare_unlabelled_dataset(
             fitted = Preprocessor.load(publish_once(spark, fitted_dir, fit))
         else:
             _, fitted = fit_preprocessor(sources, output, with_labels=False)
-        return store_encoded(unlabelled_features(sources, fitted), fitted, output)
+        encoded = fitted.encode(unlabelled_features(sources, fitted))
+        return store_dataset(encoded, sources.claim_rows(UNLABELLED), output)
 
 
-def readable_features(
-    claims: DataFrame,
-    beneficiaries: DataFrame,
-    providers: DataFrame | None,
-    median_duration: int,
-    settings: FeatureSettings = DEFAULT_SETTINGS,
-) -> DataFrame:
-    """`build_features`, computed once and checked meanwhile for lost rows and leftover gaps."""
-    features = build_features(claims, beneficiaries, providers, median_duration, settings)
-    return store_checked(features, stage, claims.count(), FILLED_FEATURES)
+def stage_features(features: DataFrame, rows: int) -> DataFrame:
+    """Compute readable features once, checking meanwhile for lost rows and leftover gaps."""
+    return store_checked(features, stage, rows, FILLED_FEATURES)
 
 
 def labelled_features(
@@ -174,23 +168,26 @@ def labelled_features(
     settings: FeatureSettings = DEFAULT_SETTINGS,
     with_labels: bool = True,
 ) -> DataFrame:
-    """The labelled cohort's `readable_features`."""
+    """The labelled cohort's readable features."""
     claims, people = sources.claims(LABELLED), sources.beneficiaries(LABELLED)
     providers = sources.providers(LABELLED) if with_labels else None
-    return readable_features(claims, people, providers, median_duration, settings)
+    features = build_features(claims, people, providers, median_duration, settings)
+    return stage_features(features, sources.claim_rows(LABELLED))
 
 
 def unlabelled_features(sources: Sources, fitted: Preprocessor) -> DataFrame:
-    """The unlabelled cohort's `readable_features`, made as the preprocessor's own were."""
+    """The unlabelled cohort's readable features, made as the preprocessor's own were."""
     claims, people = sources.claims(UNLABELLED), sources.beneficiaries(UNLABELLED)
-    return readable_features(claims, people, None, fitted.median_duration, fitted.settings)
+    features = build_features(claims, people, None, fitted.median_duration, fitted.settings)
+    return stage_features(features, sources.claim_rows(UNLABELLED))
 
 
 def fit_labelled_dataset(
     sources: Sources, output: Output, settings: FeatureSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Fit the preprocessor on the labelled cohort, encode that cohort, and store both."""
-    return store_encoded(*fit_preprocessor(sources, output, settings), output)
+    features, preprocessor = fit_preprocessor(sources, output, settings)
+    return store_dataset(preprocessor.encode(features), sources.claim_rows(LABELLED), output)
 
 
 def fit_preprocessor(
@@ -206,7 +203,6 @@ def fit_preprocessor(
     return features, Preprocessor(median_duration, vocabularies, settings).save(output)
 
 
-def store_encoded(features: DataFrame, preprocessor: Preprocessor, output: Output) -> DataFrame:
-    """Encode readable features and store all of them as ``features``."""
-    write = partial(output.write, "features")
-    return store_checked(preprocessor.encode(features), write, features.count())
+def store_dataset(encoded: DataFrame, rows: int, output: Output) -> DataFrame:
+    """Store the numeric table as ``features``, checking that it still has all its rows."""
+    return store_checked(encoded, partial(output.write, "features"), rows)

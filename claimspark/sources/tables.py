@@ -23,6 +23,7 @@ class Sources:
         self._spark = spark
         self._data_dir = data_dir
         self._opened: dict[str, DataFrame] = {}
+        self._claim_rows: dict[str, int] = {}
 
     def table(self, name: str) -> DataFrame:
         """One table by name. Its files are listed once, however often it is asked for."""
@@ -43,6 +44,12 @@ class Sources:
             self.table(f"inpatient_{cohort}"), self.table(f"outpatient_{cohort}")
         )
 
+    def claim_rows(self, cohort: str) -> int:
+        """The number of a cohort's claim rows. They are counted once."""
+        if cohort not in self._claim_rows:
+            self._claim_rows[cohort] = self.claims(cohort).count()
+        return self._claim_rows[cohort]
+
     def beneficiaries(self, cohort: str) -> DataFrame:
         """A cohort's insured people."""
         return self.table(f"beneficiaries_{cohort}")

@@ -131,8 +131,8 @@ def test_the_lasso_agrees_with_mllib_and_zeroes_the_same_weights(training, rows)
 )
 def test_ensembles_predict_like_mllibs_distributed_ones(training, learner, distributed):
     rest, held_out = training.split_off(0)
-    theirs = distributed().fit(vectors(rest.rows)).transform(vectors(held_out))
-    expected = theirs.select("prediction").toArrow()[0].to_numpy()
+    theirs = distributed().fit(vectors(rest.rows))
+    expected = [theirs.predict(row.features) for row in vectors(held_out).collect()]
     assert ((probabilities(learner.fit(rest), held_out) > 0.5) == expected).mean() > 0.93
 
 
