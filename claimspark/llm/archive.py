@@ -7,11 +7,15 @@ the original records together again, byte for byte.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.llm.documents import drop_repeats
-from claimspark.operators.joins import join_dimension
+from claimspark.operators.checks import require_no_rows
+from claimspark.operators.joins import Measured, join_dimension
+
+_STORAGE = {"compression": "zstd", "parquet.compression.codec.zstd.level": "7"}
+_DAMAGED = "missing or damaged payload"
 
 
 def store_records(records: DataFrame, folder: str) -> None:
@@ -20,24 +24,36 @@ def store_records(records: DataFrame, folder: str) -> None:
     A null payload is empty, and a repeated record is kept as often as it occurs.
     """
     payload = F.coalesce("payload", F.lit(b""))
-    rows = records.select("header", payload.alias("payload"), F.sha2(payload, 256).alias("address"))
+    rows = records.select("header", payload.alias("payload"), address_of(payload).alias("address"))
     headers = rows.select("header", "address", F.crc32("payload").alias("checksum"))
-    headers.write.parquet(f"{folder}/headers", compression="zstd")
+    headers.write.options(**_STORAGE).parquet(f"{folder}/headers")
 
     addresses = records.sparkSession.read.parquet(f"{folder}/headers").select("address")
     payloads = drop_repeats(rows.select("address", "payload"), F.col("address"), addresses)
-    payloads.write.parquet(f"{folder}/payloads", compression="zstd")
+    payloads.write.options(**_STORAGE).parquet(f"{folder}/payloads")
 
 
-def load_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``header`` and ``payload`` of every archived record.
+def load_records(spark: SparkSession, folder: str, wanted: Column | None = None) -> DataFrame:
+    """The ``header`` and ``payload`` of all records, or of those with a ``wanted`` header.
 
     Each payload is verified against its address, and against the checksum of the bytes that its
-    own record came with. Reading one that is missing or differs is an error.
+    own record came with; one that is missing or differs is an error. If the headers are few enough
+    to broadcast, the payloads are not shuffled.
     """
-    headers = spark.read.parquet(f"{folder}/headers")
-    joined = join_dimension(headers, spark.read.parquet(f"{folder}/payloads"), ["address"])
-    intact = F.expr("sha2(payload, 256) = address and crc32(payload) = checksum")
-    damaged = F.raise_error(F.concat(F.lit("missing or damaged payload "), "address"))
-    payload = F.when(intact, F.col("payload")).otherwise(damaged)
-    return joined.select("header", payload.alias("payload"))
+    headers, payloads = (spark.read.parquet(f"{folder}/{name}") for name in ("headers", "payloads"))
+    chosen = Measured.of_files(headers) if wanted is None else Measured.of(headers.where(wanted))
+    addresses = chosen.table.select("address").distinct()
+    require_no_rows(addresses.join(payloads, "address", "left_anti"), _DAMAGED)
+    if chosen.is_small:
+        joined = payloads.join(chosen.hinted, "address")
+    else:
+        joined = join_dimension(chosen.table, payloads, ["address"])
+    payload = F.col("payload")
+    intact = (address_of(payload) == F.col("address")) & (F.crc32(payload) == F.col("checksum"))
+    damaged = F.raise_error(F.concat_ws(" ", F.lit(_DAMAGED), F.hex("address")))
+    return joined.select("header", F.when(intact, payload).otherwise(damaged).alias("payload"))
+
+
+def address_of(payload: Column) -> Column:
+    """The 32 bytes of a payload's SHA-256."""
+    return F.unhex(F.sha2(payload, 256))

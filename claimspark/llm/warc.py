@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.llm import part_files
+from claimspark.llm.archive import address_of
 from claimspark.llm.documents import SLICE_BYTES
 from claimspark.llm.ragged import Ragged
 from claimspark.operators.joins import join_dimension, lookup
@@ -69,7 +70,7 @@ def page_records(
     rows = pages.select(
         F.struct(F.isnull("page_id"), page_id.alias("id"), url.alias("url")).alias("page"),
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
-    ).withColumn("address", F.sha2("payload", 256))
+    ).withColumn("address", address_of(F.col("payload")))
 
     copies = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("address")
     originals = copies.agg(F.min("page").alias("original"), F.count("*").alias("copies"))
@@ -122,7 +123,7 @@ def page_index(records: DataFrame) -> DataFrame:
     return resolved.select("page_id", *measured, "record_type", refers_to, "url")
 
 
-def write_warc(records: DataFrame, folder: str, level: int = 1) -> int:
+def write_warc(records: DataFrame, folder: str, level: int = 6) -> int:
     """Write one ``.warc.gz`` file per partition into a new folder, and count the records.
 
     Each record is a gzip member of its own, compressed at ``level``.
@@ -191,7 +192,7 @@ def _in_batches(records: Iterator[tuple[bytes, bytes]]) -> Iterator[pa.RecordBat
 
 def _record_id(page: str) -> Column:
     """A name-based UUID of a page and its payload, so that a repeated task gives the same one."""
-    name = F.sha2(F.concat_ws(" ", F.col(page)["id"], F.col(page)["url"], "address"), 256)
+    name = F.sha2(F.concat_ws(" ", F.col(page)["id"], F.col(page)["url"], F.hex("address")), 256)
     return F.regexp_replace(
         name, "^(.{8})(.{4}).(.{3}).(.{3})(.{12}).*", "<urn:uuid:$1-$2-8$3-8$4-$5>"
     )
