@@ -1,7 +1,7 @@
 """Grouping very many small records, such as one per word, without a Spark row for each.
 
 The records that a slice of input sends to one bucket travel as one binary value. The number of
-buckets follows the number of records, so a bucket always fits in a task.
+buckets follows the number of records, and senders thin out hot keys, so a bucket fits in a task.
 """
 
 from __future__ import annotations
@@ -20,6 +20,21 @@ SCHEMA = "bucket long, records binary"
 RECORDS_PER_BUCKET = 500_000
 
 
+class Sightings:
+    """Spots the hashes that repeat within one task, so that a hot one is sent on only once."""
+
+    def __init__(self) -> None:
+        self._repeated_before = np.empty(0, np.uint64)
+
+    def sort_out(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of a slice's hashes: the positions that need sending, and marks on all that repeat."""
+        distinct, firsts, index, uses = np.unique(hashes.view(np.uint64), True, True, True)
+        was_sent = np.isin(distinct, self._repeated_before, assume_unique=True)
+        repeats = was_sent | (uses > 1)
+        self._repeated_before = distinct[repeats]
+        return np.sort(firsts[~was_sent]), repeats[index]
+
+
 def bucket_count(spark: SparkSession, records: float) -> int:
     """Enough buckets for about this many records."""
     return max(settings.SHUFFLE_PARTITIONS.get(spark), math.ceil(records / RECORDS_PER_BUCKET))

@@ -17,7 +17,7 @@ are one row throughout. Members are 64-bit hashes; nothing else is approximate.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,12 +27,21 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimspark import settings
 from claimspark.llm import parcels
 from claimspark.llm.components import connected_components
-from claimspark.llm.documents import keyed, map_texts, over_texts, struct_of, with_fields
+from claimspark.llm.documents import (
+    SLICE_BYTES,
+    keyed,
+    map_texts,
+    over_texts,
+    struct_of,
+    text_slices,
+    with_fields,
+)
 from claimspark.llm.ragged import Ragged, changes, offsets_of, runs
 from claimspark.llm.words import mix
-from claimspark.operators.joins import broadcast_if_small, lookup
+from claimspark.operators.joins import SALT, Measured, broadcast_if_small, lookup
 from claimspark.sources.workspace import checkpoint, stage
 
 BLOCK_ROWS = 512
@@ -40,12 +49,19 @@ BLOCK_MEMBERS = 500_000
 _SLAB_CELLS = 4_000_000
 # The first block of columns holds this many times the share that a partner may lack.
 _SCREEN_MARGIN = 2.5
+# Columns with too many rows for one task are found in a sample that holds this many rows of one
+# at the limit. The limit rises where the list of such columns could otherwise outgrow its bound.
+_SAMPLED_ROWS_AT_LIMIT = 20
+_MAX_CROWDED_COLUMNS = 1_000_000
+# Stands for the rows of a column that a task has already seen to be shared.
+_SEVERAL_ROWS = 0
 
 # A bucket and 32 bits name a column. Columns that collide look shared, which loses no link.
 _ENTRY = np.dtype([("row", "i8"), ("size", "i4"), ("column", "u4")])
 _PRIVATE = np.dtype([("row", "i8"), ("size", "i4"), ("columns", "i4")])
 # Columns that are set in exactly the same rows count as one bundle, led by the first such row.
 _BUNDLE = np.dtype([*_PRIVATE.descr, ("rows", "i4"), ("bundle", "i8"), ("leader", "i8")])
+_CROWDED = np.dtype([("column", "i8"), ("rows", "i4")])
 
 
 def length_partition(size: Column, percent: int) -> Column:
@@ -86,7 +102,7 @@ class SetJoin:
         linked = links.join(connected_components(forest), "node")
         linked = checkpoint(linked.join(matrix.drop("members"), "node"))
         firsts = linked.groupBy("component").agg(F.min("key").alias("first"))
-        linked = linked.join(firsts, "component").select("digest", "first", "links")
+        linked = lookup(linked, firsts, ["component"]).select("digest", "first", "links")
 
         related = distinct.join(linked, "digest", "left").select(
             "digest",
@@ -103,10 +119,10 @@ class SetJoin:
     def _rows_that_may_link(self, texts: DataFrame, distinct: DataFrame) -> DataFrame:
         """The sets that pass the first bound, with their ``members`` and a ``node`` number."""
         share = min(1.0, _SCREEN_MARGIN * (100 - self.percent) / 100)
-        buckets = parcels.bucket_count(texts.sparkSession, share * _total_size(distinct))
-        entries = map_texts(
-            texts.select("text"), partial(self._first_columns, share, buckets), parcels.SCHEMA
-        )
+        total = distinct.agg(F.sum("size")).first()[0] or 0
+        buckets = parcels.bucket_count(texts.sparkSession, share * total)
+        send = partial(self._first_columns, share, buckets)
+        entries = texts.select("text").mapInArrow(send, parcels.SCHEMA)
         private = parcels.per_bucket(entries, _ENTRY, partial(_private_columns, buckets))
         hopeless = parcels.per_bucket(private, _PRIVATE, self._beyond_slack, "row long")
         hopeful = broadcast_if_small(distinct.join(hopeless, "row", "left_anti").drop("row"))
@@ -118,8 +134,9 @@ class SetJoin:
         """Per pair of blocks and linked ``node``: its ``links``, and a ``root`` that it reaches."""
         rows = self._blocked_prefixes(matrix).withColumn("bundle", F.explode("bundles"))
         reached = rows.selectExpr("bundle", "band other_band", "block other").distinct()
-        meetings = rows.join(reached, "bundle").where("abs(band - other_band) <= 1")
-        placed = meetings.select("node", "block", "other").distinct()
+        meetings = Measured.of(reached).join_to(rows.withColumn(SALT, F.col("node")), ["bundle"])
+        within_reach = meetings.where("abs(band - other_band) <= 1")
+        placed = within_reach.select("node", "block", "other").distinct()
         factors = placed.join(matrix.select("node", "copies", "members"), "node").withColumns(
             {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
         )
@@ -129,11 +146,7 @@ class SetJoin:
 
     def _blocked_prefixes(self, matrix: DataFrame) -> DataFrame:
         """Each row's rarest shared ``bundles``, its length ``band`` and its ``block``."""
-        buckets = parcels.bucket_count(matrix.sparkSession, _total_size(matrix))
-        entries = matrix.select("node", "members").mapInArrow(
-            lambda batches: (_all_columns(buckets, batch) for batch in batches), parcels.SCHEMA
-        )
-        bundles = parcels.per_bucket(entries, _ENTRY, partial(_bundle_columns, buckets))
+        bundles = _bundles(matrix)
         schema = "node long, size int, leader long, bundles array<long>"
         prefixes = checkpoint(parcels.per_bucket(bundles, _BUNDLE, self._prefixes, schema))
         rows = prefixes.withColumn("band", length_partition(F.col("size"), self.percent))
@@ -152,11 +165,20 @@ class SetJoin:
         digests, rows = _identify(sets)
         return struct_of(size=sets.sizes, digest=pa.array(digests, pa.binary()), row=rows)
 
-    def _first_columns(self, share: float, buckets: int, batch: pa.RecordBatch) -> pa.RecordBatch:
-        sets = self.sets_of(batch["text"])
-        rows, firsts = np.unique(_identify(sets)[1], return_index=True)
-        block = sets.where(sets.values >> 48 < int(share * 2**16)).take(firsts)
-        return _pack_entries(block, rows, sets.sizes[firsts], buckets)
+    def _first_columns(
+        self, share: float, buckets: int, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """A task's entries in the first block. Its copies and shared columns are sent only once."""
+        seen_rows, seen_columns = parcels.Sightings(), parcels.Sightings()
+        for batch in text_slices(batches, SLICE_BYTES):
+            sets = self.sets_of(batch["text"])
+            rows = _identify(sets)[1]
+            new, _ = seen_rows.sort_out(rows)
+            block = sets.where(sets.values >> 48 < int(share * 2**16)).take(new)
+            entries = _entries(block, rows[new], sets.sizes[new])
+            once, is_shared = seen_columns.sort_out(block.values)
+            entries["row"][is_shared] = _SEVERAL_ROWS
+            yield parcels.pack(entries[once], block.values[once] >> 32, buckets)
 
     def _beyond_slack(self, counts: np.ndarray) -> pa.RecordBatch:
         rows, firsts, index = np.unique(counts["row"], return_index=True, return_inverse=True)
@@ -177,8 +199,36 @@ class SetJoin:
         return pa.record_batch(columns, ["node", "size", "leader", "bundles"])
 
 
-def _total_size(sets: DataFrame) -> int:
-    return sets.agg(F.sum("size")).first()[0] or 0
+def _bundles(matrix: DataFrame) -> DataFrame:
+    """Parcels that tell each row how common its columns are.
+
+    A column's entries meet in one task for that. Crowded columns are instead listed beforehand, and
+    their entries stay with their rows. Any list gives the same links, so a sample may draw it up.
+    """
+    spark, sets = matrix.sparkSession, matrix.select("node", "members")
+    rows, total = matrix.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    buckets = parcels.bucket_count(spark, total)
+    limit = max(settings.MAX_KEY_ROWS.get(spark), total / _MAX_CROWDED_COLUMNS)
+    crowded = _crowded_columns(sets, limit) if rows > limit else np.empty(0, _CROWDED)
+    shared = spark.sparkContext.broadcast(crowded)
+
+    def send(pack: Callable[..., pa.RecordBatch]) -> DataFrame:
+        return map_texts(sets, lambda batch: pack(batch, shared.value, buckets), parcels.SCHEMA)
+
+    ordinary = parcels.per_bucket(send(_ordinary_entries), _ENTRY, partial(_bundle_up, buckets))
+    return ordinary.union(send(_crowded_bundles)) if len(crowded) else ordinary
+
+
+def _crowded_columns(sets: DataFrame, limit: float) -> np.ndarray:
+    def columns(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch({"column": Ragged.of_bytes(batch["members"], np.int64).values})
+
+    every = max(1, int(limit / _SAMPLED_ROWS_AT_LIMIT))
+    sample = map_texts(sets.where(F.xxhash64("node") % every == 0), columns, "column long")
+    counts = sample.groupBy("column").agg((F.count("*") * every).alias("rows"))
+    found = counts.where(F.col("rows") > limit).toArrow().sort_by("column")
+    rows = np.minimum(found["rows"], np.iinfo(np.int32).max)
+    return parcels.records_of(_CROWDED, column=found["column"].to_numpy(), rows=rows)
 
 
 def _identify(sets: Ragged) -> tuple[list[bytes], np.ndarray]:
@@ -187,15 +237,31 @@ def _identify(sets: Ragged) -> tuple[list[bytes], np.ndarray]:
     return digests, np.frombuffer(b"".join(digests), np.int64)[::2].copy()
 
 
-def _all_columns(buckets: int, batch: pa.RecordBatch) -> pa.RecordBatch:
-    sets = Ragged.of_bytes(batch["members"], np.uint64)
-    return _pack_entries(sets, batch["node"].to_numpy(), sets.sizes, buckets)
+def _entries(sets: Ragged, rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    owners = sets.owners()
+    return parcels.records_of(_ENTRY, row=rows[owners], size=sizes[owners], column=sets.values)
 
 
-def _pack_entries(sets: Ragged, rows: np.ndarray, sizes: np.ndarray, buckets: int):
-    owners = sets.owners()
-    entries = parcels.records_of(_ENTRY, row=rows[owners], size=sizes[owners], column=sets.values)
-    return parcels.pack(entries, sets.values >> 32, buckets)
+def _ordinary_entries(batch: pa.RecordBatch, crowded: np.ndarray, buckets: int) -> pa.RecordBatch:
+    sets = Ragged.of_bytes(batch["members"], np.int64)
+    own = sets.where(~np.isin(sets.values, crowded["column"]))
+    entries = _entries(own, batch["node"].to_numpy(), sets.sizes)
+    return parcels.pack(entries, own.values >> 32, buckets)
+
+
+def _crowded_bundles(batch: pa.RecordBatch, crowded: np.ndarray, buckets: int) -> pa.RecordBatch:
+    sets = Ragged.of_bytes(batch["members"], np.int64)
+    own = sets.where(np.isin(sets.values, crowded["column"]))
+    records = parcels.records_of(
+        _BUNDLE,
+        row=batch["node"].to_numpy()[own.owners()],
+        size=sets.sizes[own.owners()],
+        columns=1,
+        rows=crowded["rows"][crowded["column"].searchsorted(own.values)],
+        bundle=own.values,
+        leader=own.values,
+    )
+    return parcels.pack(records, mix(records["row"]), buckets)
 
 
 def _by_column(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -214,7 +280,7 @@ def _private_columns(buckets: int, entries: np.ndarray) -> pa.RecordBatch:
     return parcels.pack(counts, mix(counts["row"]), buckets)
 
 
-def _bundle_columns(buckets: int, entries: np.ndarray) -> pa.RecordBatch:
+def _bundle_up(buckets: int, entries: np.ndarray) -> pa.RecordBatch:
     rows, numbers, starts, lengths = _by_column(entries)
     signatures = np.add.reduceat(mix(rows["row"] + 1)[numbers], starts)
     names, chosen, columns = np.unique(signatures, return_index=True, return_counts=True)
