@@ -19,7 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.functions.values import sigmoid
-from claimspark.models.growing import MAX_BINS, NODE, Grown, descend, grow, leaf_values
+from claimspark.models.growing import (
+    MAX_BINS,
+    NODE,
+    AllFeatures,
+    Grown,
+    SomeFeatures,
+    descend,
+    grow,
+    leaf_values,
+)
 from claimspark.models.training import ROW_KEY, Learner, TrainingSet, feature_array
 from claimspark.operators.splits import SEED
 from claimspark.shipping import ship_library
@@ -98,7 +107,8 @@ class Forest(Learner):
         def work(task: tuple[Forest, int, Sequence[int]]) -> Iterator[pa.RecordBatch]:
             forest, fold, numbers = task
             rest, held = shared[forest].value.split_off(fold)
-            totals = {at: np.zeros(len(held.bins)) for at, own in enumerate(largest) if own == forest}
+            served = (at for at, own in enumerate(largest) if own == forest)
+            totals = {at: np.zeros(len(held.bins)) for at in served}
             for number in numbers:
                 levels = list(descend(forest._grow(rest, number).nodes, held.bins))
                 for at, total in totals.items():
@@ -113,8 +123,9 @@ class Forest(Learner):
     def _grow(self, rows: _Binned, number: int) -> Grown:
         rng, size = np.random.default_rng([SEED, number]), len(rows.bins)
         drawn, times = np.unique(rng.integers(max(size, 1), size=size), return_counts=True)
-        sample = rows.bins[drawn], rows.labels[drawn] * times.astype(float), times.astype(float)
-        return grow(*sample, self.max_depth, min_split=self.min_samples_split, rng=rng)
+        histograms, weights = SomeFeatures(rows.bins[drawn], rng), times.astype(float)
+        pulls = weights * rows.labels[drawn]
+        return grow(histograms, pulls, weights, self.max_depth, min_split=self.min_samples_split)
 
     def _cut_back(self, levels: Sequence[tuple[np.ndarray, np.ndarray]], size: int) -> np.ndarray:
         """Each row's value at the first node on its way that this setting would not split."""
@@ -160,11 +171,11 @@ class Boosted(Learner):
         return _add_shares(_run_tasks(training.spark, tasks, work, _SHARES))
 
     def _boost(self, rows: _Binned) -> Iterator[Grown]:
-        log_odds = np.zeros(len(rows.bins))
+        histograms, log_odds = AllFeatures(rows.bins), np.zeros(len(rows.bins))
         for _ in range(self.n_estimators):
             chance = 1 / (1 + np.exp(-log_odds))
             curvature = np.maximum(chance * (1 - chance), 1e-7)
-            tree = grow(rows.bins, rows.labels - chance, curvature, self.max_depth, ridge=1)
+            tree = grow(histograms, rows.labels - chance, curvature, self.max_depth, ridge=1)
             tree.nodes["value"] *= self.learning_rate
             log_odds += leaf_values(tree.nodes, rows.bins)
             yield tree

@@ -7,7 +7,7 @@ Gini criterion; with the derivatives of a loss it is a Newton step (Chen and Gue
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -49,21 +49,20 @@ class _Cells(NamedTuple):
 
 
 def grow(
-    bins: np.ndarray,
+    histograms: AllFeatures | SomeFeatures,
     pulls: np.ndarray,
     weights: np.ndarray,
     max_depth: int,
     ridge: float = 0.0,
     min_split: float = 2,
-    rng: np.random.Generator | None = None,
 ) -> Grown:
-    """Grow until no split gains. With ``rng``, each node tries a root of the number of features."""
-    summed = pulls, weights
-    histograms = _SomeFeatures(bins, summed, rng) if rng else _AllFeatures(bins, summed)
+    """Grow on the rows of ``histograms`` until no split gains."""
+    bins = histograms.bins
     level = _Level(np.arange(len(bins)), np.zeros(len(bins), np.intp), 1, None)
     grown, gains, first = [], np.zeros(bins.shape[1]), 0
     while level.count:
-        pull, weight = (np.bincount(level.place, one[level.rows], level.count) for one in summed)
+        summed = pulls[level.rows], weights[level.rows]
+        pull, weight = (np.bincount(level.place, values, level.count) for values in summed)
         nodes = np.zeros(level.count, NODE)
         nodes["bin"], nodes["left"] = MAX_BINS - 1, first + np.arange(level.count)
         nodes["value"], nodes["weight"] = pull / np.maximum(weight + ridge, 1), weight
@@ -71,7 +70,7 @@ def grow(
         if len(grown) > max_depth or not len(level.rows):
             break
 
-        cells = histograms.of(level)
+        cells = histograms.of(level, summed)
         split, chosen, gain = _best_splits(cells, pull, weight, ridge, min_split)
         first += level.count
         nodes["feature"][split], nodes["bin"][split] = cells.feature[chosen], cells.bin[chosen]
@@ -106,59 +105,74 @@ def _children(nodes: np.ndarray, bins: np.ndarray, rows: np.ndarray) -> np.ndarr
     return nodes["left"].astype(np.intp) + goes_right
 
 
-class _AllFeatures:
-    """Histograms of every feature. That of the larger sibling is its parent's less the smaller's."""
+class AllFeatures:
+    """Histograms of every feature, most of whose mass is found by subtraction.
 
-    def __init__(self, bins: np.ndarray, summed: tuple[np.ndarray, np.ndarray]) -> None:
-        sizes = bins.max(axis=0, initial=0).astype(np.intp) + 1
-        starts = np.cumsum(sizes) - sizes
-        self._cells, self._summed = bins + starts, summed
+    A feature's commonest bin holds what its other bins leave of the node, and the larger of two
+    siblings holds what the smaller leaves of their parent.
+    """
+
+    def __init__(self, bins: np.ndarray) -> None:
+        uses = [np.bincount(column, minlength=1) for column in bins.T]
+        sizes, commonest = np.array([(len(one), one.argmax()) for one in uses]).T
+        self.bins, self._starts = bins, np.cumsum(sizes) - sizes
+        self._commonest = self._starts + commonest
         self._feature = np.repeat(np.arange(len(sizes)), sizes)
-        self._bin = np.arange(sizes.sum()) - starts[self._feature]
+        self._bin = np.arange(sizes.sum()) - self._starts[self._feature]
+        listed = bins != commonest
+        self._cells, self._lengths = (bins + self._starts)[listed], listed.sum(axis=1)
+        self._ends = np.cumsum(self._lengths)
         self._above: list[np.ndarray] = []
 
-    def of(self, level: _Level) -> _Cells:
+    def of(self, level: _Level, summed: Sequence[np.ndarray]) -> _Cells:
+        """The histograms of a level. Levels must come in order, starting from a root."""
         if level.parents is None:
-            sums = self._add_up(level.rows, self._cells, 1)
+            sums = [self._add_up(self._cells, self._lengths, level.place, one) for one in summed]
         else:
             side = np.bincount(level.place, minlength=level.count).reshape(-1, 2).argmin(axis=1)
             counted = np.flatnonzero(level.place & 1 == side[level.place >> 1])
-            cells = self._cells.take(level.rows[counted], axis=0)
-            cells += (level.place[counted] * len(self._bin))[:, None]
-            sums = self._add_up(level.rows[counted], cells, level.count)
-            smaller = side + np.arange(0, level.count, 2)
-            for own, above in zip(sums, self._above, strict=True):
-                own[smaller ^ 1] = above[level.parents] - own[smaller]
+            rows, pair = level.rows[counted], level.place[counted] >> 1
+            lengths, smaller = self._lengths[rows], side + np.arange(0, level.count, 2)
+            positions = np.repeat(self._ends[rows] - np.cumsum(lengths), lengths)
+            positions += np.arange(len(positions))
+            cells = self._cells.take(positions) + np.repeat(pair * len(self._bin), lengths)
+            sums = [np.empty((level.count, len(self._bin))) for _ in summed]
+            for both, values, above in zip(sums, summed, self._above, strict=True):
+                own = self._add_up(cells, lengths, pair, values[counted])
+                both[smaller], both[smaller ^ 1] = own, above[level.parents] - own
         self._above = sums
-        filled = np.flatnonzero(sums[1] > 1e-9)
+        filled = np.flatnonzero(sums[1] > 1e-8)
         node = filled // len(self._bin)
         cell = filled - node * len(self._bin)
         return _Cells(node, self._feature[cell], self._bin[cell], *(s.take(filled) for s in sums))
 
-    def _add_up(self, rows: np.ndarray, cells: np.ndarray, nodes: int) -> list[np.ndarray]:
-        spread = (np.repeat(values[rows], cells.shape[1]) for values in self._summed)
-        size = nodes * len(self._bin)
-        return [np.bincount(cells.ravel(), one, size).reshape(nodes, -1) for one in spread]
+    def _add_up(
+        self, cells: np.ndarray, lengths: np.ndarray, place: np.ndarray, values: np.ndarray
+    ) -> np.ndarray:
+        totals = np.bincount(place, values)[:, None]
+        sums = np.bincount(cells, np.repeat(values, lengths), len(totals) * len(self._bin))
+        sums = sums.astype(float, copy=False).reshape(len(totals), -1)
+        sums[:, self._commonest] = totals - np.add.reduceat(sums, self._starts, axis=1)
+        return sums
 
 
-class _SomeFeatures:
-    """Histograms of a few features, drawn anew for each node."""
+class SomeFeatures:
+    """Histograms of the square root of the number of features, drawn anew for each node."""
 
-    def __init__(
-        self, bins: np.ndarray, summed: tuple[np.ndarray, np.ndarray], rng: np.random.Generator
-    ) -> None:
-        self._bins, self._summed, self._rng = bins, summed, rng
+    def __init__(self, bins: np.ndarray, rng: np.random.Generator) -> None:
+        self.bins, self._rng = bins, rng
         self._sizes = bins.max(axis=0, initial=0).astype(np.intp) + 1
 
-    def of(self, level: _Level) -> _Cells:
+    def of(self, level: _Level, summed: Sequence[np.ndarray]) -> _Cells:
+        """The histograms of a level."""
         rows, place, count, _ = level
         total, tried = len(self._sizes), round(len(self._sizes) ** 0.5)
         features = self._rng.random((count, total)).argsort(axis=1)[:, :tried].copy()
         ends = np.cumsum(self._sizes[features])
         starts = ends.reshape(count, tried) - self._sizes[features]
-        own_bins = self._bins.take(features.take(place, axis=0) + (rows * total)[:, None])
+        own_bins = self.bins.take(features.take(place, axis=0) + (rows * total)[:, None])
         index = (starts.take(place, axis=0) + own_bins).ravel()
-        sums = [np.bincount(index, np.repeat(values[rows], tried)) for values in self._summed]
+        sums = [np.bincount(index, np.repeat(values, tried)) for values in summed]
         filled = np.flatnonzero(sums[1] > 0)
         slot = np.repeat(np.arange(count * tried), np.diff(filled.searchsorted(ends), prepend=0))
         found = slot // tried, features.take(slot), filled - starts.take(slot)

@@ -13,7 +13,7 @@ from claimspark.models.bayes import BernoulliBayes, GaussianBayes
 from claimspark.models.catalog import CANDIDATES, SEARCH_SPACES
 from claimspark.models.decision_tree import Tree
 from claimspark.models.ensembles import Boosted, Forest
-from claimspark.models.growing import NODE, grow, leaf_values
+from claimspark.models.growing import NODE, AllFeatures, SomeFeatures, grow, leaf_values
 from claimspark.models.logistic import Logistic
 from claimspark.models.persistence import load_model, save_model
 from claimspark.models.training import TrainingSet, feature_array
@@ -143,13 +143,13 @@ def test_a_tree_grown_in_one_task_equals_mllibs(spark):
     records = [(str(n), *row) for n, row in enumerate(np.column_stack([labels, bins]).tolist())]
     rows = literal_table(spark, records, "claim_id string, label int, a int, b int, c int")
     distributed = Tree(4).fit(TrainingSet.of(rows, ["a", "b", "c"]))
-    own = grow(bins, labels.astype(float), np.ones(3000), max_depth=4)
+    own = grow(AllFeatures(bins), labels.astype(float), np.ones(3000), max_depth=4)
     assert ((leaf_values(own.nodes, bins) > 0.5) == (probabilities(distributed, rows) > 0.5)).all()
 
 
 def test_a_boosting_round_takes_a_penalised_newton_step():
     bins, labels = np.repeat([[0], [1]], 8, axis=0).astype(np.uint8), np.arange(16) >= 6
-    tree = grow(bins, labels - 0.5, np.full(16, 0.25), max_depth=3, ridge=1)
+    tree = grow(AllFeatures(bins), labels - 0.5, np.full(16, 0.25), max_depth=3, ridge=1)
     assert leaf_values(tree.nodes, bins)[[0, -1]] == pytest.approx([-2 / 3, 4 / 3])
     assert tree.gains == pytest.approx([4 / 3 + 16 / 3 - 4 / 5])
 
@@ -212,7 +212,7 @@ def test_a_single_class_is_always_predicted(rows, label):
 def test_trees_grow_until_their_leaves_are_pure():
     rng = np.random.default_rng(2)
     bins, labels = rng.integers(0, 256, (20_000, 9), np.uint8), rng.integers(0, 2, 20_000)
-    tree = grow(bins, labels.astype(float), np.ones(20_000), max_depth=500, rng=rng)
+    tree = grow(SomeFeatures(bins, rng), labels.astype(float), np.ones(20_000), max_depth=500)
     assert (leaf_values(tree.nodes, bins) == labels).all()
 
 
