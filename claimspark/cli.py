@@ -6,7 +6,8 @@ import argparse
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,17 +18,24 @@ from claimspark.sources.outputs import publish
 Job = Callable[..., DataFrame]
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The module's own public functions that start with ``(spark, data_dir)``."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+    }
+
+
 def find_jobs() -> dict[str, Job]:
-    """Every public function of the job packages that starts with ``(spark, data_dir)``."""
+    """Every job of the claims packages, by name."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                leading = list(inspect.signature(function).parameters)[:2]
-                if leading == ["spark", "data_dir"] and function.__module__ == found.name:
-                    jobs[name] = function
-    return {name: jobs[name] for name in sorted(jobs) if not name.startswith("_")}
+            jobs |= jobs_of(importlib.import_module(found.name))
+    return dict(sorted(jobs.items()))
 
 
 def run_job(job: Job, data_dir: str, output_dir: str | None, master: str | None) -> DataFrame:
@@ -41,9 +49,9 @@ def run_job(job: Job, data_dir: str, output_dir: str | None, master: str | None)
         return output.write("result", job(spark, data_dir))
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """List the jobs, or run one and show the first rows of its result."""
-    jobs = find_jobs()
+    jobs = jobs or find_jobs()
     parser = argparse.ArgumentParser(prog="claimspark", description="Claims analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")

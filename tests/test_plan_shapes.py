@@ -77,7 +77,8 @@ def test_null_keys_are_spread(spark):
 @pytest.mark.usefixtures("many_partitions")
 def test_a_busy_patient_and_provider_are_spread_in_a_stream_batch(spark, tmp_path):
     tables = made_up.odd_tables()
-    tables["outpatient_labelled"] = [{"claim_id": "C", "bene_id": "BENE0", "provider": "PRV0"}] * 20_000
+    resent = {"claim_id": "C", "bene_id": "BENE0", "provider": "PRV0"}
+    tables["outpatient_labelled"] = [resent] * 20_000
     merged = stream_merge_claims(spark, made_up.write_tables(tmp_path, tables))
     per_task = merged.groupBy(F.input_file_name()).count().collect()
     assert max(row["count"] for row in per_task) < 20_000 / 3

@@ -189,8 +189,9 @@ def sheet(kind, *rows):
 
 
 def test_workbooks_reach_the_dictionaries_and_the_claims(spark, tmp_path):
-    later = sheet("DIAGNOSIS", ("V5789", "Care", None), ("0317", "Long", "L"), ("317", "Short", "S"))
-    earlier = sheet("DIAGNOSIS", ("V5789", "Old", "O"), ("4019", "Pressure", "Pre"), (None, "?", "?"))
+    later = sheet("DIAGNOSIS", ("V5789", "Care", None), ("0317", "Long", "L"), ("317", "Cut", "C"))
+    no_code = (None, "?", "?")
+    earlier = sheet("DIAGNOSIS", ("V5789", "Old", "O"), ("4019", "Pressure", "Pre"), no_code)
     procedures = sheet("PROCEDURE", ("47", None, None))
     data_dir, out = made_up.write_tables(tmp_path / "data", TABLES), f"{tmp_path}/out"
     made_up.add_rows(data_dir, "landing_files", [delivered("diagnosis_1.xlsx", 9, later)])
@@ -224,7 +225,7 @@ def test_workbooks_reach_the_dictionaries_and_the_claims(spark, tmp_path):
 
 def test_a_correction_moves_the_features_of_other_claims_too(spark, tmp_path, monkeypatch):
     columns = ",".join(made_up.TABLE_TYPES["outpatient_labelled"])
-    correction = "C2,B2,P2,2023-12-01,,,,PHY0".ljust(27 + columns.count(",") - 7, ",")
+    correction = "C2,B2,P2,2023-12-01,,,,PHY0" + "," * (columns.count(",") - 7)
     files = [delivered("outpatient_1.csv", 1, f"{columns}\n{correction}\nbroken\n".encode())]
     data_dir = made_up.write_tables(tmp_path / "data", TABLES | {"landing_files": files})
     write_json = Output.write_json
@@ -243,7 +244,12 @@ def test_a_correction_moves_the_features_of_other_claims_too(spark, tmp_path, mo
     columns = "provider attending_physician total_claims days_since_last_claim claim_duration"
     assert_rows(
         features.select("claim_id", *columns.split()),
-        [("C1", 0, 1, 1, 0, 10), ("C2", 1, 3, 2, 0, 6), ("C3", 0, 1, 1, 30, 6), ("C4", 1, 3, 2, 0, 6)],
+        [
+            ("C1", 0, 1, 1, 0, 10),
+            ("C2", 1, 3, 2, 0, 6),
+            ("C3", 0, 1, 1, 30, 6),
+            ("C4", 1, 3, 2, 0, 6),
+        ],
     )
 
 
