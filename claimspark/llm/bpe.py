@@ -32,7 +32,7 @@ _DECODED_ROWS = 512
 
 
 class BytePairCodec:
-    """Encodes by a table of token bytes and ranks, without special tokens. A rank is also the id."""
+    """Encodes by a table of token bytes and ranks, without special tokens. Ranks are the ids."""
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):

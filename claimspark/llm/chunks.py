@@ -1,4 +1,4 @@
-"""Cutting texts where the byte-level split pattern always cuts, to encode each distinct part once."""
+"""Cutting texts where the byte-level split pattern does, to encode each distinct part once."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Restoring disguised words such as ``1d10t``, ``i d i o t`` and ``idiooot`` through a noisy channel.
+"""Noisy-channel decoding of disguised words such as ``1d10t``, ``i d i o t`` and ``idiooot``.
 
 Every character of a suspicious token may stand for itself, for a letter that it resembles, for a
 gap between words, or for nothing. These readings form a lattice. Viterbi decoding finds the path on
@@ -112,12 +112,14 @@ class Restorer:
 
         letters = pc.ascii_trim(pc.replace_substring_regex(others, r"\PL+", BOUNDARY), BOUNDARY)
         words = pc.replace_with_mask(tokens, mixed, letters)
-        words = pc.if_else(pc.equal(words, ""), "", pc.binary_join_element_wise(words, BOUNDARY, ""))
-        decoded = self._memo.map(
-            pc.unique(suspects := tokens.filter(odd)),
-            lambda new: pa.array(map(self.decode, new.to_pylist()), pa.string()),
-        )
-        return pc.replace_with_mask(words, odd, decoded.take(pc.dictionary_encode(suspects).indices))
+        ends = pc.if_else(pc.equal(words, ""), "", BOUNDARY)
+        plain = pc.binary_join_element_wise(words, ends, "")
+        suspects = pc.dictionary_encode(tokens.filter(odd))
+        decoded = self._memo.map(suspects.dictionary, self._decode_each)
+        return pc.replace_with_mask(plain, odd, decoded.take(suspects.indices))
+
+    def _decode_each(self, tokens: pa.StringArray) -> pa.StringArray:
+        return pa.array(map(self.decode, tokens.to_pylist()), pa.string())
 
 
 @lru_cache(maxsize=4096)

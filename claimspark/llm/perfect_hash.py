@@ -1,4 +1,4 @@
-"""A minimal perfect hash of byte strings, by hashing and displacing (Belazzougui and others, 2009)."""
+"""A minimal perfect hash of byte strings: hash and displace (Belazzougui and others, 2009)."""
 
 from __future__ import annotations
 

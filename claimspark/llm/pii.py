@@ -10,6 +10,7 @@ Everything here is built-in Spark SQL; no Python runs on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -90,9 +91,10 @@ class Bootstrap:
 
     def _propagate(self, mentions: DataFrame, seeds: DataFrame) -> DataFrame:
         """The ``kind`` and ``confidence`` of the seeds and of every ``value`` that they lead to."""
-        graph = checkpoint(mentions.select(F.explode("patterns").alias("pattern"), "value").distinct())
-        seeds = seeds.groupBy("value").agg(F.min("kind").alias("kind"), F.lit(1.0).alias("confidence"))
-        accepted = seeds = checkpoint(seeds)
+        edges = mentions.select(F.explode("patterns").alias("pattern"), "value")
+        graph = checkpoint(edges.distinct())
+        seeds = seeds.groupBy("value").agg(F.min("kind").alias("kind"))
+        accepted = seeds = checkpoint(seeds.withColumn("confidence", F.lit(1.0)))
         discovered = 0
         for _ in range(self.rounds):
             found = self._instances(graph, self._trusted_patterns(graph, accepted))
@@ -114,7 +116,7 @@ class Bootstrap:
         return support.where(F.isnotnull("kind") & enough).select("value", "kind", "confidence")
 
 
-def _best_kind(edges: DataFrame, node: str, combine) -> DataFrame:
+def _best_kind(edges: DataFrame, node: str, combine: Callable[[str], Column]) -> DataFrame:
     """Per node: its ``degree``, and the ``kind`` that its neighbours back with most confidence."""
     kinds = edges.groupBy(node, "kind").agg(
         combine("confidence").alias("confidence"), F.count("*").alias("backers")

@@ -85,7 +85,8 @@ class RuleEnsemble:
 
     def score(self, docs: DataFrame, output: str = "score") -> DataFrame:
         """Add the chance that each text is good. A null text is scored as an empty one."""
-        return docs.withColumn(output, text_statistics()).withColumn(output, self.probability(output))
+        measured = docs.withColumn(output, text_statistics())
+        return measured.withColumn(output, self.probability(output))
 
     def describe(self) -> list[str]:
         """The rules in words, the weightiest first."""

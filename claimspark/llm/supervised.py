@@ -23,8 +23,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     Null labels and ids are left out. Copies of a text count once, and where labels disagree, 1
     wins. The rows' layout does not depend on that of the input, so a fit is repeatable.
     """
-    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label in (0, 1)")
-    ids = known.groupBy("doc_id").agg(F.max("label").alias("label"))
+    known = labels.select("doc_id", F.col(label).cast("int").alias("label"))
+    ids = known.where("label in (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
     present = ids.join(docs.select("doc_id"), "doc_id", "left_semi")
     drawn = broadcast_if_small(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     texts = docs.select("doc_id", whole_text().alias("text")).join(drawn, "doc_id")

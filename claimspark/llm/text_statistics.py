@@ -74,7 +74,8 @@ def measure(texts: pa.Array) -> pa.StructArray:
         "repeated_line_share": (n_lines - line_hashes.distinct().sizes, n_lines),
         "finished_line_share": (_count(line_hashes, data[lines.stops - 1] == ord(".")), n_lines),
     }
-    return struct_of(**{name: ratios[name][0] / np.maximum(ratios[name][1], 1) for name in STATISTICS})
+    values = {name: part / np.maximum(whole, 1) for name, (part, whole) in ratios.items()}
+    return struct_of(**{name: values[name] for name in STATISTICS})
 
 
 def _is_any(data: np.ndarray, characters: bytes) -> np.ndarray:

@@ -35,7 +35,7 @@ _BYTES_PER_READ_TASK = 16 * 1024**2
 
 
 class TextEncoder:
-    """A tokenizer file of the ``tokenizers`` library. Special tokens in a text are ordinary text."""
+    """A tokenizer file of the ``tokenizers`` library. Special tokens in a text are plain text."""
 
     def __init__(self, path: str) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")

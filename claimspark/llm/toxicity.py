@@ -35,7 +35,7 @@ PENALTY = 0.1
 _DOUBT = 2
 _EXPLAINING_ROUNDS = 200
 _MIN_OWN_CHANCE = 0.01
-_MIN_COMPANION_SHARE = 0.7
+_MIN_COMPANION_SHARE = 0.5
 
 
 @dataclass(frozen=True)
@@ -155,7 +155,7 @@ def _learn_lexicon(restored: DataFrame) -> dict[str, float]:
     """Judge the terms whose toxic texts exceed their expected number by the most.
 
     A term that explains some text alone has the toxic share of its texts as its strength. One that
-    only accompanies others gets half of that, provided that the share is high.
+    only accompanies others gets half of that, provided that most of its texts are toxic.
     """
     size, share = restored.agg(F.count("*"), F.avg("label")).first()
     schema = "term string, texts long, toxic long"

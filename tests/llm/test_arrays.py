@@ -16,7 +16,8 @@ from claimspark.llm.ragged import Ragged
 from claimspark.llm.words import Words, ngrams, shingle_sets
 
 PIECES = ["a", "b", "é", "\x00", "longer-word", "y" * 70, " ", " ", "\n", "\x0b", " "]
-TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=30).map("".join), max_size=6)
+TEXT = st.lists(st.sampled_from(PIECES), max_size=30).map("".join)
+TEXTS = st.lists(st.none() | TEXT, max_size=6)
 
 
 @given(TEXTS, st.integers(1, 7))

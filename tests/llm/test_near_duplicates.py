@@ -68,7 +68,8 @@ def test_the_threshold_is_met_exactly(spark):
     letters = string.ascii_lowercase
     rows = [(1, letters[:10]), (2, letters[:9]), (3, letters[10:19]), (4, letters[10:18])]
     docs = documents(spark, [(doc_id, " ".join(text)) for doc_id, text in rows])
-    assert_rows(ngram_classes(docs, 1, 90), [(1, 10, 1, 1), (2, 9, 1, 1), (3, 9, 3, 0), (4, 8, 4, 0)])
+    expected = [(1, 10, 1, 1), (2, 9, 1, 1), (3, 9, 3, 0), (4, 8, 4, 0)]
+    assert_rows(ngram_classes(docs, 1, 90), expected)
 
 
 def test_one_document_of_each_class_stays_with_its_columns(spark):
@@ -112,7 +113,7 @@ def test_likeness_is_the_jaccard_similarity_of_the_signatures(spark):
     rng = random.Random(2)
     text = prose(rng, 300)
     pairs = [(text, edited(rng, text, edits)) for edits in (0, 3, 40)]
-    pairs += [(text, None), (None, ""), ("no anchors here", "no anchors there"), ("x" * 99_999, "y")]
+    pairs += [(text, None), (None, ""), ("no anchors here", "no anchors now"), ("x" * 99_999, "y")]
     rows = literal_table(spark, enumerate(pairs), "size int, pair array<string>")
     rows = rows.selectExpr("size", "pair[0] text", "pair[1] other")
     expected = []

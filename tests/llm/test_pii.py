@@ -39,7 +39,8 @@ def plain_spans(text):
 
 def test_seeds_equal_a_plain_reading_of_the_rules(spark, as_if_large):
     # These addresses and numbers are made up for the test.
-    pieces = ["a@b.c", "_d@e.f", "10.0.0.255", "1.2.3.256", "4111 1111 1111 1111", "+1 (555) 010-7788"]
+    pieces = ["a@b.c", "_d@e.f", "10.0.0.255", "1.2.3.256", "4111 1111 1111 1111"]
+    pieces += ["+1 (555) 010-7788"]
     pieces += [*"😀é .-+@\n07", "4111111111111112", "0000000000000000000001.2.3.4"]
     rng = random.Random(5)
     texts = ["".join(rng.choices(pieces, k=rng.randint(1, 12))) for _ in range(300)]

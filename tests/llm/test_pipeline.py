@@ -32,7 +32,8 @@ def test_planted_cases_go_or_are_masked_and_the_rest_is_encoded(spark, tmp_path)
         (204, "write to nobody@mail.example today"),
     ]
     labels = [(doc_id, int(doc_id >= 100)) for doc_id, _ in clean + toxic]
-    folder = write_folder(spark, tmp_path, clean + toxic + planted + odd_rows(), labels, [(1, item)])
+    rows = clean + toxic + planted + odd_rows()
+    folder = write_folder(spark, tmp_path, rows, labels, [(1, item)])
 
     result = corpus_pipeline.run(spark, folder).toArrow().combine_chunks()
     codec = bpe.BytePairCodec.from_file(jobs.tokenizer_path(jobs.RANK_FILE))

@@ -45,8 +45,8 @@ def encoder():
 def true_ids():
     lines = map(bytes.split, Path(RANK_PATH).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    plain = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: plain.encode_ordinary(text or "")
+    known = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: known.encode_ordinary(text or "")
 
 
 @given(texts=TEXTS)
