@@ -21,14 +21,21 @@ from itertools import batched, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimspark.llm import parcels
-from claimspark.llm.documents import keyed, map_texts, struct_of, whole_text, with_facts, with_fields
+from claimspark.llm.documents import (
+    keyed,
+    map_texts,
+    struct_of,
+    whole_text,
+    with_facts,
+    with_fields,
+)
 from claimspark.llm.ragged import Ragged, changes, runs
 from claimspark.llm.words import Words, mix, rolling_hashes, window_starts
-from claimspark.operators.joins import lookup
+from claimspark.operators.joins import SALT, Measured, lookup
 from claimspark.sources.workspace import checkpoint, stage
 
 WINDOW_WORDS = 35
@@ -67,8 +74,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     are separated by ASCII white space and compared unchanged; a null text has none.
     """
     stretches, paths = _repeated_paths(docs, window)
-    spans = F.sort_array(F.collect_list(F.array("start", "stop")))
-    placed = stretches.join(paths.groupBy("digest").agg(F.flatten(spans).alias("bounds")), "digest")
+    ordered = (F.sort_array(F.collect_list(end)).alias(f"{end}s") for end in ("start", "stop"))
+    spans = paths.groupBy("digest").agg(*ordered)
+    merged = spans.select("digest", _union(F.col("starts"), F.col("stops")).alias("bounds"))
+    placed = Measured.of(merged).join_to(stretches, ["digest"], "inner")
     in_document = F.transform("bounds", lambda bound: bound + F.col("offset"))
     covered = placed.groupBy("key").agg(F.flatten(F.collect_set(in_document)).alias("bounds"))
 
@@ -77,6 +86,13 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     return with_fields(marked, cut.asNondeterministic()(whole_text(), "kept_text"))
 
 
+def _union(starts: Column, stops: Column) -> Column:
+    """Sorted spans without their overlaps, as one array of alternating starts and stops."""
+    opening = F.filter(starts, lambda at, i: at > F.coalesce(F.get(stops, i - 1), F.lit(-1)))
+    closing = F.filter(stops, lambda at, i: at < F.coalesce(F.get(starts, i + 1), at + 1))
+    return F.sort_array(F.concat(opening, closing))
+
+
 def _repeated_paths(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
     """Where the candidate stretches lie, and the repeated paths within each, both by ``digest``."""
     if window < 1:
@@ -94,8 +110,10 @@ def _repeated_paths(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]
         (F.min("before") != F.max("before")).alias("merges"),
         (F.min("after") != F.max("after")).alias("forks"),
     )
-    sides = F.expr("array_compact(array(if(merges, position, null), if(forks, position + 1, null)))")
-    cuts = edges.join(branching.where("merges or forks"), "edge").withColumn("cut", F.explode(sides))
+    salted = edges.withColumn(SALT, F.col("stretch") + F.col("position"))
+    branches = Measured.of(branching.where("merges or forks")).join_to(salted, ["edge"], "inner")
+    sides = F.expr("array(if(merges, position, null), if(forks, position + 1, null))")
+    cuts = branches.select("stretch", F.explode(sides).alias("cut"))
     cuts = cuts.groupBy("stretch").agg(F.collect_list("cut").alias("cuts"))
 
     walks = distinct.select("stretch", "text").join(cuts, "stretch", "left")
@@ -103,7 +121,8 @@ def _repeated_paths(docs: DataFrame, window: int) -> tuple[DataFrame, DataFrame]
     paths = map_texts(walks, partial(_compacted_paths, window), schema)
     paths = checkpoint(paths.join(distinct.select("stretch", "digest", "n"), "stretch"))
     totals = paths.groupBy("path").agg(F.sum(F.col("times") * F.col("n")).alias("occurrences"))
-    return stretches.drop("text"), paths.join(totals.where(F.col("occurrences") > 1), "path")
+    repeated = Measured.of(totals.where(F.col("occurrences") > 1))
+    return stretches.drop("text"), repeated.join_to(paths, ["path"], "inner")
 
 
 def _candidate_stretches(docs: DataFrame, window: int) -> DataFrame:
@@ -114,7 +133,7 @@ def _candidate_stretches(docs: DataFrame, window: int) -> DataFrame:
     minimizers = 2 * size / _BYTES_PER_WORD / (window - seed_words + 2)
     buckets = parcels.bucket_count(docs.sparkSession, minimizers)
 
-    choose = partial(_minimizers, window, seed_words, buckets)
+    choose = partial(_minimizers, window, seed_words, buckets, parcels.Sightings())
     seeds = map_texts(rows.select("row", "text"), choose, parcels.SCHEMA)
     repeated = parcels.per_bucket(seeds, _RANGE, partial(_repeated_seeds, buckets))
     bounds = parcels.per_bucket(repeated, _RANGE, _bounds_per_row, "row long, bounds array<int>")
@@ -124,8 +143,10 @@ def _candidate_stretches(docs: DataFrame, window: int) -> DataFrame:
     return stretches.withColumn("digest", F.unhex(F.sha2("text", 256)))
 
 
-def _minimizers(window: int, seed_words: int, buckets: int, batch: pa.RecordBatch):
-    """Each minimizer of a slice once. Those repeated within it are settled here, so none is hot."""
+def _minimizers(
+    window: int, seed_words: int, buckets: int, seen: parcels.Sightings, batch: pa.RecordBatch
+) -> pa.RecordBatch:
+    """Each minimizer once. Those that the task itself sees repeated are settled here."""
     words = Words.between_spaces(batch["text"]).hashes()
     edges, seeds = window_starts(words, window), rolling_hashes(words.values, seed_words)
     lowest = seeds >> 32 << 32 | np.arange(len(seeds), dtype=np.uint64)
@@ -140,9 +161,8 @@ def _minimizers(window: int, seed_words: int, buckets: int, batch: pa.RecordBatc
     seeds, owners = seeds[chosen[firsts]], edges.owners(firsts)
     start, row = firsts - edges.offsets[owners], batch["row"].to_numpy()[owners]
     ranges = parcels.records_of(_RANGE, row=row, start=start, stop=start + lengths, seed=seeds)
-    _, once, index, uses = np.unique(seeds, True, True, True)
-    once.sort()
-    known = _merge_ranges(ranges[uses[index] > 1])
+    once, repeats = seen.sort_out(seeds)
+    known = _merge_ranges(ranges[repeats])
     routes = np.concatenate([seeds[once] >> 32, mix(known["row"])])
     return parcels.pack(np.concatenate([ranges[once], known]), routes, buckets)
 
