@@ -1,7 +1,7 @@
 """Logistic regression on all rows by Newton's method, for many settings and folds at once.
 
 Each step is one Spark aggregate of the loss, gradient and Hessian of every fit that is still open.
-A whole search therefore costs about ten passes over the rows, as a single fit does.
+A whole search therefore costs under ten passes over the rows, as a single fit does.
 """
 
 from __future__ import annotations
@@ -153,18 +153,26 @@ def _derivatives(
 def _lasso_minimum(
     hessian: np.ndarray, pull: np.ndarray, lasso: np.ndarray, start: np.ndarray
 ) -> np.ndarray:
-    """Minimise w'Hw / 2 - pull'w + lasso'|w| by alternating directions (Boyd and others, 2011)."""
-    coupling = hessian[-1, -1] / 20
-    inverse = np.linalg.inv(hessian + coupling * np.eye(len(pull)))
-    sparse, dual, shrink = start, np.zeros(len(pull)), lasso / coupling
+    """Minimise w'Hw / 2 - pull'w + lasso'|w| by feature-sign search (Lee and others, 2007).
+
+    With the signs fixed this is a linear system. A weight that would change its sign drops out on
+    the way there, and then the zero weight that is pulled hardest comes in.
+    """
+    weights, signs = start.copy(), np.sign(start) * (lasso > 0)
     for _ in range(_LASSO_STEPS):
-        before = sparse + dual
-        shifted = inverse @ (pull + coupling * (sparse - dual)) + dual
-        dual = np.minimum(np.maximum(shifted, -shrink), shrink)
-        sparse = shifted - dual
-        if abs(shifted - before).max() < 1e-7:
+        free, target = (signs != 0) | (lasso == 0), np.zeros(len(pull))
+        target[free] = np.linalg.solve(hessian[np.ix_(free, free)], (pull - lasso * signs)[free])
+        if len(crossing := np.flatnonzero(target * signs < 0)):
+            reach = weights[crossing] / (weights - target)[crossing]
+            weights += reach.min() * (target - weights)
+            weights[crossing[reach.argmin()]] = signs[crossing[reach.argmin()]] = 0
+            continue
+        weights, force = target, pull - hessian @ target
+        excess = np.where(free, 0, abs(force) - lasso)
+        if excess.max() <= 1e-9 * hessian[-1, -1]:
             break
-    return sparse
+        signs[excess.argmax()] = np.sign(force[excess.argmax()])
+    return weights
 
 
 def _dot(left: str, right: str) -> Column:
