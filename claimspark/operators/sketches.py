@@ -1,21 +1,23 @@
-"""Estimates from one pass, in which tasks exchange fixed-size sketches instead of values."""
+"""Estimates from one pass, in which tasks exchange fixed-size sketches instead of values.
+
+Sketches are merged in two levels, first by shard of the input, so that no task has to merge those
+of a million splits.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from claimspark import settings
 from claimspark.functions.values import literal_array
 from claimspark.operators.columns import melt
 from claimspark.operators.distributions import QUARTILES, numeric_values
 from claimspark.operators.rows import in_every_scope
 
-# One task merges all sketches of a group. Coalescing to this many partitions, which moves no rows,
-# keeps that merge small even when the input has a million splits.
-MAX_SKETCHES = 10_000
 QUANTILE_ACCURACY = 10_000
 
 _SKETCH_POINTS = 2000
@@ -27,9 +29,9 @@ def estimate_distinct(df: DataFrame, columns: Sequence[str], precision_bits: int
     The estimate is exact up to 2^precision_bits values. Beyond that its standard error is
     2^(-precision_bits / 2), or 0.8% by default. Cohort sketches are merged, not rebuilt.
     """
-    values = melt(df, columns, ["cohort"], "string").dropna().coalesce(MAX_SKETCHES)
+    values = melt(df, columns, ["cohort"], "string").dropna()
     # Hashing first makes empty text count, which the sketch would otherwise skip.
-    sketches = values.groupBy("cohort", "column_name").agg(
+    sketches = _by_shard(values, ["cohort", "column_name"]).agg(
         F.count("*").alias("non_null"),
         F.theta_sketch_agg(F.xxhash64("value"), precision_bits).alias("sketch"),
     )
@@ -38,17 +40,20 @@ def estimate_distinct(df: DataFrame, columns: Sequence[str], precision_bits: int
     return scopes.agg(F.sum("non_null").alias("non_null"), estimate.alias("distinct_estimate"))
 
 
-def estimate_quartiles(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), accuracy: int = QUANTILE_ACCURACY
-) -> DataFrame:
-    """Exact ``n``, ``min`` and ``max``, and quartiles within a rank error of 1 / ``accuracy``."""
-    estimates = F.percentile_approx("value", list(QUARTILES.values()), accuracy)
-    series = numeric_values(df, columns, by).coalesce(MAX_SKETCHES).groupBy(*by, "column_name")
-    return series.agg(
-        F.count("*").alias("n"),
-        F.min("value").alias("min"),
-        *(estimates[index].alias(name) for index, name in enumerate(QUARTILES)),
-        F.max("value").alias("max"),
+def estimate_quartiles(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Exact ``n``, ``min`` and ``max``, and as quartiles values within a rank error of 0.001."""
+    keys = [*by, "column_name"]
+    extremes = F.min("value").alias("min"), F.max("value").alias("max")
+    points = _weighted_points(numeric_values(df, columns, by), "value", keys, *extremes)
+    series = Window.partitionBy(*keys)
+    share = F.sum("rows").over(series.orderBy("point")) / F.sum("rows").over(series)
+    reached = {name: F.when(F.col("share") >= at, F.col("point")) for name, at in QUARTILES.items()}
+    ranked = points.withColumn("share", share).groupBy(*keys)
+    return ranked.agg(
+        F.expr(f"sum(rows) div {_SKETCH_POINTS}").alias("n"),
+        F.min("min").alias("min"),
+        *(F.min(point).alias(name) for name, point in reached.items()),
+        F.max("max").alias("max"),
     )
 
 
@@ -58,39 +63,46 @@ def estimate_frequent(df: DataFrame, column: str, share: float) -> DataFrame:
     Every value with at least ``share`` of the non-null rows is listed, and none with under half
     of that. Tasks exchange fixed-size sketches, however many different values there are.
     """
-    candidates = math.ceil(2 / share)
     # A sketch of m counters miscounts by at most 3.5 / m of the total: here under share / 5.
-    sketch = F.expr(f"approx_top_k(`{column}`, {candidates}, {10 * candidates})")
-    values = df.dropna(subset=column).coalesce(MAX_SKETCHES)
-    summary = values.agg(sketch.alias("top"), F.count("*").alias("total"))
-    listed = summary.select(F.inline("top").alias(column, "estimate"), "total")
+    counters = math.ceil(20 / share)
+    sketch = F.expr(f"approx_top_k(`{column}`, {counters}, {counters})").alias("top")
+    shards = _by_shard(df.dropna(subset=column), []).agg(sketch, F.count("*").alias("rows"))
+    totalled = shards.withColumn("total", F.sum("rows").over(Window.partitionBy()))
+    counted = totalled.select(F.inline("top").alias(column, "uses"), "total").groupBy(column)
+    listed = counted.agg(F.sum("uses").alias("estimate"), F.max("total").alias("total"))
     return listed.where(F.col("estimate") >= 0.75 * share * F.col("total"))
 
 
 def estimate_roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Exact class sizes and ``roc_auc_estimate``, within 0.001 of the area, without a sort.
 
-    A quantile sketch reduces each class to 2,000 equally weighted points. Sketch error is in
-    rank, not in value, so probabilities that crowd near 0 or 1 cost no accuracy.
+    A quantile sketch reduces each class to equally weighted points. Sketch error is in rank, not
+    in value, so probabilities that crowd near 0 or 1 cost no accuracy.
     """
-    midpoints = literal_array((index + 0.5) / _SKETCH_POINTS for index in range(_SKETCH_POINTS))
-    classes = scored.coalesce(MAX_SKETCHES).groupBy(*by, "label")
-    sketches = classes.agg(
-        F.count("probability").alias("rows"),
-        F.percentile_approx("probability", midpoints, QUANTILE_ACCURACY).alias("points"),
+    label, weight = F.col("label"), F.col("rows") / _SKETCH_POINTS
+    points = _weighted_points(scored, "probability", [*by, "label"])
+    others = F.sum((1 - label) * weight)
+    at_or_below = others.over(Window.partitionBy(*by).orderBy("point"))
+    beaten = at_or_below - others.over(Window.partitionBy(*by, "point")) / 2
+    ranked = points.withColumn("beaten", beaten).groupBy(*by)
+    totals = ranked.agg(
+        F.expr(f"sum(rows * label) div {_SKETCH_POINTS}").alias("positives"),
+        F.expr(f"sum(rows * (1 - label)) div {_SKETCH_POINTS}").alias("negatives"),
+        F.sum(F.col("beaten") * label * weight).alias("ordered_pairs"),
     )
-    points = sketches.withColumn("point", F.explode("points")).drop("points")
-    label = F.col("label")
-    at_or_below = F.sum(1 - label).over(Window.partitionBy(*by).orderBy("point"))
-    tied = F.sum(1 - label).over(Window.partitionBy(*by, "point"))
-    totals = (
-        points.withColumn("beaten", at_or_below - tied / 2)
-        .groupBy(*by)
-        .agg(
-            F.max(F.col("rows") * label).alias("positives"),
-            F.max(F.col("rows") * (1 - label)).alias("negatives"),
-            (F.sum(F.col("beaten") * label) / _SKETCH_POINTS**2).alias("area"),
-        )
-    )
-    both_classes = F.least("positives", "negatives") > 0
-    return totals.withColumn("roc_auc_estimate", F.when(both_classes, F.col("area"))).drop("area")
+    area = F.try_divide("ordered_pairs", F.col("positives").cast("double") * F.col("negatives"))
+    bounded = F.when(area > 1, 1.0).otherwise(area)
+    return totals.withColumn("roc_auc_estimate", bounded).drop("ordered_pairs")
+
+
+def _by_shard(df: DataFrame, keys: Sequence[str]) -> GroupedData:
+    shard = F.floor(F.spark_partition_id() / settings.SKETCHES_PER_MERGE.get(df.sparkSession))
+    return df.withColumn("_shard", shard).groupBy("_shard", *keys)
+
+
+def _weighted_points(df: DataFrame, value: str, keys: Sequence[str], *others: Column) -> DataFrame:
+    """Evenly spaced quantiles of each group in each shard, each ``point`` with their ``rows``."""
+    midpoints = literal_array((index + 0.5) / _SKETCH_POINTS for index in range(_SKETCH_POINTS))
+    points = F.percentile_approx(value, midpoints, QUANTILE_ACCURACY).alias("point")
+    sketches = _by_shard(df, keys).agg(F.count(value).alias("rows"), points, *others)
+    return sketches.withColumn("point", F.explode("point"))

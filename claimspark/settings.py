@@ -26,6 +26,8 @@ MAX_KEY_ROWS = Setting("spark.claimspark.maxKeyRows", 25_000)
 MAX_BYTES_PER_TRIGGER = Setting("spark.claimspark.maxBytesPerTrigger", 64 * 1024**3)
 # A change log with more batches since its last snapshot is reduced into a new one.
 MAX_LOG_BATCHES = Setting("spark.claimspark.maxLogBatches", 16)
+# The input partitions whose sketches one task merges, before a second merge of all such results.
+SKETCHES_PER_MERGE = Setting("spark.claimspark.sketchesPerMerge", 1000)
 # The independent Spark jobs, such as fits, that one step runs at a time.
 PARALLEL_FITS = Setting("spark.claimspark.parallelFits", 8)
 

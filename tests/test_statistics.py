@@ -9,7 +9,12 @@ import pytest
 from claimspark.operators import distributions
 from claimspark.operators.correlation import correlation_matrix
 from claimspark.operators.rows import literal_table
-from claimspark.operators.sketches import estimate_distinct, estimate_frequent
+from claimspark.operators.sketches import (
+    estimate_distinct,
+    estimate_frequent,
+    estimate_quartiles,
+    estimate_roc_auc,
+)
 from claimspark.plans.codes import approx_top_diagnoses
 from claimspark.plans.distributions import approx_quartiles
 from claimspark.plans.quality import approx_distinct_counts
@@ -116,6 +121,19 @@ def test_sketched_quartiles_are_within_their_rank_error(spark, large_dir):
             assert (values <= row[name]).sum() >= (p - 0.001) * row.n - 1
 
 
+def test_sketches_of_unlike_shards_are_merged_by_their_sizes(spark, configure):
+    configure({"spark.claimspark.sketchesPerMerge": 2})
+    rows = spark.range(30_000, numPartitions=1).union(spark.range(30_000, 40_000, numPartitions=7))
+    quartiles = estimate_quartiles(rows, ["id"]).first()
+    assert quartiles[1:] == pytest.approx((40_000, 0, 10_000, 20_000, 30_000, 39_999), abs=40)
+    codes = rows.selectExpr("if(id % 50 = 0, 'common', string(id)) AS code")
+    (found,) = estimate_frequent(codes, "code", 0.01).collect()
+    assert found == ("common", pytest.approx(800, abs=80), 40_000)
+    scored = rows.selectExpr("id / 40000 AS probability", "int(id % 20000 >= 10000) AS label")
+    area = estimate_roc_auc(scored, []).first()
+    assert area == pytest.approx((20_000, 20_000, 0.75), abs=0.001)
+
+
 def assert_frequent_values(listed, exact, share):
     total = sum(exact.values())
     found = {value: estimate for value, estimate, _ in listed}

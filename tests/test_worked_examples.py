@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from claimspark.operators.features import DATE_FEATURES
-from claimspark.plans import codes, preparation, scoring, screening, updates
+from claimspark.plans import codes, preparation, quality, scoring, screening, updates
 from claimspark.sources.csv_files import write_csv
 from claimspark.sources.outputs import Output, latest, published
 from claimspark.sources.tables import Sources
@@ -71,6 +71,18 @@ def data_dir(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("worked"), TABLES)
 
 
+def test_source_audit(spark, data_dir):
+    assert_rows(
+        quality.audit_claim_sources(spark, data_dir),
+        [
+            ("labelled", "Inpatient", 1, 1, 1, 1, 0, 0, 0, 100.0, 999.0, 999.0),
+            ("labelled", "Outpatient", 3, 3, 2, 0, 2, 1, 0, 100.0, -1.0, 0.0),
+            ("unlabelled", "Inpatient", 0, 0, 0, 0, 0, 0, 0, None, 0.0, 0.0),
+            ("unlabelled", "Outpatient", 2, 2, 2, 0, 2, 0, 2, 5.0, 0.0, 0.0),
+        ],
+    )
+
+
 def test_date_features(spark, data_dir):
     # The known durations are 10 and 3 days, so a gap is filled with their median cut to 6.
     assert_rows(
