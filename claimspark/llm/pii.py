@@ -38,6 +38,7 @@ _DIGIT_GROUPS = r"[+(]?[0-9]++(?:(?:\) | \(|[ ().-])[0-9]++)++"
 _CODE = r"(?=[A-Za-z_.-]*+[0-9@])\w++(?:[.@-]\w++)*+"
 _RULES = SEED_RULES | {_CANDIDATE: rf"(?<![\w.@+-])(?:{_SPELLED_ADDRESS}|{_DIGIT_GROUPS}|{_CODE})"}
 _CONTEXT_CHARS = 64
+_PAGE_CHARS = 2048
 
 
 @dataclass(frozen=True)
@@ -217,14 +218,28 @@ def _passes_luhn(digits: Column) -> Column:
 
 
 def _masked(spans: Column) -> Column:
-    def add(done: Column, span: Column) -> Column:
-        between = F.substring(whole_text(), done["end"] + 1, span["start"] - done["end"])
-        marked = F.concat(done["text"], between, F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        text = F.when(span["start"] >= done["end"], marked).otherwise(done["text"])
-        return F.struct(text.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
+    """The text with a marker for each run of overlapping spans, put together in one pass.
+
+    A span begins a new run exactly if as many spans have ended as have started before it. So
+    pairing each span with the end of the rank before its own yields the stretches to keep.
+    """
+    ends = F.array_prepend(F.sort_array(spans["end"]), 0)
+
+    def pieces(pages: Column) -> Column:
+        def piece(end: Column, span: Column) -> Column:
+            marker = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            marked = F.concat(_stretch(pages, end, span["start"]), marker)
+            rest = F.substr(whole_text(), end + 1)
+            return F.when(span.isNull(), rest).when(span["start"] >= end, marked)
+
+        return F.array_join(F.zip_with(ends, spans, piece), "")
+
+    paged = F.regexp_extract_all(whole_text(), F.lit(f"(?s).{{1,{_PAGE_CHARS}}}+"), 0)
+    return F.transform(F.array(paged), pieces)[0]
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(whole_text(), done["end"] + 1))
 
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return F.aggregate(spans, start, add, finish)
+def _stretch(pages: Column, start: Column, end: Column) -> Column:
+    """Code points ``start`` to ``end`` of a paged text, without walking the pages before them."""
+    first, last = ((position / _PAGE_CHARS).cast("int") for position in (start, end))
+    around = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+    return F.substring(around, start % _PAGE_CHARS + 1, end - start)

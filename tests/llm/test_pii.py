@@ -90,6 +90,25 @@ def test_redaction_masks_spans_and_nothing_else(spark):
     assert Bootstrap().redact(documents(spark, [])).collect() == []
 
 
+def plain_redaction(text):
+    pieces, done = [], 0
+    for kind, start, end in plain_spans(text):
+        if start >= done:
+            pieces += [text[done:start], f"[{kind.upper()}]"]
+        done = max(done, end)
+    return "".join([*pieces, text[done:]])
+
+
+def test_redaction_of_long_texts_with_many_nested_spans(spark):
+    # These addresses and numbers are made up for the test.
+    pieces = ["a@b.c", "10.0.0.1_10.0.0.2_10.0.0.3@x.org", "+1 555 010 7788", *"😀é \n,"]
+    rng = random.Random(8)
+    texts = ["".join(rng.choices(pieces, k=count)) for count in (1, 5, 50, 500, 5000)]
+    texts += ["😀 " * 1024 + "a@b.c", " " * 2043 + "a@b.c", "é 10.0.0.1, and so on 😀 " * 60_000]
+    masked = Bootstrap(rounds=0).redact(documents(spark, list(enumerate(texts))))
+    assert_rows(masked.select("doc_id", "text"), list(enumerate(map(plain_redaction, texts))))
+
+
 def test_the_job_counts_and_digests_the_seeds(spark, small_dir):
     expected = []
     for doc_id, text in sample_rows(spark, small_dir):
