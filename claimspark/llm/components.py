@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimspark.operators.joins import SALT, Measured
 from claimspark.sources.workspace import checkpoint
 
 
@@ -13,17 +14,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each round merges every node into its lowest-ranked neighbour. New ranks in each round shrink
     even a long chain by a constant factor, so the rounds grow with the logarithm of its length.
-    A node's neighbours only meet in a minimum, which Spark takes before the shuffle.
+    A node's neighbours only meet in a minimum, which Spark takes before the shuffle, and the joins
+    spread a hub or a giant component over several tasks.
     """
-    merges: list[DataFrame] = []
+    merges: list[Measured] = []
     while not merges or not edges.isEmpty():
-        merges.append(checkpoint(_lowest_neighbours(edges, len(merges))))
+        merges.append(Measured.of(_lowest_neighbours(edges, len(merges))))
         edges = checkpoint(_contract(edges, merges[-1]))
     labels = merges.pop()
     for earlier in reversed(merges):
-        onward = earlier.join(labels.toDF("component", "final"), "component", "left")
-        labels = onward.select("node", F.coalesce("final", "component").alias("component"))
-    return labels
+        nodes = earlier.table.withColumn(SALT, F.col("node"))
+        onward = labels.renamed("component", "final").join_to(nodes, ["component"])
+        component = F.coalesce("final", "component").alias("component")
+        labels = Measured.of(onward.select("node", component))
+    return labels.table
 
 
 def _lowest_neighbours(edges: DataFrame, round_number: int) -> DataFrame:
@@ -34,7 +38,9 @@ def _lowest_neighbours(edges: DataFrame, round_number: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("low")["id"].alias("component"))
 
 
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
-    moved = edges.join(merged.toDF("a", "x"), "a").join(merged.toDF("b", "y"), "b")
+def _contract(edges: DataFrame, merged: Measured) -> DataFrame:
+    moved = edges.withColumn(SALT, F.xxhash64("a", "b"))
+    for end, target in (("a", "x"), ("b", "y")):
+        moved = merged.renamed(end, target).join_to(moved, [end], "inner", origin=edges)
     ends = F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")
     return moved.where(F.col("x") != F.col("y")).select(*ends).distinct()

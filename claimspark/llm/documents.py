@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimspark.llm.ragged import changes
-from claimspark.operators.joins import Measured, broadcast_if_small, lookup
+from claimspark.operators.joins import Measured, lookup
 from claimspark.shipping import ship_library
 
 # Array code sees about this much text at a time, which bounds its memory. No text is ever cut.
@@ -104,9 +104,8 @@ def with_facts(
 
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose ``key`` is not in ``keys``."""
-    key = _unused_name()
-    unwanted = broadcast_if_small(keys.select(F.col("key").alias(key)))
-    return docs.join(unwanted, row_key() == F.col(key), "left_anti")
+    stays, unwanted = _unused_name(), keys.select("key", F.lit(True).alias("listed")).distinct()
+    return with_facts(docs, unwanted, lambda fact: {stays: fact.isNull()}).where(stays).drop(stays)
 
 
 def drop_repeats(rows: DataFrame, identity: Column, identities: DataFrame) -> DataFrame:

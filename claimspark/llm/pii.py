@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimspark.llm.documents import keyed, whole_text, with_facts
-from claimspark.operators.joins import lookup
+from claimspark.operators.joins import SALT, lookup
 from claimspark.sources.workspace import checkpoint, stage
 
 # Possessive repeats and the looks behind keep matching linear and off the stack on very long runs.
@@ -93,7 +93,7 @@ class Bootstrap:
     def _propagate(self, mentions: DataFrame, seeds: DataFrame) -> DataFrame:
         """The ``kind`` and ``confidence`` of the seeds and of every ``value`` that they lead to."""
         edges = mentions.select(F.explode("patterns").alias("pattern"), "value")
-        graph = checkpoint(edges.distinct())
+        graph = checkpoint(edges.distinct()).withColumn(SALT, F.xxhash64("pattern", "value"))
         seeds = seeds.groupBy("value").agg(F.min("kind").alias("kind"))
         accepted = seeds = checkpoint(seeds.withColumn("confidence", F.lit(1.0)))
         discovered = 0
@@ -106,7 +106,7 @@ class Bootstrap:
         return accepted
 
     def _trusted_patterns(self, graph: DataFrame, accepted: DataFrame) -> DataFrame:
-        support = _best_kind(graph.join(accepted, "value", "left"), "pattern", F.sum)
+        support = _best_kind(lookup(graph, accepted, ["value"]), "pattern", F.sum)
         confidence = F.col("confidence") / (F.col("degree") + self.doubt)
         scored = support.select("pattern", "kind", confidence.alias("confidence"))
         return scored.where(F.col("confidence") >= self.min_confidence)

@@ -41,7 +41,7 @@ from claimspark.llm.documents import (
 )
 from claimspark.llm.ragged import Ragged, changes, offsets_of, runs
 from claimspark.llm.words import mix
-from claimspark.operators.joins import SALT, Measured, broadcast_if_small, lookup
+from claimspark.operators.joins import SALT, Measured, lookup
 from claimspark.sources.workspace import checkpoint, stage
 
 BLOCK_ROWS = 512
@@ -125,10 +125,11 @@ class SetJoin:
         entries = texts.select("text").mapInArrow(send, parcels.SCHEMA)
         private = parcels.per_bucket(entries, _ENTRY, partial(_private_columns, buckets))
         hopeless = parcels.per_bucket(private, _PRIVATE, self._beyond_slack, "row long")
-        hopeful = broadcast_if_small(distinct.join(hopeless, "row", "left_anti").drop("row"))
+        hopeful = Measured.of(distinct.join(hopeless, "row", "left_anti").drop("row"))
         members = over_texts(lambda batch: self.sets_of(batch).to_binary(), "binary")
-        rows = texts.join(hopeful, "key").dropDuplicates(["key"]).withColumn("members", members)
-        return stage(rows.drop("text").withColumn("node", F.monotonically_increasing_id()))
+        rows = hopeful.join_to(texts, ["key"], "inner").dropDuplicates(["key"])
+        sets = rows.withColumn("members", members).drop("text")
+        return stage(sets.withColumn("node", F.monotonically_increasing_id()))
 
     def _block_products(self, matrix: DataFrame) -> DataFrame:
         """Per pair of blocks and linked ``node``: its ``links``, and a ``root`` that it reaches."""

@@ -57,7 +57,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     spans overlap, and the turns of a loop in the graph form one span.
     """
     stretches, paths = _repeated_paths(docs, window)
-    return stretches.join(paths, "digest").select(
+    return Measured.of(paths).join_to(stretches, ["digest"], "inner").select(
         "key.doc_id",
         (F.col("offset") + F.col("start")).alias("start"),
         (F.col("offset") + F.col("stop")).alias("stop"),

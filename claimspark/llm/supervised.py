@@ -25,7 +25,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label"))
     ids = known.where("label in (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
-    present = ids.join(docs.select("doc_id"), "doc_id", "left_semi")
+    present = ids.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     drawn = broadcast_if_small(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     texts = docs.select("doc_id", whole_text().alias("text")).join(drawn, "doc_id")
     distinct = texts.groupBy("text").agg(F.max("label").alias("label"))
