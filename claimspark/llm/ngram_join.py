@@ -42,13 +42,17 @@ def ngram_classes(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = MIN_PERCENT
+    docs: DataFrame,
+    words: int = SHINGLE_WORDS,
+    percent: int = MIN_PERCENT,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Keep, with all its columns, the document with the smallest id of each `ngram_classes` class.
 
     Documents without words all stay. Of rows that agree in id and text, one stays.
     """
-    classes = checkpoint(SetJoin(partial(_shingles, words), percent).classes(docs))
+    join = SetJoin(partial(_shingles, words), percent, block_rows)
+    classes = checkpoint(join.classes(docs, count_links=False))
     is_first = F.col("key") == F.col("first")
     firsts = without(docs, classes.where(~is_first))
     return drop_repeats(firsts, row_key(), classes.where(is_first).select("key"))

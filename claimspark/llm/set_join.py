@@ -12,6 +12,10 @@ transpose. Bounds that follow from the set sizes decide which parts of that prod
 The remaining rows are dealt into blocks of bounded size. Each pair of blocks that can hold a link
 is multiplied in a task of its own, which returns one row per set and not one per pair. Equal sets
 are one row throughout. Members are 64-bit hashes; nothing else is approximate.
+
+Counting the links in a mass of near copies costs the square of its size. Where only the classes are
+wanted, its rows are first compared with two of their number. Rows that this connects form a
+*family*, within which no further link can change a class, so those products are left out.
 """
 
 from __future__ import annotations
@@ -55,6 +59,7 @@ _SAMPLED_ROWS_AT_LIMIT = 20
 _MAX_CROWDED_COLUMNS = 1_000_000
 # Stands for the rows of a column that a task has already seen to be shared.
 _SEVERAL_ROWS = 0
+_NO_FAMILY = -1
 
 # A bucket and 32 bits name a column. Columns that collide look shared, which loses no link.
 _ENTRY = np.dtype([("row", "i8"), ("size", "i4"), ("column", "u4")])
@@ -84,10 +89,11 @@ class SetJoin:
         if not 0 < self.percent <= 100:
             raise ValueError("the similarity must be above 0 and at most 100 percent")
 
-    def classes(self, docs: DataFrame) -> DataFrame:
+    def classes(self, docs: DataFrame, count_links: bool = True) -> DataFrame:
         """Per row: its ``key``, set ``size``, ``n_links``, and ``first``, its class's smallest key.
 
         A class holds all documents that links connect. An empty set is linked with nothing.
+        Without ``count_links`` the classes are the same, and there is no ``n_links``.
         """
         texts = keyed(docs)
         described = over_texts(self._describe, "size long, digest binary, row long")
@@ -96,10 +102,9 @@ class SetJoin:
         distinct = checkpoint(filled.agg(F.min("key").alias("key"), F.count("*").alias("copies")))
 
         matrix = self._rows_that_may_link(texts, distinct)
-        products = checkpoint(self._block_products(matrix))
+        products = checkpoint(self._block_products(matrix, count_links))
         links = products.groupBy("node").agg(F.sum("links").alias("links"))
-        forest = products.where(F.col("node") != F.col("root")).selectExpr("node a", "root b")
-        linked = links.join(connected_components(forest), "node")
+        linked = links.join(connected_components(_forest(products)), "node")
         linked = checkpoint(linked.join(matrix.drop("members"), "node"))
         firsts = linked.groupBy("component").agg(F.min("key").alias("first"))
         linked = lookup(linked, firsts, ["component"]).select("digest", "first", "links")
@@ -109,12 +114,13 @@ class SetJoin:
             F.coalesce("first", "key").alias("first"),
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
-        return lookup(summary, related.where(F.col("n_links") > 0), ["digest"]).select(
+        classes = lookup(summary, related.where(F.col("n_links") > 0), ["digest"]).select(
             "key",
             "size",
             F.coalesce("first", "key").alias("first"),
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
         )
+        return classes if count_links else classes.drop("n_links")
 
     def _rows_that_may_link(self, texts: DataFrame, distinct: DataFrame) -> DataFrame:
         """The sets that pass the first bound, with their ``members`` and a ``node`` number."""
@@ -131,32 +137,53 @@ class SetJoin:
         sets = rows.withColumn("members", members).drop("text")
         return stage(sets.withColumn("node", F.monotonically_increasing_id()))
 
-    def _block_products(self, matrix: DataFrame) -> DataFrame:
+    def _block_products(self, matrix: DataFrame, count_links: bool) -> DataFrame:
         """Per pair of blocks and linked ``node``: its ``links``, and a ``root`` that it reaches."""
-        rows = self._blocked_prefixes(matrix).withColumn("bundle", F.explode("bundles"))
-        reached = rows.selectExpr("bundle", "band other_band", "block other").distinct()
-        meetings = Measured.of(reached).join_to(rows.withColumn(SALT, F.col("node")), ["bundle"])
-        within_reach = meetings.where("abs(band - other_band) <= 1")
-        placed = within_reach.select("node", "block", "other").distinct()
-        factors = placed.join(matrix.select("node", "copies", "members"), "node").withColumns(
-            {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-        )
-        return factors.groupBy("low", "high").applyInArrow(
-            lambda pair: _multiply(pair, self.percent), "node long, root long, links long"
-        )
-
-    def _blocked_prefixes(self, matrix: DataFrame) -> DataFrame:
-        """Each row's rarest shared ``bundles``, its length ``band`` and its ``block``."""
+        prefixes = self._banded_prefixes(matrix)
+        entries = self._dealt(prefixes.withColumn("family", F.lit(_NO_FAMILY)))
+        if count_links or (pivots := self._pivots(prefixes)).is_empty:
+            return self._multiplied(matrix, _meetings(entries))
+        stars = checkpoint(self._multiplied(matrix, _pivot_meetings(entries, pivots)))
+        known = prefixes.join(connected_components(_forest(stars)), "node", "left")
+        entries = self._dealt(known.withColumn("family", F.nvl("component", F.lit(_NO_FAMILY))))
+        return stars.union(self._multiplied(matrix, _meetings(entries)))
+
+    def _banded_prefixes(self, matrix: DataFrame) -> DataFrame:
+        """Each row's rarest shared ``bundles`` and its length ``band``."""
         bundles = _bundles(matrix)
         schema = "node long, size int, leader long, bundles array<long>"
         prefixes = checkpoint(parcels.per_bucket(bundles, _BUNDLE, self._prefixes, schema))
-        rows = prefixes.withColumn("band", length_partition(F.col("size"), self.percent))
+        return prefixes.withColumn("band", length_partition(F.col("size"), self.percent))
+
+    def _pivots(self, prefixes: DataFrame) -> Measured:
+        """One row, the ``pivot``, of each ``bundle`` that brings together more than a block."""
+        bundles = prefixes.select("node", F.explode("bundles").alias("bundle")).groupBy("bundle")
+        sizes = bundles.agg(F.min("node").alias("pivot"), F.count("*").alias("rows"))
+        return Measured.of(sizes.where(F.col("rows") > self.block_rows).drop("rows"))
 
+    def _dealt(self, prefixes: DataFrame) -> DataFrame:
+        """One entry per row and ``bundle``, with the row's ``block``. Families share no block."""
+        alike = ["band", "leader", "family"]
         load = F.greatest(F.count("*") / self.block_rows, F.sum("size") / BLOCK_MEMBERS)
-        groups = rows.groupBy("band", "leader").agg(F.ceil(load).alias("pieces"))
-        rows = lookup(rows, groups.where(F.col("pieces") > 1), ["band", "leader"])
+        groups = prefixes.groupBy(alike).agg(F.ceil(load).alias("pieces"))
+        rows = lookup(prefixes, groups.where(F.col("pieces") > 1), alike)
         piece = F.pmod(F.xxhash64("node"), F.coalesce("pieces", F.lit(1)))
-        return rows.withColumn("block", F.xxhash64("band", "leader", piece))
+        return rows.select(
+            "node",
+            "band",
+            "family",
+            F.xxhash64(*alike, piece).alias("block"),
+            F.col("node").alias(SALT),
+            F.explode("bundles").alias("bundle"),
+        )
+
+    def _multiplied(self, matrix: DataFrame, meetings: DataFrame) -> DataFrame:
+        factors = meetings.join(matrix.select("node", "copies", "members"), "node").withColumns(
+            {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+        )
+        return factors.groupBy("low", "high").applyInArrow(
+            lambda pair: _multiply(pair, self.percent), "node long, root long, links long"
+        )
 
     def _slack(self, sizes: np.ndarray) -> np.ndarray:
         return sizes.astype(np.int64) * (100 - self.percent) // 100
@@ -200,6 +227,29 @@ class SetJoin:
         return pa.record_batch(columns, ["node", "size", "leader", "bundles"])
 
 
+def _meetings(entries: DataFrame) -> DataFrame:
+    """Each ``node``, its ``block``, and every ``other`` that may hold a link out of its family."""
+    blocks = entries.selectExpr("bundle", "family other_family", "band other_band", "block other")
+    families = Measured.of(entries.select("bundle", "family").distinct())
+    offered = families.join_to(blocks.distinct(), ["bundle"], "inner")
+    is_open = (F.col("family") == _NO_FAMILY) | (F.col("family") != F.col("other_family"))
+    met = Measured.of(offered.where(is_open)).join_to(entries, ["bundle", "family"], "inner")
+    return met.where("abs(band - other_band) <= 1").select("node", "block", "other").distinct()
+
+
+def _pivot_meetings(entries: DataFrame, pivots: Measured) -> DataFrame:
+    """`_meetings` of each row with its first and its last pivot, each a block of its own."""
+    offered = pivots.join_to(entries, ["bundle"], "inner").where(F.col("node") != F.col("pivot"))
+    chosen = offered.groupBy("node", "block").agg(F.expr("array(min(pivot), max(pivot)) pivots"))
+    pairs = chosen.withColumn("pivot", F.explode("pivots")).withColumn("own", F.xxhash64("pivot"))
+    both_sides = "stack(2, node, block, own, pivot, own, block) as (node, block, other)"
+    return pairs.selectExpr(both_sides).distinct()
+
+
+def _forest(products: DataFrame) -> DataFrame:
+    return products.where(F.col("node") != F.col("root")).selectExpr("node a", "root b")
+
+
 def _bundles(matrix: DataFrame) -> DataFrame:
     """Parcels that tell each row how common its columns are.
 
