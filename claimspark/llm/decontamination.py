@@ -21,12 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimspark.llm.documents import keyed, over_texts, struct_of, whole_text, with_facts, without
-from claimspark.llm.ragged import Ragged, runs
+from claimspark.llm.ragged import Ragged, ranges, runs
 from claimspark.llm.words import Words, mix, ngrams, shingle_sets
 from claimspark.operators.rows import union_all
 from claimspark.sources.workspace import checkpoint
 
-_NO_VALUE = np.iinfo(np.uint32).max
+# Longer strides are reached by doubling, so that short texts need little filling.
+_MAX_FIRST_STRIDE = 32
 
 
 @dataclass(frozen=True)
@@ -128,27 +129,28 @@ class _Index:
                 yield text, chosen[at], shared[at] / wanted.sizes[at]
 
     def _candidates(self, grams: Ragged, partitions: list[_Partition]) -> np.ndarray:
-        """The pairs of text and item with an equal MinHash value, each as one number."""
-        stride, widest = partitions[0].reach, partitions[-1].reach
-        values = grams.values.astype(np.uint32)
-        values = np.pad(values, (0, widest + -len(values) % widest), constant_values=_NO_VALUE)
-        lanes = np.ascontiguousarray(values.reshape(-1, stride).T)
+        """The pairs of text and item with an equal MinHash value, each as one number.
+
+        Each text is cut into strides from its own start, and a window is a stride with the next
+        one of that text. So a text's candidates do not depend on its neighbours in the batch.
+        """
+        stride = min(partitions[0].reach, _MAX_FIRST_STRIDE)
+        counts = -(-grams.sizes // stride)
+        texts, places = np.repeat(np.arange(len(grams)), counts), ranges(0 * counts, counts)
+        # A text's last stride is filled up with its last shingle, which changes no minimum.
+        positions = grams.offsets[texts] + stride * places + np.arange(stride)[:, None]
+        lanes = grams.values.astype(np.uint32)[np.minimum(positions, grams.offsets[texts + 1] - 1)]
         factors = _factors(max(partition.hashes for partition in partitions))
-        minima = np.stack([(lanes * factor).min(axis=0) for factor in factors])
+        minima = _with_next(np.stack([(lanes * factor).min(axis=0) for factor in factors]), texts)
 
         pairs = []
         for partition in partitions:
             while stride < partition.reach:
-                minima, stride = np.minimum(minima[:, ::2], minima[:, 1::2]), 2 * stride
-            used = minima[: partition.hashes]
-            functions, windows, items = partition.probe(np.minimum(used[:, :-1], used[:, 1:]))
-            # Windows run across the ends of texts; the text is the one that holds the minimum.
-            covered = values[windows[:, None] * stride + np.arange(2 * stride)]
-            position = windows * stride + (covered * factors[functions, None]).argmin(axis=1)
-            inside = np.flatnonzero(position < len(grams.values))
-            items = items.take(inside)
-            texts = grams.owners(position[inside])[items.owners()]
-            pairs.append(texts * len(self.sets) + items.values)
+                even = np.flatnonzero(places % 2 == 0)
+                texts, places, stride = texts[even], places[even] // 2, 2 * stride
+                minima = _with_next(minima.take(even, axis=1), texts)
+            windows, items = partition.probe(minima[: partition.hashes])
+            pairs.append(texts[windows][items.owners()] * len(self.sets) + items.values)
         return np.unique(np.concatenate(pairs))
 
 
@@ -179,13 +181,20 @@ class _Partition:
         """The multipliers of this partition's hash functions."""
         return _factors(self.hashes)
 
-    def probe(self, signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray, Ragged]:
-        """The hash functions and windows whose value some item shares, and those items."""
+    def probe(self, signatures: np.ndarray) -> tuple[np.ndarray, Ragged]:
+        """The window of each MinHash value that some item shares, and those items."""
         functions, windows = np.nonzero(self.seen.take(signatures & (len(self.seen) - 1)))
         keys = functions << 32 | signatures[functions, windows]
         slots = self.keys.searchsorted(keys)
         equal = self.keys.take(slots, mode="clip") == keys
-        return functions[equal], windows[equal], self.items.take(slots[equal])
+        return windows[equal], self.items.take(slots[equal])
+
+
+def _with_next(minima: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """The minima over each stride and the next, unless that belongs to another text."""
+    following = np.arange(len(texts))
+    following[:-1] += texts[1:] == texts[:-1]
+    return np.minimum(minima, minima.take(following, axis=1))
 
 
 def _factors(count: int) -> np.ndarray:

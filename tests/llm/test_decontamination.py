@@ -3,10 +3,11 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from claimspark.llm import jobs
-from claimspark.llm.decontamination import ContainmentSearch
+from claimspark.llm.decontamination import ContainmentSearch, _Index
 from claimspark.operators.rows import literal_table
 from tests.llm.corpora import assert_rows, documents, edited, odd_rows, prose, sample_rows
 
@@ -73,3 +74,17 @@ def test_the_job_agrees_with_all_pairs(spark, small_dir):
         report.select("doc_id", "contaminated", "n_items"),
         [(doc_id, doc_id in leaked, leaked.count(doc_id)) for doc_id, _ in rows],
     )
+
+
+@pytest.mark.parametrize("words", [21, 37])
+def test_neighbours_that_quote_one_item_are_all_found_at_any_alignment(words):
+    rng = random.Random(words)
+    items = [(0, prose(rng, words)), (1, prose(rng, 9)), (2, prose(rng, 300))]
+    item, table = items[0][1], pa.table(list(zip(*items)), ["item_id", "text"])
+    index = _Index(table, ContainmentSearch())
+    for shift in range(130):
+        ending, starting = f"{prose(rng, shift)} {item}", f"{item} {prose(rng, 200)}"
+        texts = [ending, starting, None, prose(rng, shift), *[item] * 6]
+        found = index.search(pa.array(texts)).to_pylist()
+        hits = [(at, *hit.values()) for at, own in enumerate(found) for hit in own]
+        assert hits == list(all_containments(enumerate(texts), items))
