@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Mapping
 
 import numpy as np
@@ -14,48 +13,83 @@ from pyspark.sql import functions as F
 
 from claimspark.llm import memo
 from claimspark.llm.documents import map_texts, whole_text
-from claimspark.llm.ragged import Ragged
+from claimspark.llm.ragged import Ragged, offsets_of, runs
 
 ORDER = 4
 BOUNDARY = " "
 START = BOUNDARY * (ORDER - 1)
-MAX_NGRAMS = 250_000
 
 _PUNCTUATION = ".,;:!?\"'()"
 _UNSEEN_CHANCE = 1 / 1000
 _BACKOFF_WEIGHT = 4.0
+_CHARACTER_BITS = 16
+_STAND_IN = 0xFFFD
+_REMEMBERED_CHANCES = 200_000
 
 
 class CharacterModel:
-    """The chance of a word's next character, interpolated over shorter and shorter contexts."""
-
-    def __init__(self, ngram_counts: Mapping[str, int]) -> None:
-        self._counts: Counter[str] = Counter()
-        self._totals: Counter[str] = Counter()
-        for ngram, count in ngram_counts.items():
-            for dropped in range(ORDER):
-                self._counts[ngram[dropped:]] += count
-                self._totals[ngram[dropped:-1]] += count
+    """The chance of a word's next character, interpolated over shorter and shorter contexts.
+
+    Every count is kept, in at most 32 bytes per distinct n-gram.
+    """
+
+    def __init__(self, ngram_counts: Mapping[str, int] | pa.Table) -> None:
+        """Take counts by spelled n-gram, or a table of each packed ``ngram`` and its ``count``."""
+        if isinstance(ngram_counts, pa.Table):
+            ngrams = ngram_counts["ngram"].to_numpy().view(np.uint64)
+            counts = ngram_counts["count"].to_numpy()
+        else:
+            ngrams = np.fromiter(map(_packed, ngram_counts), np.uint64)
+            counts = np.fromiter(ngram_counts.values(), np.int64)
+        self._counts = _Endings(ngrams, counts)
+        self._totals = _Endings(ngrams << _CHARACTER_BITS, counts)
+        self._chances: dict[str, float] = {}
 
     @classmethod
-    def fit(cls, docs: DataFrame, max_ngrams: int = MAX_NGRAMS) -> CharacterModel:
-        """Count over every text, and prune the model to its ``max_ngrams`` commonest n-grams."""
+    def fit(cls, docs: DataFrame) -> CharacterModel:
+        """Count every n-gram of every text."""
         texts = docs.select(whole_text().alias("text"))
         counts = map_texts(texts, _count_ngrams, "ngram long, count long", memo.SLICE_BYTES)
-        totals = counts.groupBy("ngram").agg(F.sum("count").alias("count"))
-        kept = totals.orderBy(F.desc("count"), "ngram").limit(max_ngrams).toArrow()
-        spelled = kept["ngram"].to_numpy().astype("<i8").tobytes().decode("utf-16-le")
-        ngrams = (spelled[start : start + ORDER] for start in range(0, len(spelled), ORDER))
-        return cls(dict(zip(ngrams, kept["count"].to_pylist(), strict=True)))
+        return cls(counts.groupBy("ngram").agg(F.sum("count").alias("count")).toArrow())
 
     def cost(self, context: str, character: str) -> float:
         """The negative log chance of ``character`` after the characters of ``context``."""
-        chance = _UNSEEN_CHANCE
-        for dropped in range(len(context), -1, -1):
-            shorter = context[dropped:]
-            seen = self._counts.get(shorter + character, 0) + _BACKOFF_WEIGHT * chance
-            chance = seen / (self._totals.get(shorter, 0) + _BACKOFF_WEIGHT)
-        return -math.log(chance)
+        return -math.log(self._chance(context + character))
+
+    def _chance(self, ngram: str) -> float:
+        chance = self._chances.get(ngram)
+        if chance is None:
+            shorter = self._chance(ngram[1:]) if len(ngram) > 1 else _UNSEEN_CHANCE
+            seen = self._counts.count(ngram) + _BACKOFF_WEIGHT * shorter
+            chance = seen / (self._totals.count(ngram[:-1]) + _BACKOFF_WEIGHT)
+            if len(self._chances) >= _REMEMBERED_CHANCES:
+                self._chances.clear()
+            self._chances[ngram] = chance
+        return chance
+
+
+class _Endings:
+    """Counts of packed strings. Sorting brings those with the same ending together."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        order = np.argsort(keys)
+        starts, _ = runs(keys[order])
+        self._keys = keys[order[starts]]
+        self._before = offsets_of(counts[order])[np.append(starts, len(keys))]
+
+    def count(self, ending: str) -> int:
+        """The summed count of the strings with this ending."""
+        lowest = _packed(ending)
+        highest = lowest + 2 ** (_CHARACTER_BITS * (ORDER - len(ending))) - 1
+        start = self._keys.searchsorted(np.uint64(lowest))
+        stop = self._keys.searchsorted(np.uint64(highest), "right")
+        return int(self._before[stop] - self._before[start])
+
+
+def _packed(ending: str) -> int:
+    """An n-gram or its ending as `_count_ngrams` packs it, the last character in the top bits."""
+    numbered = enumerate(ending, start=ORDER - len(ending))
+    return sum(min(ord(one), _STAND_IN) << _CHARACTER_BITS * at for at, one in numbered)
 
 
 def code_points(strings: pa.Array) -> np.ndarray:
@@ -72,7 +106,7 @@ def _count_ngrams(batch: pa.RecordBatch) -> pa.RecordBatch:
     padded = pc.binary_join_element_wise(START, words.filter(plain).cast(pa.string()), BOUNDARY, "")
     weights = np.repeat(tokens.field("counts").filter(plain), pc.utf8_length(padded))
 
-    units = np.minimum(code_points(padded), 0xFFFD).astype("<u2")
+    units = np.minimum(code_points(padded), _STAND_IN).astype("<u2")
     ngrams = np.ndarray(max(len(units) - ORDER + 1, 0), "<i8", units, strides=(2,))
     # An n-gram belongs to a word if it ends in a letter, or in the boundary after one.
     is_letter = units != ord(BOUNDARY)
