@@ -43,6 +43,8 @@ LOOKALIKES = {
 _LOOKALIKE_COST = 1.0
 _WILDCARD_COST = 3.0
 _REPEAT_COST = 1.0
+# A doubled letter is ordinary spelling, so alone it is far weaker evidence of a disguise.
+_DOUBLE_COST = 6.0
 _FILLER_COST = 0.5
 _GAP_COST = 1.5
 _UNREAD_LOOKALIKE_COST = 12.0
@@ -50,6 +52,9 @@ _UNREAD_LOOKALIKE_COST = 12.0
 _BEAM = 12.0
 
 _MIN_SPACED_LETTERS = 3
+_QUOTES = "\"'«»„“”‘’"
+_OPENING = "([{<¿¡.…" + _QUOTES
+_CLOSING = ")]}>.,;:!?…" + _QUOTES
 _LOOKS_DISGUISED = r"\pL[0-9@$]|[0-9@$!|+*]\pL|(?:^|\PL)\pL[ ._/~-]+\pL[ ._/~-]+\pL|\S\s+\S"
 
 
@@ -59,24 +64,25 @@ class Restorer:
     def __init__(self, model: CharacterModel) -> None:
         self._model = model
         self._memo = Memo()
+        self._doubles = Memo()
 
     def restore(self, texts: pa.Array) -> pa.StringArray:
         """Decode the tokens with a lookalike beside a letter, spaced letters or a tripled letter.
 
-        Any other token has one reading: its runs of letters.
+        Any other token is read as its runs of letters, which are decoded if a letter is doubled.
         """
         tokens = _tokens(texts)
         counted = pc.dictionary_encode(tokens.values)
         restored = Ragged.of_bytes(self._restore_tokens(counted.dictionary).take(counted.indices))
         return Ragged(restored.values, restored.offsets[tokens.offsets.to_numpy()]).to_strings()
 
-    def decode(self, token: str) -> str:
+    def decode(self, token: str, repeat_cost: float = _REPEAT_COST) -> str:
         """The likeliest words behind one lower-case token."""
         # A state is the language model's context. It keeps its best cost and the path to it.
         states: dict[str, tuple[float, tuple | None]] = {START: (0.0, None)}
         previous = ""
         for seen in token:
-            states = self._advance(states, _readings(seen, seen == previous))
+            states = self._advance(states, _readings(seen, seen == previous, repeat_cost))
             if seen.isalpha() or seen in LOOKALIKES:
                 previous = seen
         _, path = self._advance(states, ((BOUNDARY, 0.0),))[START]
@@ -104,16 +110,20 @@ class Restorer:
         return reached
 
     def _restore_tokens(self, tokens: pa.StringArray) -> pa.StringArray:
-        tokens = pc.utf8_lower(pc.ascii_rtrim(tokens, string.whitespace + ".,;:!?"))
+        tokens = pc.utf8_lower(pc.utf8_rtrim(tokens, string.whitespace + _CLOSING))
         mixed = pc.invert(pc.utf8_is_alpha(tokens))
         others = tokens.filter(mixed)
         odd = pc.replace_with_mask(mixed, mixed, pc.match_substring_regex(others, _LOOKS_DISGUISED))
-        odd = pc.or_(odd, _has_tripled_letter(tokens))
+        odd = pc.or_(odd, _has_repeated_letter(tokens, 3))
 
         letters = pc.ascii_trim(pc.replace_substring_regex(others, r"\PL+", BOUNDARY), BOUNDARY)
         words = pc.replace_with_mask(tokens, mixed, letters)
         ends = pc.if_else(pc.equal(words, ""), "", BOUNDARY)
         plain = pc.binary_join_element_wise(words, ends, "")
+        doubled = pc.and_not(_has_repeated_letter(words, 2), odd)
+        doubles = pc.dictionary_encode(words.filter(doubled))
+        undoubled = self._doubles.map(doubles.dictionary, self._undouble_each)
+        plain = pc.replace_with_mask(plain, doubled, undoubled.take(doubles.indices))
         suspects = pc.dictionary_encode(tokens.filter(odd))
         decoded = self._memo.map(suspects.dictionary, self._decode_each)
         return pc.replace_with_mask(plain, odd, decoded.take(suspects.indices))
@@ -121,11 +131,17 @@ class Restorer:
     def _decode_each(self, tokens: pa.StringArray) -> pa.StringArray:
         return pa.array(map(self.decode, tokens.to_pylist()), pa.string())
 
+    def _undouble_each(self, tokens: pa.StringArray) -> pa.StringArray:
+        def undouble(token: str) -> str:
+            return "".join(self.decode(word, _DOUBLE_COST) for word in token.split())
+
+        return pa.array(map(undouble, tokens.to_pylist()), pa.string())
+
 
 @lru_cache(maxsize=4096)
-def _readings(seen: str, repeated: bool) -> tuple[tuple[str, float], ...]:
+def _readings(seen: str, repeated: bool, repeat_cost: float) -> tuple[tuple[str, float], ...]:
     """The arcs of the lattice for one character: what it may stand for, and at what cost."""
-    again = (("", _REPEAT_COST),) if repeated else ()
+    again = (("", repeat_cost),) if repeated else ()
     if seen.isalpha():
         return ((seen, 0.0), *again)
     cost = _WILDCARD_COST if seen == "*" else _LOOKALIKE_COST
@@ -137,12 +153,15 @@ def _readings(seen: str, repeated: bool) -> tuple[tuple[str, float], ...]:
 
 
 def _tokens(texts: pa.Array) -> pa.ListArray:
-    """Each text's tokens with the white space after them. Spaced letters form one token."""
+    """Each text's tokens with the white space after them.
+
+    Spaced letters form one token, which punctuation may open and close.
+    """
     words = Words.between_spaces(texts)
     data, starts = words.text.values, words.starts
-    sizes = words.stops - starts
-    single = (sizes == 1) | ((sizes == 2) & (data[starts] >= 0xC0))
-    firsts, lengths = runs(single, Ragged(starts, words.offsets).owners())
+    single, opened, closed = _single_characters(words)
+    breaks = np.cumsum(opened | np.roll(closed, 1))
+    firsts, lengths = runs(single, breaks, Ragged(starts, words.offsets).owners())
     opens = ~np.repeat(single[firsts] & (lengths >= _MIN_SPACED_LETTERS), lengths)
     opens[firsts] = True
     kept = Ragged(starts, words.offsets).where(opens)
@@ -150,11 +169,29 @@ def _tokens(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(kept.offsets.astype(np.int32), tokens)
 
 
-def _has_tripled_letter(tokens: pa.StringArray) -> np.ndarray:
+def _single_characters(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Marks the words of one character, and those of them with punctuation before and after."""
+    data, starts, sizes = words.text.values, words.starts, words.stops - words.starts
+    single = (sizes == 1) | ((sizes == 2) & (data[starts] >= 0xC0))
+    spelled = pc.ascii_rtrim_whitespace(Ragged(data, np.append(starts, len(data))).to_strings())
+    begun = pc.utf8_ltrim(spelled, _OPENING)
+    bare = Ragged.of_bytes(pc.utf8_rtrim(begun, _CLOSING))
+    dressed = np.flatnonzero((bare.sizes > 0) & (bare.sizes <= 2) & ~single)
+    dressed = dressed[(bare.sizes[dressed] == 1) | (bare.values[bare.offsets[dressed]] >= 0xC0)]
+    rest = pc.binary_length(begun).to_numpy()[dressed]
+    opened, closed = np.zeros((2, len(single)), bool)
+    single[dressed] = True
+    opened[dressed], closed[dressed] = rest < sizes[dressed], bare.sizes[dressed] < rest
+    return single, opened, closed
+
+
+def _has_repeated_letter(tokens: pa.StringArray, times: int) -> np.ndarray:
     points = Ragged.of_sizes(code_points(tokens), pc.utf8_length(tokens).to_numpy())
-    first, second, third = points.values[:-2], points.values[1:-1], points.values[2:]
-    starts = np.flatnonzero((first == second) & (second == third) & (first >= ord("a")))
+    repeated = points.values >= ord("a")
+    for step in range(1, times):
+        repeated &= points.values == np.roll(points.values, -step)
+    starts = np.flatnonzero(repeated)
     owners = points.owners(starts)
     marks = np.zeros(len(tokens), bool)
-    marks[owners[starts + 3 <= points.offsets[owners + 1]]] = True
+    marks[owners[starts + times <= points.offsets[owners + 1]]] = True
     return marks
