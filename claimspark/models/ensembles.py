@@ -2,14 +2,16 @@
 
 A search grows some ten thousand trees. Spreading each over the cluster would cost a Spark job per
 tree level. So up to ``max_fit_rows`` training rows, drawn at random within each label, are binned
-once and broadcast, and one job grows all trees of all fits. Scoring covers every row.
+once and broadcast, and one job grows all trees of all fits. Scoring covers every row, also in
+cross-validation.
 """
 
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched, product
 
 import numpy as np
@@ -30,8 +32,10 @@ from claimspark.models.growing import (
     leaf_values,
 )
 from claimspark.models.training import ROW_KEY, Learner, TrainingSet, feature_array
+from claimspark.operators.rows import union_all
 from claimspark.operators.splits import SEED
 from claimspark.shipping import ship_library
+from claimspark.sources.workspace import checkpoint, stage
 
 # Deep enough to stand in for "no limit".
 FULL_DEPTH = 30
@@ -104,21 +108,26 @@ class Forest(Learner):
         largest = [cls(trees, depth, 2, one.max_bins, one.max_fit_rows) for one in settings]
         shared = {forest: _binned(forest, training) for forest in largest}
 
-        def work(task: tuple[Forest, int, Sequence[int]]) -> Iterator[pa.RecordBatch]:
-            forest, fold, numbers = task
-            rest, held = shared[forest].value.split_off(fold)
+        def grow_trees(part: tuple[Forest, Sequence[int]], rest: _Binned) -> Iterator[Grown]:
+            forest, numbers = part
+            return (forest._grow(rest, number) for number in numbers)
+
+        def score(
+            part: tuple[Forest, Sequence[int]], grown: Iterable[np.ndarray], held: _Binned
+        ) -> Iterator[pa.RecordBatch]:
+            forest, numbers = part
             served = (at for at, own in enumerate(largest) if own == forest)
             totals = {at: np.zeros(len(held.bins)) for at in served}
-            for number in numbers:
-                levels = list(descend(forest._grow(rest, number).nodes, held.bins))
+            for number, nodes in zip(numbers, grown, strict=True):
+                levels = list(descend(nodes, held.bins))
                 for at, total in totals.items():
                     if number < settings[at].n_estimators:
                         total += settings[at]._cut_back(levels, len(total))
             for at, total in totals.items():
                 yield held.scored(at, total / settings[at].n_estimators)
 
-        tasks = list(product(shared, training.folds, batched(range(trees), _TREES_PER_TRIAL_TASK)))
-        return _add_shares(_run_tasks(training.spark, tasks, work, _SHARES))
+        parts = product(shared, batched(range(trees), _TREES_PER_TRIAL_TASK))
+        return _fold_scores(training, {part: shared[part[0]] for part in parts}, grow_trees, score)
 
     def _grow(self, rows: _Binned, number: int) -> Grown:
         rng, size = np.random.default_rng([SEED, number]), len(rows.bins)
@@ -158,17 +167,14 @@ class Boosted(Learner):
     @classmethod
     def score_folds(cls, settings: Sequence[Boosted], training: TrainingSet) -> DataFrame:
         """Run each setting and fold as a task of one job, the longest first."""
-        shared = [_binned(setting, training) for setting in settings]
 
-        def work(task: tuple[int, int]) -> Iterator[pa.RecordBatch]:
-            at, fold = task
-            rest, held = shared[at].value.split_off(fold)
-            log_odds = sum(leaf_values(tree.nodes, held.bins) for tree in settings[at]._boost(rest))
+        def score(at: int, grown: Iterable[np.ndarray], held: _Binned) -> Iterator[pa.RecordBatch]:
+            log_odds = sum(leaf_values(nodes, held.bins) for nodes in grown)
             yield held.scored(at, 1 / (1 + np.exp(-log_odds)))
 
-        tasks = list(product(range(len(settings)), training.folds))
-        tasks.sort(key=lambda task: -settings[task[0]].n_estimators * settings[task[0]].max_depth)
-        return _add_shares(_run_tasks(training.spark, tasks, work, _SHARES))
+        ordered = sorted(enumerate(settings), key=lambda n: -n[1].n_estimators * n[1].max_depth)
+        parts = {at: _binned(setting, training) for at, setting in ordered}
+        return _fold_scores(training, parts, lambda at, rest: settings[at]._boost(rest), score)
 
     def _boost(self, rows: _Binned) -> Iterator[Grown]:
         histograms, log_odds = AllFeatures(rows.bins), np.zeros(len(rows.bins))
@@ -206,8 +212,7 @@ def _binned(learner: Forest | Boosted, training: TrainingSet) -> Broadcast[_Binn
     key = ("binned", learner.max_fit_rows, learner.max_bins)
     with _binning_lock:
         if key not in training.derived:
-            columns = F.col("label").cast("int"), "fold", "draw", feature_array(training.features)
-            table = training.sample(learner.max_fit_rows).select(*columns).toArrow()
+            table = _to_bin(training.sample(learner.max_fit_rows), training.features).toArrow()
             *ids, values = table.sort_by([(name, "ascending") for name in ROW_KEY]).columns
             values = _matrix(values.combine_chunks(), len(training.features))
             edges = [_bin_edges(column, learner.max_bins) for column in values.T]
@@ -216,6 +221,11 @@ def _binned(learner: Forest | Boosted, training: TrainingSet) -> Broadcast[_Binn
     return training.derived[key]
 
 
+def _to_bin(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    values = feature_array(features).alias("values")
+    return rows.select(F.col("label").cast("int"), "fold", "draw", values)
+
+
 def _matrix(arrays: pa.ListArray, width: int) -> np.ndarray:
     return arrays.flatten().to_numpy().reshape(-1, width)
 
@@ -250,6 +260,59 @@ def _run_tasks[T](
     return spark.range(len(tasks), numPartitions=len(tasks)).mapInArrow(run, schema)
 
 
+def _fold_scores[T](
+    training: TrainingSet,
+    parts: Mapping[T, Broadcast[_Binned]],
+    grow_trees: Callable[[T, _Binned], Iterator[Grown]],
+    score: Callable[[T, Iterable[np.ndarray], _Binned], Iterator[pa.RecordBatch]],
+) -> DataFrame:
+    """Grow each part's trees on its binned rows without each fold, and score that whole fold.
+
+    If every row is among the binned ones, the task that grows trees also scores with them.
+    Otherwise the trees are sent to the rows, one fold at a time.
+    """
+    spark, features = training.spark, training.features
+    tasks = list(product(parts, training.folds))
+
+    def grow_and_score(task: tuple[T, int]) -> Iterator[pa.RecordBatch]:
+        part, fold = task
+        rest, held = parts[part].value.split_off(fold)
+        return score(part, (tree.nodes for tree in grow_trees(part, rest)), held)
+
+    if all(len(shared.value.bins) == training.size for shared in parts.values()):
+        return _add_shares(_run_tasks(spark, tasks, grow_and_score, _SHARES))
+
+    def grow_only(task: int) -> Iterator[pa.RecordBatch]:
+        part, fold = tasks[task]
+        rest, _ = parts[part].value.split_off(fold)
+        for number, tree in enumerate(grow_trees(part, rest)):
+            yield _tree_row(number, tree).append_column("task", pa.array([task]))
+
+    def score_rows(sent: Mapping[T, Broadcast], batches: Iterator) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *ids, values = batch.columns
+            for part, fitted in sent.items():
+                edges, trees = fitted.value
+                bins = _to_bins(_matrix(values, len(features)), edges)
+                held = _Binned(edges, bins, *(one.to_numpy() for one in ids))
+                yield from score(part, (np.frombuffer(tree, NODE) for tree in trees), held)
+
+    grown = stage(_run_tasks(spark, range(len(tasks)), grow_only, f"{_TREES}, task long"))
+
+    def send(part: T, fold: int) -> Broadcast:
+        own = grown.where(F.col("task") == tasks.index((part, fold))).toArrow().sort_by("number")
+        return spark.sparkContext.broadcast((parts[part].value.edges, own["nodes"].to_pylist()))
+
+    scores = []
+    for fold in training.folds:
+        sent = {part: send(part, fold) for part in parts}
+        rows = _to_bin(training.split_off(fold)[1], features)
+        scores.append(checkpoint(_add_shares(rows.mapInArrow(partial(score_rows, sent), _SHARES))))
+        for fitted in sent.values():
+            fitted.unpersist()
+    return union_all(scores)
+
+
 def _add_shares(shares: DataFrame) -> DataFrame:
     # Rounding keeps the order of the additions from deciding a tie at one half.
     probability = F.round(F.sum("share"), 12).alias("probability")

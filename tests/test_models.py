@@ -255,6 +255,23 @@ def test_fits_that_share_a_job_equal_separate_fits(coarse, settings):
         assert shared.to_numpy() == pytest.approx(separate, abs=1e-3)
 
 
+@pytest.mark.parametrize(
+    "settings",
+    [
+        [Forest(52, 2, max_fit_rows=300), Forest(3, 4, max_fit_rows=300)],
+        [Boosted(2, 0.1, 2, max_fit_rows=300), Boosted(4, 0.3, 3, max_fit_rows=300)],
+    ],
+    ids=["forest", "boosted"],
+)
+def test_folds_fitted_on_a_sample_score_all_their_rows(coarse, settings):
+    rest, held_out = coarse.split_off(3)
+    for trial in tuning.cross_validate(settings, coarse):
+        assert trial.scores.count() == coarse.size
+        shared = trial.scores.where("fold = 3").orderBy("draw", "label").toArrow()["probability"]
+        separate = probabilities(trial.learner.fit(rest), held_out.orderBy("draw", "label"))
+        assert shared.to_numpy() == pytest.approx(separate, abs=1e-3)
+
+
 def test_a_forest_cut_back_to_a_minimum_split_has_no_smaller_splits(coarse):
     stumps, cut = tuning.cross_validate([Forest(3, 1), Forest(3, 9, 950)], coarse)
     assert sorted(stumps.scores.collect()) == sorted(cut.scores.collect())
