@@ -1,0 +1,81 @@
+"""Forests and boosted trees that MLlib grows across the cluster, read back as arrays of nodes."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from itertools import pairwise
+
+import numpy as np
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+
+from claimspark.models.growing import MAX_BINS, NODE, Grown
+from claimspark.models.training import ROW_KEY, TrainingSet, feature_array
+from claimspark.sources.workspace import checkpoint, scratch_folder
+
+# MLlib seeds its draws by partition, so their number must follow from the rows, not the cluster.
+_ROWS_PER_PARTITION = 50_000
+
+
+def grow_distributed(
+    estimator: RandomForestClassifier | GBTClassifier,
+    training: TrainingSet,
+    max_rows: int | None,
+    min_split: int = 2,
+) -> tuple[list[list[float]], list[Grown]]:
+    """The bin edges and the trees of a fit on all rows, or on ``max_rows`` if that is given."""
+    fitted = estimator.fit(_vectors(training, max_rows))
+    is_boosted = isinstance(estimator, GBTClassifier)
+    path = f"{scratch_folder(training.spark)}/model"
+    fitted.save(path)
+    weight = "impurityStats[0]" if is_boosted else "impurityStats[0] + impurityStats[1]"
+    value = "prediction" if is_boosted else f"impurityStats[1] / greatest({weight}, 1)"
+    saved = training.spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    table = saved.selectExpr(
+        *("treeID", "id", "leftChild", "rightChild", "gain", "split.featureIndex as feature"),
+        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0d) as threshold",
+        f"{weight} as weight",
+        f"{value} as value",
+    ).toArrow()
+    table = table.sort_by([("treeID", "ascending"), ("id", "ascending")])
+    nodes = {name: table[name].to_numpy() for name in table.column_names}
+    if is_boosted:
+        # MLlib's weighted leaves add up to half the log odds.
+        nodes["value"] = 2 * nodes["value"] * np.array(fitted.treeWeights)[nodes["treeID"]]
+
+    edges, nodes["bin"] = [], np.zeros(len(table), np.int16)
+    for feature in range(len(training.features)):
+        own = nodes["feature"] == feature
+        used, nodes["bin"][own] = np.unique(nodes["threshold"][own], return_inverse=True)
+        edges.append(used.tolist())
+    bounds = pairwise([*np.flatnonzero(nodes["id"] == 0), len(table)])
+    trees = ({name: one[start:stop] for name, one in nodes.items()} for start, stop in bounds)
+    return edges, [_by_level(tree, len(edges), min_split) for tree in trees]
+
+
+def _vectors(training: TrainingSet, max_rows: int | None) -> DataFrame:
+    rows = training.rows if max_rows is None else training.sample(max_rows)
+    partitions = -(-min(training.size, max_rows or training.size) // _ROWS_PER_PARTITION)
+    placed = rows.repartition(partitions, "draw").sortWithinPartitions(*ROW_KEY)
+    vector = array_to_vector(feature_array(training.features)).alias("features")
+    # Trees that see no fraud must still give a probability for it.
+    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    return checkpoint(placed.select("label", vector)).withMetadata("label", two_classes)
+
+
+def _by_level(tree: Mapping[str, np.ndarray], width: int, min_split: int) -> Grown:
+    """Lay a tree out level by level, ending at nodes that weigh less than ``min_split``."""
+    level, grown, gains, first = np.zeros(1, np.intp), [], np.zeros(width), 0
+    while len(level):
+        nodes = np.zeros(len(level), NODE)
+        nodes["bin"], nodes["left"] = MAX_BINS - 1, first + np.arange(len(level))
+        nodes["value"], nodes["weight"] = tree["value"][level], tree["weight"][level]
+        split = (tree["leftChild"][level] >= 0) & (nodes["weight"] >= min_split)
+        inner, first = level[split], first + len(level)
+        nodes["feature"][split], nodes["bin"][split] = tree["feature"][inner], tree["bin"][inner]
+        nodes["left"][split] = first + 2 * np.arange(len(inner))
+        np.add.at(gains, tree["feature"][inner], tree["gain"][inner] * tree["weight"][inner])
+        grown.append(nodes)
+        level = np.column_stack([tree["leftChild"][inner], tree["rightChild"][inner]]).ravel()
+    return Grown(np.concatenate(grown), gains)

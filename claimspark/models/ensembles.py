@@ -1,26 +1,31 @@
 """Random forests and boosted trees, spread over the cluster by tree, setting and fold.
 
 A search grows some ten thousand trees. Spreading each over the cluster would cost a Spark job per
-tree level. So up to ``max_fit_rows`` training rows, drawn at random within each label, are binned
-once and broadcast, and one job grows all trees of all fits. Scoring covers every row, also in
-cross-validation.
+tree level. So for its trials up to ``max_task_rows`` training rows, drawn at random within each
+label, are binned once and broadcast, and one job grows all their trees.
+
+A model is fitted on every training row, unless ``max_fit_rows`` is given: in tasks too if there are
+at most ``max_task_rows``, and otherwise by MLlib on the distributed rows. Scoring covers every row,
+also in cross-validation.
 """
 
 from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.functions.values import sigmoid
+from claimspark.models.distributed_trees import grow_distributed
 from claimspark.models.growing import (
     MAX_BINS,
     NODE,
@@ -39,7 +44,7 @@ from claimspark.sources.workspace import checkpoint, stage
 
 # Deep enough to stand in for "no limit".
 FULL_DEPTH = 30
-MAX_FIT_ROWS = 200_000
+MAX_TASK_ROWS = 200_000
 
 _TREES_PER_FIT_TASK = 5
 _TREES_PER_TRIAL_TASK = 50
@@ -87,10 +92,16 @@ class Forest(Learner):
     max_depth: int = FULL_DEPTH
     min_samples_split: int = 2
     max_bins: int = MAX_BINS
-    max_fit_rows: int = MAX_FIT_ROWS
+    max_fit_rows: int | None = None
+    max_task_rows: int = MAX_TASK_ROWS
 
     def fit(self, training: TrainingSet) -> EnsembleModel:
-        """Grow the trees, a few in each task."""
+        """Grow the trees, a few in each task, or across the cluster if the rows are many."""
+        if _exceeds_a_task(self, training):
+            estimator = RandomForestClassifier(
+                numTrees=self.n_estimators, featureSubsetStrategy="sqrt"
+            )
+            return _fit_distributed(self, estimator, training, self.min_samples_split)
         shared = _binned(self, training)
 
         def work(numbers: Sequence[int]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +116,10 @@ class Forest(Learner):
         """Grow the largest forest once per fold. Every setting's own is that one, cut back."""
         trees = max(one.n_estimators for one in settings)
         depth = max(one.max_depth for one in settings)
-        largest = [cls(trees, depth, 2, one.max_bins, one.max_fit_rows) for one in settings]
+        largest = [
+            replace(one, n_estimators=trees, max_depth=depth, min_samples_split=2)
+            for one in settings
+        ]
         shared = {forest: _binned(forest, training) for forest in largest}
 
         def grow_trees(part: tuple[Forest, Sequence[int]], rest: _Binned) -> Iterator[Grown]:
@@ -153,10 +167,14 @@ class Boosted(Learner):
     learning_rate: float = 0.3
     max_depth: int = 6
     max_bins: int = MAX_BINS
-    max_fit_rows: int = MAX_FIT_ROWS
+    max_fit_rows: int | None = None
+    max_task_rows: int = MAX_TASK_ROWS
 
     def fit(self, training: TrainingSet) -> EnsembleModel:
-        """Grow the trees on an executor. Each needs those before it, so they share one task."""
+        """Grow the trees in one task, or by MLlib's gradient steps if the rows are many."""
+        if _exceeds_a_task(self, training):
+            estimator = GBTClassifier(maxIter=self.n_estimators, stepSize=self.learning_rate)
+            return _fit_distributed(self, estimator, training)
         shared = _binned(self, training)
 
         def work(setting: Boosted) -> Iterator[pa.RecordBatch]:
@@ -206,13 +224,36 @@ class _Binned:
         return pa.record_batch(columns, ["setting", "fold", "draw", "label", "share"])
 
 
-def _binned(learner: Forest | Boosted, training: TrainingSet) -> Broadcast[_Binned]:
+def _exceeds_a_task(learner: Forest | Boosted, training: TrainingSet) -> bool:
+    drawn = sum(training.sizes.values())
+    return min(drawn, learner.max_fit_rows or drawn) > learner.max_task_rows
+
+
+def _fit_distributed(
+    learner: Forest | Boosted,
+    estimator: RandomForestClassifier | GBTClassifier,
+    training: TrainingSet,
+    min_split: int = 2,
+) -> EnsembleModel:
+    estimator.setParams(maxDepth=learner.max_depth, maxBins=_max_bins(learner), seed=SEED)
+    edges, trees = grow_distributed(estimator, training, learner.max_fit_rows, min_split)
+    gains = np.sum([tree.gains for tree in trees], axis=0).tolist()
+    nodes = [tree.nodes.tobytes() for tree in trees]
+    return EnsembleModel(training.features, edges, gains, isinstance(learner, Boosted), nodes)
+
+
+def _max_bins(learner: Forest | Boosted) -> int:
     if not 2 <= learner.max_bins <= MAX_BINS:
         raise ValueError(f"max_bins must be from 2 to {MAX_BINS}")
-    key = ("binned", learner.max_fit_rows, learner.max_bins)
+    return learner.max_bins
+
+
+def _binned(learner: Forest | Boosted, training: TrainingSet) -> Broadcast[_Binned]:
+    max_rows = min(learner.max_task_rows, learner.max_fit_rows or learner.max_task_rows)
+    key = ("binned", max_rows, _max_bins(learner))
     with _binning_lock:
         if key not in training.derived:
-            table = _to_bin(training.sample(learner.max_fit_rows), training.features).toArrow()
+            table = _to_bin(training.sample(max_rows), training.features).toArrow()
             *ids, values = table.sort_by([(name, "ascending") for name in ROW_KEY]).columns
             values = _matrix(values.combine_chunks(), len(training.features))
             edges = [_bin_edges(column, learner.max_bins) for column in values.T]

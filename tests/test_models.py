@@ -16,10 +16,11 @@ from claimspark.models.ensembles import Boosted, Forest
 from claimspark.models.growing import NODE, AllFeatures, SomeFeatures, grow, leaf_values
 from claimspark.models.logistic import Logistic
 from claimspark.models.persistence import load_model, save_model
-from claimspark.models.training import TrainingSet, feature_array
+from claimspark.models.training import ROW_KEY, TrainingSet, feature_array
 from claimspark.models.voting import SoftVote, soft_vote_cv_f1
 from claimspark.operators.checks import DataQualityError
 from claimspark.operators.rows import literal_table
+from claimspark.operators.splits import SEED
 from claimspark.sources.outputs import publish
 
 FEATURES = ["volume", "stay", "flag", "constant"]
@@ -224,6 +225,24 @@ def test_only_the_fitted_rows_are_bounded_and_labels_keep_their_shares(training,
     assert training.sample(training.size).count() == training.size
 
 
+@pytest.mark.parametrize(
+    ("learner", "distributed"),
+    [
+        (Forest(4, 4, max_task_rows=100), lambda: RandomForestClassifier(numTrees=4)),
+        (Boosted(3, 0.3, 3, max_task_rows=100), lambda: GBTClassifier(maxIter=3, stepSize=0.3)),
+    ],
+    ids=["forest", "boosted"],
+)
+def test_more_rows_than_a_task_takes_are_all_fitted(training, learner, distributed):
+    model, ordered = learner.fit(training), training.rows.coalesce(1).sortWithinPartitions(*ROW_KEY)
+    roots = [np.frombuffer(tree, NODE)["weight"][0] for tree in model.trees]
+    assert roots == pytest.approx([training.size] * learner.n_estimators, rel=0.1)
+    estimator = distributed().setParams(maxDepth=learner.max_depth, maxBins=256, seed=SEED)
+    theirs = estimator.fit(vectors(ordered))
+    expected = [theirs.predictProbability(row.features)[1] for row in vectors(ordered).head(100)]
+    assert probabilities(model, ordered)[:100] == pytest.approx(expected, abs=1e-5)
+
+
 def test_training_needs_rows(rows):
     with pytest.raises(DataQualityError, match="no labelled rows"):
         TrainingSet.of(rows.limit(0), FEATURES)
