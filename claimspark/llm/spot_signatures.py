@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from claimspark.llm.documents import map_texts, over_texts, struct_of
-from claimspark.llm.ragged import Ragged, offsets_of
+from claimspark.llm.ragged import Ragged, offsets_of, runs
 from claimspark.llm.set_join import SetJoin, length_partition
 from claimspark.llm.words import Words, mix
 
@@ -48,20 +48,24 @@ class SpotSigs:
     fillers: str = FILLERS
     chain_length: int = 2
     spot_distance: int = 1
+    bare_words: int = 8
 
     def signatures(self, texts: pa.Array) -> Ragged:
         """Each text's sorted set of signature hashes.
 
-        A chain ends early at the end of its text. In a text without any anchor every word is one.
+        A chain ends early at the end of its text. A stretch without anchors gets some by hash if
+        it has ``bare_words`` words or is the whole text, so no long passage goes unrepresented.
         """
         words = Words.normalized(texts).hashes()
         anchors, fillers = Words.normalized(pa.array([self.anchors, self.fillers])).hashes()
         is_anchor = np.isin(words.values, anchors)
         is_content = ~(is_anchor | np.isin(words.values, fillers))
-        is_anchor |= np.repeat(words.where(is_anchor).sizes == 0, words.sizes)
+        content, following = words.where(is_content), offsets_of(is_content)[1:]
+        # An anchor that no content word follows says nothing about its text.
+        has_chain = following < np.repeat(content.offsets[1:], words.sizes)
+        is_anchor |= self._further_anchors(words, is_anchor & has_chain)
 
-        spots, content = words.where(is_anchor), words.where(is_content)
-        following = offsets_of(is_content)[1:][is_anchor]
+        spots, following = words.where(is_anchor), following[is_anchor]
         ends = np.repeat(content.offsets[1:], spots.sizes)
         for link in range(1, self.chain_length + 1):
             position = following + link * self.spot_distance - 1
@@ -115,6 +119,20 @@ class SpotSigs:
             "n_links",
         )
 
+    def _further_anchors(self, words: Ragged, is_anchor: np.ndarray) -> np.ndarray:
+        """Marks the first word of each bare stretch, and those with no lower hash beside them.
+
+        That is about every third word, and an edit changes the choice only around itself.
+        """
+        owners, hashes = words.owners(), words.values
+        firsts, lengths = runs(is_anchor, owners)
+        is_long = lengths >= np.minimum(self.bare_words, words.sizes[owners[firsts]])
+        chosen = hashes <= np.roll(hashes, -1)
+        chosen[firsts + lengths - 1] = True
+        chosen &= hashes <= np.roll(hashes, 1)
+        chosen[firsts] = True
+        return chosen & np.repeat(is_long & ~is_anchor[firsts], lengths)
+
     def _overlaps(self, names: list[str], batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = {name: self.signatures(batch[name]) for name in names}
         for name, other in sets.items():

@@ -3,7 +3,7 @@
 import random
 import re
 import string
-from itertools import combinations
+from itertools import combinations, groupby
 
 import pyarrow as pa
 import pytest
@@ -12,6 +12,7 @@ from claimspark.llm import jobs
 from claimspark.llm.components import connected_components
 from claimspark.llm.ngram_join import drop_near_duplicates, ngram_classes
 from claimspark.llm.spot_signatures import ANCHORS, FILLERS, SpotSigs
+from claimspark.llm.words import Words
 from claimspark.operators.rows import literal_table
 from tests.llm.corpora import assert_rows, documents, edited, odd_rows, prose, sample_rows
 
@@ -27,7 +28,15 @@ def shingles(text, width):
 def spots(text):
     words = re.findall(r"[^\W_]+", (text or "").lower())
     anchors, skipped = set(ANCHORS.split()), set(f"{ANCHORS} {FILLERS}".split())
-    places = [at for at, word in enumerate(words) if word in anchors] or range(len(words))
+    places = [at for at, word in enumerate(words) if word in anchors]
+    last = max((at for at, word in enumerate(words) if word not in skipped), default=0)
+    hashes = Words.normalized(pa.array(words, pa.string())).hashes().values.tolist()
+    for anchored, group in groupby(range(len(words)), lambda at: at in places and at < last):
+        stretch = list(group)
+        if not anchored and len(stretch) >= min(8, len(words)):
+            for n, at in enumerate(stretch):
+                if n == 0 or hashes[at] == min(hashes[near] for near in stretch[n - 1 : n + 2]):
+                    places.append(at)
     return {(words[at], *[w for w in words[at + 1 :] if w not in skipped][:2]) for at in places}
 
 
@@ -109,6 +118,24 @@ def test_a_signature_is_an_anchor_with_the_next_content_words():
     assert near == far
 
 
+def anchorless(rng, words):
+    return " ".join(word for word in prose(rng, words).split() if word not in ANCHORS.split())
+
+
+def test_texts_that_share_only_their_one_anchor_are_not_linked(spark):
+    rng = random.Random(3)
+    texts = [f"{anchorless(rng, 60)} the cat sat" for _ in range(2)] + ["kalo the", "mine ru the"]
+    found = SpotSigs().near_duplicates(documents(spark, list(enumerate(texts))))
+    assert_rows(found.select("doc_id", "component_id", "n_links"), [(n, n, 0) for n in range(4)])
+
+
+def test_an_anchorless_passage_keeps_its_signatures_beside_prose():
+    rng = random.Random(5)
+    passage = anchorless(rng, 120)
+    alone, joined = map(set, SpotSigs().signatures(pa.array([passage, f"{passage} the cat sat"])))
+    assert len(alone & joined) >= 0.8 * len(alone | joined)
+
+
 def test_likeness_is_the_jaccard_similarity_of_the_signatures(spark):
     rng = random.Random(2)
     text = prose(rng, 300)
