@@ -19,6 +19,8 @@ from claimspark.shipping import ship_library
 
 # Array code sees about this much text at a time, which bounds its memory. No text is ever cut.
 SLICE_BYTES = 1024**2
+# A word is whatever stands between ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
 
 _TEXT_TYPES = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
 

@@ -1,4 +1,4 @@
-"""The corpus operators as jobs over a data folder, each reporting one row per document or page.
+"""The corpus operators as jobs over a data folder, most reporting one row per document or page.
 
 The folder holds the Parquet tables ``documents``, ``labels``, ``benchmark`` and ``pages``.
 """
@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from claimspark.llm import archive, bpe, pii, substrings, token_files, warc
 from claimspark.llm.decontamination import ContainmentSearch
+from claimspark.llm.fill_in_middle import FillInMiddle
+from claimspark.llm.filter_audit import FilterAudit
 from claimspark.llm.ngram_join import ngram_classes
 from claimspark.llm.quality import RuleEnsemble
+from claimspark.llm.simhash import SimHash
 from claimspark.llm.spot_signatures import SpotSigs
 from claimspark.llm.toxicity import ToxicityModel
 from claimspark.sources.outputs import publish
@@ -144,6 +147,32 @@ def byte_pair_round_trip(
     )
 
 
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move a random run of lines to the end of every document, and digest it so and restored."""
+    cutter = FillInMiddle()
+    restored = cutter.restore(F.col("output"), F.col("form"))
+    return cutter.transform(_texts(spark, data_dir)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per source, what five filters remove at each step of each of their 120 orders."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return FilterAudit().run(docs, labels)
+
+
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose SimHash over four-word shingles differs in at most four bits."""
+    return SimHash(words=4).classes(_texts(spark, data_dir))
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 

@@ -40,3 +40,59 @@ SELECT doc_id, len(members) AS n_shingles,
     (SELECT min(origin) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id,
     (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
 FROM sets"""
+
+FILL_IN_MIDDLE_TEXTS = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+        [('0x' || sha256('7:' || doc_id)[8 * i + 1:8 * i + 8])::BIGINT FOR i IN range(4)] AS h
+    FROM documents),
+cut AS (
+    SELECT doc_id, n, whole,
+        least(h[1] % (n + 1), h[2] % (n + 1)) AS a, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+        CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') THEN 'plain'
+            WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form,
+        coalesce(array_to_string(lines[1:a], ''), '') AS head,
+        coalesce(array_to_string(lines[a + 1:b], ''), '') AS middle,
+        coalesce(array_to_string(lines[b + 1:n], ''), '') AS tail
+    FROM drawn)
+SELECT doc_id, n, form,
+    CASE WHEN form <> 'plain' THEN length(head) END AS prefix_chars,
+    CASE WHEN form <> 'plain' THEN length(middle) END AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+        ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut"""
+
+FILTER_INTERACTIONS = f"""
+WITH split AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, {_WORDS}) AS w
+    FROM documents),
+judged AS (
+    SELECT part, quality, toxic, concat(
+        if(len(w) < 200, 'A', ''),
+        if(100 * len(list_distinct(w)) < 50 * len(w), 'B', ''),
+        if(100 * len(regexp_extract_all(whole, '[A-Z]')) > 2 * length(whole), 'C', ''),
+        if(regexp_matches(whole, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY whole), 'E', '')) AS failed
+    FROM split LEFT JOIN labels USING (doc_id)),
+letters(letter) AS (VALUES ('A'), ('B'), ('C'), ('D'), ('E')),
+orders AS (
+    SELECT concat(a.letter, b.letter, c.letter, d.letter, e.letter) AS filter_order
+    FROM letters a, letters b, letters c, letters d, letters e
+    WHERE list_unique([a.letter, b.letter, c.letter, d.letter, e.letter]) = 5),
+tried AS (
+    SELECT *, filter_order[step] AS letter, contains(failed, letter) AS fails,
+        translate(failed, left(filter_order, step - 1), '') <> failed AS gone
+    FROM judged, orders, range(1, 6) steps(step))
+SELECT part, filter_order, step::INTEGER AS step,
+    count(*) FILTER (NOT fails AND NOT gone) AS kept,
+    count(*) FILTER (fails AND NOT gone) AS removed,
+    count(*) FILTER (fails AND gone) AS redundant,
+    count(*) FILTER (failed = letter) AS unique_fails,
+    count(*) FILTER (fails AND NOT gone AND quality = 1) AS good_lost,
+    count(*) FILTER (fails AND NOT gone AND toxic = 1) AS toxic_lost,
+    (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM tried GROUP BY part, filter_order, step, letter"""

@@ -16,7 +16,11 @@ Rows = list[tuple[int | None, str | None]]
 SYLLABLES = "ka lo mi ne ru sa te vo zu bé ño ür".split()
 COMMON_WORDS = "the of and a is to in was".split()
 # Names that the operators use for their own working columns and results.
-CLASHING_NAMES = ("key", "row", "score", "size", "spans", "count", "label", "bounds", "odd.name")
+CLASHING_NAMES = (
+    *("key", "row", "score", "size", "spans", "count", "label", "bounds", "odd.name"),
+    *("kept_text", "n_words", "contaminated", "token_ids"),
+    *("form", "output", "n_units", "words", "mask", "part", "fingerprint", "component", "first"),
+)
 
 
 def prose(rng: random.Random, words: int) -> str:

@@ -16,8 +16,10 @@ from tests.comparing import assert_matches_sql
     [
         (jobs.repeated_passages, jobs_sql.REPEATED_PASSAGES),
         (jobs.ngram_duplicates, jobs_sql.NGRAM_DUPLICATES),
+        (jobs.fill_in_middle_texts, jobs_sql.FILL_IN_MIDDLE_TEXTS),
+        (jobs.filter_interactions, jobs_sql.FILTER_INTERACTIONS),
     ],
-    ids=["passages", "duplicates"],
+    ids=["passages", "duplicates", "fill_in_middle", "filters"],
 )
 def test_jobs_match_sql(spark, medium_dir, job, statement):
     assert_matches_sql(job(spark, medium_dir), medium_dir, statement)
@@ -26,5 +28,5 @@ def test_jobs_match_sql(spark, medium_dir, job, statement):
 def test_the_command_line_lists_the_jobs():
     command = [sys.executable, "-m", "claimspark.llm", "list"]
     listed = subprocess.check_output(command, cwd=Path(claimspark.__file__).parents[1], text=True)
-    assert len(listed.splitlines()) == 10
+    assert len(listed.splitlines()) == 13
     assert "personal_data: Count and locate" in listed
