@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimspark import settings
 from claimspark.llm.components import connected_components
 from claimspark.llm.ragged import Ragged
 from claimspark.operators.joins import SALT, Measured, lookup
@@ -113,7 +114,9 @@ class HammingJoin:
 def _entries(fingerprints: DataFrame, masks: list[int]) -> DataFrame:
     """Each fingerprint in each of its buckets."""
     kept = F.array(*(F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long")) for mask in masks))
-    entries = fingerprints.select("fingerprint", F.posexplode(kept).alias(*_BUCKET))
+    # Fingerprints are so narrow that a few tasks would read them all, and then multiply them.
+    spread = fingerprints.repartition(settings.SHUFFLE_PARTITIONS.get(fingerprints.sparkSession))
+    entries = spread.select("fingerprint", F.posexplode(kept).alias(*_BUCKET))
     return entries.withColumn(SALT, F.col("fingerprint"))
 
 
