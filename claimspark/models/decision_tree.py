@@ -9,9 +9,9 @@ from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionT
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 
-from claimspark.models.ensembles import FULL_DEPTH
-from claimspark.models.growing import MAX_BINS
 from claimspark.models.training import ROW_KEY, Learner, TrainingSet, feature_array
+from claimspark.models.trees.forest import FULL_DEPTH
+from claimspark.models.trees.nodes import MAX_BINS
 from claimspark.operators.splits import SEED
 
 
@@ -57,7 +57,7 @@ class Tree(Learner):
 
     def fit(self, training: TrainingSet) -> TreeModel:
         """Grow the tree."""
-        placed = training.sample(self.max_fit_rows).repartition(self.partitions, "draw")
+        placed = training.sample(self.max_fit_rows).rows.repartition(self.partitions, "draw")
         vector = array_to_vector(feature_array(training.features)).alias("features")
         rows = placed.sortWithinPartitions(*ROW_KEY).select("label", vector)
         # A tree that sees no fraud must still give a probability for it.

@@ -1,7 +1,8 @@
 """Logistic regression on all rows by Newton's method, for many settings and folds at once.
 
 Each step is one Spark aggregate of the loss, gradient and Hessian of every fit that is still open.
-A whole search therefore costs under ten passes over the rows, as a single fit does.
+A whole search therefore costs under ten passes over the rows, as a single fit does. The partitions'
+sums are added in a tree, so no task receives those of all.
 """
 
 from __future__ import annotations
@@ -15,18 +16,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from claimspark.functions.values import folded_literal, sigmoid
-from claimspark.models.training import ROW_KEY, Learner, TrainingSet, feature_array, feature_values
+from claimspark.models.training import (
+    NO_FOLD,
+    ROW_KEY,
+    ConvergenceError,
+    Learner,
+    TrainingSet,
+    feature_array,
+    feature_values,
+)
+from claimspark.operators.reduction import merge_in_levels
 from claimspark.shipping import ship_library
 
-_NO_FOLD = -1
-_MAX_PASSES = 40
 # A fit ends when a full step promises to lower its objective by less than this share.
 _TOLERANCE = 1e-6
-_LASSO_STEPS = 1000
 
 
 @dataclass(frozen=True)
@@ -49,15 +56,23 @@ class LogisticModel:
 
 @dataclass(frozen=True)
 class Logistic(Learner):
-    """Minimises ``c`` times the summed log loss plus a penalty on the unscaled weights."""
+    """Minimises ``c`` times the summed log loss plus a penalty on the unscaled weights.
+
+    A fit that has not reached the minimum after ``max_passes`` raises `ConvergenceError`.
+    """
 
     c: float = 1.0
     penalty: Literal["l1", "l2"] = "l2"
+    max_passes: int = 200
 
     def fit(self, training: TrainingSet) -> LogisticModel:
         """Fit on every row."""
-        *weights, intercept = _fit_together([(self, _NO_FOLD)], training)[0].tolist()
-        return LogisticModel(training.features, weights, intercept)
+        return self.fit_without([NO_FOLD], training)[0]
+
+    def fit_without(self, folds: Sequence[int], training: TrainingSet) -> list[LogisticModel]:
+        """Make all the fits in the same passes."""
+        fitted = _fit_together([(self, fold) for fold in folds], training).tolist()
+        return [LogisticModel(training.features, own[:-1], own[-1]) for own in fitted]
 
     @classmethod
     def score_folds(cls, settings: Sequence[Logistic], training: TrainingSet) -> DataFrame:
@@ -80,7 +95,7 @@ class _Fit:
         inverse = np.append(1 / scales, 0.0)
         self.ridge = inverse**2 / setting.c * (setting.penalty == "l2")
         self.lasso = inverse / setting.c * (setting.penalty == "l1")
-        self.fold, self.objective, self.is_open = fold, np.inf, True
+        self.setting, self.fold, self.objective, self.is_open = setting, fold, np.inf, True
         self.accepted = self.weights = np.zeros(len(inverse))
 
     def advance(self, sums: np.ndarray) -> None:
@@ -110,23 +125,30 @@ def _fit_together(fits: Sequence[tuple[Logistic, int]], training: TrainingSet) -
     scales = np.where(scales > 1e-9 * abs(centres), scales, np.inf)
     values = map("{} AS `{}`".format, feature_values(training.features), training.features)
     rows = training.rows.selectExpr("fold", "label", *values)
+    partitions = rows.rdd.getNumPartitions()
     ship_library(training.spark)
 
-    states = [_Fit(setting, fold, scales) for setting, fold in fits]
-    for _ in range(_MAX_PASSES):
-        if not (running := [state for state in states if state.is_open]):
-            break
+    states, passes = [_Fit(setting, fold, scales) for setting, fold in fits], 0
+    while running := [state for state in states if state.is_open]:
+        if late := [state.setting for state in running if passes == state.setting.max_passes]:
+            raise ConvergenceError(f"{late[0]} has not converged")
         points = [(state.fold, state.weights) for state in running]
         task = partial(_derivatives, points, centres, scales)
-        sums = rows.mapInArrow(task, "fit int, sums array<double>").groupBy("fit")
-        for number, total in sums.agg(Summarizer.sum(array_to_vector("sums"))).collect():
+        sums = rows.mapInArrow(task, "fit int, sums array<double>")
+        sums = sums.withColumn("sums", array_to_vector("sums"))
+        for number, total in _added(merge_in_levels(sums, ["fit"], _added, partitions)).collect():
             running[number].advance(total.toArray())
+        passes += 1
 
     fitted = np.array([state.accepted for state in states])
     weights = fitted[:, :-1] / scales
     return np.column_stack([weights, fitted[:, -1] - weights @ centres])
 
 
+def _added(groups: GroupedData) -> DataFrame:
+    return groups.agg(Summarizer.sum(F.col("sums")).alias("sums"))
+
+
 def _derivatives(
     points: Sequence[tuple[int, np.ndarray]],
     centres: np.ndarray,
@@ -156,10 +178,11 @@ def _lasso_minimum(
     """Minimise w'Hw / 2 - pull'w + lasso'|w| by feature-sign search (Lee and others, 2007).
 
     With the signs fixed this is a linear system. A weight that would change its sign drops out on
-    the way there, and then the zero weight that is pulled hardest comes in.
+    the way there, and then the zero weight that is pulled hardest comes in. Each such turn lowers
+    the value, so no choice of signs recurs and the search ends.
     """
-    weights, signs = start.copy(), np.sign(start) * (lasso > 0)
-    for _ in range(_LASSO_STEPS):
+    weights, signs, lowest = start.copy(), np.sign(start) * (lasso > 0), np.inf
+    while True:
         free, target = (signs != 0) | (lasso == 0), np.zeros(len(pull))
         target[free] = np.linalg.solve(hessian[np.ix_(free, free)], (pull - lasso * signs)[free])
         if len(crossing := np.flatnonzero(target * signs < 0)):
@@ -169,10 +192,10 @@ def _lasso_minimum(
             continue
         weights, force = target, pull - hessian @ target
         excess = np.where(free, 0, abs(force) - lasso)
-        if excess.max() <= 1e-9 * hessian[-1, -1]:
-            break
-        signs[excess.argmax()] = np.sign(force[excess.argmax()])
-    return weights
+        value = lasso @ abs(weights) - (pull + force) @ weights / 2
+        if excess.max() <= 1e-9 * hessian[-1, -1] or not value < lowest:
+            return weights
+        signs[excess.argmax()], lowest = np.sign(force[excess.argmax()]), value
 
 
 def _dot(left: str, right: str) -> Column:

@@ -9,12 +9,11 @@ from pyspark.ml.classification import DecisionTreeClassificationModel
 
 from claimspark.models.bayes import BernoulliBayesModel, GaussianBayesModel
 from claimspark.models.decision_tree import TreeModel
-from claimspark.models.ensembles import EnsembleModel
 from claimspark.models.logistic import LogisticModel
 from claimspark.models.stacking import MetaModel
 from claimspark.models.training import Model
+from claimspark.models.trees.ensemble import EnsembleModel
 from claimspark.models.voting import SoftVoteModel, Stack
-from claimspark.sources import filesystem
 from claimspark.sources.outputs import Output
 
 Stored = Model | MetaModel | Stack
@@ -32,9 +31,8 @@ def save_model(model: Stored, output: Output, name: str = "model") -> None:
         model.fitted.save(output.path(f"{name}/mllib"))
         state = {"features": model.features}
     elif isinstance(model, EnsembleModel):
-        for number, tree in enumerate(model.trees):
-            filesystem.touch(output.spark, output.path(f"{name}/trees/{number}"), tree)
-        state = vars(model) | {"trees": len(model.trees)}
+        output.write(f"{name}/nodes", model.nodes)
+        state = {"features": model.features, "is_boosted": model.is_boosted}
     elif isinstance(model, _COMPOSED):
         state = {role: _save_parts(parts, output, name) for role, parts in vars(model).items()}
     else:
@@ -49,8 +47,7 @@ def load_model(output: Output, name: str = "model") -> Stored:
     if kind is TreeModel:
         state["fitted"] = DecisionTreeClassificationModel.load(output.path(f"{name}/mllib"))
     elif kind is EnsembleModel:
-        paths = (output.path(f"{name}/trees/{number}") for number in range(state["trees"]))
-        state["trees"] = [filesystem.read_bytes(output.spark, path) for path in paths]
+        state["nodes"] = output.read(f"{name}/nodes")
     elif kind in _COMPOSED:
         state = {
             role: {key: load_model(output, f"{name}/members/{key}") for key in keys}

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Hashable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Protocol, Self
 
@@ -13,12 +14,21 @@ from pyspark.sql import functions as F
 
 from claimspark.concurrency import run_concurrently
 from claimspark.operators.checks import DataQualityError
-from claimspark.operators.rows import union_all
-from claimspark.operators.splits import FOLDS, fold_of, shuffle_within_labels
+from claimspark.operators.rows import union_all, union_tagged
+from claimspark.operators.splits import FOLDS, deal_folds, sample_by_label, with_draws
+from claimspark.sources.workspace import stage
 
 ROW_KEY = ("draw", "label")
+# In place of a fold to leave out, this asks for a fit on all of them.
+NO_FOLD = -1
 NO_TRAINING_ROWS = "there are no labelled rows to train on"
 
+_derive_lock = threading.RLock()
+
+
+class ConvergenceError(ArithmeticError):
+    """An iterative fit did not reach its optimum."""
+
 
 class Model(Protocol):
     """A fitted classifier."""
@@ -34,23 +44,41 @@ class Learner(ABC):
     def fit(self, training: TrainingSet) -> Model:
         """Fit on the training set."""
 
+    @property
+    def trial_rows(self) -> int | None:
+        """On how many rows at most a search tries this setting; None for all."""
+        return None
+
+    def fit_without(self, folds: Sequence[int], training: TrainingSet) -> list[Model]:
+        """A fit without each of the folds. Kinds whose fits can share passes override this."""
+
+        def fit(fold: int) -> Model:
+            rest, _ = training.split_off(fold)
+            return self.fit(rest) if rest.size else _Undecided()
+
+        return run_concurrently(training.spark, [partial(fit, fold) for fold in folds])
+
     @classmethod
     def score_folds(cls, settings: Sequence[Self], training: TrainingSet) -> DataFrame:
-        """Each row's ``probability`` under each ``setting``, as fitted without the row's ``fold``.
+        """Each row's ``probability`` under each ``setting``, as fitted without its ``fold``."""
 
-        Kinds that can do many fits in one Spark job override this.
-        """
+        def score(setting: Learner) -> DataFrame:
+            return training.score_held_out(setting.fit_without(training.folds, training))
+
+        scores = run_concurrently(training.spark, [partial(score, one) for one in settings])
+        return union_tagged("setting", dict(enumerate(scores)))
+
+    @classmethod
+    def score_trials(cls, settings: Sequence[Self], sample: TrainingSet) -> DataFrame:
+        """What `score_folds` gives, for a sample of at most `trial_rows`."""
+        return cls.score_folds(settings, sample)
 
-        def score(number: int, fold: int) -> DataFrame:
-            rest, held_out = training.split_off(fold)
-            if rest.size:
-                scored = settings[number].fit(rest).score(held_out)
-            else:
-                scored = held_out.withColumn("probability", F.lit(0.5))
-            return scored.select(F.lit(number).alias("setting"), "fold", *ROW_KEY, "probability")
 
-        fits = [partial(score, n, fold) for n in range(len(settings)) for fold in training.folds]
-        return union_all(run_concurrently(training.spark, fits))
+class _Undecided:
+    """Stands in for a fit that had no rows."""
+
+    def score(self, rows: DataFrame, output: str = "probability") -> DataFrame:
+        return rows.withColumn(output, F.lit(0.5))
 
 
 def feature_values(features: Sequence[str]) -> list[str]:
@@ -65,54 +93,83 @@ def feature_array(features: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled feature rows in a random order, dealt into folds. No fit depends on their layout.
+    """Stored, labelled feature rows that are dealt into folds. No fit depends on their layout.
 
-    ``sizes`` counts the rows that were drawn by fold and label, even of folds that are split off.
+    ``drawn`` holds the rows of all folds, even of those that are split off, and ``sizes`` counts
+    them by fold and label.
     """
 
-    rows: DataFrame
+    drawn: DataFrame
     features: tuple[str, ...]
     sizes: Mapping[tuple[int, int], int]
     folds: Sequence[int]
-    # What learners derive from the rows once and share between fits.
-    derived: dict = field(default_factory=dict, compare=False)
+    _derived: dict = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str], folds: int = FOLDS) -> TrainingSet:
-        """Take rows that have a ``label``, reusing the ``draw`` of a split if they carry one.
+        """Take rows that have a ``label``. Those that carry a ``draw`` must be stored already.
 
         Folds are stratified, unless the rows bring their own ``fold``.
         """
         if "draw" not in rows.columns:
-            carried = [name for name in ("copy", "fold") if name in rows.columns]
-            rows = shuffle_within_labels(rows.select("claim_id", "label", *carried, *features))
-        fold = F.col("fold") if "fold" in rows.columns else fold_of(folds).alias("fold")
-        rows = rows.select(*ROW_KEY, fold, *features)
-        counts = rows.groupBy("fold", "label").count().collect()
-        if not counts:
+            carried = [name for name in ("claim_id", "label", "fold") if name in rows.columns]
+            rows = stage(with_draws(rows.select(*carried, *features)))
+        if "fold" in rows.columns:
+            sizes = {row[:2]: row[2] for row in rows.groupBy("fold", "label").count().collect()}
+        else:
+            deal = deal_folds(rows, folds)
+            rows = rows.withColumn("fold", deal.pile())
+            sizes = {(at, own): deal.sizes[own][at] for own in deal.sizes for at in range(folds)}
+        if not sizes:
             raise DataQualityError(NO_TRAINING_ROWS)
-        return cls(rows, tuple(features), {row[:2]: row[2] for row in counts}, range(folds))
+        return cls(rows.select(*ROW_KEY, "fold", *features), tuple(features), sizes, range(folds))
 
     @property
     def spark(self) -> SparkSession:
         """The session that holds the rows."""
-        return self.rows.sparkSession
+        return self.drawn.sparkSession
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows of the folds that are not split off."""
+        is_whole = self.size == sum(self.sizes.values())
+        return self.drawn if is_whole else self.drawn.where(F.col("fold").isin(list(self.folds)))
 
     @property
     def size(self) -> int:
-        """The number of rows."""
+        """The number of `rows`."""
         return sum(size for (fold, _), size in self.sizes.items() if fold in self.folds)
 
+    def other_folds(self, fold: int) -> list[int]:
+        """All folds but one."""
+        return [other for other in self.folds if other != fold]
+
     def split_off(self, fold: int) -> tuple[TrainingSet, DataFrame]:
         """The training set without one fold, and that fold's rows."""
-        held = F.col("fold") == fold
-        folds = [other for other in self.folds if other != fold]
-        rest = TrainingSet(self.rows.where(~held), self.features, self.sizes, folds)
-        return rest, self.rows.where(held)
-
-    def sample(self, max_rows: int) -> DataFrame:
-        """At most ``max_rows`` rows: each label's first draws, in proportion to its size."""
-        frauds = sum(size for (_, label), size in self.sizes.items() if label)
-        fraud_quota = -(-max_rows * frauds // sum(self.sizes.values()))
-        quota = F.when(F.col("label") == 1, fraud_quota).otherwise(max_rows - fraud_quota)
-        return self.rows.where(F.col("draw") <= quota)
+        return replace(self, folds=self.other_folds(fold)), self.rows.where(F.col("fold") == fold)
+
+    def sample(self, max_rows: int | None) -> TrainingSet:
+        """At most ``max_rows`` of the drawn rows, at random within each label; itself if it can."""
+        if max_rows is None or sum(self.sizes.values()) <= max_rows:
+            return self
+
+        def draw() -> TrainingSet:
+            return TrainingSet.of(stage(sample_by_label(self.drawn, max_rows)), self.features)
+
+        return replace(self.derive(("sample", max_rows), draw), folds=self.folds)
+
+    def derive[T](self, name: Hashable, compute: Callable[[], T]) -> T:
+        """Compute something from the drawn rows once, for all learners and folds."""
+        with _derive_lock:
+            if name not in self._derived:
+                self._derived[name] = compute()
+            return self._derived[name]
+
+    def score_held_out(self, models: Sequence[Model]) -> DataFrame:
+        """Each row's ``probability`` under the one of the ``models`` that belongs to its fold."""
+
+        def score(model: Model, fold: int) -> DataFrame:
+            return model.score(self.split_off(fold)[1]).select("fold", *ROW_KEY, "probability")
+
+        pending = [partial(score, *pair) for pair in zip(models, self.folds, strict=True)]
+        return union_all(run_concurrently(self.spark, pending))

@@ -1,4 +1,4 @@
-"""Several classifiers at once: fitting side by side, scoring in one pass, voting and stacking."""
+"""Several classifiers at once: fitting side by side, scoring, voting and stacking."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ def fit_all(learners: Mapping[str, Learner], training: TrainingSet) -> dict[str,
 
 
 def score_all(models: Mapping[str, Model], rows: DataFrame) -> DataFrame:
-    """Add each model's probability as a column of its name, without a join or a shuffle."""
+    """Add each model's probability as a column of its name."""
     for name, model in models.items():
         rows = model.score(rows, name)
     return rows

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Hashable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimspark import settings
+from claimspark.operators.columns import quoted
 from claimspark.operators.joins import SALT
-from claimspark.operators.ordering import separate_large_groups, with_position
+from claimspark.operators.ordering import separate_large_groups
+from claimspark.operators.selection import Deal, Quotas
+from claimspark.sources.workspace import stage
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 SEED = 42
@@ -23,21 +29,23 @@ def uniform_draw(key: Column | str, seed: int = SEED) -> Column:
     return bits / float(2**_FRACTION_BITS)
 
 
-def with_copy_numbers(df: DataFrame, key: str = "claim_id") -> DataFrame:
-    """Add ``copy``, numbering the rows of each key from 1, unless they are numbered already.
+def with_draws(df: DataFrame, key: str = "claim_id", seed: int = SEED) -> DataFrame:
+    """Give each row a random 64-bit ``draw`` of its own, unless it has one.
 
-    Every row is then drawn by its key and number, however many copies there are. Only the rows of
-    repeated keys are sorted for this, and a mass of copies is numbered across many tasks.
+    A row that is alone with its key draws by the key. The others are counted by content and made
+    anew with a number each, so that copies draw singly and still nothing is sorted.
     """
-    if "copy" in df.columns:
+    if "draw" in df.columns:
         return df
     single, repeated = separate_large_groups(df, [key], max_rows=1)
-    rows = single.withColumn("copy", F.lit(1).cast("bigint"))
+    drawn = single.withColumn("draw", F.xxhash64(F.lit(seed), key))
     if repeated is None:
-        return rows
-    # This orders the rows that share a key but differ elsewhere.
-    order = [*({"claim_type"} & set(df.columns)), F.xxhash64(*df.drop(SALT).columns).asc()]
-    return rows.unionByName(with_position(repeated, order, [key], "copy"))
+        return drawn
+    content = [quoted(name) for name in df.columns if name != SALT]
+    copies = _numbered_copies(repeated.groupBy(content).agg(F.count("*").alias("_copies")))
+    draw = F.xxhash64(F.lit(seed), F.to_json(F.struct(*content)), "_copy")
+    salt = [draw.alias(SALT)] if SALT in df.columns else []
+    return drawn.unionByName(copies.select(*content, draw.alias("draw"), *salt))
 
 
 def split_by_key(
@@ -51,16 +59,7 @@ def split_by_row(
     df: DataFrame, key: str = "claim_id", test: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Add ``split``: each row is test with chance ``test``, whatever becomes of its copies."""
-    return split_by_key(with_copy_numbers(df, key), F.struct(key, "copy"), test, seed)
-
-
-def shuffle_within_labels(
-    df: DataFrame, key: str = "claim_id", label: str = "label", seed: int = SEED
-) -> DataFrame:
-    """Store the rows with ``draw``, a random order from 1 within each label, and ``label_rows``."""
-    lot = uniform_draw(F.struct(key, "copy"), seed)
-    rows, order = with_copy_numbers(df, key), [lot.asc(), key, "copy"]
-    return with_position(rows, order, [label], "draw", group_rows="label_rows", fraction=lot)
+    return split_by_key(with_draws(df, key, seed), "draw", test, seed)
 
 
 def split_by_label(
@@ -71,28 +70,46 @@ def split_by_label(
     validation: float = 0.0,
     seed: int = SEED,
 ) -> DataFrame:
-    """Add ``split``, with exact shares within each label, and the quotas that were applied.
+    """Add ``draw`` and ``split``, with exact shares within each label, and the quotas applied.
 
     ``test`` is a share of the label's rows and ``validation`` a share of those that remain, each
-    rounded to the nearest row. Train rows hold the first draws, so `fold_of` deals them evenly.
+    rounded to the nearest row. The rows are stored once, as they come. A row's side then follows
+    from comparing its draw with two cut-offs.
     """
-    rows, draw = F.col("label_rows"), F.col("draw")
-    test_rows = F.round(rows * test).cast("bigint")
-    validation_rows = F.round((rows - test_rows) * validation).cast("bigint")
-    quotas = {"label_test_rows": test_rows, "label_validation_rows": validation_rows}
-    before_test = rows - F.col("label_test_rows")
-    split = (
-        F.when(draw > before_test, TEST)
-        .when(draw > before_test - F.col("label_validation_rows"), VALIDATION)
-        .otherwise(TRAIN)
-    )
-    shuffled = shuffle_within_labels(df, key, label, seed)
-    return shuffled.withColumns(quotas).withColumn("split", split)
 
+    def quotas(totals: Mapping[Hashable, int]) -> Quotas:
+        return {own: _sides(rows, test, validation) for own, rows in totals.items()}
+
+    rows = stage(with_draws(df, key, seed))
+    deal = Deal.of(rows, F.col(label), F.col("draw"), quotas)
+    added = {
+        "label_rows": deal.rows([0, 1, 2]),
+        "label_test_rows": deal.rows([2]),
+        "label_validation_rows": deal.rows([1]),
+        "split": F.lit([TRAIN, VALIDATION, TEST])[deal.pile()],
+    }
+    return rows.withColumns(added)
+
+
+def deal_folds(rows: DataFrame, folds: int = FOLDS) -> Deal:
+    """Deal each label of stored, drawn rows into equal folds; the first get what is left over."""
+
+    def quotas(totals: Mapping[Hashable, int]) -> Quotas:
+        shifts = range(folds - 1, -1, -1)
+        return {own: [(size + shift) // folds for shift in shifts] for own, size in totals.items()}
 
-def fold_of(folds: int = FOLDS) -> Column:
-    """The stratified fold, from 0, of a row that has a ``draw``."""
-    return F.pmod(F.col("draw") - 1, F.lit(folds)).cast("int")
+    return Deal.of(rows, F.col("label"), F.col("draw"), quotas)
+
+
+def sample_by_label(rows: DataFrame, size: int) -> DataFrame:
+    """Exactly ``size`` of more stored, drawn rows, with labels 0 and 1 in their proportions."""
+
+    def quotas(totals: Mapping[Hashable, int]) -> Quotas:
+        ones = -(-size * totals.get(1, 0) // sum(totals.values()))
+        return {own: [ones if own else size - ones] for own in totals}
+
+    # Sides and folds are ranges of the draw, so a sample of them all needs a number of its own.
+    return rows.where(Deal.of(rows, F.col("label"), F.xxhash64("draw"), quotas).pile() == 0)
 
 
 def fold_by_key(key: str, folds: int = FOLDS, seed: int = SEED) -> Column:
@@ -103,3 +120,18 @@ def fold_by_key(key: str, folds: int = FOLDS, seed: int = SEED) -> Column:
 def part(df: DataFrame, name: str) -> DataFrame:
     """The rows of one side of a split."""
     return df.where(F.col("split") == name)
+
+
+def _sides(rows: int, test: float, validation: float) -> tuple[int, int, int]:
+    tested = int(rows * test + 0.5)
+    validated = int((rows - tested) * validation + 0.5)
+    return rows - tested - validated, validated, tested
+
+
+def _numbered_copies(counted: DataFrame) -> DataFrame:
+    """Each row as often as its ``_copies`` say, numbered in ``_copy``. A mass spans many tasks."""
+    step, first = settings.MAX_KEY_ROWS.get(counted.sparkSession), F.col("_copy")
+    pieces = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies", F.lit(step))))
+    spread = pieces.repartition(settings.SHUFFLE_PARTITIONS.get(counted.sparkSession))
+    last = F.least(first + step - 1, "_copies")
+    return spread.withColumn("_copy", F.explode(F.sequence(first, last)))

@@ -16,10 +16,11 @@ from claimspark.functions.metrics import CONFUSION_COUNTS, binary_metrics, class
 from claimspark.models.bayes import BernoulliBayes, GaussianBayes
 from claimspark.models.catalog import CANDIDATES
 from claimspark.models.decision_tree import Tree
-from claimspark.models.ensembles import Boosted, Forest
 from claimspark.models.logistic import Logistic
 from claimspark.models.persistence import save_model
 from claimspark.models.training import Learner, Model, TrainingSet
+from claimspark.models.trees.boosting import Boosted
+from claimspark.models.trees.forest import Forest
 from claimspark.models.tuning import cross_validate, search
 from claimspark.operators.evaluation import (
     class_counts,
@@ -31,14 +32,7 @@ from claimspark.operators.evaluation import (
 from claimspark.operators.features import Preprocessor, feature_names
 from claimspark.operators.joins import with_salt
 from claimspark.operators.rows import literal_table
-from claimspark.operators.splits import (
-    TEST,
-    TRAIN,
-    part,
-    split_by_label,
-    split_by_row,
-    with_copy_numbers,
-)
+from claimspark.operators.splits import TEST, TRAIN, part, split_by_label, split_by_row, with_draws
 from claimspark.plans.preparation import fit_preprocessor
 from claimspark.sources.outputs import Output, latest, publish, published
 from claimspark.sources.tables import Sources
@@ -172,8 +166,8 @@ def labelled_rows(data_dir: str, output: Output) -> DataFrame:
         Preprocessor.load(prepared).save(output)
         return prepared.read("features").dropna(subset="label")
     features, preprocessor = fit_preprocessor(Sources(output.spark, data_dir), output)
-    # Numbering the copies now, on stored rows, lets a split run the encoding joins only once.
-    return preprocessor.encode(with_copy_numbers(with_salt(features.dropna(subset="label"))))
+    # Drawing now, on stored rows, lets a split run the encoding joins only once.
+    return preprocessor.encode(with_draws(with_salt(features.dropna(subset="label"))))
 
 
 def training_set(rows: DataFrame, without: Sequence[str] = ()) -> TrainingSet:

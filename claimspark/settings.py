@@ -28,6 +28,12 @@ MAX_BYTES_PER_TRIGGER = Setting("spark.claimspark.maxBytesPerTrigger", 64 * 1024
 MAX_LOG_BATCHES = Setting("spark.claimspark.maxLogBatches", 16)
 # The input partitions whose sketches one task merges, before a second merge of all such results.
 SKETCHES_PER_MERGE = Setting("spark.claimspark.sketchesPerMerge", 1000)
+# The partitions whose histograms or Hessians one task adds up. More are merged in several levels.
+PARTS_PER_MERGE = Setting("spark.claimspark.partsPerMerge", 64)
+# The most sampled rows on which one task grows a branch of a forest's tree.
+MAX_BRANCH_ROWS = Setting("spark.claimspark.maxBranchRows", 50_000)
+# Whether CSV cells may hold line breaks. 0 saves the scan that looks for them.
+CSV_LINE_BREAKS = Setting("spark.claimspark.csvLineBreaks", 1)
 # The independent Spark jobs, such as fits, that one step runs at a time.
 PARALLEL_FITS = Setting("spark.claimspark.parallelFits", 8)
 

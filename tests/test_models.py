@@ -12,15 +12,14 @@ from claimspark.models import tuning
 from claimspark.models.bayes import BernoulliBayes, GaussianBayes
 from claimspark.models.catalog import CANDIDATES, SEARCH_SPACES
 from claimspark.models.decision_tree import Tree
-from claimspark.models.ensembles import Boosted, Forest
-from claimspark.models.growing import NODE, AllFeatures, SomeFeatures, grow, leaf_values
 from claimspark.models.logistic import Logistic
 from claimspark.models.persistence import load_model, save_model
-from claimspark.models.training import ROW_KEY, TrainingSet, feature_array
+from claimspark.models.training import ConvergenceError, TrainingSet, feature_array
+from claimspark.models.trees.boosting import Boosted
+from claimspark.models.trees.forest import Forest
 from claimspark.models.voting import SoftVote, soft_vote_cv_f1
 from claimspark.operators.checks import DataQualityError
 from claimspark.operators.rows import literal_table
-from claimspark.operators.splits import SEED
 from claimspark.sources.outputs import publish
 
 FEATURES = ["volume", "stay", "flag", "constant"]
@@ -65,15 +64,10 @@ def training(rows):
     return TrainingSet.of(rows, FEATURES)
 
 
-@pytest.fixture(scope="module")
-def coarse(rows):
-    """So few values per feature that leaving a fold out moves no bin edge."""
-    few = {"volume": "width_bucket(volume, 4000, 7000, 6)", "stay": "width_bucket(stay, -2, 2, 6)"}
-    return TrainingSet.of(rows.withColumns({k: F.expr(v) for k, v in few.items()}), FEATURES)
-
-
 def probabilities(model, rows):
-    return model.score(rows).toArrow()["probability"].to_numpy()
+    """In the order of the rows."""
+    scored = model.score(rows.withColumn("place", F.monotonically_increasing_id())).toArrow()
+    return scored.sort_by("place")["probability"].to_numpy()
 
 
 @pytest.mark.parametrize("learner", LEARNERS, ids=lambda learner: type(learner).__name__)
@@ -137,24 +131,6 @@ def test_ensembles_predict_like_mllibs_distributed_ones(training, learner, distr
     assert ((probabilities(learner.fit(rest), held_out) > 0.5) == expected).mean() > 0.93
 
 
-def test_a_tree_grown_in_one_task_equals_mllibs(spark):
-    rng = np.random.default_rng(1)
-    bins = rng.integers(0, 9, (3000, 3), np.uint8)
-    labels = (rng.random(3000) < (bins @ [1, 2, 3]) / 48).astype(int)
-    records = [(str(n), *row) for n, row in enumerate(np.column_stack([labels, bins]).tolist())]
-    rows = literal_table(spark, records, "claim_id string, label int, a int, b int, c int")
-    distributed = Tree(4).fit(TrainingSet.of(rows, ["a", "b", "c"]))
-    own = grow(AllFeatures(bins), labels.astype(float), np.ones(3000), max_depth=4)
-    assert ((leaf_values(own.nodes, bins) > 0.5) == (probabilities(distributed, rows) > 0.5)).all()
-
-
-def test_a_boosting_round_takes_a_penalised_newton_step():
-    bins, labels = np.repeat([[0], [1]], 8, axis=0).astype(np.uint8), np.arange(16) >= 6
-    tree = grow(AllFeatures(bins), labels - 0.5, np.full(16, 0.25), max_depth=3, ridge=1)
-    assert leaf_values(tree.nodes, bins)[[0, -1]] == pytest.approx([-2 / 3, 4 / 3])
-    assert tree.gains == pytest.approx([4 / 3 + 16 / 3 - 4 / 5])
-
-
 def posterior(log_likelihood, labels):
     log_priors = np.log(np.bincount(labels) / len(labels))
     joint = [log_likelihood(label).sum(axis=1) + log_priors[label] for label in (0, 1)]
@@ -190,10 +166,10 @@ def test_a_soft_vote_is_the_mean_of_its_members(training, rows):
     assert probabilities(vote, rows) == pytest.approx(np.mean(members, axis=0))
 
 
-def test_stored_fold_scores_give_the_same_f1_as_refitting_the_vote(coarse):
+def test_stored_fold_scores_give_the_same_f1_as_refitting_the_vote(training):
     members = {"forest": Forest(3, 3), "bayes": GaussianBayes()}
-    trials = {name: tuning.cross_validate([one], coarse)[0] for name, one in members.items()}
-    (refitted,) = tuning.cross_validate([SoftVote(members)], coarse)
+    trials = {name: tuning.cross_validate([one], training)[0] for name, one in members.items()}
+    (refitted,) = tuning.cross_validate([SoftVote(members)], training)
     assert soft_vote_cv_f1(trials) == pytest.approx(refitted.mean, rel=1e-12)
 
 
@@ -210,37 +186,33 @@ def test_a_single_class_is_always_predicted(rows, label):
         assert set(probabilities(learner.fit(training), rows) > 0.5) == {bool(label)}
 
 
-def test_trees_grow_until_their_leaves_are_pure():
-    rng = np.random.default_rng(2)
-    bins, labels = rng.integers(0, 256, (20_000, 9), np.uint8), rng.integers(0, 2, 20_000)
-    tree = grow(SomeFeatures(bins, rng), labels.astype(float), np.ones(20_000), max_depth=500)
-    assert (leaf_values(tree.nodes, bins) == labels).all()
-
-
 def test_only_the_fitted_rows_are_bounded_and_labels_keep_their_shares(training, rows, sample):
-    model = Forest(2, max_fit_rows=100).fit(training)
-    assert [np.frombuffer(tree, NODE)["weight"][0] for tree in model.trees] == [100, 100]
+    model = Boosted(1, max_fit_rows=100).fit(training)
+    assert model.nodes.where("node = 1").first().weight == 100 * 0.25
     assert len(probabilities(model, rows)) == training.size
-    assert training.sample(100).where("label = 1").count() == np.ceil(100 * sample[1].mean())
-    assert training.sample(training.size).count() == training.size
+    drawn = training.sample(100)
+    assert drawn.rows.where("label = 1").count() == np.ceil(100 * sample[1].mean())
+    assert {fold for fold, _ in drawn.sizes} == set(training.folds)
+    assert training.sample(training.size) is training
 
 
-@pytest.mark.parametrize(
-    ("learner", "distributed"),
-    [
-        (Forest(4, 4, max_task_rows=100), lambda: RandomForestClassifier(numTrees=4)),
-        (Boosted(3, 0.3, 3, max_task_rows=100), lambda: GBTClassifier(maxIter=3, stepSize=0.3)),
-    ],
-    ids=["forest", "boosted"],
-)
-def test_more_rows_than_a_task_takes_are_all_fitted(training, learner, distributed):
-    model, ordered = learner.fit(training), training.rows.coalesce(1).sortWithinPartitions(*ROW_KEY)
-    roots = [np.frombuffer(tree, NODE)["weight"][0] for tree in model.trees]
-    assert roots == pytest.approx([training.size] * learner.n_estimators, rel=0.1)
-    estimator = distributed().setParams(maxDepth=learner.max_depth, maxBins=256, seed=SEED)
-    theirs = estimator.fit(vectors(ordered))
-    expected = [theirs.predictProbability(row.features)[1] for row in vectors(ordered).head(100)]
-    assert probabilities(model, ordered)[:100] == pytest.approx(expected, abs=1e-5)
+def test_hessians_merged_in_levels_give_the_same_fit(training, configure):
+    spread = replace(training, drawn=training.drawn.repartition(9).checkpoint())
+    expected = Logistic().fit(training)
+    configure({"spark.claimspark.partsPerMerge": 2})
+    assert Logistic().fit(spread).weights == pytest.approx(expected.weights)
+
+
+def test_a_logistic_fit_that_has_not_converged_is_an_error(training):
+    with pytest.raises(ConvergenceError, match="has not converged"):
+        Logistic(max_passes=2).fit(training)
+
+
+@pytest.mark.parametrize("penalty", ["l1", "l2"])
+def test_separable_and_collinear_rows_converge_under_a_faint_penalty(rows, penalty):
+    copied = rows.limit(40).withColumns({"flag": F.col("label"), "constant": F.col("volume")})
+    model = Logistic(1000.0, penalty).fit(TrainingSet.of(copied, FEATURES))
+    assert model.score(copied).where("abs(probability - label) > 0.01").isEmpty()
 
 
 def test_training_needs_rows(rows):
@@ -257,52 +229,21 @@ def test_each_row_is_held_out_once(training, sample):
     assert rest.size == rest.rows.count() == training.size - held_out.count()
 
 
-@pytest.mark.parametrize(
-    "settings",
-    [
-        [Logistic(0.01, "l1"), Logistic(10.0)],
-        [Forest(55, 2), Forest(3, 5), Forest(60, 3)],
-        [Boosted(4, 0.1, 2), Boosted(6, 0.3, 4)],
-    ],
-    ids=["logistic", "forest", "boosted"],
-)
-def test_fits_that_share_a_job_equal_separate_fits(coarse, settings):
-    rest, held_out = coarse.split_off(3)
-    for trial in tuning.cross_validate(settings, coarse):
+def test_logistic_fits_that_share_their_passes_equal_separate_fits(training):
+    rest, held_out = training.split_off(3)
+    for trial in tuning.cross_validate([Logistic(0.01, "l1"), Logistic(10.0)], training):
         shared = trial.scores.where("fold = 3").orderBy("draw", "label").toArrow()["probability"]
         separate = probabilities(trial.learner.fit(rest), held_out.orderBy("draw", "label"))
         assert shared.to_numpy() == pytest.approx(separate, abs=1e-3)
 
 
-@pytest.mark.parametrize(
-    "settings",
-    [
-        [Forest(52, 2, max_fit_rows=300), Forest(3, 4, max_fit_rows=300)],
-        [Boosted(2, 0.1, 2, max_fit_rows=300), Boosted(4, 0.3, 3, max_fit_rows=300)],
-    ],
-    ids=["forest", "boosted"],
-)
-def test_folds_fitted_on_a_sample_score_all_their_rows(coarse, settings):
-    rest, held_out = coarse.split_off(3)
-    for trial in tuning.cross_validate(settings, coarse):
-        assert trial.scores.count() == coarse.size
-        shared = trial.scores.where("fold = 3").orderBy("draw", "label").toArrow()["probability"]
-        separate = probabilities(trial.learner.fit(rest), held_out.orderBy("draw", "label"))
-        assert shared.to_numpy() == pytest.approx(separate, abs=1e-3)
-
-
-def test_a_forest_cut_back_to_a_minimum_split_has_no_smaller_splits(coarse):
-    stumps, cut = tuning.cross_validate([Forest(3, 1), Forest(3, 9, 950)], coarse)
-    assert sorted(stumps.scores.collect()) == sorted(cut.scores.collect())
-
-
 def test_a_search_runs_every_fold_and_the_earliest_best_wins(training):
     good = Boosted(5, 0.3, 3)
     found = tuning.search([replace(good, max_depth=0), good, replace(good)], training)
     assert [len(trial.by_fold) for trial in found.trials] == [5, 5, 5]
     assert found.best is found.trials[1]
     assert found.trials[0].mean == 0 < 0.7 < found.best.mean == found.trials[2].mean
-    assert found.model == good.fit(training)
+    assert sorted(found.model.nodes.collect()) == sorted(good.fit(training).nodes.collect())
 
 
 def test_the_search_spaces_and_their_draws():

@@ -1,12 +1,22 @@
 """Splits are complete, have the promised sizes, and depend on nothing but ids and seed."""
 
 import math
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from claimspark.operators.splits import fold_of, part, split_by_key, split_by_label, split_by_row
+from claimspark.operators.checks import DataQualityError
+from claimspark.operators.selection import Deal
+from claimspark.operators.splits import (
+    deal_folds,
+    part,
+    split_by_key,
+    split_by_label,
+    split_by_row,
+    with_draws,
+)
 from claimspark.plans import splits
 from claimspark.plans.shared_sql import WITH_SOURCES
 from tests.comparing import assert_rows, query, rows_of
@@ -84,8 +94,44 @@ def test_new_claims_move_no_earlier_one(claims):
 
 def test_train_rows_are_dealt_evenly_into_folds(claims):
     train = part(split_by_label(claims), "train")
-    sizes = Counter(rows_of(train.select("label", fold_of())))
+    sizes = Counter(rows_of(train.select("label", deal_folds(train).pile())))
     for label in (0, 1):
         total = sum(sizes[label, fold] for fold in range(5))
         expected = [total // 5 + (fold < total % 5) for fold in range(5)]
         assert [sizes[label, fold] for fold in range(5)] == expected
+
+
+@pytest.mark.parametrize(
+    "number",
+    ["xxhash64(id)", "id - 500", "9223372036854775807 - id * 3", "-9223372036854775808 + id * id"],
+)
+def test_piles_are_those_of_a_sort_however_close_the_numbers(spark, number):
+    rows = spark.range(1000).selectExpr("nullif(id % 3, 2) AS label", f"{number} AS number")
+
+    def quotas(totals):
+        return {label: [0, 1, 100, 0, total - 101, 0] for label, total in totals.items()}
+
+    deal = Deal.of(rows, F.col("label"), F.col("number"), quotas)
+    dealt = sorted(rows_of(rows.select("number", "label", deal.pile())))
+    for label, total in {0: 334, 1: 333, None: 333}.items():
+        piles = [pile for _, own, pile in dealt if own == label]
+        assert piles == [1] + [2] * 100 + [4] * (total - 101)
+
+
+def test_a_cut_between_equal_numbers_is_an_error(spark):
+    with pytest.raises(DataQualityError, match="drew the same"):
+        Deal.of(spark.range(4), F.col("id") < 9, F.expr("id div 2"), lambda _: {True: [1, 3]})
+
+
+def test_a_split_sorts_no_row(claims):
+    repeated = claims.union(claims.where("filed < 9"))
+    for frame in (with_draws(repeated), split_by_label(repeated)):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert not re.search("Sort|Window|rangepartitioning", plan)
+    assert "Exchange" not in plan
+
+
+def test_no_rows_split_into_no_rows(claims):
+    split = split_by_label(claims.limit(0))
+    assert split.dtypes == split_by_label(claims).dtypes
+    assert split.isEmpty()
