@@ -105,9 +105,9 @@ def primary_procedure(first_code: Column) -> Column:
     return F.coalesce(zero_pad(first_code), F.lit(UNKNOWN))
 
 
-def filled_slots(codes: Column) -> Column:
-    """How many entries of a code array are filled."""
-    return F.size(F.array_compact(codes))
+def filled_slots(codes: Sequence[Column]) -> Column:
+    """How many of the codes are not null."""
+    return sum(code.isNotNull().cast("int") for code in codes)
 
 
 def code_category(code: Column, kind: CodeKind, rule: CategoryRule = "value") -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimspark.functions.codes import (
@@ -22,7 +22,8 @@ from claimspark.functions.codes import (
 from claimspark.operators.joins import Measured
 from claimspark.schema import CODE_SLOTS, DIAGNOSIS_SLOTS, PROCEDURE_SLOTS
 
-CATEGORY_COLUMNS = tuple(f"{slot}_category" for slot in (*DIAGNOSIS_SLOTS, *PROCEDURE_SLOTS))
+ALL_SLOTS = (*DIAGNOSIS_SLOTS, *PROCEDURE_SLOTS)
+CATEGORY_COLUMNS = tuple(f"{slot}_category" for slot in ALL_SLOTS)
 
 Slots = Mapping[CodeKind, Sequence[str]]
 
@@ -53,27 +54,47 @@ def code_uses(claims: DataFrame, slots: Slots = CODE_SLOTS) -> DataFrame:
     return repaired.groupBy("code_kind", "code").agg(F.sum("count").alias("uses"))
 
 
-def categorize_codes(claims: DataFrame, rule: CategoryRule = "value") -> DataFrame:
+def spelling_table(claims: DataFrame, rule: CategoryRule = "value") -> DataFrame:
+    """Each raw ``cell`` of any slot with its ``code``, and its category as either kind of code.
+
+    Spellings are few beside the slots that hold them, so the text rules run once for each.
+    """
+    cells = claims.select(F.explode(F.array(*ALL_SLOTS)).alias("cell")).dropna().distinct()
+    # Exploding keeps the optimizer from repeating the repair inside every category rule.
+    codes = cells.withColumn("code", F.explode(F.array(normalize_code(F.col("cell"))))).dropna()
+    categories = {kind: code_category(F.col("code"), kind, rule) for kind in CODE_SLOTS}
+    return codes.withColumns(categories)
+
+
+def categorize_codes(
+    claims: DataFrame, rule: CategoryRule = "value", origin: DataFrame | None = None
+) -> DataFrame:
     """Repair all slots in place; add their categories, ``primary_procedure``, ``num_procedures``.
 
-    The slots of a kind are handled as one array, so the plan holds two copies of the rules
-    instead of sixteen.
+    If ``claims`` has been through joins, pass the claims that it started from as ``origin``. The
+    spellings are then gathered there.
     """
-    codes = {f"_{kind}_codes": normalized_slots(slots) for kind, slots in CODE_SLOTS.items()}
-    categories = {f"_{kind}_categories": _categories(kind, rule) for kind in CODE_SLOTS}
+    origin = claims if origin is None else origin
+    return _with_entries(claims, spelling_table(origin, rule), origin).drop(*map(_entry, ALL_SLOTS))
+
+
+def _entry(slot: str) -> str:
+    return f"_{slot}"
+
+
+def _with_entries(claims: DataFrame, spellings: DataFrame, origin: DataFrame) -> DataFrame:
+    """`categorize_codes`, with each slot's row of ``spellings`` left in its `_entry`."""
+    entry = F.struct(*spellings.drop("cell").columns).alias("entry")
+    table = Measured.of(spellings.select("cell", entry))
+    found = table.look_up(claims, {slot: _entry(slot) for slot in ALL_SLOTS}, origin)
     flat = {}
     for kind, slots in CODE_SLOTS.items():
-        for index, slot in enumerate(slots):
-            flat[slot] = F.expr(f"_{kind}_codes[{index}]")
-            flat[f"{slot}_category"] = F.expr(f"_{kind}_categories[{index}]")
+        for slot in slots:
+            flat[slot] = F.col(f"{_entry(slot)}.code")
+            flat[f"{slot}_category"] = F.expr(f"coalesce({_entry(slot)}.{kind}, '{UNKNOWN}')")
     flat["primary_procedure"] = primary_procedure(flat[PROCEDURE_SLOTS[0]])
-    flat["num_procedures"] = filled_slots(F.col("_procedure_codes"))
-    arrays = claims.withColumns(codes).withColumns(categories)
-    return arrays.withColumns(flat).drop(*codes, *categories)
-
-
-def _categories(kind: CodeKind, rule: CategoryRule) -> Column:
-    return F.transform(f"_{kind}_codes", lambda code: code_category(code, kind, rule))
+    flat["num_procedures"] = filled_slots([flat[slot] for slot in PROCEDURE_SLOTS])
+    return found.withColumns(flat)
 
 
 def padded_dictionary(dictionary: DataFrame, kind: CodeKind) -> DataFrame:
@@ -117,15 +138,36 @@ def flag_unknown_codes(described: DataFrame) -> DataFrame:
     )
 
 
-def describe_claims(cleaned: DataFrame, diagnoses: DataFrame, procedures: DataFrame) -> DataFrame:
-    """Add the descriptions of claims with repaired slots, and the flags for unknown codes."""
-    cleaned = describe_codes(cleaned, ["primary_procedure"], procedures, "procedure")
-    return flag_unknown_codes(describe_codes(cleaned, DIAGNOSIS_SLOTS, diagnoses, "diagnosis"))
+def describe_claims(
+    claims: DataFrame,
+    diagnoses: DataFrame,
+    procedures: DataFrame,
+    rule: CategoryRule = "value",
+    origin: DataFrame | None = None,
+) -> DataFrame:
+    """`categorize_codes`, and add the codes' descriptions and the flags for unknown codes.
+
+    The diagnoses are described in the spelling table, so each slot still takes a single lookup.
+    """
+    origin = claims if origin is None else origin
+    spellings, dictionary = spelling_table(origin, rule), padded_dictionary(diagnoses, "diagnosis")
+    found = _with_entries(claims, spellings.join(dictionary, "code", "left"), origin)
+    texts = {
+        f"{slot}_{length}_desc": F.col(f"{_entry(slot)}.{length}_description")
+        for slot in DIAGNOSIS_SLOTS
+        for length in ("long", "short")
+    }
+    described = describe_codes(found, ["primary_procedure"], procedures, "procedure")
+    return flag_unknown_codes(described.withColumns(texts).drop(*map(_entry, ALL_SLOTS)))
 
 
 def clean_claim_codes(
-    claims: DataFrame, diagnoses: DataFrame, procedures: DataFrame, rule: CategoryRule = "value"
+    claims: DataFrame,
+    diagnoses: DataFrame,
+    procedures: DataFrame,
+    rule: CategoryRule = "value",
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Replace the raw code slots by categories, descriptions and flags for unknown codes."""
-    described = describe_claims(categorize_codes(claims, rule), diagnoses, procedures)
-    return described.drop("diagnosis_group_code", *DIAGNOSIS_SLOTS, *PROCEDURE_SLOTS)
+    described = describe_claims(claims, diagnoses, procedures, rule, origin)
+    return described.drop("diagnosis_group_code", *ALL_SLOTS)

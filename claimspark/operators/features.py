@@ -172,7 +172,7 @@ def build_features(
     with_gaps = with_claim_gaps(with_salt(claims), settings.gap_order)
     with_patients = join_beneficiaries(with_gaps, beneficiaries, settings.as_of_year, claims)
     merged = lookup(with_patients, facts, ["claim_type", "provider"], claims)
-    cleaned = categorize_codes(merged, settings.category_rule)
+    cleaned = categorize_codes(merged, settings.category_rule, claims)
 
     attending = F.coalesce("attending_physician", "usual_physician", F.lit(UNKNOWN))
     rows = with_row_features(cleaned.withColumn("attending_physician", attending), median_duration)

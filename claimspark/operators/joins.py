@@ -8,7 +8,7 @@ reuse its partitioning.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -82,6 +82,17 @@ class Measured:
             return in_order(rows.join(F.broadcast(table), list(keys), how), rows.columns)
         return _salted_join(rows, table, list(keys), how, rows if origin is None else origin)
 
+    def look_up(self, rows: DataFrame, results: Mapping[str, str], origin: DataFrame) -> DataFrame:
+        """Look several columns up in this table of a key and a value, and add each one's result."""
+        for key, result in results.items():
+            if self.is_small:
+                # Under a key name of its own, a join leaves the many other columns as they are.
+                own = F.broadcast(self.table.toDF(f"{result}_key", result))
+                rows = rows.join(own, F.col(key) == F.col(f"{result}_key"), "left")
+            else:
+                rows = self.renamed(key, result).join_to(rows, [key], origin=origin)
+        return rows.drop(*(f"{result}_key" for result in results.values()))
+
 
 def with_salt(scanned: DataFrame) -> DataFrame:
     """Give rows that come straight from storage a `SALT` to carry through a chain of joins.

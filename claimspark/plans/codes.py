@@ -39,14 +39,9 @@ def normalize_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All merged claims with code categories, descriptions and flags for unknown codes."""
     sources = Sources(spark, data_dir)
-    merged = merge_sources(
-        sources.all_claims(),
-        sources.both_cohorts("beneficiaries"),
-        sources.both_cohorts("providers"),
-    )
-    return clean_claim_codes(
-        merged, sources.table("diagnosis_codes"), sources.table("procedure_codes")
-    )
+    claims = sources.all_claims()
+    merged = merge_sources(claims, *map(sources.both_cohorts, ("beneficiaries", "providers")))
+    return clean_claim_codes(merged, *sources.dictionaries(), origin=claims)
 
 
 def diagnosis_categories(spark: SparkSession, data_dir: str) -> DataFrame:

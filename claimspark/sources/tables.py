@@ -58,6 +58,10 @@ class Sources:
         """A cohort's providers; the labelled ones carry ``potential_fraud``."""
         return self.table(f"providers_{cohort}")
 
+    def dictionaries(self) -> tuple[DataFrame, DataFrame]:
+        """The diagnosis and the procedure dictionary."""
+        return self.table("diagnosis_codes"), self.table("procedure_codes")
+
     def all_claims(self) -> DataFrame:
         """The claims of both cohorts, told apart by ``cohort`` and ``claim_type``."""
         return _both_cohorts(self.claims)

@@ -92,6 +92,11 @@ def test_preparation_takes_few_spark_jobs(spark, small_dir):
     assert len(context.statusTracker().getJobIdsForGroup("counted")) <= 36
 
 
+def test_cleaning_looks_codes_up_and_runs_no_text_rule_per_claim(spark, small_dir):
+    plan = codes.clean_codes(spark, small_dir)._jdf.queryExecution().optimizedPlan().toJSON()
+    assert not re.search("LambdaFunction|RegExpReplace|Upper", plan)
+
+
 def test_a_small_lookup_does_not_shuffle_the_claims(busy_claims):
     plan = final_plan(lookup(busy_claims, busy_claims.groupBy("bene_id").count(), ["bene_id"]))
     assert "BroadcastHashJoin" in plan
