@@ -5,11 +5,13 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimspark.functions.dates import parse_date
+from claimspark.operators.rows import union_all
+from claimspark.sources.csv_records import FILE, files_with_open_quotes, stitch_records
 
 # Cell texts that mean "no value" in files from outside.
 NULL_TOKENS = ("", "NA", "NULL", "nan", "NaN", "<NA>")
@@ -35,11 +37,36 @@ def null_if_token(cell: Column) -> Column:
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a CSV for a first look, inferring types. Codes lose their leading zeros this way."""
-    table = _reader(spark, path).csv(path, inferSchema=True, nullValue="NA")
+    reader = spark.read.options(**_RFC_4180, multiLine=bool(files_with_open_quotes(spark, path)))
+    table = reader.csv(path, inferSchema=True, nullValue="NA")
     table = table.toDF(*map(snake_case, table.columns))
     return table.replace(list(NULL_TOKENS), None).replace(float("nan"), None)
 
 
+def read_cells(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files of one header as text, in many tasks even if cells hold line breaks.
+
+    Only a file with stray quotes, in which their count cannot tell where records end, is read by a
+    single task. A line break in a cell is read as a line feed.
+    """
+    open_files, file = files_with_open_quotes(spark, path), F.col(FILE)
+
+    def read(whole_files: bool) -> DataFrame:
+        return spark.read.options(**_RFC_4180).csv(path, multiLine=whole_files, enforceSchema=False)
+
+    if not open_files:
+        return read(whole_files=False)
+    unsplit = read(whole_files=True)
+    regular = [name for name, is_regular in open_files.items() if is_regular]
+    parts = [unsplit.where(file.isin(list(open_files.keys() - regular)))]
+    if len(open_files) < len(unsplit.inputFiles()):
+        parts.append(read(whole_files=False).where(~file.isin(list(open_files))))
+    if regular:
+        records = stitch_records(spark.read.text(path).where(file.isin(regular)))
+        parts.append(_parsed(records, unsplit.columns))
+    return union_all(parts)
+
+
 def read_typed_csv(
     spark: SparkSession, path: str, types: Mapping[str, str], dates: Sequence[str] = ()
 ) -> DataFrame:
@@ -47,7 +74,7 @@ def read_typed_csv(
 
     Undeclared columns stay text, and a cell that does not fit its type becomes null.
     """
-    table = _reader(spark, path).csv(path, enforceSchema=False)
+    table = read_cells(spark, path)
     table = table.toDF(*map(snake_case, table.columns))
 
     def typed(name: str) -> Column:
@@ -68,12 +95,15 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -
     return reader.csv(path, multiLine=True, lineSep="\n", mode="FAILFAST")
 
 
-def _reader(spark: SparkSession, path: str) -> DataFrameReader:
-    """A reader that keeps quoted line breaks inside their cells.
-
-    Such files cannot be split between tasks, so they are read whole only if some line leaves a
-    quote open.
-    """
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    spans_lines = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
-    return spark.read.options(**_RFC_4180, multiLine=spans_lines)
+def _parsed(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The cells of the records, having checked that each file's header holds these names."""
+    fields = [f"_c{place}" for place in range(len(names))]
+    options = {name: str(value) for name, value in _RFC_4180.items()}
+    cells = F.from_csv("record", ", ".join(f"{field} string" for field in fields), options)
+    found = F.array(*(F.coalesce(F.lower(f"cells.{field}"), F.lit(field)) for field in fields))
+    is_known = found == F.lit([name.lower() for name in names])
+    refusal = F.raise_error(F.concat(F.lit("CSV headers differ: "), "record"))
+    is_data = F.when(~F.col("is_header"), True).when(is_known, False).otherwise(refusal)
+    # Exploding keeps the optimizer from parsing a record again for every cell that is read.
+    parsed = records.withColumn("cells", F.explode(F.array(cells)))
+    return parsed.where(is_data).select("cells.*").toDF(*names)
