@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from claimspark import settings
 from claimspark.functions.values import folded_literal, indicator
+from claimspark.operators.checks import DataQualityError
 from claimspark.operators.columns import in_order, melt
-from claimspark.operators.joins import SALT, Measured, with_salt
-from claimspark.operators.ordering import with_position
+from claimspark.operators.joins import SALT, Measured, lookup, with_salt
+from claimspark.operators.ordering import with_position, with_running_total
+from claimspark.sources.workspace import checkpoint
 
 MAX_INLINE_VALUES = 64
 MAX_INLINE_BYTES = 16 * 1024
+# The most that the names of one-hot columns may add to a schema: some 25,000 short ones.
+MAX_SCHEMA_BYTES = 1024**2
 
 _ENTRY_OVERHEAD_BYTES = 32
 
@@ -82,11 +86,39 @@ def _encode_inline(df: DataFrame, mappings: Mapping[str, Mapping[str, int]]) ->
     return coded.withColumns(codes).drop("_codes")
 
 
+def one_hot_flags(df: DataFrame, column: str, output: str) -> DataFrame:
+    """Replace ``column`` by the array ``output``: a 0/1 flag per non-null value, ascending.
+
+    Null gives all zeros. The values stay a distributed table, from which each row gets its position
+    by a join.
+    """
+    # Inside a struct, null matches itself in the join and so learns the length too.
+    keyed = df.withColumn("_value", F.struct(column))
+    values = keyed.select(column, "_value").distinct()
+    values = values.withColumn("_flags", F.isnotnull(column).cast("int"))
+    places = with_running_total(values, "_flags", [column]).selectExpr(
+        "_value",
+        "_flags",
+        "int(running_total - _flags) AS _before",
+        "int(group_total - running_total) AS _after",
+    )
+    runs = {"_before": 0, "_flags": 1, "_after": 0}
+    flags = F.concat(*(F.array_repeat(F.lit(flag), count) for count, flag in runs.items()))
+    placed = lookup(keyed, places, ["_value"])
+    return placed.withColumn(output, flags).drop(*{column} - {output}, "_value", *runs)
+
+
 def one_hot(df: DataFrame, column: str) -> tuple[DataFrame, list[str]]:
     """Replace ``column`` by a 0/1 column per non-null value; return their names too, ascending.
 
-    The schema grows with the values, so ids are better served by `label_encode`.
+    The names are measured before they are fetched, and refused beyond `MAX_SCHEMA_BYTES`. Ids are
+    better served by `label_encode`.
     """
-    values = sorted(row[0] for row in df.select(column).dropna().distinct().collect())
+    known = checkpoint(df.select(column).dropna().distinct())
+    name_bytes = F.octet_length(F.col(column).cast("string")) + len(column) + _ENTRY_OVERHEAD_BYTES
+    count, size = known.agg(F.count("*"), F.sum(name_bytes)).first()
+    if count and size > MAX_SCHEMA_BYTES:
+        raise DataQualityError(f"{column} has too many values for a column each: {count}")
+    values = sorted(value for (value,) in known.collect())
     indicators = {f"{column}_{value}": indicator(F.col(column), value) for value in values}
     return df.withColumns(indicators).drop(column), list(indicators)

@@ -11,7 +11,7 @@ from claimspark.operators.columns import columns_of_kind
 from claimspark.operators.completeness import distinct_by_scope, filled_counts
 from claimspark.operators.correlation import correlation_matrix
 from claimspark.operators.distributions import QUARTILES, describe, histogram, value_weights
-from claimspark.operators.encoding import one_hot
+from claimspark.operators.encoding import one_hot, one_hot_flags
 from claimspark.operators.frequencies import distinct_per_group, value_counts
 from claimspark.operators.profiling import MOMENTS, figures, tallies
 from claimspark.operators.rows import drop_duplicate_rows, union_all
@@ -77,15 +77,15 @@ def encode_beneficiaries(
 
     The same table with one ``race_<value>`` column per race is stored as ``beneficiaries``.
     """
-    people, races = _encoded_people(Sources(spark, data_dir))
+    people = stage(_encoded_people(Sources(spark, data_dir)))
     with publish(spark, output_dir) as output:
-        stored = output.write("beneficiaries", people)
-    return stored.withColumn("race_flags", F.array(*races).cast("array<int>")).drop(*races)
+        output.write("beneficiaries", one_hot(people, "race")[0])
+    return one_hot_flags(people, "race", "race_flags")
 
 
 def beneficiary_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations among the people's conditions, demographics and yearly amounts."""
-    people, races = _encoded_people(Sources(spark, data_dir))
+    people, races = one_hot(_encoded_people(Sources(spark, data_dir)), "race")
     variables = ["gender", *chronic_columns(people.columns), *ANNUAL_AMOUNTS, RENAL, *races]
     return correlation_matrix(people, variables)
 
@@ -94,6 +94,5 @@ def _distinct_people(sources: Sources) -> DataFrame:
     return drop_duplicate_rows(sources.both_cohorts("beneficiaries"), ignore=["cohort"])
 
 
-def _encoded_people(sources: Sources) -> tuple[DataFrame, list[str]]:
-    people = _distinct_people(sources).withColumn(RENAL, indicator(F.col(RENAL), "Y"))
-    return one_hot(people, "race")
+def _encoded_people(sources: Sources) -> DataFrame:
+    return _distinct_people(sources).withColumn(RENAL, indicator(F.col(RENAL), "Y"))

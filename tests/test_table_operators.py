@@ -123,6 +123,22 @@ def test_one_hot_takes_any_number_of_values(spark):
     assert len(encoding.one_hot(spark.range(1001), "id")[1]) == 1001
 
 
+def test_one_hot_measures_the_names_before_it_fetches_them(spark):
+    with pytest.raises(checks.DataQualityError, match="too many values for a column each: 50000"):
+        encoding.one_hot(spark.range(50_000), "id")
+
+
+@pytest.mark.parametrize("large", [False, True], ids=["broadcast", "shuffled"])
+def test_one_hot_flags_stand_in_the_order_of_the_values(spark, large, request):
+    if large:
+        request.getfixturevalue("as_if_large")
+    people = spark.range(90).selectExpr("id", "array(10, null, 9, -1, 10)[id % 5] AS race")
+    flags = [[0, 0, 1], [0, 0, 0], [0, 1, 0], [1, 0, 0], [0, 0, 1]]
+    expected = [(number, flags[number % 5]) for number in range(90)]
+    assert_rows(encoding.one_hot_flags(people, "race", "flags"), expected)
+    assert_rows(encoding.one_hot_flags(people.where("id = 1"), "race", "race"), [(1, [])])
+
+
 def test_gaps_follow_the_chosen_order(spark):
     starts = ["2024-01-10", "2024-01-01", "2024-01-15"]
     claims = literal_table(
