@@ -8,11 +8,21 @@ from pyspark.sql import functions as F
 from claimspark.functions.people import chronic_sum
 from claimspark.functions.values import or_zero, predicted_class
 from claimspark.operators.columns import parse_dates
-from claimspark.operators.merging import join_beneficiaries
+from claimspark.operators.merging import cohort_keys, join_beneficiaries
 from claimspark.operators.ordering import with_position
 from claimspark.schema import INPATIENT, OUTPATIENT, chronic_columns
 from claimspark.sources.workspace import checkpoint
 
+PROVIDER_MEASURES = {
+    "inpatient_rows": f"count_if(claim_type = '{INPATIENT}')",
+    "outpatient_rows": f"count_if(claim_type = '{OUTPATIENT}')",
+    "patients": "count(DISTINCT bene_id)",
+    "mean_reimbursement": "avg(insc_claim_amt_reimbursed)",
+    "mean_duration": "avg(datediff(claim_end_dt, claim_start_dt))",
+    "mean_age": "avg(age)",
+    "mean_chronic_count": "avg(chronic_count)",
+}
+
 
 def yearly_claims(claims: DataFrame, *by: str) -> DataFrame:
     """``claim_count`` per ``claim_year`` and ``by``, of the claims with a valid start date."""
@@ -39,6 +49,12 @@ def summarize_providers(claims: DataFrame, beneficiaries: DataFrame) -> DataFram
     )
 
 
+def measure_providers(claims: DataFrame) -> DataFrame:
+    """The `PROVIDER_MEASURES` of each provider, over claims that carry their patients' columns."""
+    measures = (F.expr(sql).alias(name) for name, sql in PROVIDER_MEASURES.items())
+    return claims.groupBy(cohort_keys(claims, "provider")).agg(*measures)
+
+
 def rank_by_flagged_amount(scored_claims: DataFrame) -> DataFrame:
     """Providers in audit order: by the money, in whole cents, of the claims scored as fraud."""
     flagged = predicted_class(F.col("probability"))

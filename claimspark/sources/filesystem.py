@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from contextlib import closing
 from itertools import accumulate
@@ -42,11 +43,30 @@ def touch(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.write(content)
 
 
-def read_bytes(spark: SparkSession, path: str) -> bytes:
-    """The content of a small file."""
+def swap_in(spark: SparkSession, path: str, content: bytes) -> None:
+    """Give a small file new content in one step, so that no reader ever sees a part of it."""
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/_{name}.{uuid.uuid4().hex}"
+    touch(spark, draft, content)
+    (filesystem, source), (_, target) = _resolve(spark, draft), _resolve(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(filesystem.getUri(), filesystem.getConf())
+    context.rename(source, target, options)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file, and not a folder, is there."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.isFile(hadoop_path)
+
+
+def read_bytes(spark: SparkSession, path: str, limit: int = 2**31 - 1) -> bytes:
+    """The content of a small file, or its first ``limit`` bytes."""
     filesystem, hadoop_path = _resolve(spark, path)
     with closing(filesystem.open(hadoop_path)) as stream:
-        return bytes(stream.readAllBytes())
+        return bytes(stream.readNBytes(limit))
 
 
 def hold_at_most(spark: SparkSession, uris: Iterable[str], limit: int) -> bool:

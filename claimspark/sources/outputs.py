@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -21,6 +21,8 @@ from claimspark.sources import filesystem
 from claimspark.sources.workspace import scratch_folder
 
 _VERSION_NAME = re.compile(r"v\d{8}")
+_POINTER = re.compile(rb"(v\d{8}/[^\n]+)\n")
+_MAX_POINTER_BYTES = 1024
 _STARTED = "_STARTED"
 _COMPLETE = "_COMPLETE"
 
@@ -99,5 +101,33 @@ def latest(spark: SparkSession, output_dir: str) -> Output:
     raise FileNotFoundError(f"no complete output in {output_dir}")
 
 
+def point_to(output: Output, names: Sequence[str]) -> None:
+    """Make ``<output_dir>/<name>`` lead to that part of a complete output, for outside tools.
+
+    Each pointer is a one-line text file that holds the part's path from ``output_dir``. Only an
+    earlier pointer is replaced; anything else under one of the names is an error.
+    """
+    root, _, version = output.folder.rpartition("/")
+    for path in (f"{root}/{name}" for name in names):
+        if filesystem.exists(output.spark, path) and not _pointer_target(output.spark, path):
+            raise FileExistsError(f"{path} is not a pointer to an earlier output")
+    for name in names:
+        filesystem.swap_in(output.spark, f"{root}/{name}", f"{version}/{name}\n".encode())
+
+
+def follow(spark: SparkSession, output_dir: str, name: str) -> str:
+    """The path that `point_to` made a name lead to."""
+    if not (target := _pointer_target(spark, f"{output_dir}/{name}")):
+        raise FileNotFoundError(f"no pointer called {name} in {output_dir}")
+    return f"{output_dir}/{target}"
+
+
+def _pointer_target(spark: SparkSession, path: str) -> str | None:
+    if not filesystem.is_file(spark, path):
+        return None
+    pointer = _POINTER.fullmatch(filesystem.read_bytes(spark, path, _MAX_POINTER_BYTES))
+    return pointer and pointer[1].decode()
+
+
 def _version_names(spark: SparkSession, output_dir: str) -> list[str]:
     return list(filter(_VERSION_NAME.fullmatch, filesystem.list_names(spark, output_dir)))

@@ -6,19 +6,21 @@ Jobs that take their learners as an argument get small ones here; what is tested
 import json
 from dataclasses import replace
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from claimspark.models.bayes import BernoulliBayes, GaussianBayes
-from claimspark.models.ensembles import Boosted, Forest
 from claimspark.models.logistic import Logistic
 from claimspark.models.persistence import load_model
+from claimspark.models.trees.boosting import Boosted
+from claimspark.models.trees.forest import Forest
 from claimspark.operators.checks import DataQualityError
 from claimspark.operators.evaluation import probability_scorecard
 from claimspark.operators.features import PARTY_FEATURES
-from claimspark.plans import comparison, preparation, scoring, training
-from claimspark.plans.shared_sql import WITH_SOURCES
-from claimspark.sources.outputs import latest
+from claimspark.plans import comparison, preparation, providers, scoring, training
+from claimspark.plans.shared_sql import LABEL, WITH_SOURCES
+from claimspark.sources.outputs import latest, published
 from tests import made_up
 from tests.comparing import assert_rows, query, rows_of
 
@@ -112,7 +114,7 @@ def test_tuning_reports_and_keeps_each_winner(spark, prepared, class_rows, tmp_p
     assert bayes.best_params is None
     assert_test_counts(boosted, class_rows)
     output = latest(spark, str(tmp_path))
-    assert len(load_model(output, "models/boosted").trees) == 3
+    assert load_model(output, "models/boosted").nodes.where("node = 1").count() == 3
     assert output.read("class_counts").count() == 4
 
 
@@ -193,6 +195,65 @@ def test_every_unlabelled_claim_gets_a_score(spark, odd_dir, tmp_path):
     assert not set(features) & set(PARTY_FEATURES)
 
 
+def test_the_stored_scoring_model_is_explained_without_a_refit(spark, odd_dir, tmp_path):
+    scores = scoring.score_unlabelled_claims(spark, odd_dir, str(tmp_path), [SMALL["boosted"]])
+    explained = scoring.explain_claim_scores(spark, odd_dir, model_dir=str(tmp_path))
+    assert len(published(spark, str(tmp_path))) == 1
+    identity = "cohort, claim_type, claim_id, provider"
+    claims = query(odd_dir, f"{WITH_SOURCES} SELECT {identity}, {LABEL} FROM merged")
+    assert_rows(explained.select(explained.columns[:5]), claims)
+    scored = [*scoring.CLAIM_IDENTITY, "probability"]
+    assert_rows(explained.where("cohort = 'unlabelled'").select(scored), rows_of(scores[scored]))
+
+    rows = explained.toPandas()
+    credits = np.stack(rows.contributions)
+    assert credits.shape[1] == 47 and credits.any()
+    log_odds = rows.baseline + credits.sum(axis=1)
+    assert rows.probability.tolist() == pytest.approx((1 / (1 + np.exp(-log_odds))).tolist())
+    assert credits[rows.label.notna()].mean(axis=0) == pytest.approx(np.zeros(47), abs=1e-9)
+
+
+def test_providers_are_measured_and_fitted_on_the_train_side(spark, medium_dir, tmp_path):
+    verdicts = providers.classify_providers(spark, medium_dir, str(tmp_path))
+    measures = f"""{WITH_SOURCES}
+    SELECT cohort, provider, any_value({LABEL}),
+        count(*) FILTER (claim_type = 'Inpatient'), count(*) FILTER (claim_type = 'Outpatient'),
+        count(DISTINCT bene_id), coalesce(avg(insc_claim_amt_reimbursed), 0),
+        coalesce(avg(claim_end_dt - claim_start_dt), 0), coalesce(avg(age), 0),
+        coalesce(avg(chronic_count), 0)
+    FROM (SELECT * EXCLUDE (potential_fraud) FROM merged)
+    FULL JOIN providers USING (cohort, provider) GROUP BY ALL"""
+    assert_rows(verdicts.select(verdicts.columns[:10]), query(medium_dir, measures))
+
+    rows = verdicts.toPandas()
+    assert (rows.split.isna() == rows.label.isna()).all()
+    for _, own in rows.groupby("label"):
+        assert (own.split == "test").sum() == round(0.2 * len(own))
+    design = np.column_stack([np.log1p(rows.iloc[:, 3:10].clip(0)), np.ones(len(rows))])
+    train, labels = design[rows.split == "train"], rows.label[rows.split == "train"].to_numpy()
+    weights, penalty = np.zeros(8), np.diag([1.0] * 7 + [0.0])
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-train @ weights))
+        hessian = (train.T * p * (1 - p)) @ train + penalty
+        weights -= np.linalg.solve(hessian, train.T @ (p - labels) + penalty @ weights)
+    optimum = 1 / (1 + np.exp(-design @ weights))
+    assert rows.probability.to_numpy() == pytest.approx(optimum, abs=0.005)
+    assert latest(spark, str(tmp_path)).read("metrics").first().roc_auc > 0.7
+
+
+def test_one_verdict_alone_gives_no_provider_a_prediction(spark, tmp_path):
+    tables = {
+        "providers_labelled": [{"provider": "P", "potential_fraud": "No"}],
+        "outpatient_unlabelled": [{"claim_id": "C", "bene_id": "B", "provider": "P"}],
+    }
+    verdicts = providers.classify_providers(spark, made_up.write_tables(tmp_path, tables))
+    expected = [
+        ("labelled", "P", 0, 0, 0, 0, 0.0, 0.0, 0.0, 0.0, "train", None, None),
+        ("unlabelled", "P", None, 0, 1, 1, 0.0, 0.0, 0.0, 0.0, None, None, None),
+    ]
+    assert_rows(verdicts, expected)
+
+
 def test_the_verdicts_of_unseen_providers_do_not_leak(spark, small_dir, tmp_path):
     def run(data_dir):
         return scoring.evaluate_on_unseen_providers(spark, data_dir, None, CANDIDATES["boosted"])
