@@ -8,6 +8,7 @@ which the cost of the disguises plus the cost under a character language model i
 from __future__ import annotations
 
 import string
+from collections import Counter
 from functools import lru_cache
 
 import numpy as np
@@ -48,8 +49,9 @@ _DOUBLE_COST = 6.0
 _FILLER_COST = 0.5
 _GAP_COST = 1.5
 _UNREAD_LOOKALIKE_COST = 12.0
-# Paths that fall this far behind the best one are given up.
-_BEAM = 12.0
+
+# What one character may stand for, and at what cost. An empty reading stands for nothing.
+Readings = tuple[tuple[str, float], ...]
 
 _MIN_SPACED_LETTERS = 3
 _QUOTES = "\"'«»„“”‘’"
@@ -76,15 +78,12 @@ class Restorer:
         restored = Ragged.of_bytes(self._restore_tokens(counted.dictionary).take(counted.indices))
         return Ragged(restored.values, restored.offsets[tokens.offsets.to_numpy()]).to_strings()
 
-    def decode(self, token: str, repeat_cost: float = _REPEAT_COST) -> str:
-        """The likeliest words behind one lower-case token."""
+    def decode(self, token: str) -> str:
+        """The likeliest words behind one lower-case token. No path is pruned."""
         # A state is the language model's context. It keeps its best cost and the path to it.
         states: dict[str, tuple[float, tuple | None]] = {START: (0.0, None)}
-        previous = ""
-        for seen in token:
-            states = self._advance(states, _readings(seen, seen == previous, repeat_cost))
-            if seen.isalpha() or seen in LOOKALIKES:
-                previous = seen
+        for readings in lattice(token):
+            states = self._advance(states, readings)
         _, path = self._advance(states, ((BOUNDARY, 0.0),))[START]
         letters = []
         while path:
@@ -92,12 +91,9 @@ class Restorer:
             letters.append(letter)
         return "".join(reversed(letters))
 
-    def _advance(self, states: dict, readings: tuple[tuple[str, float], ...]) -> dict:
+    def _advance(self, states: dict, readings: Readings) -> dict:
         reached: dict[str, tuple[float, tuple | None]] = {}
-        limit = min(cost for cost, _ in states.values()) + _BEAM
         for context, (cost, path) in states.items():
-            if cost > limit:
-                continue
             for letter, channel_cost in readings:
                 if not letter or (letter == BOUNDARY and context == START):
                     state, total, longer = context, cost + channel_cost, path
@@ -133,15 +129,30 @@ class Restorer:
 
     def _undouble_each(self, tokens: pa.StringArray) -> pa.StringArray:
         def undouble(token: str) -> str:
-            return "".join(self.decode(word, _DOUBLE_COST) for word in token.split())
+            return "".join(map(self.decode, token.split()))
 
         return pa.array(map(undouble, tokens.to_pylist()), pa.string())
 
 
+def lattice(token: str) -> list[Readings]:
+    """The readings of each character. Fillers do not break a run of equal characters."""
+    marked, previous, run, lengths = [], "", 0, Counter()
+    for seen in token:
+        repeated = seen == previous
+        if seen.isalpha() or seen in LOOKALIKES:
+            previous, run = seen, run + (not repeated)
+            lengths[run] += 1
+        marked.append((seen, repeated, run))
+    return [
+        _readings(seen, repeated, _REPEAT_COST if lengths[run] > 2 else _DOUBLE_COST)
+        for seen, repeated, run in marked
+    ]
+
+
 @lru_cache(maxsize=4096)
-def _readings(seen: str, repeated: bool, repeat_cost: float) -> tuple[tuple[str, float], ...]:
-    """The arcs of the lattice for one character: what it may stand for, and at what cost."""
-    again = (("", repeat_cost),) if repeated else ()
+def _readings(seen: str, repeated: bool, repeat_cost: float) -> Readings:
+    # A repeated lookalike is a disguise whether it is read or not.
+    again = (("", repeat_cost + _LOOKALIKE_COST * (not seen.isalpha())),) if repeated else ()
     if seen.isalpha():
         return ((seen, 0.0), *again)
     cost = _WILDCARD_COST if seen == "*" else _LOOKALIKE_COST

@@ -84,7 +84,11 @@ class RuleEnsemble:
         return 1 / (1 + F.exp(-_balanced_sum([F.lit(self.intercept), *terms])))
 
     def score(self, docs: DataFrame, output: str = "score") -> DataFrame:
-        """Add the chance that each text is good. A null text is scored as an empty one."""
+        """Add the chance that each text is good, replacing any column named ``output``.
+
+        A null text is scored as an empty one. Texts of any length are measured whole, repeated rows
+        score alike, and no rows give no rows.
+        """
         measured = docs.withColumn(output, text_statistics())
         return measured.withColumn(output, self.probability(output))
 
@@ -115,7 +119,10 @@ def _grow_rules(measured: DataFrame) -> list[Rule]:
         numTrees=TREES, maxDepth=MAX_CONDITIONS, maxBins=256, featureSubsetStrategy="0.5", seed=0
     )
     fitted = forest.fit(measured.select("label", features.alias("features")))
-    return sorted(set(tree_paths(fitted.toDebugString)))
+    paths = list(tree_paths(fitted.toDebugString))
+    if len(paths) != fitted.totalNumNodes - TREES:
+        raise RuntimeError("this version of MLlib describes its trees in an unknown format")
+    return sorted(set(paths))
 
 
 def _holds(rule: Rule, struct: str) -> Column:

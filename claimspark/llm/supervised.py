@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import warnings
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -15,6 +16,7 @@ from claimspark.sources.workspace import checkpoint
 
 MAX_FIT_ROWS = 20_000
 _FIT_PARTITIONS = 6
+_MAX_STEPS = 60
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
@@ -46,13 +48,18 @@ def fit_logistic(rows: DataFrame, penalty: float, lasso: bool) -> tuple[np.ndarr
     """The weights of the vector ``features``, and the intercept, for the 0/1 ``label``.
 
     They minimise the summed log loss plus ``penalty`` times the summed absolute weights, which
-    leaves most at zero, or without ``lasso`` times half their summed squares.
+    leaves most at zero, or without ``lasso`` times half their summed squares. A fit that is
+    still improving at its last step gives a `RuntimeWarning`.
     """
     regression = LogisticRegression(
         regParam=penalty / rows.count(),
         elasticNetParam=float(lasso),
         standardization=False,
-        maxIter=60,
+        maxIter=_MAX_STEPS,
     )
     model = regression.fit(rows)
+    if model.summary.totalIterations >= _MAX_STEPS:
+        *_, before, last = model.summary.objectiveHistory
+        problem = f"the regression's last step still lowered its loss by {1 - last / before:.3%}"
+        warnings.warn(problem, RuntimeWarning, stacklevel=2)
     return model.coefficients.toArray(), model.intercept

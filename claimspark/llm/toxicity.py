@@ -8,6 +8,7 @@ number of different terms and their density into the score. No word list is buil
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimspark.llm import memo
@@ -28,7 +29,10 @@ from claimspark.llm.words import Words
 from claimspark.sources.workspace import checkpoint
 
 STEM_LENGTHS = (4, 5, 6, 7)
-CANDIDATE_TERMS = 2000
+# A term is judged if chance alone would put it in so many toxic texts at most this often.
+SIGNIFICANCE = 0.05
+# A stem needs so many different words in toxic texts, none of which makes up over half of its uses.
+MIN_STEM_WORDS = 3
 PENALTY = 0.1
 
 # Every term is taken to occur in this many more clean texts than it was seen in.
@@ -86,7 +90,11 @@ class ToxicityModel:
         return docs.withColumn(output, column)
 
     def score(self, docs: DataFrame, output: str = "score") -> DataFrame:
-        """Add the chance that each text is toxic. A null or empty text scores as a clean one."""
+        """Add the chance that each text is toxic, replacing any column named ``output``.
+
+        A null or empty text scores as a clean one. Texts of any length are read whole, repeated
+        rows score alike, and no rows give no rows.
+        """
         restorer = docs.sparkSession.sparkContext.broadcast(Restorer(self.characters))
         lexicon, weights, intercept = self.lexicon, self.weights, self.intercept
 
@@ -97,7 +105,12 @@ class ToxicityModel:
         return docs.withColumn(output, over_texts(chances, "double", memo.SLICE_BYTES))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """The documents that score below ``threshold``, with all their columns."""
+        """The documents that score below ``threshold``, with all their columns.
+
+        A model that knows no toxic term cannot tell texts apart, and drops none.
+        """
+        if not self.lexicon:
+            return docs
         scored = self.score(docs.select("text", F.struct("*").alias("row")))
         return scored.where(F.col("score") < threshold).select("row.*")
 
@@ -152,7 +165,7 @@ def _count_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _learn_lexicon(restored: DataFrame) -> dict[str, float]:
-    """Judge the terms whose toxic texts exceed their expected number by the most.
+    """Judge every term that is significantly commoner in toxic texts.
 
     A term that explains some text alone has the toxic share of its texts as its strength. One that
     only accompanies others gets half of that, provided that most of its texts are toxic.
@@ -161,9 +174,10 @@ def _learn_lexicon(restored: DataFrame) -> dict[str, float]:
     schema = "term string, texts long, toxic long"
     counts = map_texts(restored, _count_terms, schema, memo.SLICE_BYTES).groupBy("term")
     totals = counts.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    excess = (F.col("toxic") - share * F.col("texts")) / F.sqrt("texts")
-    ranked = totals.where((F.col("toxic") > 1) & (excess > 0)).orderBy(excess.desc(), "term")
-    terms, texts, toxic = (c.combine_chunks() for c in ranked.limit(CANDIDATE_TERMS).toArrow())
+    totals = checkpoint(totals.where(F.col("toxic") > 0))
+    backed = totals.where(_is_word()).union(totals.join(_backed_stems(totals), "term", "left_semi"))
+    chosen = backed.where(_is_significant(share)).toArrow().sort_by("term")
+    terms, texts, toxic = (column.combine_chunks() for column in chosen)
 
     present = over_texts(lambda batch: _find_terms(batch, terms).to_lists(), "array<int>")
     found = restored.where(F.col("label") == 1).select(present).toArrow()[0].combine_chunks()
@@ -174,6 +188,26 @@ def _learn_lexicon(restored: DataFrame) -> dict[str, float]:
     return {term: value for term, value in zip(terms.to_pylist(), strengths.tolist()) if value}
 
 
+def _is_word() -> Column:
+    return F.col("term").endswith(" ")
+
+
+def _is_significant(share: float) -> Column:
+    """By the Chernoff bound on so many toxic texts, if only ``share`` of a term's were expected."""
+    toxic, texts = F.col("toxic"), F.col("texts")
+    sides = (toxic, share), (texts - toxic, 1 - share)
+    surprise = sum(F.zeroifnull(count * F.log(count / texts / chance)) for count, chance in sides)
+    return (toxic > 1) & (toxic > share * texts) & (surprise >= -math.log(SIGNIFICANCE))
+
+
+def _backed_stems(totals: DataFrame) -> DataFrame:
+    """The stems that stand for a family of words, and are not just the start of a single one."""
+    stems = F.explode(F.array(*(F.left("term", F.lit(length)) for length in STEM_LENGTHS)))
+    uses = totals.where(_is_word()).select(stems.alias("term"), "toxic").groupBy("term")
+    is_backed = (F.count("*") >= MIN_STEM_WORDS) & (2 * F.max("toxic") <= F.sum("toxic"))
+    return uses.agg(is_backed.alias("is_backed")).where(F.col("is_backed") & ~_is_word())
+
+
 def _own_chances(toxic_texts: Ragged, texts_with_term: np.ndarray, texts: int) -> np.ndarray:
     """The chance that each term makes a text toxic, by expectation maximisation of a noisy-or."""
     owners, terms = toxic_texts.owners(), toxic_texts.values
