@@ -1,15 +1,17 @@
 """Personal data, found by bootstrapping from validated seeds (after Agichtein and Gravano, 2000).
 
-Strict rules find e-mail addresses, IP addresses, card numbers and international phone numbers. The
-words around these seeds are lexical patterns. Patterns and identifier-like instances form a graph
-that is scored in rounds: a pattern is as confident of a kind as its instances are, and a confident
-pattern passes its kind on to instances that no rule accepts, which then vouch for new patterns.
+Strict rules find e-mail addresses, IP addresses, card numbers and international phone numbers, and
+long random-looking codes count as secrets. The words around these seeds are lexical patterns.
+Patterns and identifier-like instances form a graph that is scored in rounds: a pattern is as
+confident of a kind as its instances are, and a confident pattern passes its kind on to instances
+that no rule accepts, which then vouch for new patterns.
 
 Everything here is built-in Spark SQL; no Python runs on the executors.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 
 from claimspark.llm.documents import keyed, whole_text, with_facts
 from claimspark.operators.joins import SALT, lookup
+from claimspark.operators.rows import union_tagged
 from claimspark.sources.workspace import checkpoint, stage
 
 # Possessive repeats and the looks behind keep matching linear and off the stack on very long runs.
@@ -31,12 +34,16 @@ SEED_RULES = {
 }
 KINDS = tuple(SEED_RULES)
 DISCOVERED_PREFIX = "likely_"
+SECRET = "secret"
 
 _CANDIDATE = "candidate"
 _SPELLED_ADDRESS = r"[\w.+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)++"
 _DIGIT_GROUPS = r"[+(]?[0-9]++(?:(?:\) | \(|[ ().-])[0-9]++)++"
 _CODE = r"(?=[A-Za-z_.-]*+[0-9@])\w++(?:[.@-]\w++)*+"
 _RULES = SEED_RULES | {_CANDIDATE: rf"(?<![\w.@+-])(?:{_SPELLED_ADDRESS}|{_DIGIT_GROUPS}|{_CODE})"}
+# A seed secret has 24 or more letters and digits that take turns often, and carries many bits each.
+_SECRET_SHAPE = r"\A(?=(?:[A-Za-z_]*+[0-9]++){5})\w{24,}+\z"
+_MIN_SECRET_BITS = 3.5
 _CONTEXT_CHARS = 64
 _PAGE_CHARS = 2048
 
@@ -47,10 +54,11 @@ class Bootstrap:
 
     A pattern's confidence in a kind is the summed confidence of its distinct instances, over their
     number plus ``doubt``. From ``min_confidence`` on it is trusted. An instance is accepted if at
-    least ``min_trusted_share`` of its patterns are. The rounds end once one accepts nothing new.
+    least ``min_trusted_share`` of its patterns are. What is accepted stays so, and the rounds go on
+    until one accepts nothing new. Giving ``rounds`` ends them earlier; 0 finds the seeds alone.
     """
 
-    rounds: int = 4
+    rounds: int | None = None
     min_confidence: float = 0.6
     doubt: float = 2.0
     min_trusted_share: float = 0.1
@@ -60,11 +68,15 @@ class Bootstrap:
 
         Positions count code points from 0 and ends are exclusive. Spans of different rules may
         overlap. A discovered span overlaps none, and its kind starts with ``likely_``. ``seeds``
-        may give further known identifiers as ``kind, value``. A null text has no spans.
+        may give further known identifiers as ``kind, value``. A null text has no spans, and texts
+        of any length are searched whole. Repeated rows get the same spans and count once as
+        evidence. An input column ``spans`` is replaced, and no rows give no rows.
         """
         mentions = stage(_mentions(docs))
         is_seed = F.col("rule") != _CANDIDATE
         known = mentions.where(is_seed).select(F.col("rule").alias("kind"), "value")
+        secrets = mentions.where(~is_seed & _looks_random(F.col("value")))
+        known = known.union(secrets.select(F.lit(SECRET), "value"))
         if seeds is not None:
             known = known.unionByName(seeds.select("kind", "value").dropna())
         accepted = self._propagate(mentions, known).select("value", "kind")
@@ -95,13 +107,14 @@ class Bootstrap:
         edges = mentions.select(F.explode("patterns").alias("pattern"), "value")
         graph = checkpoint(edges.distinct()).withColumn(SALT, F.xxhash64("pattern", "value"))
         seeds = seeds.groupBy("value").agg(F.min("kind").alias("kind"))
-        accepted = seeds = checkpoint(seeds.withColumn("confidence", F.lit(1.0)))
-        discovered = 0
-        for _ in range(self.rounds):
+        accepted = checkpoint(seeds.withColumn("confidence", F.lit(1.0)))
+        for _ in itertools.islice(itertools.count(), self.rounds):
             found = self._instances(graph, self._trusted_patterns(graph, accepted))
-            found = checkpoint(found.join(seeds, "value", "left_anti"))
-            accepted, before, discovered = seeds.unionByName(found), discovered, found.count()
-            if discovered == before:
+            offers = union_tagged("is_known", {True: accepted, False: found}).groupBy("value")
+            best = F.max(F.struct("confidence", "is_known", "kind")).alias("best")
+            merged = checkpoint(offers.agg(best, F.bool_or("is_known").alias("was_known")))
+            accepted = merged.select("value", "best.kind", "best.confidence")
+            if merged.where(~F.col("was_known")).isEmpty():
                 break
         return accepted
 
@@ -208,6 +221,17 @@ def _is_valid() -> Column:
     )
 
 
+def _looks_random(value: Column) -> Column:
+    """Whether a value has the shape of a key, and a high entropy of its characters."""
+
+    def add_bits(bits: Column, character: Column) -> Column:
+        share = 1 - F.length(F.replace(value, character)) / F.length(value)
+        return bits - share * F.log2(share)
+
+    entropy = F.aggregate(F.array_distinct(F.split(value, "")), F.lit(0.0), add_bits)
+    return F.when(value.rlike(_SECRET_SHAPE), entropy >= _MIN_SECRET_BITS).otherwise(False)
+
+
 def _passes_luhn(digits: Column) -> Column:
     def weighted(digit: Column, place: Column) -> Column:
         product = digit.cast("int") * (1 + place % 2)

@@ -63,11 +63,31 @@ def test_discoveries_lead_to_further_patterns_round_by_round(spark):
         rows = Bootstrap(rounds).find(docs).collect()
         return {(span.kind, row.text[span.start : span.end]) for row in rows for span in row.spans}
 
-    first, later = marked(1), marked(4)
+    first, later = marked(1), marked(None)
     assert ("likely_phone", "(555) 010-0003") in first and len(first) == 60 + 14
     assert later - first == {("likely_phone", "555-010-9999")}
 
 
+def test_the_rounds_follow_a_chain_of_six_hops_to_its_end(spark):
+    # These member numbers are made up for the test. Each word stands before two neighbouring ones.
+    words = "alpha bravo charlie delta echo foxtrot".split()
+    texts = [f"{word} MB{hop + step:06d}" for hop, word in enumerate(words) for step in (0, 1)]
+    seeds = literal_table(spark, [("member", "MB000000")], "kind string, value string")
+    docs = documents(spark, list(enumerate([*texts, "golf MB000007"])))
+    masked = Bootstrap(min_confidence=0.01, doubt=0).redact(docs, seeds)
+    expected = [(f"{word} [LIKELY_MEMBER]",) for word in words] * 2 + [("golf MB000007",)]
+    assert_rows(masked.select("text"), expected)
+
+
+def test_random_keys_teach_the_context_that_gives_weak_ones_away(spark):
+    # These keys are made up for the test.
+    keys = [hashlib.sha1(bytes([n])).hexdigest() for n in range(12)] + ["hunter2024"]
+    plain = ["call getUserAccountById2024Version3 now", "build a1a1a1a1a1a1a1a1a1a1a1a1a1a1"]
+    texts = [f'token = "{key}"' for key in keys] + plain
+    masked = Bootstrap().redact(documents(spark, list(enumerate(texts))))
+    assert_rows(masked.select("text"), zip(['token = "[LIKELY_SECRET]"'] * len(keys) + plain))
+
+
 def test_own_seeds_teach_a_new_kind(spark):
     # These member numbers are made up for the test.
     docs = documents(spark, [(n, f"member no. MB{n:06d} applied") for n in range(12)])
