@@ -131,7 +131,7 @@ def spot_signature_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ngram_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose three-word shingles are at least 90% alike."""
-    return ngram_classes(_texts(spark, data_dir), words=3, percent=90)
+    return ngram_classes(_texts(spark, data_dir), words=3, percent=90, count_links=False)
 
 
 def byte_pair_round_trip(

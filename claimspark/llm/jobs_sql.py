@@ -37,8 +37,7 @@ reached(doc_id, origin) AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT other, origin FROM reached JOIN links USING (doc_id))
 SELECT doc_id, len(members) AS n_shingles,
-    (SELECT min(origin) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
+    (SELECT min(origin) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id
 FROM sets"""
 
 FILL_IN_MIDDLE_TEXTS = r"""

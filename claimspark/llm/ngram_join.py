@@ -24,20 +24,23 @@ def ngram_classes(
     words: int = SHINGLE_WORDS,
     percent: int = MIN_PERCENT,
     block_rows: int = BLOCK_ROWS,
+    count_links: bool = True,
 ) -> DataFrame:
-    """Per document: ``n_shingles``, ``component_id`` and ``n_links``.
+    """Per document: ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links``.
 
     A document's set holds its distinct runs of ``words`` words, with A-Z lower-cased. A shorter
     text is one shingle; a null or blank one has none and is linked with nothing. Two documents link
     if their sets are at least ``percent`` alike, so copies and repeated rows do. ``component_id``
-    is the smallest id that links reach, and null only if all those ids are.
+    is the smallest id that links reach, and null only if all those ids are. No rows give no rows.
+
+    Counting the links in a mass of near copies costs the square of its size; its class does not.
     """
-    classes = SetJoin(partial(_shingles, words), percent, block_rows).classes(docs)
+    classes = SetJoin(partial(_shingles, words), percent, block_rows).classes(docs, count_links)
     return classes.select(
         "key.doc_id",
         F.col("size").alias("n_shingles"),
         F.col("first.doc_id").alias("component_id"),
-        "n_links",
+        *(["n_links"] if count_links else []),
     )
 
 

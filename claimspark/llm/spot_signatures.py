@@ -48,13 +48,14 @@ class SpotSigs:
     fillers: str = FILLERS
     chain_length: int = 2
     spot_distance: int = 1
-    bare_words: int = 8
+    bare_words: int = 40
 
     def signatures(self, texts: pa.Array) -> Ragged:
         """Each text's sorted set of signature hashes.
 
         A chain ends early at the end of its text. A stretch without anchors gets some by hash if
-        it has ``bare_words`` words or is the whole text, so no long passage goes unrepresented.
+        it has ``bare_words`` words, far more than a gap in prose, or is the whole text. So no long
+        passage, such as a list or an unknown language, goes unrepresented.
         """
         words = Words.normalized(texts).hashes()
         anchors, fillers = Words.normalized(pa.array([self.anchors, self.fillers])).hashes()
@@ -84,7 +85,7 @@ class SpotSigs:
 
         A struct holds the text's ``fingerprint`` and length ``partition``, its Jaccard ``likeness``
         to ``text``, and whether that is a ``match``. Two empty fingerprints have the likeness 1 but
-        do not match.
+        do not match. A null text has an empty one, and each row is compared on its own.
         """
         names = ["text", *others]
         compared = StructType.fromDDL("fingerprint binary, size long, shared long")
@@ -110,6 +111,9 @@ class SpotSigs:
 
         Fingerprints link from ``percent`` likeness on. They are partitioned by set length, and only
         pairs that the length and prefix bounds leave open are compared. No link is lost.
+
+        A null text, or one without words, has no signature and is linked with nothing. Repeated
+        rows link like copies, texts of any length count whole, and no rows give no rows.
         """
         classes = SetJoin(self.signatures, percent).classes(docs)
         return classes.select(

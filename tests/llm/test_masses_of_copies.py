@@ -4,7 +4,7 @@ import random
 from itertools import combinations
 
 from claimspark.llm import set_join
-from claimspark.llm.ngram_join import drop_near_duplicates
+from claimspark.llm.ngram_join import drop_near_duplicates, ngram_classes
 from tests.llm.corpora import assert_rows, documents, edited, prose
 
 
@@ -45,3 +45,7 @@ def test_a_tight_mass_costs_a_few_comparisons_per_document(spark, monkeypatch):
     assert_rows(kept.select("doc_id"), [(0,)])
     # Meeting every block would send each document some 75 times.
     assert sum(sent) < 4 * len(rows)
+    for_all, sent[:] = sum(sent), []
+    quarter = ngram_classes(documents(spark, rows[:150]), block_rows=8, count_links=False)
+    assert_rows(quarter.select("component_id").distinct(), [(0,)])
+    assert for_all < 6 * sum(sent)

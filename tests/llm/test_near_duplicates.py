@@ -6,6 +6,7 @@ import string
 from itertools import combinations, groupby
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from claimspark.llm import jobs
@@ -33,7 +34,7 @@ def spots(text):
     hashes = Words.normalized(pa.array(words, pa.string())).hashes().values.tolist()
     for anchored, group in groupby(range(len(words)), lambda at: at in places and at < last):
         stretch = list(group)
-        if not anchored and len(stretch) >= min(8, len(words)):
+        if not anchored and len(stretch) >= min(40, len(words)):
             for n, at in enumerate(stretch):
                 if n == 0 or hashes[at] == min(hashes[near] for near in stretch[n - 1 : n + 2]):
                     places.append(at)
@@ -99,7 +100,7 @@ def test_an_empty_table_has_no_classes(spark):
 def test_the_job_agrees_with_all_pairs(spark, small_dir):
     rows = sample_rows(spark, small_dir)
     expected = classes_of_all_pairs(rows, [shingles(text, 3) for _, text in rows], 90)
-    assert_rows(jobs.ngram_duplicates(spark, small_dir), expected)
+    assert_rows(jobs.ngram_duplicates(spark, small_dir), (row[:3] for row in expected))
 
 
 def test_long_chains_become_one_component_each(spark):
@@ -129,6 +130,13 @@ def test_texts_that_share_only_their_one_anchor_are_not_linked(spark):
     assert_rows(found.select("doc_id", "component_id", "n_links"), [(n, n, 0) for n in range(4)])
 
 
+def test_common_words_anchor_nine_tenths_of_the_signatures_of_prose(large_dir, monkeypatch):
+    texts = pq.read_table(f"{large_dir}/documents.parquet")["text"].combine_chunks()
+    everything = SpotSigs().signatures(texts)
+    monkeypatch.setattr(SpotSigs, "_further_anchors", lambda *_: False)
+    assert len(SpotSigs().signatures(texts).values) >= 0.9 * len(everything.values)
+
+
 def test_an_anchorless_passage_keeps_its_signatures_beside_prose():
     rng = random.Random(5)
     passage = anchorless(rng, 120)
@@ -162,3 +170,11 @@ def test_pruned_matching_loses_no_link(spark):
     rows = related_rows() + [(500, None), (501, "")]
     expected = classes_of_all_pairs(rows, [spots(text) for _, text in rows], 80)
     assert_rows(SpotSigs().near_duplicates(documents(spark, rows)), expected)
+
+
+def test_repeated_and_very_long_rows_link_and_an_empty_table_has_no_links(spark):
+    long = prose(random.Random(6), 100_000)
+    rows = [(1, long), (1, long), (2, f"{long} the very end"), (3, "the other text")]
+    found = SpotSigs().near_duplicates(documents(spark, rows)).drop("n_signatures")
+    assert_rows(found, [(1, 1, 2), (1, 1, 2), (2, 1, 2), (3, 3, 0)])
+    assert SpotSigs().near_duplicates(documents(spark, [])).isEmpty()
