@@ -21,7 +21,8 @@ _DAMAGED = "missing or damaged payload"
 def store_records(records: DataFrame, folder: str) -> None:
     """Archive rows of ``header`` and ``payload`` in a new folder.
 
-    A null payload is empty, and a repeated record is kept as often as it occurs.
+    A null payload is empty, and a repeated record is kept as often as it occurs. No rows give an
+    archive that loads as no rows.
     """
     payload = F.coalesce("payload", F.lit(b""))
     rows = records.select("header", payload.alias("payload"), address_of(payload).alias("address"))

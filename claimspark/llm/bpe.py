@@ -106,7 +106,10 @@ class BytePairCodec:
 
 
 def encode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Add ``token_ids``. A null or empty text has none."""
+    """Add ``token_ids``, replacing any column of that name. A null or empty text has none.
+
+    Texts of any length are encoded whole, repeated rows alike, and no rows give no rows.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(codec)
     ids = over_texts(
         lambda texts: shared.value.encode(texts).to_lists(), "array<int>", memo.SLICE_BYTES

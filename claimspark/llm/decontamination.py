@@ -50,7 +50,11 @@ class ContainmentSearch:
         return self._search(docs, items).select("key.doc_id", "item_id", "containment")
 
     def flag(self, docs: DataFrame, items: DataFrame) -> DataFrame:
-        """Add ``contaminated``, the sorted ``item_ids``, and the best ``containment`` or else 0."""
+        """Add ``contaminated``, the sorted ``item_ids``, and the best ``containment`` or else 0.
+
+        A null or empty text contains nothing, and texts of any length are searched whole. Repeated
+        rows are flagged alike, input columns of these names are replaced, and no rows give no rows.
+        """
         found = self._search(docs, items).groupBy("key")
         facts = found.agg(
             F.sort_array(F.collect_set("item_id")).alias("ids"), F.max("containment").alias("best")

@@ -71,7 +71,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
     A word goes if it lies in ``window`` consecutive words that also occur anywhere else, the same
     document included. So every copy of a passage goes, and repeated rows remove each other. Words
-    are separated by ASCII white space and compared unchanged; a null text has none.
+    are separated by ASCII white space and compared unchanged; a null text has none. Texts of any
+    length count whole, input columns of these three names are replaced, and no rows give no rows.
     """
     stretches, paths = _repeated_paths(docs, window)
     ordered = (F.sort_array(F.collect_list(end)).alias(f"{end}s") for end in ("start", "stop"))

@@ -69,7 +69,8 @@ def write_token_files(docs: DataFrame, folder: str, encoder: TextEncoder, end_id
     """Write the ids of every text, followed by ``end_id``, in ascending order of ``doc_id``.
 
     A null or empty text gives the end id alone. Null ids come last, and rows that share an id are
-    all written, in an order fixed by their texts. ``folder`` must be new or empty.
+    all written, in an order fixed by their texts. No rows give a folder that reads back as no rows.
+    ``folder`` must be new or empty.
     """
     spark = docs.sparkSession
     uri, shared = part_files.new_folder(spark, folder), spark.sparkContext.broadcast(encoder)
