@@ -22,6 +22,8 @@ NODE_COLUMNS = (
 )
 ROW = "_scored_row"
 
+# So many rows go down one tree before the next, which keeps both in the processor's cache.
+_ROWS_PER_BATCH = 1024
 # A packed tree is an array with three numbers per node. A split has its feature, its threshold and
 # where its left child stands, which the right one follows. A leaf has -1, its value and its number.
 _STEP = """CASE WHEN packed[at] < 0 THEN at
@@ -60,11 +62,31 @@ class EnsembleModel:
     def over_leaves(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """What ``reduce`` makes of the leaves that stored rows reach, for each of the `shards`.
 
-        It gets the `ROW`, ``tree``, ``node`` and ``value`` of every row and tree. Of several shards
-        each is finished before the next is sent, so no machine ever needs to hold more than one.
+        It gets the `ROW`, ``tree``, ``node`` and ``value`` of every row and tree. Each shard is
+        finished before the next is sent, so no machine ever needs to hold more than one.
         """
-        parts = [reduce(self._leaves(rows, shard)) for shard in self.shards()]
-        return parts[0] if len(parts) == 1 else union_all(map(stage, parts))
+        return union_all(stage(reduce(self.leaves(rows, shard))) for shard in self.shards())
+
+    def leaves(self, rows: DataFrame, shard: range) -> DataFrame:
+        """Send each numbered row down each tree of a shard, by one projection per level.
+
+        The trees arrive as a scalar subquery. Whole-stage code generation turns the projections
+        into one loop that reads them in place, so no tree is ever copied into a row.
+        """
+        own = self._packed.where(F.col("tree").between(shard[0], shard[-1]))
+        trees = own.coalesce(1).agg(F.collect_list("packed")).scalar()
+        row = F.struct(ROW, feature_array(self.features).alias("values")).alias("row")
+        rows = rows.select(row, F.expr(f"{ROW} div {_ROWS_PER_BATCH} AS batch"))
+        rows = rows.repartition(settings.SHUFFLE_PARTITIONS.get(rows.sparkSession), "batch")
+        batches = rows.groupBy("batch").agg(F.collect_list("row").alias("rows"))
+
+        walk = batches.select("rows", F.explode(trees).alias("packed"))
+        walk = walk.selectExpr("explode(rows) AS row", "packed", "0 AS at")
+        for _ in range(max(self._measures[tree].depth for tree in shard)):
+            walk = walk.selectExpr("row", "packed", _STEP)
+        # Behind a generator, no filter on the leaves is pushed down and expanded at every level.
+        leaf = "int(element_at(packed, -1)), bigint(packed[at + 2]), packed[at + 1]"
+        return walk.selectExpr(f"row.{ROW}", f"inline(array(({leaf}))) AS (tree, node, value)")
 
     @property
     def sizes(self) -> list[int]:
@@ -100,24 +122,6 @@ class EnsembleModel:
     def _measures(self) -> list[Row]:
         return sorted(self._packed.selectExpr("tree", "depth", "24 * nodes + 8 AS bytes").collect())
 
-    def _leaves(self, rows: DataFrame, shard: range) -> DataFrame:
-        """Send each row down each tree, by one projection per level.
-
-        The trees arrive as a scalar subquery. Whole-stage code generation turns the projections
-        into one loop that reads them in place, so no tree is ever copied into a row.
-        """
-        own = self._packed.where(F.col("tree").between(shard[0], shard[-1]))
-        trees = own.coalesce(1).agg(F.collect_list("packed")).scalar()
-        # As a plain struct, the optimizer would take it apart and rebuild it for every tree.
-        row = F.explode(F.array(F.struct(ROW, feature_array(self.features).alias("values"))))
-        walk = rows.select(row.alias("row"))
-        walk = walk.select("row", F.explode(trees).alias("packed"), F.lit(0).alias("at"))
-        for _ in range(max(self._measures[tree].depth for tree in shard)):
-            walk = walk.selectExpr("row", "packed", _STEP)
-        # Behind a generator, no filter on the leaves is pushed down and expanded at every level.
-        leaf = "int(element_at(packed, -1)), bigint(packed[at + 2]), packed[at + 1]"
-        return walk.selectExpr(f"row.{ROW}", f"inline(array(({leaf}))) AS (tree, node, value)")
-
 
 def with_row_numbers(rows: DataFrame) -> DataFrame:
     """Store rows with a `ROW` number, by which what is summed over their trees finds them again."""

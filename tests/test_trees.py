@@ -14,7 +14,7 @@ from claimspark.models.decision_tree import Tree
 from claimspark.models.training import TrainingSet
 from claimspark.models.trees.binning import Binned
 from claimspark.models.trees.boosting import Boosted
-from claimspark.models.trees.ensemble import NODE_COLUMNS, EnsembleModel
+from claimspark.models.trees.ensemble import NODE_COLUMNS, EnsembleModel, with_row_numbers
 from claimspark.models.trees.explanation import explain_scores
 from claimspark.models.trees.forest import Forest
 from claimspark.operators.reduction import merge_in_levels
@@ -191,13 +191,16 @@ def test_scores_equal_walking_the_node_table_in_any_number_of_shards(training, c
         draw: np.mean([list(path(nodes, tree, values))[-1].value for tree in range(5)])
         for draw, *values in rows
     }
-    scored = model.score(training.rows)
-    whole = {row.draw: row.probability for row in scored.collect()}
+    whole = scores(model, training.rows)
     assert whole == pytest.approx(expected, abs=1e-11)
-    plan = scored._jdf.queryExecution().executedPlan().toString()
+    leaves = model.leaves(with_row_numbers(training.rows), range(5))
+    assert len(leaves.collect()) == 5 * len(rows)
+    plan = leaves._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow", plan)
-    # Every level is part of the one generated loop that unpacks the trees.
-    assert len(set(re.findall(r"(\*\(\d+\)) (?:Project|Generate).*packed#", plan))) == 1
+    # The batches are unpacked, and every level is passed, in one generated loop.
+    steps = re.findall(r"(\*\(\d+\)) (?:Project|Generate).*packed#\d+(?:, |\], |\[)", plan)
+    assert len(steps) >= max(number for _, number in nodes).bit_length() - 1
+    assert len(set(steps)) == 1
 
     sizes = model.sizes
     assert sizes == [24 * count + 8 for _, count in sorted(Counter(t for t, _ in nodes).items())]
@@ -218,7 +221,7 @@ def test_a_hand_made_table_scores_and_shares_its_gains(spark):
     model = EnsembleModel(["x", "y", "z"], True, literal_table(spark, nodes, NODE_COLUMNS))
     rows = literal_table(spark, [(9, 2, 0), (-1, 3, 0), (None, 3, 0)], "x int, y int, z int")
     log_odds = model.score(rows, "p").select(F.log(F.col("p") / (1 - F.col("p"))))
-    assert [row[0] for row in log_odds.collect()] == pytest.approx([0, 1.5, 3])
+    assert sorted(row[0] for row in log_odds.collect()) == pytest.approx([0, 1.5, 3])
     assert model.importances() == {"x": 0.25, "y": 0.75, "z": 0}
     assert set(replace(model, nodes=model.nodes.where("tree = 1")).importances().values()) == {0}
 
