@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimspark.functions.codes import (
@@ -27,6 +28,10 @@ CATEGORY_COLUMNS = tuple(f"{slot}_category" for slot in ALL_SLOTS)
 
 Slots = Mapping[CodeKind, Sequence[str]]
 
+# A spelling's entry: its code, its category as either kind, and its descriptions if they are known.
+_DESCRIPTIONS = {kind: (f"{kind}_long", f"{kind}_short") for kind in CODE_SLOTS}
+_ENTRY = ("code", *CODE_SLOTS, *_DESCRIPTIONS["diagnosis"], *_DESCRIPTIONS["procedure"])
+
 
 def filled_cells(claims: DataFrame, carried: Sequence[str], slots: Slots = CODE_SLOTS) -> DataFrame:
     """One row of ``code_kind``, ``slot`` and raw ``cell`` per slot that is not null."""
@@ -54,49 +59,6 @@ def code_uses(claims: DataFrame, slots: Slots = CODE_SLOTS) -> DataFrame:
     return repaired.groupBy("code_kind", "code").agg(F.sum("count").alias("uses"))
 
 
-def spelling_table(claims: DataFrame, rule: CategoryRule = "value") -> DataFrame:
-    """Each raw ``cell`` of any slot with its ``code``, and its category as either kind of code.
-
-    Spellings are few beside the slots that hold them, so the text rules run once for each.
-    """
-    cells = claims.select(F.explode(F.array(*ALL_SLOTS)).alias("cell")).dropna().distinct()
-    # Exploding keeps the optimizer from repeating the repair inside every category rule.
-    codes = cells.withColumn("code", F.explode(F.array(normalize_code(F.col("cell"))))).dropna()
-    categories = {kind: code_category(F.col("code"), kind, rule) for kind in CODE_SLOTS}
-    return codes.withColumns(categories)
-
-
-def categorize_codes(
-    claims: DataFrame, rule: CategoryRule = "value", origin: DataFrame | None = None
-) -> DataFrame:
-    """Repair all slots in place; add their categories, ``primary_procedure``, ``num_procedures``.
-
-    If ``claims`` has been through joins, pass the claims that it started from as ``origin``. The
-    spellings are then gathered there.
-    """
-    origin = claims if origin is None else origin
-    return _with_entries(claims, spelling_table(origin, rule), origin).drop(*map(_entry, ALL_SLOTS))
-
-
-def _entry(slot: str) -> str:
-    return f"_{slot}"
-
-
-def _with_entries(claims: DataFrame, spellings: DataFrame, origin: DataFrame) -> DataFrame:
-    """`categorize_codes`, with each slot's row of ``spellings`` left in its `_entry`."""
-    entry = F.struct(*spellings.drop("cell").columns).alias("entry")
-    table = Measured.of(spellings.select("cell", entry))
-    found = table.look_up(claims, {slot: _entry(slot) for slot in ALL_SLOTS}, origin)
-    flat = {}
-    for kind, slots in CODE_SLOTS.items():
-        for slot in slots:
-            flat[slot] = F.col(f"{_entry(slot)}.code")
-            flat[f"{slot}_category"] = F.expr(f"coalesce({_entry(slot)}.{kind}, '{UNKNOWN}')")
-    flat["primary_procedure"] = primary_procedure(flat[PROCEDURE_SLOTS[0]])
-    flat["num_procedures"] = filled_slots([flat[slot] for slot in PROCEDURE_SLOTS])
-    return found.withColumns(flat)
-
-
 def padded_dictionary(dictionary: DataFrame, kind: CodeKind) -> DataFrame:
     """A dictionary with one entry per zero-padded ``code``.
 
@@ -109,15 +71,67 @@ def padded_dictionary(dictionary: DataFrame, kind: CodeKind) -> DataFrame:
     return entries.select("code", "entry.long_description", "entry.short_description")
 
 
-def describe_codes(
-    claims: DataFrame, columns: Sequence[str], dictionary: DataFrame, kind: CodeKind
-) -> DataFrame:
-    """Add ``<column>_long_desc`` and ``<column>_short_desc`` for each column of cleaned codes."""
-    entries, described = Measured.of(padded_dictionary(dictionary, kind)), claims
-    for name in columns:
-        own = entries.renamed(name, f"{name}_long_desc", f"{name}_short_desc")
-        described = own.join_to(described, [name], origin=claims)
-    return described
+@dataclass(frozen=True)
+class CodeTable:
+    """What each raw spelling in the slots of some ``claims`` means: code, category, descriptions.
+
+    Spellings are few beside the slots that hold them. So the text rules run once for each, and a
+    slot takes a single lookup. The table serves those claims, also after they have been joined.
+    """
+
+    claims: DataFrame
+    entries: Measured
+
+    @classmethod
+    def of(
+        cls,
+        claims: DataFrame,
+        rule: CategoryRule = "value",
+        dictionaries: Mapping[CodeKind, DataFrame] | None = None,
+    ) -> CodeTable:
+        """Gather the spellings of stored claims. Only `describe` needs the ``dictionaries``."""
+        cells = claims.select(F.explode(F.array(*ALL_SLOTS)).alias("cell")).dropna().distinct()
+        # Exploding keeps the optimizer from repeating the repair inside every category rule.
+        repaired = F.explode(F.array(normalize_code(F.col("cell"))))
+        table, code = cells.withColumn("code", repaired).dropna(), F.col("code")
+        table = table.withColumns({kind: code_category(code, kind, rule) for kind in CODE_SLOTS})
+        for kind, dictionary in (dictionaries or {}).items():
+            texts = padded_dictionary(dictionary, kind).toDF("key", *_DESCRIPTIONS[kind])
+            key = zero_pad(code) if kind == "procedure" else code
+            table = table.join(texts, key == F.col("key"), "left").drop("key")
+        # Unlike a struct, an array is not pruned per slot, so all lookups share one broadcast.
+        entry = F.array(*(name for name in _ENTRY if name in table.columns)).alias("entry")
+        return cls(claims, Measured.of(table.select("cell", entry)))
+
+    def categorize(self, rows: DataFrame) -> DataFrame:
+        """Repair all slots; add their categories, ``primary_procedure`` and ``num_procedures``."""
+        return self._look_up(rows, {})
+
+    def describe(self, rows: DataFrame) -> DataFrame:
+        """`categorize`, and add the codes' descriptions and the flags for unknown codes."""
+        described = {"primary_procedure": (PROCEDURE_SLOTS[0], "procedure")}
+        described |= {slot: (slot, "diagnosis") for slot in DIAGNOSIS_SLOTS}
+        texts = {
+            f"{name}_{length}_desc": F.expr(_field(slot, f"{kind}_{length}"))
+            for name, (slot, kind) in described.items()
+            for length in ("long", "short")
+        }
+        return flag_unknown_codes(self._look_up(rows, texts))
+
+    def clean(self, rows: DataFrame) -> DataFrame:
+        """`describe`, and drop the code slots."""
+        return self.describe(rows).drop("diagnosis_group_code", *ALL_SLOTS)
+
+    def _look_up(self, rows: DataFrame, further: Mapping[str, Column]) -> DataFrame:
+        entries, flat = {slot: f"_{slot}" for slot in ALL_SLOTS}, {}
+        for kind, slots in CODE_SLOTS.items():
+            for slot in slots:
+                flat[slot] = F.expr(_field(slot, "code"))
+                flat[f"{slot}_category"] = F.expr(f"coalesce({_field(slot, kind)}, '{UNKNOWN}')")
+        flat["primary_procedure"] = primary_procedure(flat[PROCEDURE_SLOTS[0]])
+        flat["num_procedures"] = filled_slots([flat[slot] for slot in PROCEDURE_SLOTS])
+        found = self.entries.look_up(rows, entries, self.claims)
+        return found.withColumns({**flat, **further}).drop(*entries.values())
 
 
 def flag_unknown_codes(described: DataFrame) -> DataFrame:
@@ -138,36 +152,6 @@ def flag_unknown_codes(described: DataFrame) -> DataFrame:
     )
 
 
-def describe_claims(
-    claims: DataFrame,
-    diagnoses: DataFrame,
-    procedures: DataFrame,
-    rule: CategoryRule = "value",
-    origin: DataFrame | None = None,
-) -> DataFrame:
-    """`categorize_codes`, and add the codes' descriptions and the flags for unknown codes.
-
-    The diagnoses are described in the spelling table, so each slot still takes a single lookup.
-    """
-    origin = claims if origin is None else origin
-    spellings, dictionary = spelling_table(origin, rule), padded_dictionary(diagnoses, "diagnosis")
-    found = _with_entries(claims, spellings.join(dictionary, "code", "left"), origin)
-    texts = {
-        f"{slot}_{length}_desc": F.col(f"{_entry(slot)}.{length}_description")
-        for slot in DIAGNOSIS_SLOTS
-        for length in ("long", "short")
-    }
-    described = describe_codes(found, ["primary_procedure"], procedures, "procedure")
-    return flag_unknown_codes(described.withColumns(texts).drop(*map(_entry, ALL_SLOTS)))
-
-
-def clean_claim_codes(
-    claims: DataFrame,
-    diagnoses: DataFrame,
-    procedures: DataFrame,
-    rule: CategoryRule = "value",
-    origin: DataFrame | None = None,
-) -> DataFrame:
-    """Replace the raw code slots by categories, descriptions and flags for unknown codes."""
-    described = describe_claims(claims, diagnoses, procedures, rule, origin)
-    return described.drop("diagnosis_group_code", *ALL_SLOTS)
+def _field(slot: str, name: str) -> str:
+    """SQL for a part of the entry that a slot has looked up."""
+    return f"_{slot}[{_ENTRY.index(name)}]"

@@ -5,21 +5,24 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimspark.concurrency import run_concurrently
 from claimspark.functions.codes import UNKNOWN, CategoryRule
 from claimspark.functions.dates import date_parts, days_between
 from claimspark.functions.people import AS_OF_YEAR, age_at_claim, age_group
 from claimspark.functions.values import fraud_label, log_amount
-from claimspark.operators.cleaning import CATEGORY_COLUMNS, categorize_codes
+from claimspark.operators.cleaning import CATEGORY_COLUMNS, CodeTable
 from claimspark.operators.columns import parse_dates
 from claimspark.operators.encoding import label_encode
 from claimspark.operators.imputation import commonest, fill_constants
-from claimspark.operators.joins import left_join, lookup, with_salt
+from claimspark.operators.joins import Measured, with_salt
 from claimspark.operators.merging import join_beneficiaries
 from claimspark.operators.ordering import with_previous
+from claimspark.operators.rows import union_all
 from claimspark.schema import CLAIM_AMOUNTS, CLAIM_TYPES, PHYSICIANS, chronic_columns
 from claimspark.sources.outputs import Output
 
@@ -142,14 +145,23 @@ def with_row_features(cleaned: DataFrame, median_duration: int) -> DataFrame:
     return filled.withColumns({"age_group": age_group(F.col("age")), **logged})
 
 
-def provider_facts(claims: DataFrame) -> DataFrame:
-    """Each provider's ``total_claims`` per claim type and its ``usual_physician``, in one scan."""
+def provider_facts(claims: DataFrame, providers: DataFrame | None = None) -> DataFrame:
+    """Each provider's ``total_claims`` per claim type and its ``usual_physician``, in one scan.
+
+    With ``providers`` its ``label`` comes along, through the same shuffle instead of a join.
+    """
     by_type = (F.count_if(F.col("claim_type") == kind).alias(kind) for kind in CLAIM_TYPES)
     named = F.count("attending_physician").alias("named")
     counts = claims.groupBy("provider", "attending_physician").agg(named, *by_type)
-    usual = commonest("attending_physician", "named").alias("usual_physician")
-    facts = counts.groupBy("provider").agg(usual, *(F.sum(one).alias(one) for one in CLAIM_TYPES))
-    return facts.unpivot(["provider", "usual_physician"], CLAIM_TYPES, "claim_type", "total_claims")
+    own = {"usual_physician": commonest("attending_physician", "named")}
+    if providers is not None:
+        label = fraud_label("potential_fraud").alias("label")
+        labels = providers.select("provider", label, F.lit(0).alias("named"))
+        counts, own["label"] = union_all([counts, labels]), F.max("label")
+    figures = own | {kind: F.sum(kind) for kind in CLAIM_TYPES}
+    facts = counts.groupBy("provider").agg(*(value.alias(name) for name, value in figures.items()))
+    by_claim_type = facts.unpivot(["provider", *own], CLAIM_TYPES, "claim_type", "total_claims")
+    return by_claim_type.where(F.col("total_claims") > 0)
 
 
 def build_features(
@@ -165,14 +177,16 @@ def build_features(
     shuffled at most twice: by patient, for both the gaps and the beneficiary join, and by
     provider, for the volume, the verdict and the usual physician together.
     """
-    facts = provider_facts(claims)
-    if providers is not None:
-        labels = providers.select("provider", fraud_label("potential_fraud").alias("label"))
-        facts = left_join(facts, labels, ["provider"])
-    with_gaps = with_claim_gaps(with_salt(claims), settings.gap_order)
-    with_patients = join_beneficiaries(with_gaps, beneficiaries, settings.as_of_year, claims)
-    merged = lookup(with_patients, facts, ["claim_type", "provider"], claims)
-    cleaned = categorize_codes(merged, settings.category_rule, claims)
+    facts = provider_facts(claims, providers)
+
+    def with_patients() -> DataFrame:
+        with_gaps = with_claim_gaps(with_salt(claims), settings.gap_order)
+        return join_beneficiaries(with_gaps, beneficiaries, settings.as_of_year, claims)
+
+    tables = partial(Measured.of, facts), partial(CodeTable.of, claims, settings.category_rule)
+    merged, by_provider, codes = run_concurrently(claims.sparkSession, [with_patients, *tables])
+    merged = by_provider.join_to(merged, ["claim_type", "provider"], origin=claims)
+    cleaned = codes.categorize(merged)
 
     attending = F.coalesce("attending_physician", "usual_physician", F.lit(UNKNOWN))
     rows = with_row_features(cleaned.withColumn("attending_physician", attending), median_duration)

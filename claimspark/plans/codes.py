@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimspark.concurrency import run_concurrently
 from claimspark.functions.codes import (
     CategoryRule,
     CodeKind,
@@ -14,7 +15,7 @@ from claimspark.functions.codes import (
     zero_pad,
 )
 from claimspark.operators.cleaning import (
-    clean_claim_codes,
+    CodeTable,
     code_uses,
     filled_cells,
     padded_dictionary,
@@ -40,8 +41,15 @@ def clean_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All merged claims with code categories, descriptions and flags for unknown codes."""
     sources = Sources(spark, data_dir)
     claims = sources.all_claims()
-    merged = merge_sources(claims, *map(sources.both_cohorts, ("beneficiaries", "providers")))
-    return clean_claim_codes(merged, *sources.dictionaries(), origin=claims)
+
+    def merge() -> DataFrame:
+        return merge_sources(claims, *map(sources.both_cohorts, ("beneficiaries", "providers")))
+
+    def gather_codes() -> CodeTable:
+        return CodeTable.of(claims, dictionaries=sources.dictionaries())
+
+    merged, codes = run_concurrently(spark, [merge, gather_codes])
+    return codes.clean(merged)
 
 
 def diagnosis_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,7 +121,8 @@ def engineer_features(
 ) -> DataFrame:
     """The labelled claims as readable features: date measures, age groups, fills, logged money."""
     sources = Sources(spark, data_dir)
-    return labelled_features(sources, median_claim_duration(sources.claims(LABELLED)), settings)
+    median_duration = sources.scan_claims(LABELLED, median_claim_duration)
+    return labelled_features(sources, median_duration, settings)
 
 
 def prepare_dataset(
@@ -197,7 +198,7 @@ def fit_preprocessor(
     with_labels: bool = True,
 ) -> tuple[DataFrame, Preprocessor]:
     """The labelled cohort's readable features, and the preprocessor fitted on them and stored."""
-    median_duration = median_claim_duration(sources.claims(LABELLED))
+    median_duration = sources.scan_claims(LABELLED, median_claim_duration)
     features = labelled_features(sources, median_duration, settings, with_labels)
     vocabularies = fit_vocabularies(features, TEXT_FEATURES)
     return features, Preprocessor(median_duration, vocabularies, settings).save(output)

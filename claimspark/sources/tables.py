@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from claimspark.operators.rows import append_cohorts, union_claim_types
-from claimspark.schema import DECLARED_TYPES, LABELLED, UNLABELLED
+from claimspark.schema import CODE_SLOTS, DECLARED_TYPES, LABELLED, UNLABELLED
 from claimspark.sources import filesystem
 from claimspark.sources.csv_files import read_typed_csv
 
@@ -50,6 +50,13 @@ class Sources:
             self._claim_rows[cohort] = self.claims(cohort).count()
         return self._claim_rows[cohort]
 
+    def scan_claims[T](self, cohort: str, scan: Callable[[DataFrame], T]) -> T:
+        """Run something that reads all of a cohort's claims once, and count them on the way."""
+        observation = Observation()
+        result = scan(self.claims(cohort).observe(observation, F.count("*").alias("rows")))
+        self._claim_rows[cohort] = observation.get["rows"]
+        return result
+
     def beneficiaries(self, cohort: str) -> DataFrame:
         """A cohort's insured people."""
         return self.table(f"beneficiaries_{cohort}")
@@ -58,9 +65,9 @@ class Sources:
         """A cohort's providers; the labelled ones carry ``potential_fraud``."""
         return self.table(f"providers_{cohort}")
 
-    def dictionaries(self) -> tuple[DataFrame, DataFrame]:
-        """The diagnosis and the procedure dictionary."""
-        return self.table("diagnosis_codes"), self.table("procedure_codes")
+    def dictionaries(self) -> dict[str, DataFrame]:
+        """The dictionary of each kind of code."""
+        return {kind: self.table(f"{kind}_codes") for kind in CODE_SLOTS}
 
     def all_claims(self) -> DataFrame:
         """The claims of both cohorts, told apart by ``cohort`` and ``claim_type``."""

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimspark.operators import checks, columns, encoding, features, imputation, rows
-from claimspark.operators.cleaning import describe_codes
+from claimspark.operators.cleaning import ALL_SLOTS, CodeTable
 from claimspark.operators.completeness import rank_missing
 from claimspark.operators.frequencies import distinct_values
 from claimspark.operators.profiling import profile_table
@@ -177,7 +177,12 @@ def test_codes_that_collide_when_padded_do_not_multiply_claims(spark):
         "diagnosis_code string, long_description string, short_description string",
     )
     claims = literal_table(spark, [("0486",), ("486",)], "code string")
-    described = describe_codes(claims, ["code"], dictionary, "diagnosis")
+    claims = claims.select(*(F.col("code").alias(slot) for slot in ALL_SLOTS))
+    procedures = dictionary.withColumnRenamed("diagnosis_code", "procedure_code")
+    codes = CodeTable.of(claims, dictionaries={"diagnosis": dictionary, "procedure": procedures})
+    described = codes.describe(claims)
+    assert_rows(described.select("primary_procedure_long_desc"), [("exact",)] * 2)
+    described = described.select([ALL_SLOTS[0] + end for end in ("", "_long_desc", "_short_desc")])
     assert_rows(described, [("0486", "exact", "e"), ("486", None, None)])
 
 
