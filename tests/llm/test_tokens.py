@@ -80,7 +80,7 @@ def test_a_tokenizer_that_normalises_gets_whole_texts():
 def test_odd_documents_survive_encoding_and_decoding(spark, codec, true_ids):
     docs = documents(spark, odd_rows())
     result = bpe.decode(bpe.encode(docs, codec), codec)
-    assert result.columns == [*docs.columns, "token_ids", "decoded"]
+    assert "token_ids" in docs.columns and result.columns == [*docs.columns, "decoded"]
     rows = result.collect()
     assert len(rows) == len(odd_rows())
     for row in rows:
