@@ -152,6 +152,17 @@ def test_three_claims_fill_five_folds_but_no_stack(spark, tmp_path):
     assert scoring.score_claims_with_stack(spark, data_dir).isEmpty()
 
 
+def test_a_single_claim_leaves_folds_empty_but_still_fits_every_winner(spark, tmp_path):
+    tables = {
+        "outpatient_labelled": [{"claim_id": "C", "bene_id": "B", "provider": "P"}],
+        "providers_labelled": [{"provider": "P", "potential_fraud": "Yes"}],
+    }
+    candidates = CANDIDATES | {"forests": [Forest(2), Forest(3)], "one": [SMALL["boosted"]]}
+    data_dir = made_up.write_tables(tmp_path, tables)
+    report = comparison.compare_tuned_models(spark, data_dir, None, candidates)
+    assert_rows(report.select("model", "cv_f1"), [(name, 0.0) for name in candidates])
+
+
 def test_the_voting_ensemble_is_evaluated_in_full(spark, prepared, class_rows, tmp_path):
     result = comparison.evaluate_voting_ensemble(spark, prepared, str(tmp_path), CANDIDATES)
     (report,) = result.collect()
