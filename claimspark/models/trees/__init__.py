@@ -2,6 +2,6 @@
 
 Rows are binned where they lie (`binning`). A pass sums the histograms of all growing trees in every
 partition, merges them by a shuffle and returns only the best splits (`passes`). The result is a
-table of nodes, which Spark SQL applies and explains (`ensemble`). No training row reaches the
-driver, and no tree depends on how the rows are partitioned.
+table of nodes, which Spark SQL applies and explains (`ensemble`). No training row is ever
+collected, and no tree depends on how the rows are partitioned.
 """

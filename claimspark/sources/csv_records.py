@@ -29,7 +29,7 @@ def files_with_open_quotes(spark: SparkSession, path: str) -> dict[str, bool]:
         return {}
     odd = spark.read.text(path).select(F.col(FILE).alias("file"), "value").where(_odd() == 1)
     lines, opening = F.count("*"), F.count_if(F.col("value").rlike(_OPENING_LINE))
-    # This is a row per file, and the driver lists the files anyway.
+    # This is a row per file, and Spark holds the list of files in memory anyway.
     return dict(odd.groupBy("file").agg((lines % 2 == 0) & (2 * opening >= lines)).collect())
 
 

@@ -166,7 +166,7 @@ def test_a_winner_found_on_a_sample_is_validated_on_all_rows(training, bound):
     assert validated == scores(settings[1].fit(rest), held_out)
 
 
-def test_nothing_that_grows_with_the_rows_comes_to_the_driver(spark, monkeypatch):
+def test_nothing_that_grows_with_the_rows_is_collected(spark, monkeypatch):
     rng, fetched = np.random.default_rng(3), []
     training = training_set(spark, rng.random((6000, 4)), rng.random(6000) < 0.5)
     frame = type(training.drawn)
