@@ -111,9 +111,7 @@ def encode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     Texts of any length are encoded whole, repeated rows alike, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(codec)
-    ids = over_texts(
-        lambda texts: shared.value.encode(texts).to_lists(), "array<int>", memo.SLICE_BYTES
-    )
+    ids = over_texts(lambda texts: shared.value.encode(texts).to_lists(), "array<int>")
     return docs.withColumn("token_ids", ids)
 
 
@@ -139,4 +137,4 @@ def round_trip(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
         return struct_of(token_ids=ids.to_lists(), decoded=shared.value.decode(ids))
 
     schema = "token_ids array<int>, decoded binary"
-    return with_fields(docs, over_texts(both, schema, memo.SLICE_BYTES))
+    return with_fields(docs, over_texts(both, schema))

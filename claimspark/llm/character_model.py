@@ -11,7 +11,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimspark.llm import memo
 from claimspark.llm.documents import map_texts, whole_text
 from claimspark.llm.ragged import Ragged, offsets_of, runs
 
@@ -49,7 +48,7 @@ class CharacterModel:
     def fit(cls, docs: DataFrame) -> CharacterModel:
         """Count every n-gram of every text."""
         texts = docs.select(whole_text().alias("text"))
-        counts = map_texts(texts, _count_ngrams, "ngram long, count long", memo.SLICE_BYTES)
+        counts = map_texts(texts, _count_ngrams, "ngram long, count long")
         return cls(counts.groupBy("ngram").agg(F.sum("count").alias("count")).toArrow())
 
     def cost(self, context: str, character: str) -> float:

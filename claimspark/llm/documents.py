@@ -132,7 +132,9 @@ def drop_repeats(rows: DataFrame, identity: Column, identities: DataFrame) -> Da
 def _slices(columns: list[pa.Array], slice_bytes: int) -> Iterator[slice]:
     sizes = sum(pc.binary_length(column).fill_null(0).to_numpy() for column in columns)
     cuts = np.flatnonzero(changes(np.cumsum(sizes, dtype=np.int64) // slice_bytes)).tolist()
-    return (slice(start, stop) for start, stop in pairwise([*cuts, len(sizes)]))
+    yield from (slice(start, stop) for start, stop in pairwise([*cuts, len(sizes)]))
+    # A worker outlives its task, and would carry what Arrow has freed into every later stage.
+    pa.default_memory_pool().release_unused()
 
 
 def _unused_name() -> str:

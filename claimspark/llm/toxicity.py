@@ -19,7 +19,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimspark.llm import memo
 from claimspark.llm.character_model import CharacterModel
 from claimspark.llm.deobfuscation import Restorer
 from claimspark.llm.documents import map_texts, over_texts
@@ -86,7 +85,7 @@ class ToxicityModel:
     def restore(self, docs: DataFrame, output: str = "restored_text") -> DataFrame:
         """Add each text as the model reads it."""
         restorer = docs.sparkSession.sparkContext.broadcast(Restorer(self.characters))
-        column = over_texts(lambda texts: restorer.value.restore(texts), "string", memo.SLICE_BYTES)
+        column = over_texts(lambda texts: restorer.value.restore(texts), "string")
         return docs.withColumn(output, column)
 
     def score(self, docs: DataFrame, output: str = "score") -> DataFrame:
@@ -102,7 +101,7 @@ class ToxicityModel:
             log_odds = intercept + _signals(restorer.value.restore(texts), lexicon) @ weights
             return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
 
-        return docs.withColumn(output, over_texts(chances, "double", memo.SLICE_BYTES))
+        return docs.withColumn(output, over_texts(chances, "double"))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The documents that score below ``threshold``, with all their columns.
@@ -172,7 +171,7 @@ def _learn_lexicon(restored: DataFrame) -> dict[str, float]:
     """
     size, share = restored.agg(F.count("*"), F.avg("label")).first()
     schema = "term string, texts long, toxic long"
-    counts = map_texts(restored, _count_terms, schema, memo.SLICE_BYTES).groupBy("term")
+    counts = map_texts(restored, _count_terms, schema).groupBy("term")
     totals = counts.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     totals = checkpoint(totals.where(F.col("toxic") > 0))
     backed = totals.where(_is_word()).union(totals.join(_backed_stems(totals), "term", "left_semi"))
