@@ -74,6 +74,12 @@ class Logistic(Learner):
         fitted = _fit_together([(self, fold) for fold in folds], training).tolist()
         return [LogisticModel(training.features, own[:-1], own[-1]) for own in fitted]
 
+    def fit_arrays(self, rows: DataFrame) -> tuple[list[float], float]:
+        """The weights and intercept for stored rows with a ``label`` and an array ``values``."""
+        rows = rows.select(F.lit(0).alias("fold"), "label", "values")
+        *weights, intercept = _minimize([(self, NO_FOLD)], rows, F.col("values"))[0].tolist()
+        return weights, intercept
+
     @classmethod
     def score_folds(cls, settings: Sequence[Logistic], training: TrainingSet) -> DataFrame:
         """Fit all settings without each fold in the same passes, and score in one more."""
@@ -119,14 +125,18 @@ class _Fit:
 
 def _fit_together(fits: Sequence[tuple[Logistic, int]], training: TrainingSet) -> np.ndarray:
     """The weights and, last, the intercept of each setting when fitted without its fold."""
-    vector = array_to_vector(feature_array(training.features))
-    moments = training.rows.agg(Summarizer.metrics("mean", "std").summary(vector)).first()[0]
-    centres, scales = (part.toArray() for part in moments)
-    scales = np.where(scales > 1e-9 * abs(centres), scales, np.inf)
     values = map("{} AS `{}`".format, feature_values(training.features), training.features)
     rows = training.rows.selectExpr("fold", "label", *values)
+    return _minimize(fits, rows, feature_array(training.features))
+
+
+def _minimize(fits: Sequence[tuple[Logistic, int]], rows: DataFrame, array: Column) -> np.ndarray:
+    """Run the fits on rows of a fold, a label and the numbers that ``array`` lists."""
+    summary = Summarizer.metrics("mean", "std").summary(array_to_vector(array))
+    centres, scales = (part.toArray() for part in rows.agg(summary).first()[0])
+    scales = np.where(scales > 1e-9 * abs(centres), scales, np.inf)
     partitions = rows.rdd.getNumPartitions()
-    ship_library(training.spark)
+    ship_library(rows.sparkSession)
 
     states, passes = [_Fit(setting, fold, scales) for setting, fold in fits], 0
     while running := [state for state in states if state.is_open]:
@@ -159,8 +169,8 @@ def _derivatives(
     size = len(centres) + 1
     sums = np.zeros((len(points), 1 + size + size**2))
     for batch in batches:
-        folds, labels, *values = (column.to_numpy() for column in batch.columns)
-        design = np.column_stack([(np.transpose(values) - centres) / scales, np.ones(len(batch))])
+        folds, labels, *values = map(_numbers, batch.columns)
+        design = np.column_stack([(np.vstack(values).T - centres) / scales, np.ones(len(batch))])
         for total, (fold, weights) in zip(sums, points, strict=True):
             used, log_odds = folds != fold, design @ weights
             softplus = np.logaddexp(0, log_odds)
@@ -172,6 +182,13 @@ def _derivatives(
     yield pa.record_batch({"fit": np.arange(len(points), dtype=np.int32), "sums": list(sums)})
 
 
+def _numbers(column: pa.Array) -> np.ndarray:
+    """A column's values, or for a column of equally long arrays those of each position."""
+    if pa.types.is_list(column.type):
+        return column.flatten().to_numpy().reshape(len(column), -1).T
+    return column.to_numpy()
+
+
 def _lasso_minimum(
     hessian: np.ndarray, pull: np.ndarray, lasso: np.ndarray, start: np.ndarray
 ) -> np.ndarray:
