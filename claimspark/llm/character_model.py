@@ -1,18 +1,24 @@
-"""A character language model, counted over the plainly written words of a whole corpus."""
+"""A character language model, counted over the plainly written words of a whole corpus.
+
+The counts are a Spark table. A task gets either all of them, if they are measured to be few, or by
+a join just those that its tokens need.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimspark.llm.documents import map_texts, whole_text
 from claimspark.llm.ragged import Ragged, offsets_of, runs
+from claimspark.operators.joins import Measured
 
 ORDER = 4
 BOUNDARY = " "
@@ -26,30 +32,65 @@ _STAND_IN = 0xFFFD
 _REMEMBERED_CHANCES = 200_000
 
 
-class CharacterModel:
-    """The chance of a word's next character, interpolated over shorter and shorter contexts.
-
-    Every count is kept, in at most 32 bytes per distinct n-gram.
-    """
-
-    def __init__(self, ngram_counts: Mapping[str, int] | pa.Table) -> None:
-        """Take counts by spelled n-gram, or a table of each packed ``ngram`` and its ``count``."""
-        if isinstance(ngram_counts, pa.Table):
-            ngrams = ngram_counts["ngram"].to_numpy().view(np.uint64)
-            counts = ngram_counts["count"].to_numpy()
-        else:
-            ngrams = np.fromiter(map(_packed, ngram_counts), np.uint64)
-            counts = np.fromiter(ngram_counts.values(), np.int64)
-        self._counts = _Endings(ngrams, counts)
-        self._totals = _Endings(ngrams << _CHARACTER_BITS, counts)
-        self._chances: dict[str, float] = {}
+@dataclass(frozen=True)
+class CharacterCounts:
+    """A stored table of each packed ``ngram`` and its ``count``. None is ever left out."""
+
+    ngrams: Measured
 
     @classmethod
-    def fit(cls, docs: DataFrame) -> CharacterModel:
+    def of(cls, docs: DataFrame) -> CharacterCounts:
         """Count every n-gram of every text."""
         texts = docs.select(whole_text().alias("text"))
         counts = map_texts(texts, _count_ngrams, "ngram long, count long")
-        return cls(counts.groupBy("ngram").agg(F.sum("count").alias("count")).toArrow())
+        return cls(Measured.of(counts.groupBy("ngram").agg(F.sum("count").alias("count"))))
+
+    def model(self) -> CharacterModel:
+        """The whole model in memory. This is refused above the limit for broadcasts."""
+        if not self.ngrams.is_small:
+            raise ValueError("the character counts are too many to collect")
+        ngrams, counts = (column.to_numpy() for column in self.ngrams.table.toArrow())
+        return CharacterModel.of_ngrams(ngrams.view(np.uint64), counts)
+
+    def endings(self) -> DataFrame:
+        """Per packed ``ending``: how many n-grams are ``seen`` with it, and how many ``follow``."""
+        ngram, count, none = F.col("ngram"), F.col("count"), F.lit(0).cast("long")
+
+        def share(whole: Column, length: int, seen: Column, follow: Column) -> Column:
+            mask = -(1 << _CHARACTER_BITS * (ORDER - length)) if length else 0
+            ending = whole.bitwiseAND(F.lit(mask).cast("long")).alias("ending")
+            return F.struct(ending, seen.alias("seen"), follow.alias("follow"))
+
+        context = F.shiftleft(ngram, _CHARACTER_BITS)
+        shares = [share(ngram, length + 1, count, none) for length in range(ORDER)]
+        shares += [share(context, length, none, count) for length in range(ORDER)]
+        endings = self.ngrams.table.select(F.inline(F.array(*shares))).groupBy("ending")
+        return endings.agg(F.sum("seen").alias("seen"), F.sum("follow").alias("follow"))
+
+
+class CharacterModel:
+    """The chance of a word's next character, interpolated over shorter and shorter contexts."""
+
+    def __init__(self, seen: Callable[[str], int], follow: Callable[[str], int]) -> None:
+        """``seen`` counts the n-grams with an ending, and ``follow`` those whose context has it."""
+        self._seen, self._follow = seen, follow
+        self._chances: dict[str, float] = {}
+
+    @classmethod
+    def of_ngrams(cls, ngrams: np.ndarray, counts: np.ndarray) -> CharacterModel:
+        """The model of all `packed` n-grams, in at most 32 bytes for each."""
+        contexts = ngrams << _CHARACTER_BITS
+        return cls(_Endings(ngrams, counts).count, _Endings(contexts, counts).count)
+
+    @classmethod
+    def of_endings(cls, rows: Iterable[Mapping[str, int]]) -> CharacterModel:
+        """The part of a model that some rows of `CharacterCounts.endings` make up."""
+        known = {row["ending"]: (row["seen"], row["follow"]) for row in rows}
+
+        def counts(ending: str) -> tuple[int, int]:
+            return known.get(packed(ending), (0, 0))
+
+        return cls(lambda ending: counts(ending)[0], lambda ending: counts(ending)[1])
 
     def cost(self, context: str, character: str) -> float:
         """The negative log chance of ``character`` after the characters of ``context``."""
@@ -59,8 +100,8 @@ class CharacterModel:
         chance = self._chances.get(ngram)
         if chance is None:
             shorter = self._chance(ngram[1:]) if len(ngram) > 1 else _UNSEEN_CHANCE
-            seen = self._counts.count(ngram) + _BACKOFF_WEIGHT * shorter
-            chance = seen / (self._totals.count(ngram[:-1]) + _BACKOFF_WEIGHT)
+            seen = self._seen(ngram) + _BACKOFF_WEIGHT * shorter
+            chance = seen / (self._follow(ngram[:-1]) + _BACKOFF_WEIGHT)
             if len(self._chances) >= _REMEMBERED_CHANCES:
                 self._chances.clear()
             self._chances[ngram] = chance
@@ -78,17 +119,24 @@ class _Endings:
 
     def count(self, ending: str) -> int:
         """The summed count of the strings with this ending."""
-        lowest = _packed(ending)
+        lowest = packed(ending) % 2**64
         highest = lowest + 2 ** (_CHARACTER_BITS * (ORDER - len(ending))) - 1
         start = self._keys.searchsorted(np.uint64(lowest))
         stop = self._keys.searchsorted(np.uint64(highest), "right")
         return int(self._before[stop] - self._before[start])
 
 
-def _packed(ending: str) -> int:
-    """An n-gram or its ending as `_count_ngrams` packs it, the last character in the top bits."""
+def packed(ending: str) -> int:
+    """An n-gram or its ending as a signed 64-bit number, the last character in the top bits."""
     numbered = enumerate(ending, start=ORDER - len(ending))
-    return sum(min(ord(one), _STAND_IN) << _CHARACTER_BITS * at for at, one in numbered)
+    bits = sum(min(ord(one), _STAND_IN) << _CHARACTER_BITS * at for at, one in numbered)
+    return bits - (bits >> 63 << 64)
+
+
+def endings_behind(ngrams: Iterable[str]) -> list[int]:
+    """The `packed` endings whose counts decide the chances of these n-grams."""
+    endings = {ngram[start:] for ngram in ngrams for start in range(ORDER)}
+    return sorted({packed(part) for ending in endings for part in (ending, ending[:-1])})
 
 
 def code_points(strings: pa.Array) -> np.ndarray:

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import string
 from collections import Counter
-from functools import lru_cache
+from collections.abc import Callable
+from functools import lru_cache, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +55,7 @@ _UNREAD_LOOKALIKE_COST = 12.0
 # What one character may stand for, and at what cost. An empty reading stands for nothing.
 Readings = tuple[tuple[str, float], ...]
 
+_END: Readings = ((BOUNDARY, 0.0),)
 _MIN_SPACED_LETTERS = 3
 _QUOTES = "\"'«»„“”‘’"
 _OPENING = "([{<¿¡.…" + _QUOTES
@@ -63,11 +66,17 @@ _LOOKS_DISGUISED = r"\pL[0-9@$]|[0-9@$!|+*]\pL|(?:^|\PL)\pL[ ._/~-]+\pL[ ._/~-]+
 class Restorer:
     """Turns texts into lower-case words, each followed by a space, with disguises undone."""
 
-    def __init__(self, model: CharacterModel) -> None:
-        self._model = model
+    def __init__(self, read: Callable[[str], str]) -> None:
+        """``read`` gives the words behind each of the `suspects`."""
+        self._read = read
         self._memo = Memo()
         self._doubles = Memo()
 
+    @classmethod
+    def of(cls, model: CharacterModel) -> Restorer:
+        """A restorer that decodes the suspects as it meets them."""
+        return cls(partial(decode, model))
+
     def restore(self, texts: pa.Array) -> pa.StringArray:
         """Decode the tokens with a lookalike beside a letter, spaced letters or a tripled letter.
 
@@ -78,62 +87,101 @@ class Restorer:
         restored = Ragged.of_bytes(self._restore_tokens(counted.dictionary).take(counted.indices))
         return Ragged(restored.values, restored.offsets[tokens.offsets.to_numpy()]).to_strings()
 
-    def decode(self, token: str) -> str:
-        """The likeliest words behind one lower-case token. No path is pruned."""
-        # A state is the language model's context. It keeps its best cost and the path to it.
-        states: dict[str, tuple[float, tuple | None]] = {START: (0.0, None)}
-        for readings in lattice(token):
-            states = self._advance(states, readings)
-        _, path = self._advance(states, ((BOUNDARY, 0.0),))[START]
-        letters = []
-        while path:
-            path, letter = path
-            letters.append(letter)
-        return "".join(reversed(letters))
-
-    def _advance(self, states: dict, readings: Readings) -> dict:
-        reached: dict[str, tuple[float, tuple | None]] = {}
-        for context, (cost, path) in states.items():
-            for letter, channel_cost in readings:
-                if not letter or (letter == BOUNDARY and context == START):
-                    state, total, longer = context, cost + channel_cost, path
-                else:
-                    state = START if letter == BOUNDARY else context[1:] + letter
-                    total = cost + channel_cost + self._model.cost(context, letter)
-                    longer = (path, letter)
-                if state not in reached or total < reached[state][0]:
-                    reached[state] = (total, longer)
-        return reached
-
     def _restore_tokens(self, tokens: pa.StringArray) -> pa.StringArray:
-        tokens = pc.utf8_lower(pc.utf8_rtrim(tokens, string.whitespace + _CLOSING))
-        mixed = pc.invert(pc.utf8_is_alpha(tokens))
-        others = tokens.filter(mixed)
-        odd = pc.replace_with_mask(mixed, mixed, pc.match_substring_regex(others, _LOOKS_DISGUISED))
-        odd = pc.or_(odd, _has_repeated_letter(tokens, 3))
-
-        letters = pc.ascii_trim(pc.replace_substring_regex(others, r"\PL+", BOUNDARY), BOUNDARY)
-        words = pc.replace_with_mask(tokens, mixed, letters)
+        tokens, words, odd, doubled = _Screened.of(tokens)
         ends = pc.if_else(pc.equal(words, ""), "", BOUNDARY)
         plain = pc.binary_join_element_wise(words, ends, "")
-        doubled = pc.and_not(_has_repeated_letter(words, 2), odd)
         doubles = pc.dictionary_encode(words.filter(doubled))
         undoubled = self._doubles.map(doubles.dictionary, self._undouble_each)
         plain = pc.replace_with_mask(plain, doubled, undoubled.take(doubles.indices))
-        suspects = pc.dictionary_encode(tokens.filter(odd))
-        decoded = self._memo.map(suspects.dictionary, self._decode_each)
-        return pc.replace_with_mask(plain, odd, decoded.take(suspects.indices))
+        disguised = pc.dictionary_encode(tokens.filter(odd))
+        decoded = self._memo.map(disguised.dictionary, self._decode_each)
+        return pc.replace_with_mask(plain, odd, decoded.take(disguised.indices))
 
     def _decode_each(self, tokens: pa.StringArray) -> pa.StringArray:
-        return pa.array(map(self.decode, tokens.to_pylist()), pa.string())
+        return pa.array(map(self._read, tokens.to_pylist()), pa.string())
 
     def _undouble_each(self, tokens: pa.StringArray) -> pa.StringArray:
         def undouble(token: str) -> str:
-            return "".join(map(self.decode, token.split()))
+            return "".join(map(self._read, token.split()))
 
         return pa.array(map(undouble, tokens.to_pylist()), pa.string())
 
 
+class _Screened(NamedTuple):
+    """Lower-case tokens, their runs of letters, and which look ``odd`` or just hold a double."""
+
+    tokens: pa.StringArray
+    words: pa.StringArray
+    odd: pa.BooleanArray
+    doubled: pa.BooleanArray
+
+    @classmethod
+    def of(cls, tokens: pa.StringArray) -> _Screened:
+        tokens = pc.utf8_lower(pc.utf8_rtrim(tokens, string.whitespace + _CLOSING))
+        mixed = pc.invert(pc.utf8_is_alpha(tokens))
+        others = tokens.filter(mixed)
+        odd = pc.replace_with_mask(mixed, mixed, pc.match_substring_regex(others, _LOOKS_DISGUISED))
+        odd = pc.or_(odd, _has_repeated_letter(tokens, 3))
+        letters = pc.ascii_trim(pc.replace_substring_regex(others, r"\PL+", BOUNDARY), BOUNDARY)
+        words = pc.replace_with_mask(tokens, mixed, letters)
+        return cls(tokens, words, odd, pc.and_not(_has_repeated_letter(words, 2), odd))
+
+
+def suspects(texts: pa.Array) -> pa.ListArray:
+    """For each text, the distinct tokens that a `Restorer` needs to have read."""
+    tokens = _tokens(texts)
+    counted = pc.dictionary_encode(tokens.values)
+    screened = zip(*(column.to_pylist() for column in _Screened.of(counted.dictionary)))
+    asked = [[token] if odd else words.split() * doubled for token, words, odd, doubled in screened]
+    numbers = Ragged(counted.indices.to_numpy(), tokens.offsets.to_numpy())
+    found = (sorted({one for number in np.unique(own) for one in asked[number]}) for own in numbers)
+    return pa.array(found, pa.list_(pa.string()))
+
+
+def decode(model: CharacterModel, token: str) -> str:
+    """The likeliest words behind one lower-case token. No path is pruned."""
+    # A state is the language model's context. It keeps its best cost and the path to it.
+    states: dict[str, tuple[float, tuple | None]] = {START: (0.0, None)}
+    for readings in [*lattice(token), _END]:
+        states = _advance(model.cost, states, readings)
+    _, path = states[START]
+    letters = []
+    while path:
+        path, letter = path
+        letters.append(letter)
+    return "".join(reversed(letters))
+
+
+def reachable_ngrams(token: str) -> set[str]:
+    """The n-grams on the paths through a token's lattice, which are all that `decode` prices."""
+    found = set()
+
+    def note(context: str, letter: str) -> float:
+        found.add(context + letter)
+        return 0.0
+
+    states = {START: (0.0, None)}
+    for readings in [*lattice(token), _END]:
+        states = _advance(note, states, readings)
+    return found
+
+
+def _advance(price: Callable[[str, str], float], states: dict, readings: Readings) -> dict:
+    reached: dict[str, tuple[float, tuple | None]] = {}
+    for context, (cost, path) in states.items():
+        for letter, channel_cost in readings:
+            if not letter or (letter == BOUNDARY and context == START):
+                state, total, longer = context, cost + channel_cost, path
+            else:
+                state = START if letter == BOUNDARY else context[1:] + letter
+                total = cost + channel_cost + price(context, letter)
+                longer = (path, letter)
+            if state not in reached or total < reached[state][0]:
+                reached[state] = (total, longer)
+    return reached
+
+
 def lattice(token: str) -> list[Readings]:
     """The readings of each character. Fillers do not break a run of equal characters."""
     marked, previous, run, lengths = [], "", 0, Counter()

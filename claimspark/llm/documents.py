@@ -45,18 +45,27 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def over_texts(
-    compute: Callable[[pa.Array], pa.Array], schema: str, slice_bytes: int = SLICE_BYTES
+    compute: Callable[..., pa.Array],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
+    beside: Column | None = None,
 ) -> Column:
-    """The column that ``compute`` makes of the texts, one value for each."""
+    """The column that ``compute`` makes of the texts, and of any values ``beside`` them."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for rows in _slices([texts], slice_bytes):
                 yield compute(texts[rows])
 
+    def run_beside(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, values in batches:
+            for rows in _slices([texts], slice_bytes):
+                yield compute(texts[rows], values[rows])
+
     ship_library(SparkSession.active())
+    function, others = (run, []) if beside is None else (run_beside, [beside])
     # Without this mark the optimizer copies the call into every filter that reads its result.
-    return F.arrow_udf(run, schema).asNondeterministic()(whole_text())
+    return F.arrow_udf(function, schema).asNondeterministic()(whole_text(), *others)
 
 
 def map_texts(
@@ -91,7 +100,10 @@ def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
 
 
 def with_facts(
-    docs: DataFrame, facts: DataFrame, derive: Callable[[Column], Mapping[str, Column]]
+    docs: DataFrame,
+    facts: DataFrame,
+    derive: Callable[[Column], Mapping[str, Column]],
+    key_of: Callable[[], Column] = row_key,
 ) -> DataFrame:
     """Add the columns that ``derive`` makes of each document's facts.
 
@@ -100,7 +112,7 @@ def with_facts(
     key, found = _unused_name(), _unused_name()
     packed = F.struct(*facts.drop("key").columns).alias(found)
     table = facts.select(F.col("key").alias(key), packed)
-    joined = lookup(docs.withColumn(key, row_key()), table, [key])
+    joined = lookup(docs.withColumn(key, key_of()), table, [key])
     return joined.withColumns(dict(derive(F.col(found)))).drop(key, found)
 
 

@@ -8,8 +8,7 @@ expression, so scoring needs no model object on the executors.
 from __future__ import annotations
 
 import operator
-import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -21,14 +20,12 @@ from pyspark.sql import functions as F
 
 from claimspark.llm.supervised import MAX_FIT_ROWS, constant_log_odds, fit_logistic, labelled_sample
 from claimspark.llm.text_statistics import STATISTICS, text_statistics
-from claimspark.sources.workspace import checkpoint
+from claimspark.sources.workspace import checkpoint, scratch_folder
 
 TREES = 24
 MAX_CONDITIONS = 4
 PENALTY = 0.5
 
-_BRANCH = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
-
 
 class Condition(NamedTuple):
     """A statistic is above a threshold, or at most that threshold."""
@@ -45,6 +42,17 @@ class Condition(NamedTuple):
 Rule = tuple[Condition, ...]
 
 
+class Split(NamedTuple):
+    """A node of a tree, which sends a text ``right`` if a statistic is above the threshold."""
+
+    tree: int
+    node: int
+    statistic: str
+    threshold: float
+    left: int
+    right: int
+
+
 @dataclass(frozen=True)
 class RuleEnsemble:
     """The log odds of good quality: an intercept plus the weights of the rules that hold."""
@@ -71,9 +79,9 @@ class RuleEnsemble:
         if not rules:
             return cls({}, log_odds)
         holds = F.array(*(_holds(rule, "statistics").cast("double") for rule in rules))
-        rows = checkpoint(measured.select("label", array_to_vector(holds).alias("features")))
+        rows = measured.select("label", holds.alias("values"))
         weights, intercept = fit_logistic(rows, PENALTY, lasso=True)
-        return cls({rule: w for rule, w in zip(rules, weights.tolist()) if w}, intercept)
+        return cls({rule: weight for rule, weight in zip(rules, weights) if weight}, intercept)
 
     def probability(self, struct: str) -> Column:
         """The compiled model, over the `text_statistics` in the column ``struct``."""
@@ -102,15 +110,15 @@ class RuleEnsemble:
         ]
 
 
-def tree_paths(description: str) -> Iterator[Rule]:
-    """The path to every node of the trees that MLlib describes, as a rule."""
-    path: list[tuple[int, Condition]] = []
-    for indent, feature, relation, threshold in _BRANCH.findall(description):
-        condition = Condition(STATISTICS[int(feature)], relation == ">", float(threshold))
-        path = [step for step in path if step[0] < len(indent)] + [(len(indent), condition)]
-        # Of two bounds on the same side of a statistic, the deeper one is the tighter.
-        tightest = {(step.statistic, step.above): step for _, step in path}
-        yield tuple(sorted(tightest.values()))
+def tree_paths(splits: Iterable[Split]) -> Iterator[Rule]:
+    """The path to every node below a root, as a rule. A child's number exceeds its parent's."""
+    paths: dict[tuple[int, int], dict[tuple[str, bool], Condition]] = {}
+    for tree, node, statistic, threshold, *children in sorted(splits):
+        for above, child in zip((False, True), children, strict=True):
+            # Of two bounds on the same side of a statistic, the deeper one is the tighter.
+            bound = {(statistic, above): Condition(statistic, above, threshold)}
+            paths[tree, child] = paths.get((tree, node), {}) | bound
+            yield tuple(sorted(paths[tree, child].values()))
 
 
 def _grow_rules(measured: DataFrame) -> list[Rule]:
@@ -118,11 +126,18 @@ def _grow_rules(measured: DataFrame) -> list[Rule]:
     forest = RandomForestClassifier(
         numTrees=TREES, maxDepth=MAX_CONDITIONS, maxBins=256, featureSubsetStrategy="0.5", seed=0
     )
-    fitted = forest.fit(measured.select("label", features.alias("features")))
-    paths = list(tree_paths(fitted.toDebugString))
-    if len(paths) != fitted.totalNumNodes - TREES:
-        raise RuntimeError("this version of MLlib describes its trees in an unknown format")
-    return sorted(set(paths))
+    path = f"{scratch_folder(measured.sparkSession)}/forest"
+    forest.fit(measured.select("label", features.alias("features"))).save(path)
+    nodes = measured.sparkSession.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    splits = nodes.where(F.col("leftChild") >= 0).select(
+        "treeID",
+        "id",
+        F.lit(list(STATISTICS))[F.col("split.featureIndex")],
+        F.col("split.leftCategoriesOrThreshold")[0],
+        "leftChild",
+        "rightChild",
+    )
+    return sorted(set(tree_paths(map(Split._make, splits.collect()))))
 
 
 def _holds(rule: Rule, struct: str) -> Column:

@@ -3,20 +3,17 @@
 from __future__ import annotations
 
 import math
-import warnings
 
-import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimspark.llm.documents import whole_text
+from claimspark.models.logistic import Logistic
 from claimspark.operators.joins import broadcast_if_small
 from claimspark.sources.workspace import checkpoint
 
 MAX_FIT_ROWS = 20_000
 _FIT_PARTITIONS = 6
-_MAX_STEPS = 60
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
@@ -44,22 +41,11 @@ def constant_log_odds(sample: DataFrame) -> tuple[float, bool]:
     return math.log((counts[1] + 0.5) / (counts[0] + 1)), all(counts.values())
 
 
-def fit_logistic(rows: DataFrame, penalty: float, lasso: bool) -> tuple[np.ndarray, float]:
-    """The weights of the vector ``features``, and the intercept, for the 0/1 ``label``.
+def fit_logistic(rows: DataFrame, penalty: float, lasso: bool) -> tuple[list[float], float]:
+    """The weights of the array ``values``, and the intercept, for the 0/1 ``label``.
 
     They minimise the summed log loss plus ``penalty`` times the summed absolute weights, which
-    leaves most at zero, or without ``lasso`` times half their summed squares. A fit that is
-    still improving at its last step gives a `RuntimeWarning`.
+    leaves most at zero, or without ``lasso`` times half their summed squares. Newton steps run
+    until that minimum is reached, and a fit that fails to reach it is an error.
     """
-    regression = LogisticRegression(
-        regParam=penalty / rows.count(),
-        elasticNetParam=float(lasso),
-        standardization=False,
-        maxIter=_MAX_STEPS,
-    )
-    model = regression.fit(rows)
-    if model.summary.totalIterations >= _MAX_STEPS:
-        *_, before, last = model.summary.objectiveHistory
-        problem = f"the regression's last step still lowered its loss by {1 - last / before:.3%}"
-        warnings.warn(problem, RuntimeWarning, stacklevel=2)
-    return model.coefficients.toArray(), model.intercept
+    return Logistic(1 / penalty, "l1" if lasso else "l2").fit_arrays(checkpoint(rows))

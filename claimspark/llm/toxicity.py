@@ -15,14 +15,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimspark.llm.character_model import CharacterModel
-from claimspark.llm.deobfuscation import Restorer
+from claimspark.llm.character_model import CharacterCounts
 from claimspark.llm.documents import map_texts, over_texts
 from claimspark.llm.ragged import Ragged
+from claimspark.llm.restoration import with_restored
 from claimspark.llm.supervised import MAX_FIT_ROWS, constant_log_odds, fit_logistic, labelled_sample
 from claimspark.llm.words import Words
 from claimspark.sources.workspace import checkpoint
@@ -43,12 +42,12 @@ _MIN_COMPANION_SHARE = 0.5
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A character model, the strength of each toxic term, and the regression's weights.
+    """Character counts, the strength of each toxic term, and the regression's weights.
 
     In the ``lexicon`` a whole word ends in a space and a stem does not.
     """
 
-    characters: CharacterModel
+    characters: CharacterCounts
     lexicon: Mapping[str, float]
     weights: Sequence[float]
     intercept: float
@@ -65,7 +64,7 @@ class ToxicityModel:
 
         Unless both labels occur, every text gets the same score: the smoothed share of label 1.
         """
-        characters = CharacterModel.fit(docs)
+        characters = CharacterCounts.of(docs)
         sample = labelled_sample(docs, labels, label, max_fit_rows)
         log_odds, has_both_labels = constant_log_odds(sample)
         constant = cls(characters, {}, (0.0, 0.0, 0.0), log_odds)
@@ -77,16 +76,13 @@ class ToxicityModel:
         def signals(texts: pa.Array) -> pa.Array:
             return pa.array(list(_signals(texts, lexicon)))
 
-        vector = array_to_vector(over_texts(signals, "array<double>")).alias("features")
-        rows = checkpoint(restored.select("label", vector))
+        rows = restored.select("label", over_texts(signals, "array<double>").alias("values"))
         weights, intercept = fit_logistic(rows, PENALTY, lasso=False)
-        return cls(characters, lexicon, weights.tolist(), intercept)
+        return cls(characters, lexicon, weights, intercept)
 
     def restore(self, docs: DataFrame, output: str = "restored_text") -> DataFrame:
         """Add each text as the model reads it."""
-        restorer = docs.sparkSession.sparkContext.broadcast(Restorer(self.characters))
-        column = over_texts(lambda texts: restorer.value.restore(texts), "string")
-        return docs.withColumn(output, column)
+        return with_restored(docs, self.characters, output)
 
     def score(self, docs: DataFrame, output: str = "score") -> DataFrame:
         """Add the chance that each text is toxic, replacing any column named ``output``.
@@ -94,14 +90,13 @@ class ToxicityModel:
         A null or empty text scores as a clean one. Texts of any length are read whole, repeated
         rows score alike, and no rows give no rows.
         """
-        restorer = docs.sparkSession.sparkContext.broadcast(Restorer(self.characters))
         lexicon, weights, intercept = self.lexicon, self.weights, self.intercept
 
-        def chances(texts: pa.Array) -> pa.Array:
-            log_odds = intercept + _signals(restorer.value.restore(texts), lexicon) @ weights
+        def chances(restored: pa.Array) -> pa.Array:
+            log_odds = intercept + _signals(restored, lexicon) @ weights
             return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
 
-        return docs.withColumn(output, over_texts(chances, "double"))
+        return with_restored(docs, self.characters, output, chances, "double")
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The documents that score below ``threshold``, with all their columns.
