@@ -68,6 +68,16 @@ def test_few_values_get_a_bin_each_and_many_get_exact_quantiles(spark):
     assert (bins.edges[1, 0], bins.commonest[1]) == (3.5, 1)
 
 
+def test_binned_rows_are_spread_evenly_whatever_their_layout(spark):
+    columns = "string(id) claim_id", "int(id % 2) label", "double(id % 7) a"
+    training = TrainingSet.of(spark.range(0, 85_000, 1, 3).selectExpr(*columns), ["a"])
+    blocks = Binned.of(training, max_bins=8).blocks
+    per_task = blocks.groupBy(F.spark_partition_id()).agg(F.sum(F.length("labels")))
+    sizes = [size for _, size in per_task.collect()]
+    assert (len(sizes), sum(sizes)) == (4, 85_000)
+    assert max(sizes) < 1.05 * min(sizes)
+
+
 def test_a_boosting_round_takes_a_penalised_newton_step(spark):
     training = training_set(spark, [[0.0]] * 8 + [[1.0]] * 8, np.arange(16) >= 6, ["a"])
     root, left, right = sorted(Boosted(1, 1.0, 3).fit(training).nodes.collect())
