@@ -24,7 +24,9 @@ MAX_VOTERS = 8
 
 # The hinge loss is approached through ever less rounded versions of it.
 _HINGE_ROUNDINGS = np.geomspace(1, 1e-6, 13)
-_NEWTON_STEPS = 100
+# Steps that have not lowered the objective in so many turns only follow rounding errors.
+_PATIENCE = 50
+_RESOLUTION = 1e-14
 _FINAL_TOLERANCE = 1e-10
 
 
@@ -175,7 +177,12 @@ def _newton(
     def gradient(at: np.ndarray) -> np.ndarray:
         return penalised * at - signed.T @ (costs * pull(at))
 
-    for _ in range(_NEWTON_STEPS):
+    def objective(at: np.ndarray) -> float:
+        losses = rounding * np.logaddexp(0, (target - signed @ at) / rounding)
+        return penalised @ at**2 / 2 + costs @ losses
+
+    lowest, idle = np.inf, 0
+    while idle < _PATIENCE:
         curvature = costs * pull(weights) * (1 - pull(weights)) / rounding
         # Factoring the Hessian's square root keeps the penalty visible beside billions of rows.
         root = np.vstack([np.sqrt(curvature)[:, None] * signed, np.diag(penalised + 1e-6)])
@@ -186,4 +193,6 @@ def _newton(
         weights = weights + step
         if abs(step).max() <= tolerance:
             break
+        value = objective(weights)
+        lowest, idle = (value, 0) if value < lowest * (1 - _RESOLUTION) else (lowest, idle + 1)
     return weights
