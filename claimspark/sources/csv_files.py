@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimspark.functions.dates import parse_date
+from claimspark.operators.columns import quoted
 from claimspark.operators.rows import union_all
 from claimspark.sources.csv_records import FILE, files_with_open_quotes, stitch_records
 
@@ -22,6 +23,17 @@ _RFC_4180 = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_WHOLE_NUMBER = r"\A\s*[+-]?\d+\s*\z"
+# The types that a column may be found to have, the narrowest first, and how their cells look.
+_SHAPES = {
+    "int": _WHOLE_NUMBER,
+    "bigint": _WHOLE_NUMBER,
+    "decimal(38,0)": _WHOLE_NUMBER,
+    "double": r"(?i)\A\s*[+-]?((\d++\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)\s*\z",
+    "boolean": r"(?i)\A(true|false)\z",
+    "date": r"\A\d{4}-\d\d-\d\d\z",
+    "timestamp": r"\A\d{4}-\d\d-\d\d(\z|[ T]\d\d:)",
+}
 _WORD_BOUNDARY = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])|\W+")
 
 
@@ -36,11 +48,26 @@ def null_if_token(cell: Column) -> Column:
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV for a first look, inferring types. Codes lose their leading zeros this way."""
-    reader = spark.read.options(**_RFC_4180, multiLine=bool(files_with_open_quotes(spark, path)))
-    table = reader.csv(path, inferSchema=True, nullValue="NA")
-    table = table.toDF(*map(snake_case, table.columns))
-    return table.replace(list(NULL_TOKENS), None).replace(float("nan"), None)
+    """Read a CSV for a first look, with `infer_types`. Codes lose their leading zeros this way."""
+    cells = _named_cells(spark, path)
+    return _with_types(cells, infer_types(cells))
+
+
+def infer_types(cells: DataFrame) -> dict[str, str]:
+    """The narrowest type that holds every cell of each text column; text for one without cells.
+
+    A cell is marked with a bit for each type that it fits, and one aggregate intersects the marks.
+    """
+    melted = cells.select(F.posexplode(F.array(*map(quoted, cells.columns))).alias("at", "cell"))
+    cell = F.col("cell")
+    fits = (cell.rlike(shape) & _as_type(cell, kind).isNotNull() for kind, shape in _SHAPES.items())
+    marks = sum(F.shiftleft(fit.cast("int"), bit) for bit, fit in enumerate(fits))
+    shared = dict(melted.dropna().groupBy("at").agg(F.bit_and(marks)).collect())
+
+    def narrowest(marks: int) -> str:
+        return next((kind for bit, kind in enumerate(_SHAPES) if marks >> bit & 1), "string")
+
+    return {name: narrowest(shared.get(at, 0)) for at, name in enumerate(cells.columns)}
 
 
 def read_cells(spark: SparkSession, path: str) -> DataFrame:
@@ -74,14 +101,7 @@ def read_typed_csv(
 
     Undeclared columns stay text, and a cell that does not fit its type becomes null.
     """
-    table = read_cells(spark, path)
-    table = table.toDF(*map(snake_case, table.columns))
-
-    def typed(name: str) -> Column:
-        cell = null_if_token(F.col(name))
-        return parse_date(cell) if name in dates else cell.try_cast(types.get(name, "string"))
-
-    return table.withColumns({name: typed(name) for name in table.columns})
+    return _with_types(_named_cells(spark, path), {**types, **dict.fromkeys(dates, "date")})
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -95,6 +115,22 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -
     return reader.csv(path, multiLine=True, lineSep="\n", mode="FAILFAST")
 
 
+def _named_cells(spark: SparkSession, path: str) -> DataFrame:
+    """The cells under their headers in snake case, with null for "no value"."""
+    table = read_cells(spark, path)
+    table = table.toDF(*map(snake_case, table.columns))
+    return table.withColumns({name: null_if_token(F.col(name)) for name in table.columns})
+
+
+def _with_types(cells: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    typed = {name: _as_type(F.col(name), types.get(name, "string")) for name in cells.columns}
+    return cells.withColumns(typed)
+
+
+def _as_type(cell: Column, kind: str) -> Column:
+    return parse_date(cell) if kind == "date" else cell.try_cast(kind)
+
+
 def _parsed(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """The cells of the records, having checked that each file's header holds these names."""
     fields = [f"_c{place}" for place in range(len(names))]
