@@ -71,7 +71,12 @@ _CROWDED = np.dtype([("column", "i8"), ("rows", "i4")])
 
 def length_partition(size: Column, percent: int) -> Column:
     """Sets that are ``percent`` alike or more lie in the same or in neighbouring partitions."""
-    return F.floor(F.log(F.greatest(size, F.lit(1))) / (math.log(100 / percent) + 1e-9))
+    return F.floor(F.log(F.greatest(size, F.lit(1))) / partition_width(percent))
+
+
+def partition_width(percent: int) -> float:
+    """The span of a `length_partition`, in the logarithm of the set size."""
+    return math.log(100 / percent) + 1e-9
 
 
 @dataclass(frozen=True)

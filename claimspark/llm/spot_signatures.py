@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,11 @@ from pyspark.sql.types import StructField, StructType
 
 from claimspark.llm.documents import map_texts, over_texts, struct_of
 from claimspark.llm.ragged import Ragged, offsets_of, runs
-from claimspark.llm.set_join import SetJoin, length_partition
+from claimspark.llm.set_join import SetJoin, partition_width
 from claimspark.llm.words import Words, mix
 
 MIN_PERCENT = 80
+_COMPARED = "fingerprint binary, partition long, match boolean, likeness double"
 
 # Articles and auxiliary verbs of English, German, French and Spanish.
 ANCHORS = (
@@ -79,32 +81,27 @@ class SpotSigs:
         return over_texts(lambda texts: self.signatures(texts).to_binary(), "binary")
 
     def compare(
-        self, rows: DataFrame, others: Sequence[str], percent: int = MIN_PERCENT
+        self,
+        rows: DataFrame,
+        others: Sequence[str],
+        percent: int = MIN_PERCENT,
+        measure_all: bool = False,
     ) -> DataFrame:
         """Compare each row's ``text`` with its ``others``, replacing all these texts by structs.
 
-        A struct holds the text's ``fingerprint`` and length ``partition``, its Jaccard ``likeness``
-        to ``text``, and whether that is a ``match``. Two empty fingerprints have the likeness 1 but
-        do not match. A null text has an empty one, and each row is compared on its own.
+        A struct holds the text's ``fingerprint``, its length ``partition``, whether it is a
+        ``match`` of ``text`` at ``percent`` likeness, and if so their Jaccard ``likeness``. Pairs
+        in distant partitions are not compared, and the rest only until a match is out of reach.
+        With ``measure_all`` the pruned comparisons are then finished, so each has its likeness.
+
+        A null text has an empty fingerprint. Two such have the likeness 1 but do not match. Texts
+        of any length count whole, repeated rows are compared alike, other columns pass through,
+        and no rows give no rows.
         """
-        names = ["text", *others]
-        compared = StructType.fromDDL("fingerprint binary, size long, shared long")
+        names, compared = ["text", *others], StructType.fromDDL(_COMPARED)
         schema = [StructField(f.name, compared) if f.name in names else f for f in rows.schema]
-        found = map_texts(rows, partial(self._overlaps, names), StructType(schema))
-
-        def verdict(other: Column, own: Column) -> Column:
-            partition = length_partition(other["size"], percent)
-            within_reach = F.abs(partition - length_partition(own["size"], percent)) <= 1
-            union = own["size"] + other["size"] - other["shared"]
-            match = within_reach & (union > 0) & (100 * other["shared"] >= percent * union)
-            return F.struct(
-                other["fingerprint"].alias("fingerprint"),
-                partition.alias("partition"),
-                F.coalesce(F.try_divide(other["shared"], union), F.lit(1.0)).alias("likeness"),
-                match.alias("match"),
-            )
-
-        return found.withColumns({name: verdict(found[name], found["text"]) for name in names})
+        compare = partial(self._compare_batch, names, percent, measure_all)
+        return map_texts(rows, compare, StructType(schema))
 
     def near_duplicates(self, docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
         """Per document: ``n_signatures``, ``n_links``, and the smallest id that links reach.
@@ -137,16 +134,65 @@ class SpotSigs:
         chosen[firsts] = True
         return chosen & np.repeat(is_long & ~is_anchor[firsts], lengths)
 
-    def _overlaps(self, names: list[str], batch: pa.RecordBatch) -> pa.RecordBatch:
+    def _compare_batch(
+        self, names: list[str], percent: int, measure_all: bool, batch: pa.RecordBatch
+    ) -> pa.RecordBatch:
         sets = {name: self.signatures(batch[name]) for name in names}
-        for name, other in sets.items():
-            shared = np.fromiter(map(_shared, sets["text"], other), np.int64, len(other))
-            result = struct_of(fingerprint=other.to_binary(), size=other.sizes, shared=shared)
-            batch = batch.set_column(batch.schema.get_field_index(name), name, result)
+        for name, others in sets.items():
+            compared = _compare_sets(sets["text"], others, percent, measure_all)
+            batch = batch.set_column(batch.schema.get_field_index(name), name, compared)
         return batch
 
 
-def _shared(one: np.ndarray, other: np.ndarray) -> int:
-    """The overlap of two sorted sets. Only the shorter one is walked."""
-    shorter, longer = sorted((one, other), key=len)
-    return np.count_nonzero(longer.take(longer.searchsorted(shorter), mode="clip") == shorter)
+class Overlap(NamedTuple):
+    """How far two sets have been compared: the members ``shared``, and those still ``unread``."""
+
+    shared: int
+    unread: np.ndarray
+    longer: np.ndarray
+
+    @classmethod
+    def pruned(cls, one: np.ndarray, other: np.ndarray, needed: float) -> Overlap:
+        """Read the shorter sorted set for as long as the overlap can still reach ``needed``."""
+        overlap, step = cls(0, *sorted((one, other), key=len)), 0
+        while len(overlap.unread) and (spare := overlap.shared + len(overlap.unread) - needed) >= 0:
+            # Unrelated sets are ruled out by the first step, and doubling keeps later ones few.
+            step = max(int(spare) + 1, 2 * step)
+            overlap = overlap.read(step)
+        return overlap
+
+    def read(self, members: int) -> Overlap:
+        """The comparison after so many more members."""
+        sought, longer = self.unread[:members], self.longer
+        found = np.count_nonzero(longer.take(longer.searchsorted(sought), mode="clip") == sought)
+        return Overlap(self.shared + found, self.unread[members:], longer)
+
+    def finished(self) -> int:
+        """The whole overlap."""
+        return self.read(len(self.unread)).shared if len(self.unread) else self.shared
+
+
+def _compare_sets(own: Ragged, others: Ragged, percent: int, measure_all: bool) -> pa.StructArray:
+    own_partitions, partitions = (_partitions(sets, percent) for sets in (own, others))
+    sizes = own.sizes.astype(np.int64) + others.sizes
+    needed = np.maximum(-(-percent * sizes // (100 + percent)), 1)
+    needed = np.where(abs(partitions - own_partitions) <= 1, needed, np.inf)
+    if others is own:
+        shared, match = own.sizes, own.sizes > 0
+    else:
+        overlaps = list(map(Overlap.pruned, own, others, needed.tolist()))
+        shared = np.array([overlap.shared for overlap in overlaps])
+        match = shared >= needed
+        if measure_all:
+            shared = np.array([overlap.finished() for overlap in overlaps])
+    likeness = np.divide(shared, sizes - shared, out=np.ones(len(sizes)), where=sizes > 0)
+    return struct_of(
+        fingerprint=others.to_binary(),
+        partition=partitions,
+        match=match,
+        likeness=pa.array(likeness, mask=~(match | measure_all)),
+    )
+
+
+def _partitions(sets: Ragged, percent: int) -> np.ndarray:
+    return (np.log(np.maximum(sets.sizes, 1)) / partition_width(percent)).astype(np.int64)

@@ -5,6 +5,7 @@ import re
 import string
 from itertools import combinations, groupby
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ import pytest
 from claimspark.llm import jobs
 from claimspark.llm.components import connected_components
 from claimspark.llm.ngram_join import drop_near_duplicates, ngram_classes
-from claimspark.llm.spot_signatures import ANCHORS, FILLERS, SpotSigs
+from claimspark.llm.spot_signatures import ANCHORS, FILLERS, Overlap, SpotSigs
 from claimspark.llm.words import Words
 from claimspark.operators.rows import literal_table
 from tests.llm.corpora import assert_rows, documents, edited, odd_rows, prose, sample_rows
@@ -147,7 +148,7 @@ def test_an_anchorless_passage_keeps_its_signatures_beside_prose():
 def test_likeness_is_the_jaccard_similarity_of_the_signatures(spark):
     rng = random.Random(2)
     text = prose(rng, 300)
-    pairs = [(text, edited(rng, text, edits)) for edits in (0, 3, 40)]
+    pairs = [(text, edited(rng, text, edits)) for edits in range(41)] + [(text, text[:400])]
     pairs += [(text, None), (None, ""), ("no anchors here", "no anchors now"), ("x" * 99_999, "y")]
     rows = literal_table(spark, enumerate(pairs), "size int, pair array<string>")
     rows = rows.selectExpr("size", "pair[0] text", "pair[1] other")
@@ -155,8 +156,22 @@ def test_likeness_is_the_jaccard_similarity_of_the_signatures(spark):
     for number, (one, other) in enumerate(pairs):
         shared, union = len(spots(one) & spots(other)), len(spots(one) | spots(other))
         expected.append((number, shared / union if union else 1.0, 0 < 4 * union <= 5 * shared))
-    compared = SpotSigs().compare(rows, ["other"])
-    assert_rows(compared.select("size", "other.likeness", "other.match"), expected)
+    picked = "size", "other.likeness", "other.match"
+    assert_rows(SpotSigs().compare(rows, ["other"], measure_all=True).select(*picked), expected)
+    matches = [(number, likeness if match else None, match) for number, likeness, match in expected]
+    assert_rows(SpotSigs().compare(rows, ["other"]).select(*picked), matches)
+    assert SpotSigs().compare(rows.limit(0), ["other"]).collect() == []
+
+
+def test_a_pruned_comparison_stops_only_when_a_match_is_out_of_reach():
+    rng = np.random.default_rng(4)
+    for _ in range(2000):
+        one, other = (np.flatnonzero(rng.random(30) < rng.random()) for _ in range(2))
+        shared, needed = len(set(one) & set(other)), int(rng.integers(1, 25))
+        overlap = Overlap.pruned(one, other, needed)
+        assert (overlap.shared >= needed, overlap.finished()) == (shared >= needed, shared)
+    unrelated = Overlap.pruned(np.arange(100), np.arange(100, 200), needed=89)
+    assert len(unrelated.unread) == 88
 
 
 def test_fingerprints_depend_on_the_text_alone(spark):
