@@ -6,6 +6,8 @@ import pytest
 
 from claimspark.models.bayes import BernoulliBayes, GaussianBayes
 from claimspark.models.training import TrainingSet
+from claimspark.models.trees.ensemble import NODE_COLUMNS, EnsembleModel
+from claimspark.operators.rows import literal_table
 from claimspark.plans.training import cross_validated_f1
 
 
@@ -41,3 +43,20 @@ def test_cross_validation_encodes_the_claims_once(spark, small_dir, training_pla
 @pytest.mark.parametrize("learner", [GaussianBayes(), BernoulliBayes()])
 def test_naive_bayes_scores_by_plain_arithmetic(training, learner):
     assert not re.search("lambda|Python", plan_of(learner.fit(training).score(training.rows)))
+
+
+@pytest.fixture(scope="module")
+def stump(spark):
+    nodes = [
+        (0, 1, 0, 2.0, 1.0, 2.0, 0.5),
+        (0, 2, None, None, 0.0, 1.0, 0.25),
+        (0, 3, None, None, 0.0, 1.0, 0.75),
+    ]
+    return EnsembleModel(["a", "b"], False, literal_table(spark, nodes, NODE_COLUMNS))
+
+
+def test_trees_score_rows_where_they_lie_and_compare_as_spark_does(spark, stump):
+    a = "double(array('2', '2.5', 'NaN', 'inf', '-inf', null)[int(id % 6)]) a"
+    scored = stump.score(spark.range(0, 12_001, 1, 1).selectExpr(a, "id b"))
+    assert "Join" not in plan_of(scored)
+    assert scored.where("probability = if(a > 2, 0.75, 0.25)").count() == 12_001
