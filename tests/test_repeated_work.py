@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimspark.models.bayes import BernoulliBayes, GaussianBayes
 from claimspark.models.training import TrainingSet
 from claimspark.models.trees.ensemble import NODE_COLUMNS, EnsembleModel
+from claimspark.models.trees.explanation import explain_scores
 from claimspark.operators.rows import literal_table
 from claimspark.plans.training import cross_validated_f1
+from tests.comparing import rows_of
 
 
 def plan_of(df):
@@ -60,3 +63,11 @@ def test_trees_score_rows_where_they_lie_and_compare_as_spark_does(spark, stump)
     scored = stump.score(spark.range(0, 12_001, 1, 1).selectExpr(a, "id b"))
     assert "Join" not in plan_of(scored)
     assert scored.where("probability = if(a > 2, 0.75, 0.25)").count() == 12_001
+
+
+def test_contributions_are_added_up_once_and_without_a_join(spark, stump):
+    rows = spark.range(0, 12_000, 1, 1).selectExpr("id % 6 a", "id b")
+    explained = explain_scores(stump, rows, F.lit(True))
+    assert re.findall("Join|Aggregate|EvalPython", plan_of(explained)) == ["EvalPython"]
+    found = explained.groupBy(F.expr("a > 2"), "contributions", "main_reason").count()
+    assert sorted(rows_of(found)) == [(False, [-0.25, 0], None, 6000), (True, [0.25, 0], "a", 6000)]
