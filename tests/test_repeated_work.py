@@ -11,6 +11,7 @@ from claimspark.models.trees.ensemble import NODE_COLUMNS, EnsembleModel
 from claimspark.models.trees.explanation import explain_scores
 from claimspark.operators.rows import literal_table
 from claimspark.plans.training import cross_validated_f1
+from claimspark.sources.csv_files import read_written_csv, write_csv
 from tests.comparing import rows_of
 
 
@@ -71,3 +72,12 @@ def test_contributions_are_added_up_once_and_without_a_join(spark, stump):
     assert re.findall("Join|Aggregate|EvalPython", plan_of(explained)) == ["EvalPython"]
     found = explained.groupBy(F.expr("a > 2"), "contributions", "main_reason").count()
     assert sorted(rows_of(found)) == [(False, [-0.25, 0], None, 6000), (True, [0.25, 0], "a", 6000)]
+
+
+def test_a_large_partition_of_an_export_is_read_back_by_many_tasks(spark, tmp_path, configure):
+    configure({"spark.claimspark.csvRowsPerFile": 100, "spark.sql.files.maxPartitionBytes": 1000})
+    rows = spark.range(0, 950, 1, 1).withColumn("note", F.lit('two\n"lines"'))
+    write_csv(rows, str(tmp_path / "export"))
+    read = read_written_csv(spark, str(tmp_path / "export"), rows.schema)
+    assert max(size for _, size in read.groupBy(F.spark_partition_id()).count().collect()) == 100
+    assert sorted(rows_of(read)) == rows_of(rows)
