@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimspark.models.bayes import BernoulliBayes, GaussianBayes
+from claimspark.models.logistic import Logistic
 from claimspark.models.training import TrainingSet
 from claimspark.models.trees.ensemble import NODE_COLUMNS, EnsembleModel
 from claimspark.models.trees.explanation import explain_scores
@@ -81,3 +82,14 @@ def test_a_large_partition_of_an_export_is_read_back_by_many_tasks(spark, tmp_pa
     read = read_written_csv(spark, str(tmp_path / "export"), rows.schema)
     assert max(size for _, size in read.groupBy(F.spark_partition_id()).count().collect()) == 100
     assert sorted(rows_of(read)) == rows_of(rows)
+
+
+def test_logistic_settings_share_their_work_and_score_as_separate_fits_do(training):
+    settings = [Logistic(0.01), Logistic(1.0), Logistic(0.1, "l1")]
+    scores = Logistic.score_folds(settings, training)
+    assert re.findall("lambda|EvalPython", plan_of(scores)) == ["EvalPython"]
+    rest, held_out = training.split_off(2)
+    for number, setting in enumerate(settings):
+        own = scores.where(f"setting = {number} AND fold = 2").select("draw", "probability")
+        alone = setting.fit(rest).score(held_out).select("draw", "probability")
+        assert dict(rows_of(own)) == pytest.approx(dict(rows_of(alone)), abs=1e-6)
