@@ -13,6 +13,7 @@ from claimspark.models.trees.explanation import explain_scores
 from claimspark.operators.rows import literal_table
 from claimspark.plans.training import cross_validated_f1
 from claimspark.sources.csv_files import read_written_csv, write_csv
+from claimspark.streaming.scores import stream_score_claims
 from tests.comparing import rows_of
 
 
@@ -93,3 +94,9 @@ def test_logistic_settings_share_their_work_and_score_as_separate_fits_do(traini
         own = scores.where(f"setting = {number} AND fold = 2").select("draw", "probability")
         alone = setting.fit(rest).score(held_out).select("draw", "probability")
         assert dict(rows_of(own)) == pytest.approx(dict(rows_of(alone)), abs=1e-6)
+
+
+def test_the_fit_for_a_stream_encodes_the_claims_once(spark, small_dir, training_plans):
+    with pytest.raises(InterruptedError):
+        stream_score_claims(spark, small_dir)
+    assert "Join" not in training_plans[0]
