@@ -10,11 +10,13 @@ from claimspark.models.logistic import Logistic
 from claimspark.models.training import TrainingSet
 from claimspark.models.trees.ensemble import NODE_COLUMNS, EnsembleModel
 from claimspark.models.trees.explanation import explain_scores
+from claimspark.operators.merging import merge_sources
 from claimspark.operators.rows import literal_table
 from claimspark.plans.training import cross_validated_f1
 from claimspark.sources.csv_files import read_written_csv, write_csv
+from claimspark.sources.tables import Sources
 from claimspark.streaming.scores import stream_score_claims
-from tests.comparing import rows_of
+from tests.comparing import assert_rows, rows_of
 
 
 def plan_of(df):
@@ -100,3 +102,28 @@ def test_the_fit_for_a_stream_encodes_the_claims_once(spark, small_dir, training
     with pytest.raises(InterruptedError):
         stream_score_claims(spark, small_dir)
     assert "Join" not in training_plans[0]
+
+
+def shuffled_columns(df):
+    """The names of the columns that each shuffle of the plan carries."""
+    pending, found = [df._jdf.queryExecution().executedPlan().initialPlan()], []
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            found.append(set(node.schema().fieldNames()))
+        pending += map(node.children().apply, range(node.children().size()))
+    return found
+
+
+def test_a_merge_never_shuffles_claims_with_their_patients_columns(spark, odd_dir, configure):
+    sources = Sources(spark, odd_dir)
+    people = sources.beneficiaries("labelled").withColumn("note", F.col("bene_id"))
+    providers = sources.providers("labelled").withColumn("note", F.col("provider"))
+    broadcast = merge_sources(sources.claims("labelled"), people, providers)
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.claimspark.maxBroadcastBytes": 0})
+    shuffled = merge_sources(sources.claims("labelled"), people, providers)
+    moves = [names for names in shuffled_columns(shuffled) if "claim_start_dt" in names]
+    assert ["county" in names for names in moves] == [False, False]
+    assert shuffled.columns == broadcast.columns
+    assert shuffled.columns[-2:] == ["potential_fraud", "note_of_provider"]
+    assert_rows(shuffled, rows_of(broadcast))
