@@ -12,6 +12,7 @@ from claimspark.models.trees.ensemble import NODE_COLUMNS, EnsembleModel
 from claimspark.models.trees.explanation import explain_scores
 from claimspark.operators.merging import merge_sources
 from claimspark.operators.rows import literal_table
+from claimspark.plans.preparation import merge_claims
 from claimspark.plans.training import cross_validated_f1
 from claimspark.sources.csv_files import read_written_csv, write_csv
 from claimspark.sources.tables import Sources
@@ -127,3 +128,7 @@ def test_a_merge_never_shuffles_claims_with_their_patients_columns(spark, odd_di
     assert shuffled.columns == broadcast.columns
     assert shuffled.columns[-2:] == ["potential_fraud", "note_of_provider"]
     assert_rows(shuffled, rows_of(broadcast))
+
+
+def test_merged_claims_are_joined_once_for_the_export_and_the_caller(spark, odd_dir):
+    assert "Join" not in plan_of(merge_claims(spark, odd_dir))
