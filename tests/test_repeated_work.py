@@ -10,6 +10,7 @@ from claimspark.models.logistic import Logistic
 from claimspark.models.training import TrainingSet
 from claimspark.models.trees.ensemble import NODE_COLUMNS, EnsembleModel
 from claimspark.models.trees.explanation import explain_scores
+from claimspark.operators.features import build_features
 from claimspark.operators.merging import merge_sources
 from claimspark.operators.rows import literal_table
 from claimspark.plans.preparation import merge_claims
@@ -17,6 +18,7 @@ from claimspark.plans.training import cross_validated_f1
 from claimspark.sources.csv_files import read_written_csv, write_csv
 from claimspark.sources.tables import Sources
 from claimspark.streaming.scores import stream_score_claims
+from tests import made_up
 from tests.comparing import assert_rows, rows_of
 
 
@@ -132,3 +134,20 @@ def test_a_merge_never_shuffles_claims_with_their_patients_columns(spark, odd_di
 
 def test_merged_claims_are_joined_once_for_the_export_and_the_caller(spark, odd_dir):
     assert "Join" not in plan_of(merge_claims(spark, odd_dir))
+
+
+def test_features_never_shuffle_claims_with_their_patients_columns(spark, tmp_path, configure):
+    tables = made_up.odd_tables()
+    many = ({"claim_id": f"C{n}", "bene_id": "BENE1", "provider": f"P{n}"} for n in range(1000))
+    tables["outpatient_labelled"] = [*tables["outpatient_labelled"], *many]
+    sources = Sources(spark, made_up.write_tables(tmp_path, tables))
+    read = sources.claims, sources.beneficiaries, sources.providers
+    # The codes are small enough to broadcast, and the providers are not.
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    configure({"spark.claimspark.maxBroadcastBytes": 20_000})
+    features = build_features(*(table("labelled") for table in read), median_duration=3)
+    moves = [names for names in shuffled_columns(features) if "claim_start_dt" in names]
+    assert ["county" in names for names in moves] == [False, False]
+    configure({"spark.claimspark.maxBroadcastBytes": 10**7})
+    expected = build_features(*(table("labelled") for table in read), median_duration=3)
+    assert_rows(features, rows_of(expected))
