@@ -15,7 +15,9 @@ from claimspark.operators.merging import merge_sources
 from claimspark.operators.rows import literal_table
 from claimspark.plans.preparation import merge_claims
 from claimspark.plans.training import cross_validated_f1
+from claimspark.plans.updates import upsert_delivered_claims
 from claimspark.sources.csv_files import read_written_csv, write_csv
+from claimspark.sources.outputs import Output
 from claimspark.sources.tables import Sources
 from claimspark.streaming.scores import stream_score_claims
 from tests import made_up
@@ -151,3 +153,19 @@ def test_features_never_shuffle_claims_with_their_patients_columns(spark, tmp_pa
     configure({"spark.claimspark.maxBroadcastBytes": 10**7})
     expected = build_features(*(table("labelled") for table in read), median_duration=3)
     assert_rows(features, rows_of(expected))
+
+
+def test_only_claims_that_share_an_id_are_compared_for_copies(spark, tmp_path, monkeypatch):
+    pairs, stored = [("A", "P"), ("B", "P"), ("B", "P"), ("B", "Q"), (None, "P"), (None, "P")], []
+    claims = [{"claim_id": claim, "provider": provider} for claim, provider in pairs]
+
+    def stop(output, name, df):
+        stored.append(df)
+        raise InterruptedError
+
+    monkeypatch.setattr(Output, "write", stop)
+    data_dir = made_up.write_tables(tmp_path, {"outpatient_labelled": claims})
+    with pytest.raises(InterruptedError):
+        upsert_delivered_claims(spark, data_dir)
+    assert re.findall("LeftAnti|Aggregate", plan_of(stored[0]))[0] == "LeftAnti"
+    assert_rows(stored[0].select("claim_id", "provider"), set(pairs))
