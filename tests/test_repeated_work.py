@@ -169,3 +169,15 @@ def test_only_claims_that_share_an_id_are_compared_for_copies(spark, tmp_path, m
         upsert_delivered_claims(spark, data_dir)
     assert re.findall("LeftAnti|Aggregate", plan_of(stored[0]))[0] == "LeftAnti"
     assert_rows(stored[0].select("claim_id", "provider"), set(pairs))
+
+
+def test_newton_steps_hand_the_stored_columns_to_python_once(training, monkeypatch):
+    frame, plans = type(training.drawn), []
+
+    def spy(df, *given, run=frame.mapInArrow):
+        plans.append(plan_of(df))
+        return run(df, *given)
+
+    monkeypatch.setattr(frame, "mapInArrow", spy)
+    Logistic().fit(training)
+    assert sum("parquet" in plan for plan in plans) == 1 < len(plans)
