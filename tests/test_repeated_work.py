@@ -13,6 +13,7 @@ from claimspark.models.trees.explanation import explain_scores
 from claimspark.operators.features import build_features
 from claimspark.operators.merging import merge_sources
 from claimspark.operators.rows import literal_table
+from claimspark.operators.splits import with_draws
 from claimspark.plans.preparation import merge_claims
 from claimspark.plans.training import cross_validated_f1
 from claimspark.plans.updates import upsert_delivered_claims
@@ -181,3 +182,11 @@ def test_newton_steps_hand_the_stored_columns_to_python_once(training, monkeypat
     monkeypatch.setattr(frame, "mapInArrow", spy)
     Logistic().fit(training)
     assert sum("parquet" in plan for plan in plans) == 1 < len(plans)
+
+
+def test_a_few_copies_add_no_more_partitions_than_there_are_cores(spark, configure):
+    cores = spark.sparkContext.defaultParallelism
+    configure({"spark.sql.shuffle.partitions": 10 * cores})
+    drawn = with_draws(spark.range(0, 100, 1, 2).selectExpr("string(id % 95) claim_id"))
+    assert drawn.rdd.getNumPartitions() <= 2 + cores
+    assert drawn.select("draw").distinct().count() == 100
