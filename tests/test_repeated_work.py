@@ -190,3 +190,13 @@ def test_a_few_copies_add_no_more_partitions_than_there_are_cores(spark, configu
     drawn = with_draws(spark.range(0, 100, 1, 2).selectExpr("string(id % 95) claim_id"))
     assert drawn.rdd.getNumPartitions() <= 2 + cores
     assert drawn.select("draw").distinct().count() == 100
+
+
+def test_the_code_for_features_is_short_enough_to_be_compiled(spark, odd_dir, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    sources = Sources(spark, odd_dir)
+    read = sources.claims, sources.beneficiaries, sources.providers
+    features = build_features(*(table("labelled") for table in read), median_duration=3)
+    debug = spark._jvm.org.apache.spark.sql.execution.debug.package
+    stages = debug.codegenStringSeq(features._jdf.queryExecution().executedPlan())
+    assert max(stages.apply(at)._3().maxMethodCodeSize() for at in range(stages.size())) <= 8000
