@@ -10,6 +10,7 @@ from claimspark.models.logistic import Logistic
 from claimspark.models.training import TrainingSet
 from claimspark.models.trees.ensemble import NODE_COLUMNS, EnsembleModel
 from claimspark.models.trees.explanation import explain_scores
+from claimspark.operators.encoding import fit_vocabularies, label_encode
 from claimspark.operators.features import build_features
 from claimspark.operators.merging import merge_sources
 from claimspark.operators.rows import literal_table
@@ -200,3 +201,17 @@ def test_the_code_for_features_is_short_enough_to_be_compiled(spark, odd_dir, co
     debug = spark._jvm.org.apache.spark.sql.execution.debug.package
     stages = debug.codegenStringSeq(features._jdf.queryExecution().executedPlan())
     assert max(stages.apply(at)._3().maxMethodCodeSize() for at in range(stages.size())) <= 8000
+
+
+def test_wide_rows_move_once_for_several_large_vocabularies(spark, configure):
+    names = ["first", "second", "third"]
+    texts = (f"nullif(string(id % {101 + at}), '3') {name}" for at, name in enumerate(names))
+    rows = spark.range(600).selectExpr("id", *texts, *(f"id + {n} n{n}" for n in range(20)))
+    vocabularies = fit_vocabularies(rows.where("id < 90"), names)
+    expected = rows_of(label_encode(rows, vocabularies, names))
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.claimspark.maxBroadcastBytes": 0})
+    encoded = label_encode(rows, vocabularies, names)
+    assert sum("n0" in moved for moved in shuffled_columns(encoded)) == 1
+    assert_rows(encoded, expected)
+    configure({"spark.claimspark.maxKeyRows": 1})
+    assert_rows(label_encode(rows, vocabularies, names), expected)
