@@ -3,6 +3,7 @@
 import pytest
 
 from claimspark.operators.joins import lookup
+from claimspark.operators.ordering import with_previous
 from tests.comparing import assert_rows
 
 
@@ -21,3 +22,14 @@ def test_a_join_of_many_wide_rows_takes_more_tasks(spark, wide, last_key):
     assert joined.rdd.getNumPartitions() == 20
     keys = enumerate(min(number, last_key) for number in range(800))
     assert_rows(joined.select("id", "value"), [(n, -key if key < 700 else None) for n, key in keys])
+
+
+def test_a_window_takes_more_tasks_too_and_a_join_reuses_them(spark, wide):
+    rows = wide.selectExpr("*", "id % 100 key")
+    lagged = with_previous(rows, "id", ["id"], ["key"], "previous")
+    assert lagged.rdd.getNumPartitions() == 20
+    joined = lookup(lagged, spark.range(100).selectExpr("id key", "-id value"), ["key"], rows)
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    expected = [(n, n - 100 if n >= 100 else None, -(n % 100)) for n in range(800)]
+    assert_rows(joined.select("id", "previous", "value"), expected)
+    assert with_previous(rows.limit(0), "id", ["id"], ["key"], "previous").isEmpty()
